@@ -1,0 +1,317 @@
+"""Recipes: column rules that turn a raw table into standardised numeric features.
+
+A :class:`Recipe` learns medians, modes, flags and vocabularies to become an :class:`Encoder`, which
+together with a scaler makes a :class:`Preparation`. Learning takes the same few scans however many
+columns there are, each reading only the columns it needs. Applying is a single projection, so it
+works on streams too.
+"""
+
+from __future__ import annotations
+
+import re
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property, partial
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from tabwright.functions import sql
+from tabwright.operators import categories
+from tabwright.operators.categories import FlagCounts
+from tabwright.operators.columns import melt, require_columns, select_columns
+from tabwright.operators.medians import Median, exact_medians, medians_outside_folds
+from tabwright.operators.moments import Moments, collect_moments
+from tabwright.operators.outliers import OutlierReplacer
+from tabwright.operators.rules import (
+    MEDIAN,
+    MODE,
+    Feature,
+    Flag,
+    Learned,
+    MultiHot,
+    Number,
+    OneHot,
+    Rule,
+    parsed_column,
+    rule_from_dict,
+    rule_to_dict,
+)
+from tabwright.operators.scaling import Scaler
+from tabwright.runtime import cached, concurrently
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """Rules for the columns of a table whose rows are named by ``key``. Others are ignored.
+
+    With ``outlier_sigmas``, filled values more than that many deviations from their feature's mean
+    are replaced by its median before scaling.
+    """
+
+    key: str
+    rules: Sequence[Rule]
+    outlier_sigmas: float | None = None
+
+    def __post_init__(self) -> None:
+        names = Counter([self.key, *(rule.name for rule in self.rules)])
+        if repeated := [name for name, count in names.items() if count > 1]:
+            raise ValueError(f"the recipe uses the name {', '.join(repeated)} more than once")
+
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that a table must have."""
+        return list(dict.fromkeys([self.key, *(rule.column for rule in self.rules)]))
+
+    def fit(self, df: DataFrame) -> Preparation:
+        """Learn everything, scaling included, from ``df``."""
+        return self.learn(df).fit_scaling(df)
+
+    def learn(self, df: DataFrame) -> Encoder:
+        """Learn the feature list and the fills from ``df``."""
+        require_columns(df, self.inputs)
+        searches = self._level_searches(df) | {
+            rule.name: partial(
+                categories.collect_first_tokens, df, rule.column, self.key, rule.first
+            )
+            for rule in self._open_lists
+        }
+        medians, flag_counts, *found = concurrently(
+            df.sparkSession,
+            lambda: exact_medians(*self._median_inputs(df)),
+            lambda: categories.count_flags(df, self._flag_columns),
+            *searches.values(),
+        )
+        learned = self._conclude(medians, flag_counts, dict(zip(searches, found, strict=True)))
+        return self._encoder(df, learned)
+
+    def relearn(self, df: DataFrame, earlier: Learned) -> Encoder:
+        """Learn the fills from ``df``, but keep the feature list that ``earlier`` gave."""
+        require_columns(df, self.inputs)
+        medians, flag_counts = concurrently(
+            df.sparkSession,
+            lambda: exact_medians(*self._median_inputs(df)),
+            lambda: categories.count_flags(df, self._flag_columns),
+        )
+        own = self._conclude(medians, flag_counts, earlier.vocabulary)
+        flags = [
+            rule
+            for rule in self._rules(Flag)
+            if rule.column in (earlier.flags if rule.otherwise == "drop" else own.flags)
+        ]
+        # A flag kept from earlier may hold other text here, and that text may even be its mode.
+        mixed = [r.column for r in flags if r.fill == MODE and flag_counts[r.column].n_other]
+        modes = {**own.modes, **categories.collect_modes(df, mixed)}
+        return self._encoder(df, replace(own, flags=[rule.column for rule in flags], modes=modes))
+
+    def learn_outside_folds(self, df: DataFrame, fold: str, folds: int) -> list[Encoder]:
+        """For each fold, what the other folds teach. All folds share the same few scans.
+
+        One-hot levels come from the whole table. A level that only one fold has is constant in the
+        others and scales to 0, exactly as if it were unknown.
+        """
+        if self.outlier_sigmas is not None:
+            raise ValueError("outlier replacement cannot be learned per fold")
+        require_columns(df, [*self.inputs, fold])
+        levels = self._level_searches(df)
+        tokens = {
+            rule.name: partial(
+                categories.first_tokens_outside_folds,
+                *(df, rule.column, self.key, rule.first, fold, folds),
+            )
+            for rule in self._open_lists
+        }
+        medians, flag_counts, *found = concurrently(
+            df.sparkSession,
+            lambda: medians_outside_folds(*self._median_inputs(df, [fold]), fold, folds),
+            lambda: categories.count_flags_outside_folds(df, self._flag_columns, fold, folds),
+            *levels.values(),
+            *tokens.values(),
+        )
+        results = dict(zip([*levels, *tokens], found, strict=True))
+        encoders = []
+        for index in range(folds):
+            vocabulary = results | {name: results[name][index] for name in tokens}
+            learned = self._conclude(medians[index], flag_counts[index], vocabulary)
+            encoders.append(Encoder(self, learned))
+        return encoders
+
+    def parse(self, df: DataFrame) -> DataFrame:
+        """Add the parsed forms of text columns, which the features' SQL refers to."""
+        require_columns(df, self.inputs)
+        return _with_parsed(df, self.rules)
+
+    def parse_numbers(self, df: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, Recipe]:
+        """Swap text for the numbers read from it, and give the recipe that does the rest.
+
+        The two together yield the same features, from a table that is far cheaper to shuffle.
+        """
+        rest = replace(self, rules=[_after_parsing(rule) for rule in self.rules])
+        return select_columns(self.parse(df), [*rest.inputs, *keep]), rest
+
+    def to_dict(self) -> dict[str, Any]:
+        """The recipe as plain JSON values."""
+        return asdict(self) | {"rules": [rule_to_dict(rule) for rule in self.rules]}
+
+    @classmethod
+    def from_dict(cls, document: Mapping[str, Any]) -> Recipe:
+        """The inverse of :meth:`to_dict`."""
+        return cls(**{**document, "rules": [rule_from_dict(rule) for rule in document["rules"]]})
+
+    def _rules(self, kind: type[Rule]) -> list[Rule]:
+        return [rule for rule in self.rules if isinstance(rule, kind)]
+
+    @property
+    def _flag_columns(self) -> list[str]:
+        return [rule.column for rule in self._rules(Flag)]
+
+    @property
+    def _open_lists(self) -> list[MultiHot]:
+        return [rule for rule in self._rules(MultiHot) if rule.tokens is None]
+
+    def _level_searches(self, df: DataFrame) -> dict[str, partial]:
+        return {
+            rule.name: partial(categories.collect_levels, df, rule.column, rule.max_levels)
+            for rule in self._rules(OneHot)
+        }
+
+    def _median_inputs(
+        self, df: DataFrame, keep: Sequence[str] = ()
+    ) -> tuple[DataFrame, list[str]]:
+        """The unfilled values of the features that are filled by their median, and their names."""
+        rules = [rule for rule in self._rules(Number) if rule.fill == MEDIAN]
+        values = [f"{rule.unfilled().expression} AS {sql.name(rule.name)}" for rule in rules]
+        return _with_parsed(df, rules).selectExpr(*keep, *values), [rule.name for rule in rules]
+
+    def _conclude(
+        self,
+        medians: Mapping[str, Median],
+        flag_counts: Mapping[str, FlagCounts],
+        vocabulary: Mapping[str, Sequence[str]],
+    ) -> Learned:
+        modes = {column: counts.majority for column, counts in flag_counts.items()}
+        flags = [
+            rule.column
+            for rule in self._rules(Flag)
+            if flag_counts[rule.column].is_flag(rule.fill_text(modes[rule.column]))
+        ]
+        values = {name: median.value for name, median in medians.items()}
+        return Learned(values, modes, flags, vocabulary)
+
+    def _encoder(self, df: DataFrame, learned: Learned) -> Encoder:
+        encoder = Encoder(self, learned)
+        if self.outlier_sigmas is None:
+            return encoder
+        with cached(encoder.transform(df)) as filled:
+            outliers = OutlierReplacer.fit(filled, encoder.columns, self.outlier_sigmas)
+        return replace(encoder, outliers=outliers)
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """Turns raw rows into filled but unscaled features."""
+
+    recipe: Recipe
+    learned: Learned
+    outliers: OutlierReplacer | None = None
+
+    @cached_property
+    def features(self) -> dict[str, Feature]:
+        """The features, by the column that holds each.
+
+        A feature's name can contain any text from the data, and two names may differ only in case.
+        Its column has that name with odd characters replaced, and a number added if it is taken.
+        """
+        features, taken = {}, {self.recipe.key.casefold()}
+        for rule in self.recipe.rules:
+            for feature in rule.features(self.learned):
+                column = stem = re.sub(r"\W", "_", feature.name)
+                copies = 1
+                while column.casefold() in taken:
+                    copies += 1
+                    column = f"{stem}_{copies}"
+                taken.add(column.casefold())
+                features[column] = feature
+        return features
+
+    @property
+    def columns(self) -> list[str]:
+        return list(self.features)
+
+    @property
+    def names(self) -> dict[str, str]:
+        """Each column's exact feature name."""
+        return {column: feature.name for column, feature in self.features.items()}
+
+    def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The key, the features and the ``keep`` columns."""
+        require_columns(df, keep)
+        filled = self.recipe.parse(df).selectExpr(
+            sql.name(self.recipe.key),
+            *[f"{each.expression} AS {sql.name(column)}" for column, each in self.features.items()],
+            *map(sql.name, keep),
+        )
+        return self.outliers.transform(filled) if self.outliers else filled
+
+    def relearn(self, df: DataFrame) -> Encoder:
+        """The same features, filled by the statistics of ``df``."""
+        return self.recipe.relearn(df, self.learned)
+
+    def scaler(self, moments: Mapping[str, Moments]) -> Scaler:
+        """The scaler that standardises features with the given moments."""
+        unscaled = [column for column, feature in self.features.items() if not feature.scaled]
+        return Scaler.standard(moments).leaving(unscaled)
+
+    def fit_scaling(self, df: DataFrame) -> Preparation:
+        """Add the scaling that the features of the raw table ``df`` call for."""
+        return Preparation(self, self.scaler(collect_moments(self.transform(df), self.columns)))
+
+    def to_long(self, features: DataFrame, columns: Iterable[str]) -> DataFrame:
+        """Columns of a wide feature table as rows of key, exact ``feature`` name and ``value``."""
+        values = {self.features[column].name: sql.name(column) for column in columns}
+        return melt(features, values, keep=[self.recipe.key], name="feature")
+
+
+@dataclass(frozen=True)
+class Preparation:
+    """A fitted recipe: turns raw rows into standardised features."""
+
+    encoder: Encoder
+    scaler: Scaler
+
+    def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The key, the standardised features and the ``keep`` columns."""
+        return self.scaler.transform(self.encoder.transform(df, keep))
+
+    def to_dict(self) -> dict[str, Any]:
+        """The recipe and all that it learned, as plain JSON values."""
+        encoder = self.encoder
+        return {
+            "recipe": encoder.recipe.to_dict(),
+            "features": encoder.names,
+            "learned": asdict(encoder.learned),
+            "outliers": encoder.outliers and asdict(encoder.outliers),
+            "scaler": asdict(self.scaler),
+        }
+
+    @classmethod
+    def from_dict(cls, document: Mapping[str, Any]) -> Preparation:
+        """The inverse of :meth:`to_dict`."""
+        encoder = Encoder(
+            Recipe.from_dict(document["recipe"]),
+            Learned(**document["learned"]),
+            document["outliers"] and OutlierReplacer(**document["outliers"]),
+        )
+        return cls(encoder, Scaler(**document["scaler"]))
+
+
+def _with_parsed(df: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    parsed = {name: value for rule in rules for name, value in rule.parsed().items()}
+    return df.withColumns(parsed) if parsed else df
+
+
+def _after_parsing(rule: Rule) -> Rule:
+    if not isinstance(rule, Number) or rule.parse is None:
+        return rule
+    return Number(parsed_column(rule), rule.fill, rule.fallback, rename=rule.name)

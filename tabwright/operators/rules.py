@@ -1,0 +1,235 @@
+"""The rules that a recipe is made of. Each says how one raw column becomes numeric features."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, Literal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tabwright import functions
+from tabwright.functions import sql
+from tabwright.functions.lists import TokenMatch
+
+MEDIAN = "median"
+MODE = "mode"
+
+
+def _days_since_text(text: Column, as_of: str, date_format: str | None = None) -> Column:
+    return functions.days_since(functions.parse_date(text, date_format), as_of)
+
+
+def _from_sql(_column: Column, expression: str) -> Column:
+    return functions.finite(F.expr(expression))
+
+
+# What Number.parse may name. Each takes the column and the rule's options.
+PARSERS: dict[str, Callable[..., Column]] = {
+    "percent": functions.parse_percent,
+    "first_number": functions.first_number,
+    "quantity_score": functions.quantity_score,
+    "ordinal_score": functions.ordinal_score,
+    "list_length": functions.list_length,
+    "days_since": functions.days_since,
+    "days_since_text": _days_since_text,
+    "sql": _from_sql,
+}
+
+
+@dataclass(frozen=True)
+class Learned:
+    """What the rules of a recipe need to know about a table."""
+
+    medians: Mapping[str, float | None]
+    modes: Mapping[str, str | None]
+    flags: Sequence[str]
+    vocabulary: Mapping[str, Sequence[str]]
+
+
+@dataclass(frozen=True)
+class Feature:
+    """One numeric feature: the SQL ``value`` where the SQL ``known`` holds, else ``fill``."""
+
+    name: str
+    value: str
+    known: str | None = None
+    fill: float | None = None
+    scaled: bool = True
+
+    @property
+    def expression(self) -> str:
+        if self.known is None:
+            return self.value
+        return f"if({self.known}, {self.value}, {sql.literal(self.fill)})"
+
+
+@dataclass(frozen=True)
+class Number:
+    """A numeric feature, taken as it is or made by one of the ``PARSERS`` with ``options``.
+
+    Null, NaN and infinite values are gaps. They take ``fill``, which is a number or ``"median"``,
+    and otherwise stay null. ``fallback`` stands in for the median of a column without values.
+    """
+
+    column: str
+    fill: float | Literal["median"] | None = None
+    fallback: float | None = None
+    parse: str | None = None
+    options: Mapping[str, Any] = field(default_factory=dict)
+    rename: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.parse is not None and self.parse not in PARSERS:
+            raise ValueError(f"unknown parser {self.parse!r}; choose from {', '.join(PARSERS)}")
+        if isinstance(self.fill, str) and self.fill != MEDIAN:
+            raise ValueError(f"fill must be a number or {MEDIAN!r}, not {self.fill!r}")
+
+    @property
+    def name(self) -> str:
+        return self.rename or self.column
+
+    def parsed(self) -> dict[str, Column]:
+        if self.parse is None:
+            return {}
+        value = PARSERS[self.parse](F.col(sql.name(self.column)), **self.options)
+        return {parsed_column(self): value}
+
+    def unfilled(self) -> Feature:
+        if self.parse is None:
+            value = f"try_cast({sql.name(self.column)} AS DOUBLE)"
+            return Feature(self.name, value, known=f"abs({value}) < double('inf')")
+        value = f"double({sql.name(parsed_column(self))})"
+        return Feature(self.name, value, known=f"{value} IS NOT NULL")
+
+    def features(self, learned: Learned) -> list[Feature]:
+        fill = learned.medians[self.name] if self.fill == MEDIAN else self.fill
+        return [replace(self.unfilled(), fill=self.fallback if fill is None else fill)]
+
+
+@dataclass(frozen=True)
+class Flag:
+    """A column of ``t`` and ``f`` as 1 and 0. Nulls take ``fill``: ``t``, ``f`` or ``"mode"``.
+
+    A column that does not then hold exactly these two values is no flag. It gives no feature, or
+    one that is 0 throughout with ``otherwise="zero"``.
+    """
+
+    column: str
+    fill: Literal["t", "f", "mode"] | None = None
+    otherwise: Literal["drop", "zero"] = "drop"
+
+    def __post_init__(self) -> None:
+        if self.fill not in ("t", "f", MODE, None):
+            raise ValueError(f"fill must be 't', 'f' or {MODE!r}, not {self.fill!r}")
+        if self.otherwise not in ("drop", "zero"):
+            raise ValueError(f"otherwise must be 'drop' or 'zero', not {self.otherwise!r}")
+
+    @property
+    def name(self) -> str:
+        return self.column
+
+    def parsed(self) -> dict[str, Column]:
+        return {}
+
+    def fill_text(self, mode: str | None) -> str | None:
+        return mode if self.fill == MODE else self.fill
+
+    def features(self, learned: Learned) -> list[Feature]:
+        if self.column not in learned.flags:
+            return [Feature(self.name, "0D")] if self.otherwise == "zero" else []
+        text = f"string({sql.name(self.column)})"
+        value = f"CASE {text} WHEN 't' THEN 1D WHEN 'f' THEN 0D END"
+        fill = {"t": 1.0, "f": 0.0}.get(self.fill_text(learned.modes[self.column]))
+        return [Feature(self.name, value, f"{text} IS NOT NULL", fill)]
+
+
+@dataclass(frozen=True)
+class OneHot:
+    """An indicator ``<column>_<level>`` for every level. Null and unseen values set none."""
+
+    column: str
+    max_levels: int = 1000
+
+    @property
+    def name(self) -> str:
+        return f"{self.column}_"
+
+    def parsed(self) -> dict[str, Column]:
+        return {}
+
+    def features(self, learned: Learned) -> list[Feature]:
+        text = f"string({sql.name(self.column)})"
+        return [
+            Feature(self.name + level, f"if({text} = {sql.literal(level)}, 1D, 0D)")
+            for level in learned.vocabulary[self.name]
+        ]
+
+
+@dataclass(frozen=True)
+class MultiHot:
+    """An indicator ``<prefix>_<token>`` for tokens of a list held in text.
+
+    Unless ``tokens`` names them, they are the ``first`` few that appear in order of the key.
+    ``match`` is that of :func:`~tabwright.functions.has_token`.
+    """
+
+    column: str
+    prefix: str
+    first: int = 3
+    tokens: Sequence[str] | None = None
+    match: TokenMatch = "element"
+    scaled: bool = True
+
+    def __post_init__(self) -> None:
+        if self.match not in ("element", "substring"):
+            raise ValueError(f"match must be 'element' or 'substring', not {self.match!r}")
+
+    @property
+    def name(self) -> str:
+        return f"{self.prefix}_"
+
+    def parsed(self) -> dict[str, Column]:
+        if self.match == "substring":
+            return {}
+        return {parsed_column(self): functions.parse_list(F.col(sql.name(self.column)))}
+
+    def features(self, learned: Learned) -> list[Feature]:
+        if self.match == "substring":
+            search, within = "contains", sql.name(self.column)
+        else:
+            search, within = "array_contains", sql.name(parsed_column(self))
+        return [
+            Feature(
+                self.name + token,
+                f"if({search}({within}, {sql.literal(token)}), 1D, 0D)",
+                scaled=self.scaled,
+            )
+            for token in (learned.vocabulary[self.name] if self.tokens is None else self.tokens)
+        ]
+
+
+Rule = Number | Flag | OneHot | MultiHot
+
+_RULE_KINDS = {"number": Number, "flag": Flag, "one_hot": OneHot, "multi_hot": MultiHot}
+
+
+def parsed_column(rule: Rule) -> str:
+    """The working column in which a rule keeps its parsed input."""
+    return f"_parsed_{rule.name}"
+
+
+def rule_to_dict(rule: Rule) -> dict[str, Any]:
+    """The rule's fields and its kind, under ``rule``, as plain JSON values."""
+    kind = next(name for name, cls in _RULE_KINDS.items() if isinstance(rule, cls))
+    return {"rule": kind, **asdict(rule)}
+
+
+def rule_from_dict(document: Mapping[str, Any]) -> Rule:
+    """The inverse of :func:`rule_to_dict`."""
+    fields = dict(document)
+    kind = fields.pop("rule", None)
+    if kind not in _RULE_KINDS:
+        raise ValueError(f"unknown rule {kind!r}; choose from {', '.join(_RULE_KINDS)}")
+    return _RULE_KINDS[kind](**fields)
