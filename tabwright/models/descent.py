@@ -30,11 +30,13 @@ _PASSES_PER_STRETCH = 16
 
 # How many steps are measured, and how many neighbours each interpolating polynomial goes through.
 # Rough measurements suffice for as long as a replay moves the weights by more than _ROUGH_ABOVE.
-_ROUGH_GRADIENTS = 16, 6
-_FINE_GRADIENTS = 48, 12
-_HESSIANS = 8, 4
+_ROUGH_GRADIENTS, _ROUGH_HESSIANS = (12, 6), (4, 2)
+_FINE_GRADIENTS, _FINE_HESSIANS = (48, 12), (8, 4)
 _ROUGH_ABOVE = 0.03
 
+# The curvature only speeds up settling, so it is kept once the weights move less than this.
+_CURVATURE_KEPT_BELOW = 0.003
+
 # The path bends less and less, so it is sampled evenly in log(1 + step / _EARLY_STEPS).
 _EARLY_STEPS = 8
 
@@ -64,20 +66,30 @@ def _settle(
 ) -> Iterator[np.ndarray]:
     """Yield the steps that each pass settles, until all are settled or the passes run out."""
     guess = np.repeat(start[None], steps + 1, axis=0)
-    moved = np.inf
+    moved, curvature_is_fine = np.inf, False
     for attempt in range(_PASSES_PER_STRETCH):
-        steps = len(guess) - 1
+        steps, rough = len(guess) - 1, moved > _ROUGH_ABOVE
         if attempt == 0:
             for_gradients = for_hessians = _Sampling(steps, 1, 1)
         else:
-            density = _ROUGH_GRADIENTS if moved > _ROUGH_ABOVE else _FINE_GRADIENTS
+            density = _ROUGH_GRADIENTS if rough else _FINE_GRADIENTS
             for_gradients = _Sampling(steps, *density, staggered=attempt % 2 == 1)
-            for_hessians = _Sampling(steps, *_HESSIANS)
-        path = _replay(measure, guess, rate, for_gradients, for_hessians)
+            for_hessians = _Sampling(steps, *(_ROUGH_HESSIANS if rough else _FINE_HESSIANS))
+
+        measured_at = guess[for_gradients.nodes]
+        if curvature_is_fine and moved < _CURVATURE_KEPT_BELOW:
+            gradients, _ = measure(measured_at, guess[:0])
+        else:
+            gradients, hessians = measure(measured_at, guess[for_hessians.nodes])
+            blends, curvature_is_fine = for_hessians.weights, not rough
+        slopes, anchors = map(for_gradients.interpolate, (gradients, measured_at))
+        path = _replay(guess[0], rate, slopes, anchors, hessians, blends[-steps:])
 
         movement = np.abs(path - guess).max(axis=(1, 2))
-        # The first step that moved is settled too, since the weights it started from did not.
-        settled = int(np.argmax(movement > tolerance)) or steps
+        settled = int(np.argmax(np.append(movement, np.inf) > tolerance)) - 1
+        if settled in for_gradients.nodes:
+            # The next step starts from settled weights, along a gradient measured right there.
+            settled += 1
         yield path[1 : settled + 1]
         if settled == steps:
             return
@@ -85,27 +97,24 @@ def _settle(
 
 
 def _replay(
-    measure: Measure,
-    guess: np.ndarray,
+    start: np.ndarray,
     rate: float,
-    for_gradients: _Sampling,
-    for_hessians: _Sampling,
+    slopes: np.ndarray,
+    anchors: np.ndarray,
+    hessians: np.ndarray,
+    blends: np.ndarray,
 ) -> np.ndarray:
-    """Measure along the guessed path, in one pass, and descend by what was measured."""
-    gradients, hessians = measure(guess[for_gradients.nodes], guess[for_hessians.nodes])
-    slopes = np.tensordot(for_gradients.weights, gradients, 1)[..., None]
-    anchors = np.tensordot(for_gradients.weights, guess[for_gradients.nodes], 1)[..., None]
+    """Descend by each step's slope at its anchor, corrected by its blend of the Hessians."""
     shape, hessians = hessians.shape[1:], hessians.reshape(len(hessians), -1)
-
-    path = guess[..., None].copy()
+    path = np.repeat(start[None], len(slopes) + 1, axis=0)
     with np.errstate(over="ignore", invalid="ignore"):
-        for step, blend in enumerate(for_hessians.weights):
-            correction = (blend @ hessians).reshape(shape) @ (path[step] - anchors[step])
+        for step, blend in enumerate(blends):
+            correction = np.matvec((blend @ hessians).reshape(shape), path[step] - anchors[step])
             path[step + 1] = path[step] - rate * (slopes[step] + correction)
 
     # Far from a poor guess the replay can run away. Keep it to where the descent could get.
-    reach = 2 * rate * len(guess) * np.abs(gradients).max()
-    return np.clip(np.nan_to_num(path[..., 0]), guess[0] - reach, guess[0] + reach)
+    reach = rate * len(path) * np.abs(slopes).max()
+    return np.clip(np.nan_to_num(path, copy=False), start - reach, start + reach, out=path)
 
 
 class _Sampling:
@@ -123,6 +132,10 @@ class _Sampling:
             self.nodes = np.unique(np.rint(_EARLY_STEPS * np.expm1(wanted)).astype(int))
         self.weights = _lagrange_weights(times[self.nodes], times, min(order, len(self.nodes)))
 
+    def interpolate(self, at_nodes: np.ndarray) -> np.ndarray:
+        """Values at every step, from those at the nodes."""
+        return np.tensordot(self.weights, at_nodes, 1)
+
 
 def _lagrange_weights(nodes: np.ndarray, times: np.ndarray, order: int) -> np.ndarray:
     """For each time, the weights of the polynomial through its ``order`` nearest nodes."""

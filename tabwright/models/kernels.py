@@ -8,9 +8,10 @@ what it sends back is made of plain tuples and arrays.
 from __future__ import annotations
 
 import functools
+import itertools
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,29 +60,30 @@ class View(NamedTuple):
         """The number of weights: the intercept, then one per input."""
         return 1 + self.basis.shape[1]
 
-    def features(self, block: Block, rows: np.ndarray) -> np.ndarray:
-        values = block.values if self.columns is None else block.values[self.columns]
-        values = _keep(values, rows)
-        if self.fills is None:
-            return values
-        return np.where(values == GAP, self.fills[:, None], values)
-
-    def training_rows(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        rows = block.parts != self.held_out
-        return self.features(block, rows), block.labels[rows]
-
-    def design(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The inputs, under a leading row of ones, and the labels of the complete training rows."""
-        values, labels = self.training_rows(block)
-        inputs = np.empty((self.width, len(labels)))
+    def features(self, block: Block, rows: np.ndarray | None = None) -> np.ndarray:
+        """The filled features of all rows, or of those that a mask picks."""
+        values = block.values if rows is None else _keep(block.values, rows)
+        if self.columns is not None:
+            values = values[self.columns]
+        if self.fills is not None:
+            values = np.where(values == GAP, self.fills[:, None], values)
+        return values
+
+    def inputs(self, block: Block) -> Block:
+        """The complete rows of all parts, mapped to the inputs under a leading row of ones."""
+        values = self.features(block)
+        inputs = np.empty((self.width, len(block.labels)))
         inputs[0] = 1.0
         np.matmul(self.basis.T, values - self.center[:, None], out=inputs[1:])
-        complete = np.isfinite(values.sum(axis=0) + labels)
-        return _keep(inputs, complete), labels[complete]
+        complete = np.isfinite(values.sum(axis=0) + block.labels)
+        return Block(_keep(inputs, complete), block.labels[complete], block.parts[complete])
 
 
 class Probe(NamedTuple):
-    """The weight vectors, one per row, at which a model's log loss is to be examined."""
+    """The weight vectors, one per row, at which a model's log loss is to be examined.
+
+    Hessians are computed in the precision that ``hessians_at`` has.
+    """
 
     view: View
     gradients_at: np.ndarray
@@ -112,13 +114,11 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def reduce_rows(
     batches: Iterable[pa.RecordBatch],
     read: Callable,
-    measure: Callable[[Block, Any], tuple],
+    measure: Callable[[Block], list[tuple]],
     merge: Callable[[tuple, tuple], tuple],
-    requests: Sequence[Any],
 ) -> Iterator[pa.RecordBatch]:
-    """Boil a partition down to one partial result per request."""
-    blocks = map(Block.of, read(batches))
-    return _combine(([measure(block, request) for request in requests] for block in blocks), merge)
+    """Boil a partition down to one list of partial results."""
+    return _combine((measure(Block.of(batch)) for batch in read(batches)), merge)
 
 
 def reduce_partials(
@@ -143,13 +143,18 @@ def _combine(partials: Iterable[list], merge: Callable) -> Iterator[pa.RecordBat
         yield pa.record_batch({"partial": [pickle.dumps(merged)]})
 
 
-def describe(block: Block, view: View) -> tuple:
-    """Statistics of a view's training rows, with the label as one more variable.
+def describe(block: Block, views: Sequence[View]) -> list[tuple]:
+    """Statistics of each view's training rows, with the label as one more variable.
 
     Gives the number of rows and two groups of (count, mean, scatter, minimum, maximum): first of
     each variable over its own values, then of all together over the complete rows.
     """
-    values = np.vstack(view.training_rows(block))
+    return [_describe(block, view) for view in views]
+
+
+def _describe(block: Block, view: View) -> tuple:
+    rows = block.parts != view.held_out
+    values = np.vstack([view.features(block, rows), block.labels[rows]])
     known = np.isfinite(values)
     complete = _keep(values, known.all(axis=0))
     count = complete.shape[1]
@@ -173,7 +178,7 @@ def describe(block: Block, view: View) -> tuple:
 
 
 def merge_descriptions(a: tuple, b: tuple) -> tuple:
-    """Merge two results of :func:`describe`."""
+    """Merge what :func:`describe` gave for one view in two blocks."""
     return a[0] + b[0], _merge_moments(a[1], b[1]), _merge_moments(a[2], b[2])
 
 
@@ -193,30 +198,71 @@ def _merge_moments(a: tuple, b: tuple) -> tuple:
     )
 
 
-def log_loss_sums(block: Block, probe: Probe) -> tuple:
-    """The row count and the summed gradients, Hessians, losses and lenient losses of a probe."""
-    inputs, labels = probe.view.design(block)
-
-    residuals = _sigmoid_in_place(probe.gradients_at @ inputs)
-    residuals -= labels
-    gradients = residuals @ inputs.T
-
-    probabilities = _sigmoid_in_place(probe.hessians_at @ inputs)
-    hessians = np.empty((len(probabilities), len(inputs), len(inputs)))
-    weighted = np.empty_like(inputs)
-    for index, root in enumerate(np.sqrt(probabilities * (1 - probabilities))):
-        np.multiply(inputs, root, out=weighted)
-        hessians[index] = weighted @ weighted.T
+def log_loss_sums(block: Block, probes: Sequence[Probe]) -> list[tuple]:
+    """For each probe, its row count and summed gradients, Hessians, losses and lenient losses.
 
-    margins = probe.losses_at @ inputs
-    losses = np.logaddexp(0, np.where(labels == 1, -margins, margins)).sum(axis=1)
-    given_to_truth = np.abs(1 - labels - _sigmoid_in_place(margins))
-    lenient_losses = -np.log(np.where(given_to_truth > 0, given_to_truth, 1)).sum(axis=1)
-    return len(labels), gradients, hessians, losses, lenient_losses
+    Neighbouring probes whose views differ only in what they hold out, as the folds of one model
+    do, share their inputs and most of the work for their Hessians.
+    """
+    sums = []
+    for _, neighbours in itertools.groupby(probes, lambda probe: list(map(id, probe.view[1:]))):
+        group = list(neighbours)
+        inputs, labels, parts = group[0].view.inputs(block)
+        masks = [parts != probe.view.held_out for probe in group]
+        all_hessians = _hessians(group, masks, inputs)
+        for probe, mask, hessians in zip(group, masks, all_hessians, strict=True):
+            counted = (inputs if mask.all() else inputs * mask).T
+            gradients = _probabilities(probe.gradients_at, inputs) @ counted - labels @ counted
+            losses = (each @ mask for each in _losses(probe.losses_at, inputs, labels))
+            sums.append((int(mask.sum()), gradients, hessians, *losses))
+    return sums
+
+
+def _probabilities(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    odds = -weights @ inputs
+    with np.errstate(over="ignore"):
+        np.exp(odds, out=odds)
+    odds += 1
+    return np.divide(1, odds, out=odds)
+
+
+def _hessians(probes: list[Probe], masks: list[np.ndarray], inputs: np.ndarray) -> list[np.ndarray]:
+    counts = [len(probe.hessians_at) for probe in probes]
+    weights = np.vstack([probe.hessians_at for probe in probes])
+    inputs = inputs.astype(weights.dtype, copy=False)
+    probabilities = _probabilities(weights, inputs)
+    curvatures = probabilities * (1 - probabilities) * np.repeat(masks, counts, axis=0)
+    return np.split(_weighted_products(inputs, curvatures), np.cumsum(counts)[:-1])
+
+
+def _losses(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> tuple:
+    """Each row's log loss, and the same from its probability with the logarithm of 0 as 0."""
+    against_truth = weights @ inputs * (1 - 2 * labels)
+    exact = np.maximum(against_truth, 0) + np.log1p(np.exp(-np.abs(against_truth)))
+    given_to_truth = np.abs(1 - labels - _probabilities(weights, inputs))
+    return exact, -np.log(np.where(given_to_truth > 0, given_to_truth, 1))
+
+
+def _weighted_products(inputs: np.ndarray, weightings: np.ndarray) -> np.ndarray:
+    """For each weighting of the rows, the weighted sums of the products of every two inputs."""
+    width = len(inputs)
+    products = np.empty((len(weightings), width, width))
+    if len(weightings) <= width:
+        for index, weighting in enumerate(weightings):
+            weighted = inputs * np.sqrt(weighting)
+            products[index] = weighted @ weighted.T
+    else:
+        # With many weightings it pays to multiply each two inputs just once.
+        first, second = np.triu_indices(width)
+        pairs = np.empty((len(first), inputs.shape[1]), inputs.dtype)
+        for index, start in enumerate(np.searchsorted(first, range(width))):
+            np.multiply(inputs[index], inputs[index:], out=pairs[start : start + width - index])
+        products[:, first, second] = products[:, second, first] = weightings @ pairs.T
+    return products
 
 
 def add_sums(a: tuple, b: tuple) -> tuple:
-    """Merge two results of :func:`log_loss_sums`."""
+    """Merge what :func:`log_loss_sums` gave for one probe in two blocks."""
     return tuple(x + y for x, y in zip(a, b, strict=True))
 
 
@@ -245,10 +291,3 @@ def held_out_margins(
 
 def _keep(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return values if rows.all() else values.compress(rows, axis=1)
-
-
-def _sigmoid_in_place(margins: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        np.exp(np.negative(margins, out=margins), out=margins)
-    margins += 1
-    return np.divide(1, margins, out=margins)

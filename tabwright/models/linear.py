@@ -86,13 +86,16 @@ def least_squares(comoments: Comoments) -> LinearModel:
     deviations = np.sqrt(comoments.covariance.diagonal())
     units = np.where(deviations > 0, deviations, 1.0)
     variances, directions = np.linalg.eigh(comoments.covariance / np.outer(units, units))
-    directions = directions / units[:, None]
     determined = variances > _COLLINEAR
-
-    solved = directions[:, determined]
+    solved = directions[:, determined] / units[:, None]
     weights = solved @ (comoments.label_covariance @ solved / variances[determined])
-    free, _ = np.linalg.qr(directions[:, ~determined])
-    weights -= free @ (weights @ free)
+
+    # Moving along a dependency changes no prediction, so take out whatever lies along one. Columns
+    # that are in none must stay out of it: their units could magnify its noise.
+    dependencies = directions[:, ~determined]
+    involved = np.square(dependencies).sum(axis=1) > _COLLINEAR**2
+    free, _ = np.linalg.qr(dependencies[involved] / units[involved, None])
+    weights[involved] -= free @ (weights[involved] @ free)
     return _model(comoments, weights, comoments.label_mean - comoments.means @ weights)
 
 

@@ -69,11 +69,12 @@ class _MeanDerivatives:
     def __call__(
         self, gradients_at: np.ndarray, hessians_at: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
+        # The curvature affects only how soon the path settles, so single precision will do.
         probes = [
             Probe(
                 view,
                 gradients_at[:, model, : view.width],
-                hessians_at[:, model, : view.width],
+                hessians_at[:, model, : view.width].astype(np.float32),
                 np.empty((0, view.width)),
             )
             for model, view in enumerate(self.views)

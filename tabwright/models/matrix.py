@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
@@ -51,7 +51,8 @@ def summarize_views(
 ) -> list[Summary]:
     """A summary of the rows whose ``part`` each view does not hold out, all from one scan."""
     rows = _arrange(df, columns, label, part)
-    found = _reduce(rows, len(columns), iter, kernels.describe, kernels.merge_descriptions, views)
+    describe = partial(kernels.describe, views=views)
+    found = _reduce(rows, len(columns), iter, describe, kernels.merge_descriptions)
     return [Summary.of_description(columns, description) for description in found]
 
 
@@ -103,14 +104,16 @@ class FeatureMatrix:
         rows = _arrange(df, columns, label, part, key)
         cores = df.sparkSession.sparkContext.defaultParallelism
         with ExitStack() as stack:
-            blocks = stack.enter_context(cached(rows.mapInArrow(kernels.pack, kernels.BLOCK_SCHEMA)))
+            packed = rows.mapInArrow(kernels.pack, kernels.BLOCK_SCHEMA)
+            blocks = stack.enter_context(cached(packed))
             sizes = blocks.groupBy(F.spark_partition_id()).sum("rows").toArrow()[1].to_numpy()
             total = int(sizes.sum())
             tasks = max(1, min(cores, total // _MIN_TASK_ROWS), total // _FULL_TASK_ROWS)
             if sizes.max(initial=0) > 3 * total / tasks:
-                uneven, blocks = blocks, stack.enter_context(cached(blocks.repartition(tasks)))
+                # One overfull partition would hold up every pass, so deal the blocks out once.
+                blocks = stack.enter_context(cached(packed.repartition(tasks)))
                 blocks.count()
-                uneven.unpersist()
+                packed.unpersist()
             key_type = rows.schema["key"].dataType.simpleString()
             yield cls(blocks.select("block").coalesce(tasks), columns, key_type, tasks)
 
@@ -121,12 +124,12 @@ class FeatureMatrix:
 
         Views that pick their own columns need ``names`` for them.
         """
-        descriptions = self._reduce(kernels.describe, kernels.merge_descriptions, views)
-        return list(map(Summary.of_description, names or [self.columns] * len(views), descriptions))
+        found = self._reduce(partial(kernels.describe, views=views), kernels.merge_descriptions)
+        return list(map(Summary.of_description, names or [self.columns] * len(views), found))
 
     def probe(self, probes: Sequence[Probe]) -> list[LossSums]:
         """Examine the log loss of many models at many weights, in one pass."""
-        sums = self._reduce(kernels.log_loss_sums, kernels.add_sums, probes)
+        sums = self._reduce(partial(kernels.log_loss_sums, probes=probes), kernels.add_sums)
         return [LossSums(*each) for each in sums]
 
     def held_out_margins(self, views: Sequence[View], weights: Sequence[np.ndarray]) -> DataFrame:
@@ -139,9 +142,8 @@ class FeatureMatrix:
         schema = f"model int, key {self.key_type}, label double, margin double"
         return self.blocks.mapInArrow(score, schema)
 
-    def _reduce(self, measure: Callable, merge: Callable, requests: Sequence[Any]) -> list[tuple]:
-        width = len(self.columns)
-        return _reduce(self.blocks, width, kernels.unpack, measure, merge, requests, self.tasks)
+    def _reduce(self, measure: Callable, merge: Callable) -> list[tuple]:
+        return _reduce(self.blocks, len(self.columns), kernels.unpack, measure, merge, self.tasks)
 
 
 def _arrange(
@@ -169,11 +171,10 @@ def _reduce(
     read: Callable,
     measure: Callable,
     merge: Callable,
-    requests: Sequence[Any],
     tasks: int | None = None,
 ) -> list[tuple]:
-    """Measure every block for every request and merge the results over the whole table."""
-    task = partial(kernels.reduce_rows, read=read, measure=measure, merge=merge, requests=requests)
+    """Measure every block and merge the results over the whole table."""
+    task = partial(kernels.reduce_rows, read=read, measure=measure, merge=merge)
     partials = df.mapInArrow(task, kernels.PARTIAL_SCHEMA)
     if tasks is None or tasks > _COLLECTED_PARTIALS:
         mergers = math.isqrt(tasks or df.sparkSession.sparkContext.defaultParallelism)
@@ -182,6 +183,5 @@ def _reduce(
         )
     merged = kernels.merge_all((pickle.loads(row.partial) for row in partials.collect()), merge)
     if merged is None:
-        no_rows = kernels.Block(np.empty((width, 0)), np.empty(0), np.empty(0))
-        return [measure(no_rows, request) for request in requests]
+        return measure(kernels.Block(np.empty((width, 0)), np.empty(0), np.empty(0)))
     return merged

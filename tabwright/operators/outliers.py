@@ -17,15 +17,24 @@ from tabwright.runtime import concurrently
 
 
 def sigma_outliers(
-    df: DataFrame, columns: Sequence[str], key: str, sigmas: float = 3.0
+    df: DataFrame,
+    columns: Sequence[str],
+    key: str,
+    sigmas: float = 3.0,
+    names: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """A row for each value strictly more than ``sigmas`` sample deviations from its mean."""
-    lower, upper = zip(*[_bounds(each, sigmas) for each in collect_moments(df, columns).values()])
+    """A row for each value strictly more than ``sigmas`` sample deviations from its mean.
+
+    ``names`` may give the columns other names to be listed under.
+    """
+    bounds = [_bounds(each, sigmas) for each in collect_moments(df, columns).values()]
+    lower, upper = zip(*bounds, strict=True)
+    listed = [(names or {}).get(column, column) for column in columns]
     return (
         stack(df, numbers(df, columns).values(), keep=[key])
         .selectExpr(
             sql.name(key),
-            f"{sql.array(columns)}[slot] AS column_name",
+            f"{sql.array(listed)}[slot] AS column_name",
             "value",
             f"{sql.array(lower)}[slot] AS lower_bound",
             f"{sql.array(upper)}[slot] AS upper_bound",

@@ -24,8 +24,9 @@ from tabwright.operators.columns import require_columns
 _DIGITS_PER_SCAN = 3
 _SORTABLE_ROWS = 100_000
 
-# Slices are hashed to shuffle partitions, so each partition needs several to come out even.
-_SLICES_PER_PARTITION = 16
+# Folds are dealt in this many slices per shuffle partition, by tasks with at least this many rows.
+_SLICES_PER_PARTITION = 8
+_MIN_TASK_ROWS = 4_000
 
 
 @dataclass(frozen=True)
@@ -79,14 +80,15 @@ class Holdout:
 class KFold:
     """Deals the shuffled rows out like cards, so fold sizes differ by at most one.
 
-    The order is cut into slices that are dealt independently. ``openers`` holds the fold that gets
-    the first row of each slice.
+    The order is cut into slices that ``tasks`` tasks deal independently. ``openers`` holds the fold
+    that gets the first row of each slice.
     """
 
     key: str
     seed: int
     folds: int
     openers: Sequence[int]
+    tasks: int
 
     @classmethod
     def exact(cls, df: DataFrame, key: str, folds: int = 10, seed: int = 2023) -> KFold:
@@ -97,17 +99,21 @@ class KFold:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slices = _SLICES_PER_PARTITION * partitions
         sizes = _count_by(df, _slice(_digest(key, seed), slices), slices)
-        return cls(key, seed, folds, ((sizes.cumsum() - sizes) % folds).tolist())
+        tasks = min(partitions, 1 + int(sizes.sum()) // _MIN_TASK_ROWS)
+        return cls(key, seed, folds, ((sizes.cumsum() - sizes) % folds).tolist(), tasks)
 
     def assign(self, df: DataFrame, name: str = "fold") -> DataFrame:
         """Add each row's fold, counted from 0. ``df`` must hold the very keys that were counted."""
-        sliced = df.selectExpr("*", f"{_digest(self.key, self.seed)} AS _digest").selectExpr(
-            "*", f"{_slice('_digest', len(self.openers))} AS _slice"
+        sliced = (
+            df.selectExpr("*", f"{_digest(self.key, self.seed)} AS _digest")
+            .selectExpr("*", f"{_slice('_digest', len(self.openers))} AS _slice")
+            .repartitionById(self.tasks, "_slice")
         )
         order = Window.partitionBy("_slice").orderBy("_digest", sql.name(self.key))
-        opener = F.expr(f"{sql.array(self.openers)}[_slice]")
-        fold = (opener + F.row_number().over(order) - 1) % self.folds
-        return sliced.withColumn(name, fold).drop("_digest", "_slice")
+        fold = f"({sql.array(self.openers)}[_slice] + _place - 1) % {self.folds}"
+        return sliced.withColumn("_place", F.row_number().over(order)).selectExpr(
+            *map(sql.name, df.columns), f"{fold} AS {sql.name(name)}"
+        )
 
 
 def approximate_fold(key: str, folds: int = 10, seed: int = 2023) -> Column:

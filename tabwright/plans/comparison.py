@@ -78,6 +78,12 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_model_comparison(spark, train_path, scratch_folder(spark, "report")).table
 
 
+def compare_models_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model comparison on the one-hot features, which are collinear and have gaps."""
+    train_path = table_path(data_dir, "train_listings")
+    return run_model_comparison(spark, train_path, scratch_folder(spark, "report"), ONEHOT).table
+
+
 def run_projection_comparison(
     spark: SparkSession, train_path: str, recipe: Recipe = SCORED
 ) -> DataFrame:

@@ -47,7 +47,7 @@ def run_rerun_check(
     spark: SparkSession, predictions_path: str, output_path: str, run: str, rerun: str
 ) -> JobResult:
     """Write how two runs compare listing by listing. The report says whether they ``agree``."""
-    require_apart(spark, output_path, predictions_path)
+    require_apart(spark, [predictions_path], [output_path])
     delivered = read_table(spark, predictions_path, RUN_PREDICTION)
     first, second = _of_run(delivered, run), _of_run(delivered, rerun)
     compared = write_table(keyed.compare_values(first, second, KEY, PREDICTION), output_path)

@@ -48,7 +48,7 @@ def run_export(
     spark: SparkSession, input_path: str, output_path: str, single_file: bool = False
 ) -> DataFrame:
     """Export any table as CSV in place of earlier output, and read it back with its own types."""
-    require_apart(spark, output_path, input_path)
+    require_apart(spark, [input_path], [output_path])
     return write_csv(read_table(spark, input_path), output_path, single_file)
 
 
@@ -61,7 +61,7 @@ def run_merge(
     spark: SparkSession, listings_path: str, feed_path: str, output_path: str
 ) -> DataFrame:
     """Write the listings with each one's newest reading applied. The inputs stay as they are."""
-    require_apart(spark, output_path, listings_path, feed_path)
+    require_apart(spark, [listings_path, feed_path], [output_path])
     listings = read_table(spark, listings_path, LISTING)
     readings = read_table(spark, feed_path, READING)
     return write_table(upsert(listings, readings, KEY, READING_ORDER, ["event_id"]), output_path)

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions import sql
 from tabwright.operators.columns import aggregate_columns
+from tabwright.operators.outliers import sigma_outliers
 from tabwright.operators.recipe import Preparation, Recipe
 from tabwright.operators.rules import MEDIAN, Number, OneHot
 from tabwright.plans.recipes import AS_OF, COMPACT, ONEHOT, SCORED, VERIFICATIONS
 from tabwright.runtime import concurrently, scratch_folder, small_table
 from tabwright.sources.files import Location, require_apart
-from tabwright.sources.listings import LABEL, read_listings, table_path
+from tabwright.sources.listings import KEY, LABEL, load, read_listings, table_path
 from tabwright.sources.tables import read_table, write_table
 
 # Lies among a feature table's files. It has the fitted recipe and each column's exact feature name.
@@ -45,7 +46,7 @@ def run_preparation(
     spark: SparkSession, input_path: str, output_path: str, recipe: Recipe, keep: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`write_features` for a Parquet or CSV table of any schema."""
-    require_apart(spark, output_path, input_path)
+    require_apart(spark, [input_path], [output_path])
     return write_features(read_table(spark, input_path), recipe, output_path, keep)[0]
 
 
@@ -70,6 +71,19 @@ def prepare_custom_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listed(*write_features(orders, ORDERS_RECIPE, scratch_folder(spark, "features")))
 
 
+def prepared_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values beyond three deviations among the one-hot recipe's filled features and the label.
+
+    Unlike a search of the raw columns, this also shows what the recipe itself makes extreme: rare
+    levels, long amenity lists and the zeros that stand in for missing review scores.
+    """
+    listings = load(spark, data_dir, "train_listings")
+    encoder = ONEHOT.learn(listings)
+    names = encoder.names | {LABEL: LABEL}
+    found = sigma_outliers(encoder.transform(listings, [LABEL]), list(names), KEY, names=names)
+    return found.withColumnRenamed("column_name", "feature")
+
+
 def feature_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the one-hot recipe, learned from each table alone, disagrees or leaves gaps.
 

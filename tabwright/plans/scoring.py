@@ -60,9 +60,7 @@ class ScoringJob:
         gaps_path: str | None = None,
     ) -> JobResult:
         """Score Parquet or well-formed CSV tables. See :meth:`run_on` for the outputs."""
-        require_apart(spark, output_path, train_path, score_path)
-        if gaps_path is not None:
-            require_apart(spark, gaps_path, train_path, score_path, output_path)
+        require_apart(spark, [train_path, score_path], [output_path, gaps_path])
         train, score = concurrently(
             spark,
             lambda: read_listings(spark, train_path, [*self.recipe.inputs, LABEL]),
@@ -77,10 +75,10 @@ class ScoringJob:
         score_path: str,
         output_path: str,
         quarantine_path: str,
+        gaps_path: str | None = None,
     ) -> JobResult:
         """Score raw CSV files, setting their bad lines aside in ``train`` and ``score`` tables."""
-        require_apart(spark, output_path, train_path, score_path, quarantine_path)
-        require_apart(spark, quarantine_path, train_path, score_path)
+        require_apart(spark, [train_path, score_path], [output_path, quarantine_path, gaps_path])
         typed = scratch_folder(spark, "typed")
         train, score = concurrently(
             spark,
@@ -91,7 +89,7 @@ class ScoringJob:
                 spark, score_path, SCORING_CSV, f"{typed}/score", f"{quarantine_path}/score"
             ),
         )
-        return self.run_on(train, score, output_path)
+        return self.run_on(train, score, output_path, gaps_path)
 
     def run_on(
         self, train: DataFrame, score: DataFrame, output_path: str, gaps_path: str | None = None
@@ -138,7 +136,7 @@ def run_saved_model(
     single_file: bool = False,
 ) -> DataFrame:
     """Score listings with what :func:`~tabwright.plans.training.run_fit` saved, and that alone."""
-    require_apart(spark, output_path, model_folder, score_path)
+    require_apart(spark, [model_folder, score_path], [output_path])
     classifier = load_classifier(spark, model_folder)
     listings = read_listings(spark, score_path, classifier.preparation.encoder.recipe.inputs)
     return write_csv(classifier.predict_proba(listings, LABEL), output_path, single_file)

@@ -69,7 +69,7 @@ def run_fit(
 
     The report has the solver's passes over the data and the objective it reached, if it knows.
     """
-    require_apart(spark, model_folder, train_path)
+    require_apart(spark, [train_path], [model_folder])
     listings = read_listings(spark, train_path, [*recipe.inputs, LABEL])
     with TrainingSet.prepare(listings, recipe, LABEL) as training:
         classifier, solution = training.fit(solver, reduction)

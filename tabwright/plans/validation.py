@@ -66,6 +66,12 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cross_validation(spark, table_path(data_dir, "train_listings"))
 
 
+def cross_validate_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-fold ROC areas of the compact recipe, reduced to the best 10 of 20 components."""
+    train_path = table_path(data_dir, "train_listings")
+    return run_cross_validation(spark, train_path, COMPACT, reduction=Reduction(20, keep=10))
+
+
 def pca_selection_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated ROC areas for nine choices of how many components to compute and keep."""
     grid = list(itertools.starmap(Reduction, itertools.product([20, 30, 42], [5, 10, 20])))

@@ -19,6 +19,20 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_LARGEST_COMPILED_METHOD = 8000
+
+
+def tune(spark: SparkSession) -> None:
+    """Suit a session to wide tables, unless its owner has chosen otherwise. Results are unaffected.
+
+    Spark fuses a projection over dozens of columns into one method that is too long for the JVM to
+    compile, and that then runs three to twenty times slower than separate small ones. This
+    package's readers call this; call it yourself if you bring your own DataFrames.
+    """
+    if spark.conf.get(_METHOD_SIZE_SETTING, None) is None:
+        spark.conf.set(_METHOD_SIZE_SETTING, _LARGEST_COMPILED_METHOD)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return a new path that every executor can reach, under ``spark.checkpoint.dir``.

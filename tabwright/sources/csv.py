@@ -19,7 +19,7 @@ from tabwright.operators.columns import (
     require_columns,
     with_expressions,
 )
-from tabwright.runtime import small_table
+from tabwright.runtime import small_table, tune
 from tabwright.sources.files import require_replaceable
 
 # The fields that mean "missing": the empty one, and the tokens that pandas takes for it.
@@ -71,6 +71,7 @@ def read_csv(
     field that does not fit its type is an error. Pass ``multi_line=False`` if no field holds a
     line break, so that large files can be split.
     """
+    tune(spark)
     text = spark.read.options(**_DIALECT, **_READING, multiLine=multi_line).csv(path)
     names = text.columns if schema is None else schema.names
     require_columns(text, names, path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -66,13 +67,17 @@ class Location:
             self._made_here = False
 
 
-def require_apart(spark: SparkSession, output: str, *others: str) -> None:
-    """Stop if an output path is one of the other paths, holds one or lies inside one."""
-    target = Location(spark, output).uri.rstrip("/") + "/"
-    for path in others:
-        other = Location(spark, path).uri.rstrip("/") + "/"
-        if other.startswith(target) or target.startswith(other):
-            raise ValueError(f"the output {output} overlaps {path}")
+def require_apart(
+    spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str | None]
+) -> None:
+    """Stop if an output path is another output or an input, holds one or lies inside one."""
+    taken = [(path, Location(spark, path).uri.rstrip("/") + "/") for path in inputs]
+    for output in filter(None, outputs):
+        target = Location(spark, output).uri.rstrip("/") + "/"
+        for path, other in taken:
+            if other.startswith(target) or target.startswith(other):
+                raise ValueError(f"the output {output} overlaps {path}")
+        taken.append((output, target))
 
 
 def require_replaceable(spark: SparkSession, output: str) -> None:
@@ -80,5 +85,6 @@ def require_replaceable(spark: SparkSession, output: str) -> None:
     folder = Location(spark, output)
     if not folder.exists() or folder.find("{_SUCCESS,_temporary}"):
         return
-    if folder.is_file() or not all(name.lstrip(".").startswith("part-") for name in folder.find("*")):
+    only_parts = all(name.lstrip(".").startswith("part-") for name in folder.find("*"))
+    if folder.is_file() or not only_parts:
         raise FileExistsError(f"{output} is not the output of an earlier run, so it is left alone")

@@ -18,7 +18,7 @@ from pyspark.sql.types import FractionalType, IntegralType, StructField, StructT
 
 from tabwright.functions import sql
 from tabwright.operators.columns import with_expressions
-from tabwright.runtime import cached, concurrently
+from tabwright.runtime import cached, concurrently, tune
 from tabwright.sources.csv import infer_types, is_decimal, is_integer, without_missing
 from tabwright.sources.files import require_apart
 from tabwright.sources.tables import write_table
@@ -164,7 +164,8 @@ def check_files(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
 def files_without_header(checked: DataFrame) -> DataFrame:
     """The ``file_path`` of each file of :func:`check_files` whose first line is not the header."""
     opens_with_header = F.min_by(F.col("verdict") == HEADER, "line_order").alias("has_header")
-    return checked.groupBy("file_path").agg(opens_with_header).where("NOT has_header")[["file_path"]]
+    files = checked.groupBy("file_path").agg(opens_with_header)
+    return files.where("NOT has_header").select("file_path")
 
 
 def reject_files_without_header(checked: DataFrame) -> DataFrame:
@@ -192,8 +193,8 @@ def load_csv(
     Both replace what an earlier run wrote, so a rerun adds no rows twice. A wrong header stops the
     load before anything is written.
     """
-    require_apart(spark, table_path, source, quarantine_path)
-    require_apart(spark, quarantine_path, source)
+    require_apart(spark, [source], [table_path, quarantine_path])
+    tune(spark)
     with cached(check_files(read_lines(spark.read, source), record_format)) as checked:
         if wrong := files_without_header(checked).orderBy("file_path").take(5):
             examples = ", ".join(row.file_path for row in wrong)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tabwright.operators.columns import require_columns
+from tabwright.runtime import tune
 from tabwright.sources.csv import read_csv
 from tabwright.sources.files import Location, require_replaceable
 
@@ -16,15 +17,17 @@ from tabwright.sources.files import Location, require_replaceable
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet table, or CSV if the path ends that way, keeping the declared columns.
 
-    An absent column is an error, where Spark by itself would fill it with nulls.
+    An absent column is an error, where Spark by itself would fill it with nulls. A number that is
+    stored in another numeric type is converted to the declared one.
     """
+    tune(spark)
     if path.rstrip("/").endswith((".csv", ".csv.gz")):
         return read_csv(spark, path, schema)
     found = spark.read.parquet(path)
     if schema is None or schema == found.schema:
         return found
     require_columns(found, schema.names, path)
-    return spark.read.schema(schema).parquet(path)
+    return found.to(schema)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -30,7 +30,7 @@ def start_feature_drift(
     spark: SparkSession, feed_path: str, train_path: str, folder: str, schedule: Schedule = CATCH_UP
 ) -> StreamingQuery:
     """Keep each numeric column's daily gaps and mean, and its shift in training deviations."""
-    require_apart(spark, folder, feed_path, train_path)
+    require_apart(spark, [feed_path, train_path], [folder])
     training = collect_moments(read_listings(spark, train_path, NUMBER_COLUMNS), NUMBER_COLUMNS)
     means = sql.array(each.mean for each in training.values())
     deviations = sql.array(each.deviation() for each in training.values())
@@ -87,7 +87,7 @@ def start_run_metrics(
     schedule: Schedule = CATCH_UP,
 ) -> StreamingQuery:
     """Keep each run's daily confusion counts, accuracy and mean squared error."""
-    require_apart(spark, folder, predictions_path, train_path)
+    require_apart(spark, [predictions_path, train_path], [folder])
     labels = read_listings(spark, train_path, [KEY, LABEL])
     by = ["run_name", "scored_day"]
 

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tabwright.runtime import tune
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -18,6 +20,7 @@ class Schedule:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader that works through a backlog in batches of bounded size."""
+        tune(spark)
         return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
     def start(

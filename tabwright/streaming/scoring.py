@@ -34,7 +34,7 @@ def start_csv_scoring(
     Bad lines are appended to ``quarantine``. So is every line of a file with the wrong header,
     whose columns cannot be trusted, and the stream carries on.
     """
-    require_apart(spark, folder, source)
+    require_apart(spark, [source], [folder])
     predictions = BatchFolders(spark, f"{folder}/predictions")
     quarantine = BatchFolders(spark, f"{folder}/quarantine")
 
@@ -80,7 +80,7 @@ def start_latest_predictions(
 
     Readings are scored before they are compared, so only four narrow columns are ever shuffled.
     """
-    require_apart(spark, folder, feed_path)
+    require_apart(spark, [feed_path], [folder])
     readings = stream_table(spark, schedule.reader(spark), feed_path, READING)
     classifier = load_classifier(spark, model_folder)
     scored = classifier.predict_proba(readings, LABEL, keep=["event_id", "scraped_at"])

@@ -32,7 +32,7 @@ def start_ols_refresh(
 
     The stream's whole state is one row of running means and covariances.
     """
-    require_apart(spark, folder, train_path)
+    require_apart(spark, [train_path], [folder])
     variables = [*columns, LABEL]
     listings = stream_table(spark, schedule.reader(spark), train_path, listing_schema(variables))
     published = BatchFolders(spark, f"{folder}/terms")

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tabwright.runtime import small_table
 from tests.support import made_up
 
 pytest.register_assert_rewrite("tests.support.compare")
@@ -53,3 +54,31 @@ def data_dir(request):
     if request.param == MADE_UP:
         return request.getfixturevalue("made_up_dir")
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Make a table from rows and a schema, spread over several partitions if asked."""
+
+    def make(rows, schema, partitions=None):
+        df = small_table(spark, rows, schema)
+        return df.repartition(partitions) if partitions else df
+
+    return make
+
+
+@pytest.fixture
+def setting(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -38,6 +38,16 @@ def test_recipe_for_another_table(spark, data_dir):
     assert_same_rows(preparation.prepare_custom_recipe(spark, data_dir), long_rows(expected))
 
 
+def test_outliers_among_features(spark, data_dir, train):
+    expected = []
+    for name, values in plain.features("onehot", train).join(train.expensive * 1.0).items():
+        if values.nunique() > 1:
+            low, high = values.mean() - 3 * values.std(), values.mean() + 3 * values.std()
+            outside = values[(values < low) | (values > high)]
+            expected += [(key, name, value, low, high) for key, value in outside.items()]
+    assert_same_rows(preparation.prepared_outliers(spark, data_dir), expected)
+
+
 def test_feature_alignment(spark, data_dir, train, score):
     left, right = (plain.features("onehot", side).isna().sum().to_dict() for side in (train, score))
     moved = {

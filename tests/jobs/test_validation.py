@@ -2,6 +2,7 @@ import itertools
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tabwright.plans import comparison, validation
 from tests.support import plain
@@ -26,11 +27,18 @@ def sides(features):
     return features[~is_test].dropna(), features[is_test].dropna()
 
 
-def test_cross_validation(spark, data_dir, train):
-    areas = fold_areas(train, "scored", 42, 20)
+@pytest.mark.parametrize(
+    ("job", "setting"),
+    [
+        (validation.cross_validate, ("scored", 42, 20)),
+        (validation.cross_validate_compact, ("compact", 20, 10)),
+    ],
+)
+def test_cross_validation(spark, data_dir, train, job, setting):
+    areas = fold_areas(train, *setting)
     overall = pd.DataFrame({"mean": areas.mean(), "std": areas.std(ddof=0)}).T
     expected = pd.concat([areas, overall]).reset_index()
-    assert_same_rows(validation.cross_validate(spark, data_dir), rows_of(expected))
+    assert_same_rows(job(spark, data_dir), rows_of(expected))
 
 
 def test_selection_grid(spark, data_dir, train):
@@ -71,8 +79,12 @@ def test_outlier_replacement_effect(spark, data_dir, train):
     assert_same_rows(validation.outlier_replacement_effect(spark, data_dir), expected)
 
 
-def test_model_comparison(spark, data_dir, train):
-    fit, test = sides(plain.prepared("compact", train))
+@pytest.mark.parametrize(
+    ("job", "recipe"),
+    [(comparison.compare_models, "compact"), (comparison.compare_models_onehot, "onehot")],
+)
+def test_model_comparison(spark, data_dir, train, job, recipe):
+    fit, test = sides(plain.prepared(recipe, train))
     labels, truth = train.expensive, train.expensive[test.index]
     linear = {
         "linear_gd": plain.descend_linear(fit, labels, 0.01, 3000),
@@ -96,4 +108,4 @@ def test_model_comparison(spark, data_dir, train):
             ]
     both = [x @ plain.eigen(x, 2)[1] for x in (plain.standardised(fit, ddof=1), fit - fit.mean())]
     expected.append(("pca", "close", float(np.allclose(*both))))
-    assert_same_rows(comparison.compare_models(spark, data_dir), expected)
+    assert_same_rows(job(spark, data_dir), expected)

@@ -1,0 +1,121 @@
+import json
+from dataclasses import replace
+
+import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import LinearRegression
+
+from tabwright.ml import RecipeEstimator
+from tabwright.operators.columns import MissingColumnError
+from tabwright.operators.recipe import Preparation, Recipe
+from tabwright.operators.rules import MEDIAN, MODE, Flag, MultiHot, Number, OneHot
+from tests.support.compare import assert_same_rows, plan_of
+
+SCHEMA = "id int, size double, open string, kind string, tags string"
+RECIPE = Recipe(
+    "id",
+    [
+        Number("size", MEDIAN),
+        Number("size", 0, parse="sql", options={"expression": "size * id"}, rename="product"),
+        Flag("open", MODE),
+        OneHot("kind"),
+        MultiHot("tags", "tag", first=2),
+    ],
+)
+
+
+@pytest.fixture(scope="module")
+def shops(table):
+    rows = [
+        (1, 1.0, "t", "a b", "['x']"),
+        (2, None, None, "A B", "['xy', 'z']"),
+        (3, 5.0, "f", "a.b", None),
+        (4, 2.0, "t", None, "['z', 'x']"),
+    ]
+    return table(rows, SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def preparation(shops):
+    return RECIPE.fit(shops)
+
+
+def test_filled_features(shops, preparation):
+    expected = [
+        (1, 1.0, 1.0, 1.0, 0.0, 1.0, 0.0, 1.0, 0.0),
+        (2, 2.0, 0.0, 1.0, 1.0, 0.0, 0.0, 0.0, 1.0),
+        (3, 5.0, 15.0, 0.0, 0.0, 0.0, 1.0, 0.0, 0.0),
+        (4, 2.0, 8.0, 1.0, 0.0, 0.0, 0.0, 1.0, 0.0),
+    ]
+    assert_same_rows(preparation.encoder.transform(shops), expected)
+
+
+def test_similar_levels_get_separate_columns(preparation):
+    kinds = {column: name for column, name in preparation.encoder.names.items() if "kind" in name}
+    assert kinds == {"kind_A_B": "kind_A B", "kind_a_b_2": "kind_a b", "kind_a_b_3": "kind_a.b"}
+
+
+def test_a_preparation_survives_json(shops, preparation):
+    restored = Preparation.from_dict(json.loads(json.dumps(preparation.to_dict())))
+    assert restored == preparation
+    assert restored.transform(shops).collect() == preparation.transform(shops).collect()
+
+
+def test_applying_needs_no_shuffle_and_no_python(spark, shops, preparation, tmp_path):
+    shops.write.parquet(f"{tmp_path}/shops")
+    plan = plan_of(preparation.transform(spark.read.parquet(f"{tmp_path}/shops")))
+    assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
+
+
+def test_relearning_keeps_the_features_but_not_the_fills(table, preparation):
+    rows = [(7, 10.0, "?", "new", "['q']"), (8, None, None, "a b", "['x']"), (9, 20.0, "?", None, "")]
+    other = table(rows, SCHEMA)
+    encoder = preparation.encoder.relearn(other)
+    assert encoder.names == preparation.encoder.names
+    found = encoder.transform(other).where("id = 8").select("size", "open", "tag_x")
+    assert_same_rows(found, [(15.0, None, 1.0)])
+
+
+def test_what_is_learned_outside_a_fold_is_what_those_rows_teach(shops):
+    recipe = replace(RECIPE, rules=[rule for rule in RECIPE.rules if rule.column != "kind"])
+    folded = shops.selectExpr("*", "id % 3 AS fold")
+    for fold, encoder in enumerate(recipe.learn_outside_folds(folded, "fold", 3)):
+        assert encoder == recipe.learn(folded.where(f"fold != {fold}"))
+
+
+def test_outliers_are_replaced_before_scaling(table):
+    df = table(enumerate([1000.0, *[0.0, 2.0] * 10]), "id int, x double")
+    preparation = Recipe("id", [Number("x")], outlier_sigmas=3).fit(df)
+    restored = Preparation.from_dict(json.loads(json.dumps(preparation.to_dict())))
+    assert restored.encoder.transform(df).first().x == 2
+    assert restored.scaler.centers == {"x": pytest.approx(22 / 21)}
+
+
+def test_an_absent_column_stops_fitting_and_applying(shops, preparation):
+    for step in (RECIPE.fit, preparation.transform):
+        with pytest.raises(MissingColumnError, match="tags"):
+            step(shops.drop("tags"))
+
+
+@pytest.mark.parametrize(
+    ("rules", "complaint"),
+    [
+        ([{"rule": "guess", "column": "x"}], "unknown rule"),
+        ([{"rule": "number", "column": "x", "parse": "guess"}], "unknown parser"),
+        ([{"rule": "number", "column": "x", "fill": "mean"}], "fill must be"),
+        ([{"rule": "flag", "column": "x", "fill": "yes"}], "fill must be"),
+        ([{"rule": "number", "column": "x"}, {"rule": "flag", "column": "x"}], "more than once"),
+    ],
+)
+def test_a_faulty_recipe_is_refused(rules, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        Recipe.from_dict({"key": "id", "rules": rules})
+
+
+def test_a_recipe_feeds_spark_learners_and_is_saved_with_them(shops, preparation, tmp_path):
+    stages = [RecipeEstimator(RECIPE), LinearRegression(labelCol="id", regParam=0.1)]
+    Pipeline(stages=stages).fit(shops).save(f"{tmp_path}/model")
+    scored = PipelineModel.load(f"{tmp_path}/model").transform(shops)
+    assert scored.columns == [*shops.columns, "features", "prediction"]
+    vectors = [(row.id, *row.features.tolist()) for row in scored.collect()]
+    assert_same_rows(preparation.transform(shops), vectors)
