@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -19,7 +18,8 @@ def nan_to_null(value: Column) -> Column:
 def finite(value: Column) -> Column:
     """The value as a double, or null if it is NaN, infinite or not a number at all."""
     number = value.try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    # Infinity minus itself is NaN. Unlike a condition, this lets Spark evaluate the value once.
+    return nan_to_null(number + (number - number))
 
 
 def clip(value: Column, low: float, high: float) -> Column:

@@ -26,8 +26,8 @@ def parse_percent(text: Column) -> Column:
 
 def first_number(text: Column, default: float = 0.0) -> Column:
     """The first unsigned number anywhere in the text, or ``default`` if there is none."""
-    digits = F.regexp_substr(text, F.lit(r"[0-9]+(?:\.[0-9]+)?"))
-    return F.coalesce(finite(digits), F.lit(float(default)))
+    digits = F.regexp_extract(text, r"[0-9]+(?:\.[0-9]+)?", 0)
+    return F.when(text.rlike("[0-9]"), digits.cast("double")).otherwise(float(default))
 
 
 def keyword_weight(text: Column, weights: Mapping[str, float], default: float) -> Column:

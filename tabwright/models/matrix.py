@@ -24,17 +24,16 @@ from tabwright.models import kernels
 from tabwright.models.kernels import Probe, View
 from tabwright.models.summary import Summary
 from tabwright.operators.columns import require_columns
-from tabwright.runtime import cached, small_table
+from tabwright.runtime import cached, small_table, tasks_for
 
 # With this the workers need NumPy and Arrow, but no installation of the package.
 cloudpickle.register_pickle_by_value(kernels)
 
-# Up to this many partial results are collected directly, without a stage that merges them.
-_COLLECTED_PARTIALS = 32
+# About how many partial results are merged in one place. No more than this are ever collected.
+_FAN_IN = 32
 
-# A task with fewer rows than the first is mostly overhead, and the second is a comfortable load.
-_MIN_TASK_ROWS = 4_000
-_FULL_TASK_ROWS = 1_000_000
+# A partition holds up every pass if it has this many rows more than three times its fair share.
+_TOLERATED_EXCESS_ROWS = 30_000
 
 
 def summarize(df: DataFrame, columns: Sequence[str], label: str | None = None) -> Summary:
@@ -102,15 +101,12 @@ class FeatureMatrix:
     ) -> Iterator[FeatureMatrix]:
         """Hold the matrix for a ``with`` block. ``part`` says which views hold a row out."""
         rows = _arrange(df, columns, label, part, key)
-        cores = df.sparkSession.sparkContext.defaultParallelism
         with ExitStack() as stack:
             packed = rows.mapInArrow(kernels.pack, kernels.BLOCK_SCHEMA)
             blocks = stack.enter_context(cached(packed))
             sizes = blocks.groupBy(F.spark_partition_id()).sum("rows").toArrow()[1].to_numpy()
-            total = int(sizes.sum())
-            tasks = max(1, min(cores, total // _MIN_TASK_ROWS), total // _FULL_TASK_ROWS)
-            if sizes.max(initial=0) > 3 * total / tasks:
-                # One overfull partition would hold up every pass, so deal the blocks out once.
+            tasks = tasks_for(df.sparkSession, int(sizes.sum()))
+            if sizes.max(initial=0) > 3 * sizes.sum() / tasks + _TOLERATED_EXCESS_ROWS:
                 blocks = stack.enter_context(cached(packed.repartition(tasks)))
                 blocks.count()
                 packed.unpersist()
@@ -176,12 +172,20 @@ def _reduce(
     """Measure every block and merge the results over the whole table."""
     task = partial(kernels.reduce_rows, read=read, measure=measure, merge=merge)
     partials = df.mapInArrow(task, kernels.PARTIAL_SCHEMA)
-    if tasks is None or tasks > _COLLECTED_PARTIALS:
-        mergers = math.isqrt(tasks or df.sparkSession.sparkContext.defaultParallelism)
-        partials = partials.repartition(min(mergers, _COLLECTED_PARTIALS)).mapInArrow(
+    for mergers in _merging_stages(df, tasks):
+        partials = partials.repartition(mergers).mapInArrow(
             partial(kernels.reduce_partials, merge=merge), kernels.PARTIAL_SCHEMA
         )
     merged = kernels.merge_all((pickle.loads(row.partial) for row in partials.collect()), merge)
     if merged is None:
         return measure(kernels.Block(np.empty((width, 0)), np.empty(0), np.empty(0)))
     return merged
+
+
+def _merging_stages(df: DataFrame, tasks: int | None) -> Iterator[int]:
+    """The number of tasks at each level of the tree that merges the partial results."""
+    # Asking for the number of partitions could run a shuffle, so take it to be large if unknown.
+    remaining = tasks or _FAN_IN + 4 * df.sparkSession.sparkContext.defaultParallelism
+    while remaining > _FAN_IN:
+        remaining = math.ceil(remaining / _FAN_IN)
+        yield remaining

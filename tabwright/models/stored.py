@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions import sigmoid, sql
 from tabwright.models.linear import INTERCEPT, LinearModel
-from tabwright.operators.columns import require_columns, stack
-from tabwright.runtime import small_table
+from tabwright.operators.columns import require_columns
 
 
 def read_models(terms: DataFrame, max_terms: int = 100_000) -> dict[str, LinearModel]:
@@ -70,21 +69,20 @@ def loss_gradient(df: DataFrame, models: Mapping[str, LinearModel], label: str)
     """
     _require_terms(df, models)
     require_columns(df, [label])
-    residuals, terms, products = {}, [], []
+    residuals, gradients = [], []
     for index, (name, model) in enumerate(models.items()):
         prediction = sigmoid(model.margin()) if model.kind == "logistic" else model.margin()
-        residuals[f"_residual{index}"] = prediction - F.expr(sql.number(label))
+        residuals.append((prediction - F.expr(sql.number(label))).alias(f"_residual{index}"))
         values = model.inputs() | {INTERCEPT: "1D"}
         for term in model.terms():
-            terms.append((len(terms), name, term))
-            products.append(f"_residual{index} * {values[term]}")
-    means = (
-        stack(df.withColumns(residuals) if residuals else df, products)
-        .groupBy("slot")
-        .agg(F.avg("value").alias("gradient"))
+            mean = f"sum(_residual{index} * {values[term]}) / count(_residual{index})"
+            gradients.append(f"struct({sql.literal(name)}, {sql.literal(term)}, {mean})")
+    schema = "ARRAY<STRUCT<model_name: STRING, term: STRING, gradient: DOUBLE>>"
+    return (
+        df.select("*", *residuals)
+        .agg(F.expr(f"CAST(array({', '.join(gradients)}) AS {schema}) AS gradients"))
+        .select(F.inline("gradients"))
     )
-    names = small_table(df.sparkSession, terms, "slot int, model_name string, term string")
-    return names.join(F.broadcast(means), "slot", "left").drop("slot")
 
 
 def _require_terms(df: DataFrame, models: Mapping[str, LinearModel]) -> None:

@@ -35,7 +35,7 @@ WITHOUT_TEST_ROWS = View(held_out=1)
 def held_out_probabilities(
     matrix: FeatureMatrix, views: Sequence[View], solver: Solver
 ) -> DataFrame:
-    """Fit each view and give ``model``, ``key``, ``label`` and ``probability`` of its other rows."""
+    """Fit each view; give ``model``, ``key``, ``label`` and ``probability`` of its other rows."""
     weights = [solution.weights for solution in solver.solve(matrix, views)]
     margins = matrix.held_out_margins(views, weights)
     return margins.withColumn("probability", probability(F.col("margin"))).drop("margin")

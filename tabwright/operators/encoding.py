@@ -63,11 +63,8 @@ class OneHotEncoder:
             zip(self.levels, range(width), self.names, strict=True),
             "_level string, _entry int, feature string",
         )
-        indicators = F.expr(
-            f"""CASE WHEN _entry IS NULL THEN array_repeat(0, {width})
-                ELSE concat(array_repeat(0, _entry), array(1), array_repeat(0, {width - 1} - _entry))
-                END"""
-        )
+        hot = f"concat(array_repeat(0, _entry), array(1), array_repeat(0, {width - 1} - _entry))"
+        indicators = F.expr(f"if(_entry IS NULL, array_repeat(0, {width}), {hot})")
         level = F.col(sql.name(self.column)).cast("string")
         return (
             df.join(F.broadcast(vocabulary), level == F.col("_level"), "left")

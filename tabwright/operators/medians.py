@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.operators.columns import aggregate_columns, numbers, require_columns, stack
+from tabwright.operators.columns import require_columns, stack
 
 # A histogram has at most _MAX_BINS bins, and fewer when that keeps one scan within _BIN_BUDGET.
 _MAX_BINS = 2**15
@@ -49,14 +49,14 @@ def medians_outside_folds(
     return _search(df.withColumn("_fold", F.col(fold)), columns, range(folds))
 
 
-def approx_medians(df: DataFrame, columns: Sequence[str], rank_error: float = 2e-4) -> DataFrame:
-    """A row per column with a value whose rank is that close to the middle, from one scan."""
-    return aggregate_columns(
-        df,
-        numbers(df, columns),
-        n_values="count(value)",
-        approx_median=f"percentile_approx(value, 0.5, {math.ceil(1 / rank_error)})",
-    )
+def approx_medians(
+    df: DataFrame, columns: Sequence[str], rank_error: float = 1e-3
+) -> dict[str, Median]:
+    """For each column, one of its values whose rank is within that share of the middle.
+
+    The search stops as soon as it is that close, so its scans do not grow with the table.
+    """
+    return _search(df.withColumn("_fold", F.lit(0)), columns, [_NO_FOLD], rank_error)[0]
 
 
 class _Range(NamedTuple):
@@ -68,10 +68,11 @@ class _Range(NamedTuple):
 
 
 class _Target(NamedTuple):
-    """The value with a given rank, counted from 0, among those in a range."""
+    """The value of a range that has a given rank, counted from 0, give or take ``slack``."""
 
     within: _Range
     rank: int
+    slack: int
 
     @property
     def is_found(self) -> bool:
@@ -83,24 +84,29 @@ class _Target(NamedTuple):
         rank = self.rank - int(histogram.rows[histogram.bin < chosen].sum())
         cells = histogram[histogram.bin == chosen]
         low, high = float(cells.low.min()), float(cells.high.max())
-        if rank == 0:
+        if rank <= self.slack:
             high = low
-        elif rank == cells.rows.sum() - 1:
+        elif rank >= cells.rows.sum() - 1 - self.slack:
             low = high
-        return _Target(_Range(self.within.column, low, high), rank)
+        return _Target(_Range(self.within.column, low, high), rank, self.slack)
 
 
 def _search(
-    df: DataFrame, columns: Sequence[str], left_out: Sequence[int]
+    df: DataFrame, columns: Sequence[str], left_out: Sequence[int], rank_error: float = 0.0
 ) -> list[dict[str, Median]]:
+    def middle_ranks(count: int) -> set[int]:
+        if not count:
+            return set()
+        return {count // 2} if rank_error else {(count - 1) // 2, count // 2}
+
     require_columns(df, columns)
     histograms = _histograms(df, [_Range(column) for column in columns], len(left_out))
     counts, targets = {}, {}
     for whole, histogram in histograms.items():
         for fold in left_out:
             count = counts[whole.column, fold] = int(histogram.rows[histogram.fold != fold].sum())
-            for rank in _middle_ranks(count):
-                targets[whole.column, fold, rank] = _Target(whole, rank)
+            for rank in middle_ranks(count):
+                targets[whole.column, fold, rank] = _Target(whole, rank, int(rank_error * count))
 
     while histograms:
         for (column, fold, rank), target in targets.items():
@@ -112,16 +118,12 @@ def _search(
 
     def median(column: str, fold: int) -> Median:
         count = counts[column, fold]
-        middle = [targets[column, fold, rank].within.low for rank in _middle_ranks(count)]
+        middle = [targets[column, fold, rank].within.low for rank in middle_ranks(count)]
         return Median(count, sum(value / len(middle) for value in middle) if middle else None)
 
     return [{column: median(column, fold) for column in columns} for fold in left_out]
 
 
-def _middle_ranks(count: int) -> set[int]:
-    return {(count - 1) // 2, count // 2} if count else set()
-
-
 def _histograms(df: DataFrame, ranges: Sequence[_Range], folds: int) -> dict[_Range, np.recarray]:
     """For each range, the count and extremes of its values by bin and fold, ordered by bin."""
     if not ranges:

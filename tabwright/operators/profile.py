@@ -48,16 +48,18 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """A row per column with its number of values and an estimate of how many are distinct."""
-    hashes = {
-        column: f"nvl2({value}, xxhash64({value}), NULL)"
-        for column, value in known_values(df, df.columns).items()
-    }
-    return aggregate_columns(
-        df,
-        hashes,
-        n_values="count(value)",
-        approx_distinct=f"hll_sketch_estimate(hll_sketch_agg(value, {_SKETCH_BITS}))",
-    )
+    hashes = [
+        f"nvl2({value}, xxhash64({value}), NULL) AS hash{slot}"
+        for slot, value in enumerate(known_values(df, df.columns).values())
+    ]
+    estimates = [
+        f"""struct({sql.literal(column)} AS column_name, count(hash{slot}) AS n_values,
+                   hll_sketch_estimate(hll_sketch_agg(hash{slot}, {_SKETCH_BITS}))
+                   AS approx_distinct)"""
+        for slot, column in enumerate(df.columns)
+    ]
+    totals = df.selectExpr(*hashes).selectExpr(f"array({', '.join(estimates)}) AS estimates")
+    return totals.selectExpr("inline(estimates)")
 
 
 def column_drift(train: DataFrame, score: DataFrame, columns: Sequence[str]) -> DataFrame:

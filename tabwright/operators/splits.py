@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.operators.columns import require_columns
+from tabwright.runtime import tasks_for
 
 # Each scan for the last test row fixes this many more hexadecimal digits of its digest, until no
 # more than _SORTABLE_ROWS rows share them.
 _DIGITS_PER_SCAN = 3
 _SORTABLE_ROWS = 100_000
 
-# Folds are dealt in this many slices per shuffle partition, by tasks with at least this many rows.
-_SLICES_PER_PARTITION = 8
-_MIN_TASK_ROWS = 4_000
+# For folds, rows are counted in this many equal ranges of digests. Neighbouring ranges are then
+# joined into a few slices for each task.
+_RANGES = 2**16
+_SLICES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -96,10 +98,10 @@ class KFold:
         if folds < 2:
             raise ValueError("there must be at least two folds")
         require_columns(df, [key])
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = _SLICES_PER_PARTITION * partitions
-        sizes = _count_by(df, _slice(_digest(key, seed), slices), slices)
-        tasks = min(partitions, 1 + int(sizes.sum()) // _MIN_TASK_ROWS)
+        ranges = _count_by(df, _slice(_digest(key, seed), _RANGES), _RANGES)
+        tasks = min(_RANGES, tasks_for(df.sparkSession, int(ranges.sum())))
+        slices = min(_RANGES, 2 ** math.ceil(math.log2(_SLICES_PER_TASK * tasks)))
+        sizes = ranges.reshape(slices, -1).sum(axis=1)
         return cls(key, seed, folds, ((sizes.cumsum() - sizes) % folds).tolist(), tasks)
 
     def assign(self, df: DataFrame, name: str = "fold") -> DataFrame:

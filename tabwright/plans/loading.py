@@ -41,7 +41,7 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column going by all archived lines, and what keeps it from being numeric."""
     records = load(spark, data_dir, "train_csv_lines").where("line_no > 1")
-    return raw_csv.infer_line_types(records, TRAINING_CSV.schema.names)
+    return TRAINING_CSV.infer_types(records)
 
 
 def run_export(

@@ -35,8 +35,10 @@ def column_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A value within 0.02% of the middle rank of each numeric column, from a single scan."""
-    return medians.approx_medians(load(spark, data_dir, "train_listings"), NUMBER_COLUMNS)
+    """A value within 0.1% of the middle rank of each numeric column, from fewer scans."""
+    found = medians.approx_medians(load(spark, data_dir, "train_listings"), NUMBER_COLUMNS)
+    rows = [(column, *median) for column, median in found.items()]
+    return small_table(spark, rows, "column_name string, n_values bigint, approx_median double")
 
 
 def column_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def run_loss_curve(
 
 
 def logistic_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loss after every hundred of 1000 steps, to judge whether that many are enough."""
+    """The loss after every hundred of 1000 steps, to see whether that many are enough."""
     train_path = table_path(data_dir, "train_listings")
     return run_loss_curve(spark, train_path, scratch_folder(spark, "descent"))
 

@@ -22,6 +22,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _LARGEST_COMPILED_METHOD = 8000
 
+# A task with fewer rows than the first is mostly overhead, and the second is a comfortable load.
+_MIN_TASK_ROWS = 4_000
+_FULL_TASK_ROWS = 1_000_000
+
 
 def tune(spark: SparkSession) -> None:
     """Suit a session to wide tables, unless its owner has chosen otherwise. Results are unaffected.
@@ -34,6 +38,12 @@ def tune(spark: SparkSession) -> None:
         spark.conf.set(_METHOD_SIZE_SETTING, _LARGEST_COMPILED_METHOD)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share that many feature rows."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, rows // _MIN_TASK_ROWS), rows // _FULL_TASK_ROWS)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return a new path that every executor can reach, under ``spark.checkpoint.dir``.
 

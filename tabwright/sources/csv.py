@@ -45,18 +45,15 @@ MISSING_TOKENS = (
     "null",
 )
 
-# Spark's defaults would treat a backslash as an escape, trim on writing and swallow NUL characters.
-_DIALECT = {
-    "header": True,
+# Spark's defaults would treat a backslash as an escape, swallow NUL characters and trim on writing.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_READING = {**QUOTING, "header": True, "enforceSchema": False, "mode": "FAILFAST"}
+_WRITING = {
     "escape": '"',
+    "header": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READING = {
-    "charToEscapeQuoteEscaping": '"',
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-}
 
 # Files with line breaks inside fields cannot be split between tasks, so none may grow too long.
 _ROWS_PER_FILE = 250_000
@@ -72,14 +69,14 @@ def read_csv(
     line break, so that large files can be split.
     """
     tune(spark)
-    text = spark.read.options(**_DIALECT, **_READING, multiLine=multi_line).csv(path)
+    text = spark.read.options(**_READING, multiLine=multi_line).csv(path)
     names = text.columns if schema is None else schema.names
     require_columns(text, names, path)
     records = text.selectExpr(
         *[f"{without_missing(sql.name(name))} AS {sql.name(name)}" for name in names]
     )
     if schema is None:
-        fields = records.selectExpr(f"array({', '.join(map(sql.name, names))}) AS fields")
+        fields = text.selectExpr(f"array({', '.join(map(sql.name, names))}) AS fields")
         inferred = infer_types(fields, names).orderBy("position").collect()
         schema = StructType(
             [StructField(row.column_name, DataType.fromDDL(row.inferred_type)) for row in inferred]
@@ -97,18 +94,18 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     require_replaceable(df.sparkSession, path)
     texts = columns_of_type(df, StringType)
     rows = with_expressions(df, known_values(df, df.columns))
-    writer = (rows.repartition(1) if single_file else rows).write.options(**_DIALECT)
+    writer = (rows.repartition(1) if single_file else rows).write.options(**_WRITING)
     if texts and not single_file:
         writer = writer.option("maxRecordsPerFile", _ROWS_PER_FILE)
     writer.mode("overwrite").csv(path)
 
-    reader = df.sparkSession.read.options(**_DIALECT, **_READING, multiLine=bool(texts))
+    reader = df.sparkSession.read.options(**_READING, multiLine=bool(texts))
     written = reader.schema(df.schema).csv(path)
     return with_expressions(written, {name: without_missing(sql.name(name)) for name in texts})
 
 
 def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Infer each column's type from an array column ``fields`` in which missing values are null.
+    """Infer each column's type from the text of its fields, in an array column ``fields``.
 
     A column is ``string`` if any field is not a decimal number, ``bigint`` if every field is an
     integer, and otherwise ``double``. The counts of missing and text fields show why.
@@ -117,7 +114,7 @@ def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
         records.selectExpr("posexplode(fields) AS (slot, field)")
         .selectExpr(
             "slot",
-            f"""CASE WHEN field IS NULL THEN 'missing'
+            f"""CASE WHEN {without_missing("field")} IS NULL THEN 'missing'
                      WHEN {is_integer("field")} THEN 'integer'
                      WHEN {is_decimal("field")} THEN 'decimal' ELSE 'text' END AS kind""",
         )

@@ -14,20 +14,34 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StructField, StructType
 
 from tabwright.functions import sql
 from tabwright.operators.columns import with_expressions
 from tabwright.runtime import cached, concurrently, tune
-from tabwright.sources.csv import infer_types, is_decimal, is_integer, without_missing
+from tabwright.sources.csv import (
+    MISSING_TOKENS,
+    QUOTING,
+    infer_types,
+    is_decimal,
+    is_integer,
+    without_missing,
+)
 from tabwright.sources.files import require_apart
 from tabwright.sources.tables import write_table
 
 ACCEPTED, HEADER, EMPTY = "accepted", "header", "empty"
 
-# A field and its comma, starting where the last one ended. A doubled quote reads as two quoted runs
-# in a row. The quantifiers never backtrack, so the length of a line does not matter.
-_FIELD_PATTERN = r'\G((?:"[^"]*+")++|[^,"]*+),'
+# A doubled quote reads as two quoted runs in a row. These patterns never backtrack, so the length
+# of a line does not matter.
+_ANY_FIELD = r'(?:"[^"]*+")++|[^,"]*+'
+
+# Numbers that are too short to overflow their type.
+_SHORT_NUMBERS = {
+    "int": r"-?[0-9]{1,9}+",
+    "bigint": r"-?[0-9]{1,18}+",
+    "double": r"-?[0-9]{1,300}+(?:\.[0-9]++)?+",
+}
 
 # What read_lines adds only so that each file's first line can be found.
 _PLACE_COLUMNS = ("file_path", "line_order")
@@ -52,40 +66,74 @@ class RecordFormat:
         for the first ``column_name`` that holds a bad ``id``, ``label`` or ``number``. Headers are
         known by their text unless ``is_header`` says which lines they are.
         """
-        names = self.schema.names
+        names, columns = self.schema.names, sql.array(self.schema.names)
         reasons = [{self.key: "id", self.label: "label"}.get(name, "number") for name in names]
-        fault = f"int(array_position({self._fitting_fields()}, false)) - 1"
+        fault = f"if(is_sound, -1, int(array_position({self._fitting_fields()}, false)) - 1)"
         verdict = (
             F.when(self._spells_header() if is_header is None else is_header, HEADER)
             .when(F.expr("line_text = ''"), EMPTY)
-            .when(F.expr("fields IS NULL"), "shape")
+            .when(F.expr("record IS NULL"), "shape")
             .otherwise(F.expr(f"coalesce(get({sql.array(reasons)}, fault), '{ACCEPTED}')"))
         )
         return (
-            split_fields(lines, len(names))
-            .selectExpr("*", _computed_once(fault, "fault"))
-            .withColumn("verdict", verdict)
-            .selectExpr("*", f"get({sql.array(names)}, fault) AS column_name")
-            .drop("fault")
+            self._split(lines)
+            .withColumn("fault", F.expr(fault))
+            .withColumns({"verdict": verdict, "column_name": F.expr(f"get({columns}, fault)")})
+            .drop("fault", "is_sound")
         )
 
     def accepted(self, checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns and the typed record of each accepted line."""
         typed = [
-            f"try_cast(fields[{slot}] AS {each.dataType.simpleString()}) AS {sql.name(each.name)}"
-            for slot, each in enumerate(self.schema)
+            f"{_typed(f'record.f{slot}', column.dataType)} AS {sql.name(column.name)}"
+            for slot, column in enumerate(self.schema)
         ]
         return checked.where(f"verdict = '{ACCEPTED}'").selectExpr(*keep, *typed)
 
     @staticmethod
     def rejected(checked: DataFrame) -> DataFrame:
         """Each rejected line with where it came from, its ``reason`` and ``column_name``."""
-        working = {"fields", "verdict", "column_name", "line_text", *_PLACE_COLUMNS}
+        working = {"record", "verdict", "column_name", "line_text", *_PLACE_COLUMNS}
         origin = [column for column in checked.columns if column not in working]
         return checked.where(~F.col("verdict").isin(ACCEPTED, HEADER, EMPTY)).selectExpr(
             *origin, "verdict AS reason", "column_name", "line_text"
         )
 
+    def infer_types(self, lines: DataFrame) -> DataFrame:
+        """:func:`~tabwright.sources.csv.infer_types` over the lines that have the right shape."""
+        records = self._split(lines).where("record IS NOT NULL")
+        return infer_types(records.selectExpr(f"{self._fields()} AS fields"), self.schema.names)
+
+    def _split(self, lines: DataFrame) -> DataFrame:
+        """Add ``record``, which holds the fields as text, or is null if the shape is wrong.
+
+        Also adds ``is_sound``. One pattern shows that of nearly all lines, and only the others need
+        to be examined field by field.
+        """
+        sound = _line_of([self._plainly_fitting(field) for field in self.schema])
+        well_formed = _line_of([_ANY_FIELD] * len(self.schema))
+        as_text = sql.literal(", ".join(f"f{slot} STRING" for slot in range(len(self.schema))))
+        options = ", ".join(sql.literal(each) for pair in QUOTING.items() for each in pair)
+        parsed = f"from_csv(line_text, {as_text}, map({options}))"
+        # Spark copies a plain column's expression into every filter that uses it, and would so
+        # parse each line many times. It does not look inside a generator.
+        record = f"explode(array(if(is_sound OR {well_formed}, {parsed}, NULL))) AS record"
+        return lines.selectExpr("*", f"{sound} AS is_sound").selectExpr("*", record)
+
+    def _fields(self) -> str:
+        return f"array({', '.join(f'record.f{slot}' for slot in range(len(self.schema)))})"
+
+    def _plainly_fitting(self, column: StructField) -> str:
+        """A pattern for fields that fit the column beyond doubt."""
+        type_name = column.dataType.simpleString()
+        if column.name == self.label:
+            return "[01]"
+        if column.name == self.key:
+            return _SHORT_NUMBERS.get(type_name, "(?!)")
+        if type_name == "string":
+            return _ANY_FIELD
+        return "|".join([_SHORT_NUMBERS.get(type_name, ""), *map(re.escape, MISSING_TOKENS)])
+
     def _spells_header(self) -> Column:
         names = ",".join(f'"?{re.escape(name)}"?' for name in self.schema.names)
         return F.col("line_text").rlike(rf"\A{names}\z")
@@ -96,7 +144,8 @@ class RecordFormat:
         distinct = list(dict.fromkeys(tests))
         branches = " ".join(f"WHEN {kind} THEN {test}" for kind, test in enumerate(distinct))
         kinds = sql.array(map(distinct.index, tests))
-        return f"transform(fields, (field, slot) -> CASE {kinds}[slot] {branches} END)"
+        fields = f"transform({self._fields()}, field -> {without_missing('field')})"
+        return f"transform({fields}, (field, slot) -> CASE {kinds}[slot] {branches} END)"
 
     def _test(self, column: StructField) -> str:
         type_name = column.dataType.simpleString()
@@ -113,46 +162,17 @@ class RecordFormat:
         return f"field IS NULL OR {fits}"
 
 
-def split_fields(lines: DataFrame, width: int) -> DataFrame:
-    """Add ``fields``: the unquoted values of ``line_text``, with null for the missing ones.
-
-    It is null for a line with a stray or unclosed quote, or without exactly ``width`` fields.
-    """
-    pieces = f"regexp_extract_all(concat(line_text, ','), {sql.literal(_FIELD_PATTERN)}, 1)"
-    is_whole = f"size(pieces) = {width} AND array_join(pieces, ',') = line_text"
-    inside_quotes = """replace(substr(piece, 2, length(piece) - 2), '""', '"')"""
-    unquoted = f"""transform(pieces, piece -> if(startswith(piece, '"'), {inside_quotes}, piece))"""
-    fields = f"transform({unquoted}, field -> {without_missing('field')})"
-    return (
-        lines.selectExpr("*", _computed_once(pieces, "pieces"))
-        .selectExpr("*", _computed_once(f"if({is_whole}, {fields}, NULL)", "fields"))
-        .drop("pieces")
-    )
-
-
-def infer_line_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """:func:`~tabwright.sources.csv.infer_types` over the data lines that have the right shape."""
-    return infer_types(split_fields(lines, len(names)), names)
-
-
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every line below ``path``, as a table or a stream."""
-    location = _percent_decoded("_metadata.file_path")
     restored_name = "substring_index(substring_index(file_path, '/file_name=', -1), '/', 1)"
-    return (
-        reader.option("recursiveFileLookup", True)
-        .text(path)
-        .selectExpr(
-            f"{location} AS file_path",
-            "_metadata.file_block_start AS line_order",
-            "value AS line_text",
-        )
-        .selectExpr(
-            f"""if(contains(file_path, '/file_name='), {_percent_decoded(restored_name)},
-                   substring_index(file_path, '/', -1)) AS file_name""",
-            "*",
-        )
-    )
+    name = f"if(contains(file_path, '/file_name='), {_percent_decoded(restored_name)}, file_path)"
+    # Only a line feed ends a line, so a carriage return inside a field does not split its record.
+    lines = reader.options(recursiveFileLookup=True, lineSep="\n").text(path)
+    return lines.selectExpr(
+        f"{_percent_decoded('_metadata.file_path')} AS file_path",
+        "_metadata.file_block_start AS line_order",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    ).selectExpr(f"substring_index({name}, '/', -1) AS file_name", "*")
 
 
 def check_files(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
@@ -227,10 +247,19 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = 250_000)
     )
 
 
-def _computed_once(expression: str, name: str) -> str:
-    # Spark copies a plain column's expression into every filter that uses it, and would so parse
-    # each line many times. It does not look inside a generator.
-    return f"explode(array({expression})) AS {name}"
+def _line_of(field_patterns: Sequence[str]) -> str:
+    """SQL for whether ``line_text`` consists of exactly such fields."""
+    *leading, last = field_patterns
+    pattern = r"\A" + "".join(f"(?>(?:{field}),)" for field in leading) + rf"(?:{last})\z"
+    return f"line_text RLIKE {sql.literal(pattern)}"
+
+
+def _typed(field: str, data_type: DataType) -> str:
+    """SQL for the value of a field that is known to fit its type or to be a missing token."""
+    type_name = data_type.simpleString()
+    if type_name == "double":
+        return f"nanvl(try_cast({field} AS DOUBLE), NULL)"
+    return f"try_cast({without_missing(field)} AS {type_name})"
 
 
 def _percent_decoded(text: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -40,7 +41,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, reader: DataStreamReader, path: str, schema: StructType
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, or the one file that ``path`` names."""
+    """Stream the Parquet files that arrive in a folder, or the one file that ``path`` names.
+
+    A column that is absent from the files already there is an error.
+    """
+    try:
+        require_columns(spark.read.parquet(path), schema.names, path)
+    except AnalysisException as error:
+        nothing_has_arrived = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not nothing_has_arrived:
+            raise
     if Location(spark, path).is_file():
         # A stream must be given a folder or a pattern, so name the file by a pattern.
         folder, name = posixpath.split(path)

@@ -127,7 +127,8 @@ def test_the_penalised_fit_agrees_with_sparks_own(six_rows):
     classifier = Classifier.fit(six_rows, RECIPE, "y", Newton(penalty=3))
     features = classifier.preparation.transform(six_rows, keep=["y"])
     learner = LogisticRegression(labelCol="y", regParam=3 / 6, standardization=False, tol=1e-12)
-    theirs = learner.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features))
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    theirs = learner.fit(assembler.transform(features))
     expected = close_to(*theirs.coefficients, 0, theirs.intercept)
     assert list(classifier.model.terms().values()) == expected
 

@@ -1,4 +1,3 @@
-import pickle
 import subprocess
 import sys
 
@@ -7,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark import cloudpickle
 
+from tabwright import runtime
 from tabwright.models import kernels, matrix
 from tabwright.models.kernels import View
 from tabwright.models.matrix import FeatureMatrix, summarize
@@ -23,11 +23,11 @@ def frame():
 
 
 def assert_describes(summary, frame):
-    columns = list(summary.available)
+    columns, complete = list(summary.available), summary.complete
     expected = frame.dropna()[[*columns, "y"]].cov(ddof=0)
     assert (summary.rows, summary.gaps) == (len(frame), {"b": frame.b.isna().sum()})
-    np.testing.assert_allclose(summary.complete.covariance, expected.loc[columns, columns], atol=1e-6)
-    np.testing.assert_allclose(summary.complete.label_covariance, expected.y[columns], atol=1e-6)
+    np.testing.assert_allclose(complete.covariance, expected.loc[columns, columns], atol=1e-6)
+    np.testing.assert_allclose(complete.label_covariance, expected.y[columns], atol=1e-6)
     for column, moments in summary.available.items():
         assert moments.mean == pytest.approx(frame[column].mean())
         assert moments.deviation() == pytest.approx(frame[column].std(ddof=0))
@@ -46,8 +46,9 @@ def test_summary_of_an_empty_table(table):
 
 
 def test_one_overfull_partition_is_dealt_out_and_merged_in_stages(spark, frame, monkeypatch):
-    monkeypatch.setattr(matrix, "_FULL_TASK_ROWS", 3000)
-    monkeypatch.setattr(matrix, "_COLLECTED_PARTIALS", 2)
+    monkeypatch.setattr(runtime, "_FULL_TASK_ROWS", 3000)
+    monkeypatch.setattr(matrix, "_TOLERATED_EXCESS_ROWS", 0)
+    monkeypatch.setattr(matrix, "_FAN_IN", 3)
     with FeatureMatrix.cache(spark.createDataFrame(frame).coalesce(1), ["a", "b"], "y") as held:
         assert held.blocks.rdd.getNumPartitions() == 10
         assert_describes(held.summarize([View()])[0], frame)
@@ -63,6 +64,6 @@ def test_lost_blocks_are_rebuilt(spark, frame):
 
 def test_workers_need_no_copy_of_the_package(tmp_path):
     shipped = cloudpickle.dumps([kernels.describe, kernels.log_loss_sums, kernels.pack, View()])
-    program = f"import sys, {pickle.__name__}; pickle.loads(sys.stdin.buffer.read())\n"
+    program = "import pickle, sys; pickle.loads(sys.stdin.buffer.read())\n"
     program += "assert 'tabwright' not in sys.modules"
     subprocess.run([sys.executable, "-c", program], input=shipped, cwd=tmp_path, check=True)

@@ -68,7 +68,11 @@ def test_applying_needs_no_shuffle_and_no_python(spark, shops, preparation, tmp_
 
 
 def test_relearning_keeps_the_features_but_not_the_fills(table, preparation):
-    rows = [(7, 10.0, "?", "new", "['q']"), (8, None, None, "a b", "['x']"), (9, 20.0, "?", None, "")]
+    rows = [
+        (7, 10.0, "?", "new", "['q']"),
+        (8, None, None, "a b", "['x']"),
+        (9, 20.0, "?", None, ""),
+    ]
     other = table(rows, SCHEMA)
     encoder = preparation.encoder.relearn(other)
     assert encoder.names == preparation.encoder.names

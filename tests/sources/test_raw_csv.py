@@ -32,7 +32,7 @@ def load(spark, record_format, tmp_path):
 
 def test_good_lines_are_typed_and_bad_ones_explained(load):
     long_note = 'a""b,' * 20_000
-    good = ["1,2.5, back\\slash ,1", '"2","","N/A","0"', "", f'3,nan,"{long_note}",0']
+    good = ["1,2.5, back\\slash\r ,1", '"2","","N/A","0"', "", f'3,nan,"{long_note}",0']
     bad = {
         '4,1,"open,1': ("shape", None),
         '4,1,stray"quote,1': ("shape", None),
@@ -41,10 +41,10 @@ def test_good_lines_are_typed_and_bad_ones_explained(load):
         "4,two,x,7": ("number", "size"),
         "4,2,x,7": ("label", "y"),
     }
-    files = {"a b+c.csv": [HEADER, *good, *bad], "other.csv": ['﻿"id","size","note","y"\r']}
+    files = {"a b+c.csv": [HEADER, *good, *bad], "other.csv": ['\ufeff"id","size","note","y"\r']}
     load(files)
     loaded, quarantine = load(files)
-    records = [(1, 2.5, " back\\slash ", 1), (2, None, None, 0), (3, None, 'a"b,' * 20_000, 0)]
+    records = [(1, 2.5, " back\\slash\r ", 1), (2, None, None, 0), (3, None, 'a"b,' * 20_000, 0)]
     assert_same_rows(loaded, records)
     assert_same_rows(quarantine, [("a b+c.csv", *why, line) for line, why in bad.items()])
 
@@ -66,7 +66,7 @@ def test_a_file_that_is_split_between_tasks(load, setting):
 def test_each_line_is_split_once_and_never_shuffled(spark, record_format):
     lines = spark.range(9).selectExpr("string(id) AS line_text")
     plan = plan_of(record_format.accepted(record_format.check(lines)))
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("from_csv") == 1
     assert "Exchange" not in plan
 
 
@@ -78,4 +78,4 @@ def test_a_long_file_is_restored_in_pieces_with_headers(spark, table, tmp_path):
     pieces = [path.read_text().splitlines() for path in sorted(tmp_path.rglob("part-*"))]
     assert pieces == [[HEADER, *texts[start : start + 3]] for start in (1, 4, 7)]
     names = raw_csv.read_lines(spark.read, f"{tmp_path}/files").select("file_name").distinct()
-    assert_same_rows(names, [("a/b:c.csv",)])
+    assert_same_rows(names, [("b:c.csv",)])

@@ -27,7 +27,7 @@ _TEXTS = {
     ),
     "host_response_time": (
         ["within an hour", "within a few hours", "within a day", "a few days or more", None],
-        [" within an hour", "Within a day", "", " "],
+        [" within an hour", "Within a day", "", "\u00a0"],
     ),
     "host_response_rate": (
         [f"{rate}%" for rate in range(60, 101)],
@@ -48,7 +48,7 @@ _TEXTS = {
     ),
     "bathrooms_text": (
         ["1 bath", "2.5 baths", "1.5 shared baths", "1 private bath"],
-        ["Half-bath", "2 Shared baths", "1,5 baths", "-3. private, shared", " \n　", None],
+        ["Half-bath", "2 Shared baths", "1,5 baths", "-3. private, shared", " \n\u3000", None],
     ),
     "has_availability": (["t"], ["t"]),
     "first_review": (["2020-01-15", "2021-06-01"], [None]),
