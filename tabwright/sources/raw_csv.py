@@ -68,7 +68,8 @@ class RecordFormat:
         """
         names, columns = self.schema.names, sql.array(self.schema.names)
         reasons = [{self.key: "id", self.label: "label"}.get(name, "number") for name in names]
-        fault = f"if(is_sound, -1, int(array_position({self._fitting_fields()}, false)) - 1)"
+        first_misfit = f"int(array_position({self._fitting_fields()}, false)) - 1"
+        fault = f"if(is_sound OR record IS NULL, -1, {first_misfit})"
         verdict = (
             F.when(self._spells_header() if is_header is None else is_header, HEADER)
             .when(F.expr("line_text = ''"), EMPTY)

@@ -1,18 +1,14 @@
-"""Tables with declared schemas, in batch and as streams."""
+"""Tables with declared schemas."""
 
 from __future__ import annotations
 
-import posixpath
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tabwright.operators.columns import require_columns
 from tabwright.runtime import tune
 from tabwright.sources.csv import read_csv
-from tabwright.sources.files import Location, require_replaceable
+from tabwright.sources.files import require_replaceable
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -36,23 +32,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def stream_table(
-    spark: SparkSession, reader: DataStreamReader, path: str, schema: StructType
-) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, or the one file that ``path`` names.
-
-    A column that is absent from the files already there is an error.
-    """
-    try:
-        require_columns(spark.read.parquet(path), schema.names, path)
-    except AnalysisException as error:
-        nothing_has_arrived = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
-        if not nothing_has_arrived:
-            raise
-    if Location(spark, path).is_file():
-        # A stream must be given a folder or a pattern, so name the file by a pattern.
-        folder, name = posixpath.split(path)
-        path = posixpath.join(folder, f"{{{name}}}")
-    return reader.schema(schema).parquet(path)

@@ -21,7 +21,6 @@ from tabwright.sources.listings import (
     read_listings,
     table_path,
 )
-from tabwright.sources.tables import stream_table
 from tabwright.streaming.schedule import CATCH_UP, Schedule
 from tabwright.streaming.sinks import DailyTotals
 
@@ -50,7 +49,7 @@ def start_feature_drift(
             "try_divide(total, n_events - n_missing) AS mean",
         ).selectExpr("*", f"try_divide(mean - {means}[slot], {deviations}[slot]) AS mean_shift")
 
-    readings = stream_table(spark, schedule.reader(spark), feed_path, READING).selectExpr(
+    readings = schedule.read_parquet(spark, feed_path, READING, folder).selectExpr(
         "event_id", "date(scraped_at) AS scraped_day", *NUMBER_COLUMNS
     )
     daily = DailyTotals(
@@ -99,7 +98,7 @@ def start_run_metrics(
             "*", f"{metrics.ACCURACY} AS accuracy", "squared_error / (tp + fp + fn + tn) AS mse"
         )
 
-    delivered = stream_table(spark, schedule.reader(spark), predictions_path, RUN_PREDICTION)
+    delivered = schedule.read_parquet(spark, predictions_path, RUN_PREDICTION, folder)
     predictions = drop_null_rows(delivered, [LABEL]).selectExpr(
         "run_name", KEY, "date(scored_at) AS scored_day", f"{LABEL} AS prediction"
     )

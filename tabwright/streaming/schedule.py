@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
+from tabwright.operators.columns import require_columns
 from tabwright.runtime import tune
+from tabwright.sources.files import Location
 
 
 @dataclass(frozen=True)
@@ -23,6 +28,21 @@ class Schedule:
         tune(spark)
         return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
+    def read_parquet(
+        self, spark: SparkSession, path: str, schema: StructType, folder: str
+    ) -> DataFrame:
+        """Stream the files that arrive in ``path``, or the one that it names, towards ``folder``.
+
+        On the first start, a column that is absent from the files already there is an error.
+        """
+        if not Location(spark, _checkpoint(folder)).exists():
+            _require_declared_columns(spark, path, schema)
+        if Location(spark, path).is_file():
+            # A stream must be given a folder or a pattern, so name the file by a pattern.
+            parent, name = posixpath.split(path)
+            path = posixpath.join(parent, f"{{{name}}}")
+        return self.reader(spark).schema(schema).parquet(path)
+
     def start(
         self,
         stream: DataFrame,
@@ -38,10 +58,23 @@ class Schedule:
         return (
             stream.writeStream.foreachBatch(handle)
             .outputMode(output_mode)
-            .option("checkpointLocation", f"{folder}/checkpoint")
+            .option("checkpointLocation", _checkpoint(folder))
             .trigger(**trigger)
             .start()
         )
 
 
 CATCH_UP = Schedule()
+
+
+def _checkpoint(folder: str) -> str:
+    return f"{folder}/checkpoint"
+
+
+def _require_declared_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    try:
+        require_columns(spark.read.parquet(path), schema.names, path)
+    except AnalysisException as error:
+        nothing_has_arrived = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not nothing_has_arrived:
+            raise

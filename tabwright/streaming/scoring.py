@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabwright.models.linear import LinearModel
 from tabwright.models.stored import read_model
 from tabwright.plans.training import run_fit
-from tabwright.runtime import cached, concurrently, scratch_folder
+from tabwright.runtime import cached, concurrently, scratch_folder, small_table
 from tabwright.sources import raw_csv
 from tabwright.sources.files import require_apart
 from tabwright.sources.listings import (
@@ -21,7 +21,6 @@ from tabwright.sources.listings import (
     table_path,
 )
 from tabwright.sources.saved import load_classifier
-from tabwright.sources.tables import stream_table
 from tabwright.streaming.schedule import CATCH_UP, Schedule
 from tabwright.streaming.sinks import BatchFolders, UpsertTable
 
@@ -54,7 +53,10 @@ def start_csv_scoring(
 
 def read_csv_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """All that :func:`start_csv_scoring` has scored so far."""
-    return BatchFolders(spark, f"{folder}/predictions").read()
+    predictions = BatchFolders(spark, f"{folder}/predictions")
+    if batches := predictions.numbers():
+        return predictions.read(batches)
+    return small_table(spark, [], f"file_name string, {KEY} bigint, {LABEL} double")
 
 
 def stream_csv_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def start_latest_predictions(
     Readings are scored before they are compared, so only four narrow columns are ever shuffled.
     """
     require_apart(spark, [feed_path], [folder])
-    readings = stream_table(spark, schedule.reader(spark), feed_path, READING)
+    readings = schedule.read_parquet(spark, feed_path, READING, folder)
     classifier = load_classifier(spark, model_folder)
     scored = classifier.predict_proba(readings, LABEL, keep=["event_id", "scraped_at"])
     return schedule.start(scored, folder, UpsertTable(spark, folder, KEY, READING_ORDER).upsert)

@@ -16,7 +16,6 @@ from tabwright.plans.training import BASELINE_COLUMNS
 from tabwright.runtime import scratch_folder, small_table
 from tabwright.sources.files import require_apart
 from tabwright.sources.listings import LABEL, listing_schema, table_path
-from tabwright.sources.tables import stream_table
 from tabwright.streaming.schedule import CATCH_UP, Schedule
 from tabwright.streaming.sinks import BatchFolders
 
@@ -34,7 +33,7 @@ def start_ols_refresh(
     """
     require_apart(spark, [train_path], [folder])
     variables = [*columns, LABEL]
-    listings = stream_table(spark, schedule.reader(spark), train_path, listing_schema(variables))
+    listings = schedule.read_parquet(spark, train_path, listing_schema(variables), folder)
     published = BatchFolders(spark, f"{folder}/terms")
 
     def refit(state: DataFrame, number: int) -> None:

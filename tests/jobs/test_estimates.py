@@ -13,7 +13,7 @@ def test_approximate_medians(spark, data_dir, train):
     for column, count, median in rows:
         values = train[column].dropna()
         assert count == len(values)
-        assert median in set(values)
+        assert median in (set(values) if count else {None})
         assert max((values < median).sum(), (values > median).sum()) <= 0.501 * count + 1
 
 
