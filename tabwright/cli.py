@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tabwright import catalog
 from tabwright.models.logistic import GradientDescent, Newton, Solver
 from tabwright.models.pca import Reduction
+from tabwright.models.recipe import Recipe
 from tabwright.models.stored import read_model
-from tabwright.operators.recipe import Recipe
 from tabwright.plans import (
     comparison,
     evaluation,

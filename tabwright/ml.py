@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.operators.recipe import Preparation, Recipe
+from tabwright.models.recipe import Preparation, Recipe
 from tabwright.runtime import tune
 
 

@@ -1,4 +1,4 @@
-"""Principal components, feature selection, linear and logistic models, and their validation.
+"""Recipes, principal components, feature selection, linear and logistic models, and validation.
 
 Spark makes every pass over rows. What is collected is sized by the number of features alone.
 """

@@ -14,11 +14,10 @@ from tabwright.functions import sql
 from tabwright.models.kernels import View
 from tabwright.models.linear import LinearModel, NoTrainingRowsError
 from tabwright.models.logistic import Newton, Solution, Solver
-from tabwright.models.matrix import FeatureMatrix, summarize
-from tabwright.models.pca import Projection, Reduction
-from tabwright.models.summary import Summary
+from tabwright.models.matrix import FeatureMatrix
+from tabwright.models.pca import Reduction
+from tabwright.models.recipe import Encoded, Encoder, Preparation, Recipe
 from tabwright.operators.columns import require_columns
-from tabwright.operators.recipe import Encoder, Preparation, Recipe
 from tabwright.operators.scaling import Scaler
 from tabwright.operators.splits import Holdout, KFold
 from tabwright.runtime import concurrently
@@ -30,51 +29,17 @@ class SingleClassError(ValueError):
     """The training rows are all of one class, so the objective has no minimum."""
 
 
-@dataclass(frozen=True)
-class Encoded:
-    """An encoder together with the summary of the table that it was applied to."""
-
-    encoder: Encoder
-    summary: Summary
-
-    @classmethod
-    def of(cls, encoder: Encoder, df: DataFrame, label: str | None = None) -> Encoded:
-        """Encode and summarise the raw table ``df``, in one scan."""
-        features = encoder.transform(df, keep=[label] if label else [])
-        return Encoded(encoder, summarize(features, encoder.columns, label))
-
-    def scaler(self) -> Scaler:
-        """The scaler that standardises this table's features."""
-        return self.encoder.scaler(self.summary.available)
-
-    def projection(self, reduction: Reduction | None = None) -> Projection:
-        """What turns this table's features into a model's inputs."""
-        if reduction is None:
-            return Projection.only_scaling(self.scaler())
-        return reduction.fit(self.summary.complete)
-
-    def report(self) -> dict[str, Any]:
-        """The shape of the feature table and its remaining gaps, as plain JSON values."""
-        names = self.encoder.names
-        return {
-            "rows": self.summary.rows,
-            "features": len(names),
-            "rows_with_null_feature": self.summary.rows - self.summary.complete.count,
-            "null_features": {names[column]: rows for column, rows in self.summary.gaps.items()},
-        }
-
-    def require_trainable(self, solver: Solver) -> None:
-        """Stop unless the solver can fit a logistic model to these rows."""
-        complete, label = self.summary.complete, self.summary.label
-        if not complete.count:
-            gaps = self.report()["null_features"]
-            raise NoTrainingRowsError(f"no row is complete; null values by feature: {gaps}")
-        # Among labels from 0 to 1, only those that are all 0 or 1 reach this variance.
-        binary = np.isclose(label.variance, label.mean * (1 - label.mean), rtol=1e-9, atol=0)
-        if not (binary and label.minimum >= 0 and label.maximum <= 1):
-            raise ValueError("every label must be 0 or 1")
-        if isinstance(solver, Newton) and not complete.label_variance:
-            raise SingleClassError(f"only class {complete.label_mean:.0f} is present")
+def require_trainable(table: Encoded, solver: Solver) -> None:
+    """Stop unless the solver can fit a logistic model to the table's rows."""
+    complete, label = table.summary.complete, table.summary.label
+    if not complete.count:
+        raise NoTrainingRowsError(f"there is no complete row to fit: {table.report()}")
+    # Among labels from 0 to 1, only those that are all 0 or 1 reach this variance.
+    binary = np.isclose(label.variance, label.mean * (1 - label.mean), rtol=1e-9, atol=1e-14)
+    if not (binary and label.minimum >= 0 and label.maximum <= 1):
+        raise ValueError("every label must be 0 or 1")
+    if isinstance(solver, Newton) and not complete.label_variance:
+        raise SingleClassError(f"only class {complete.label_mean:.0f} is present")
 
 
 @dataclass(frozen=True)
@@ -185,7 +150,7 @@ class TrainingSet(Encoded):
         self, solver: Solver, reduction: Reduction | None = None
     ) -> tuple[Classifier, Solution]:
         """Fit a classifier to all complete rows. The solution tells what that took."""
-        self.require_trainable(solver)
+        require_trainable(self, solver)
         projection = self.projection(reduction)
         (solution,) = solver.solve(self.matrix, [projection.view(View())])
         weights = (projection.loadings @ solution.weights[1:]).tolist()

@@ -18,13 +18,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tabwright.functions import sql
-from tabwright.operators import categories
-from tabwright.operators.categories import FlagCounts
-from tabwright.operators.columns import melt, require_columns, select_columns
-from tabwright.operators.medians import Median, exact_medians, medians_outside_folds
-from tabwright.operators.moments import Moments, collect_moments
-from tabwright.operators.outliers import OutlierReplacer
-from tabwright.operators.rules import (
+from tabwright.models.matrix import summarize
+from tabwright.models.pca import Projection, Reduction
+from tabwright.models.rules import (
     MEDIAN,
     MODE,
     Feature,
@@ -38,6 +34,12 @@ from tabwright.operators.rules import (
     rule_from_dict,
     rule_to_dict,
 )
+from tabwright.models.summary import Summary
+from tabwright.operators import categories
+from tabwright.operators.categories import FlagCounts
+from tabwright.operators.columns import melt, require_columns, select_columns
+from tabwright.operators.medians import Median, exact_medians, medians_outside_folds
+from tabwright.operators.outliers import OutlierReplacer
 from tabwright.operators.scaling import Scaler
 from tabwright.runtime import cached, concurrently
 
@@ -66,7 +68,8 @@ class Recipe:
 
     def fit(self, df: DataFrame) -> Preparation:
         """Learn everything, scaling included, from ``df``."""
-        return self.learn(df).fit_scaling(df)
+        encoded = self.learn(df).summarize(df)
+        return Preparation(encoded.encoder, encoded.scaler())
 
     def learn(self, df: DataFrame) -> Encoder:
         """Learn the feature list and the fills from ``df``."""
@@ -258,14 +261,10 @@ class Encoder:
         """The same features, filled by the statistics of ``df``."""
         return self.recipe.relearn(df, self.learned)
 
-    def scaler(self, moments: Mapping[str, Moments]) -> Scaler:
-        """The scaler that standardises features with the given moments."""
-        unscaled = [column for column, feature in self.features.items() if not feature.scaled]
-        return Scaler.standard(moments).leaving(unscaled)
-
-    def fit_scaling(self, df: DataFrame) -> Preparation:
-        """Add the scaling that the features of the raw table ``df`` call for."""
-        return Preparation(self, self.scaler(collect_moments(self.transform(df), self.columns)))
+    def summarize(self, df: DataFrame, label: str | None = None) -> Encoded:
+        """Encode the raw table ``df`` and summarise its features, in one scan."""
+        features = self.transform(df, keep=[label] if label else [])
+        return Encoded(self, summarize(features, self.columns, label))
 
     def to_long(self, features: DataFrame, columns: Iterable[str]) -> DataFrame:
         """Columns of a wide feature table as rows of key, exact ``feature`` name and ``value``."""
@@ -273,6 +272,45 @@ class Encoder:
         return melt(features, values, keep=[self.recipe.key], name="feature")
 
 
+@dataclass(frozen=True)
+class Encoded:
+    """An encoder together with the summary of the table that it was applied to."""
+
+    encoder: Encoder
+    summary: Summary
+
+    def scaler(self) -> Scaler:
+        """The scaler that standardises this table's features."""
+        unscaled = [column for column, each in self.encoder.features.items() if not each.scaled]
+        return Scaler.standard(self.summary.available).leaving(unscaled)
+
+    def projection(self, reduction: Reduction | None = None) -> Projection:
+        """What turns this table's features into a model's inputs."""
+        if reduction is None:
+            return Projection.only_scaling(self.scaler())
+        return reduction.fit(self.summary.complete)
+
+    def report(self) -> dict[str, Any]:
+        """The shape of the feature table and its remaining gaps, as plain JSON values."""
+        names = self.encoder.names
+        return {
+            "rows": self.summary.rows,
+            "features": len(names),
+            "rows_with_null_feature": self.summary.rows - self.summary.complete.count,
+            "null_features": {names[column]: rows for column, rows in self.summary.gaps.items()},
+        }
+
+    def null_features(self, df: DataFrame) -> DataFrame:
+        """The key and ``feature`` of each null left in ``df``, the raw table that was summarised.
+
+        Only the features known to have any are read.
+        """
+        columns = list(self.summary.gaps)
+        has_gap = " OR ".join(["false", *(f"{sql.name(column)} IS NULL" for column in columns)])
+        values = self.encoder.to_long(self.encoder.transform(df).where(has_gap), columns)
+        return values.where("value IS NULL").drop("value")
+
+
 @dataclass(frozen=True)
 class Preparation:
     """A fitted recipe: turns raw rows into standardised features."""

@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 from pyspark.sql import SparkSession
 
-from tabwright.models.classifier import TrainingSet
+from tabwright.models.classifier import TrainingSet, require_trainable
 from tabwright.models.kernels import Probe, View
 from tabwright.models.logistic import GradientDescent
 from tabwright.sources.files import Location
@@ -33,7 +33,7 @@ def trace_descent(
     If the folder already has milestones, the descent resumes from the last. The loss is the mean
     log loss with the logarithm of 0 taken as 0.
     """
-    training.require_trainable(solver)
+    require_trainable(training, solver)
     spark = training.matrix.blocks.sparkSession
     view = training.projection().view(View())
     setting = _setting(training, solver)

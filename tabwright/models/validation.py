@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.models.classifier import PART, Encoded, TrainingSet
+from tabwright.models.classifier import PART, TrainingSet, require_trainable
 from tabwright.models.kernels import GAP, View
 from tabwright.models.linear import probability
 from tabwright.models.logistic import Solver
 from tabwright.models.matrix import FeatureMatrix
 from tabwright.models.pca import Reduction
+from tabwright.models.recipe import Encoded, Encoder, Recipe
 from tabwright.operators import metrics
 from tabwright.operators.columns import require_columns
-from tabwright.operators.recipe import Encoder, Recipe
 from tabwright.operators.splits import KFold
 from tabwright.runtime import concurrently, materialize, small_table
 
@@ -52,7 +52,7 @@ class HoldoutScores(NamedTuple):
 
 def holdout_scores(training: TrainingSet, solver: Solver) -> HoldoutScores:
     """Fit to the rows outside the test side of a hold-out split, and measure on those inside."""
-    training.require_trainable(solver)
+    require_trainable(training, solver)
     view = training.projection().view(WITHOUT_TEST_ROWS)
     scored = held_out_probabilities(training.matrix, [view], solver)
     ranking, loss = concurrently(
@@ -80,7 +80,7 @@ def cross_validate(
     """
     split = partial(KFold.exact, folds=folds, seed=seed)
     with TrainingSet.prepare(df, recipe, label, split) as training:
-        training.require_trainable(solver)
+        require_trainable(training, solver)
         # Settings that come down to the same inputs share their models.
         views, first_model, starts = [], {}, []
         for reduction in reductions:
@@ -116,7 +116,7 @@ def out_of_fold_probabilities(
     require_columns(df, [*recipe.inputs, label])
     with _prepare_per_fold(df, recipe, label, folds, seed) as (matrix, rows, tables):
         for table in tables:
-            table.require_trainable(solver)
+            require_trainable(table, solver)
         views = [
             table.projection(reduction).view(own) for table, own in zip(tables, rows, strict=True)
         ]

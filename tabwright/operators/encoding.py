@@ -1,6 +1,6 @@
 """Encoding flags, categories and lists as numbers, one column at a time.
 
-To prepare all columns of a table together, use a :class:`~tabwright.operators.recipe.Recipe`.
+To prepare all columns of a table together, use a :class:`~tabwright.models.recipe.Recipe`.
 """
 
 from __future__ import annotations

@@ -99,7 +99,7 @@ class KFold:
             raise ValueError("there must be at least two folds")
         require_columns(df, [key])
         ranges = _count_by(df, _slice(_digest(key, seed), _RANGES), _RANGES)
-        tasks = min(_RANGES, tasks_for(df.sparkSession, int(ranges.sum())))
+        tasks = min(_RANGES, max(2, tasks_for(df.sparkSession, int(ranges.sum()))))
         slices = min(_RANGES, 2 ** math.ceil(math.log2(_SLICES_PER_TASK * tasks)))
         sizes = ranges.reshape(slices, -1).sum(axis=1)
         return cls(key, seed, folds, ((sizes.cumsum() - sizes) % folds).tolist(), tasks)

@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.models.classifier import Encoded, TrainingSet
+from tabwright.models.classifier import TrainingSet, require_trainable
 from tabwright.models.kernels import View
 from tabwright.models.linear import least_squares, linear_descent, probability
 from tabwright.models.logistic import GradientDescent, Newton
 from tabwright.models.matrix import summarize_views
 from tabwright.models.pca import PrincipalComponents
+from tabwright.models.recipe import Encoded, Recipe
 from tabwright.models.summary import Comoments
 from tabwright.models.validation import WITHOUT_TEST_ROWS
 from tabwright.operators import metrics
 from tabwright.operators.columns import drop_null_rows
 from tabwright.operators.keyed import is_close
 from tabwright.operators.ranking import head_rows
-from tabwright.operators.recipe import Recipe
 from tabwright.operators.splits import Holdout
 from tabwright.plans.recipes import COMPACT, ONEHOT, SCORED
 from tabwright.plans.reporting import JobResult, finish
@@ -44,7 +44,7 @@ def run_model_comparison(
     listings = read_listings(spark, train_path, [*recipe.inputs, LABEL])
     with TrainingSet.prepare(listings, recipe, LABEL, Holdout.exact) as training:
         (summary,) = training.matrix.summarize([WITHOUT_TEST_ROWS])
-        Encoded(training.encoder, summary).require_trainable(_LOGISTIC_SOLVERS["logistic_l2"])
+        require_trainable(Encoded(training.encoder, summary), _LOGISTIC_SOLVERS["logistic_l2"])
         fitted_on = summary.complete
         margins = _test_margins(training, fitted_on)
         linear = margins.where(F.col("model").isin(*_LINEAR_FITS))

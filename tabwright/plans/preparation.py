@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions import sql
+from tabwright.models.recipe import Preparation, Recipe
+from tabwright.models.rules import MEDIAN, Number, OneHot
 from tabwright.operators.columns import aggregate_columns
 from tabwright.operators.outliers import sigma_outliers
-from tabwright.operators.recipe import Preparation, Recipe
-from tabwright.operators.rules import MEDIAN, Number, OneHot
 from tabwright.plans.recipes import AS_OF, COMPACT, ONEHOT, SCORED, VERIFICATIONS
 from tabwright.runtime import concurrently, scratch_folder, small_table
 from tabwright.sources.files import Location, require_apart

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from tabwright.operators.recipe import Recipe
-from tabwright.operators.rules import MEDIAN, MODE, Flag, MultiHot, Number, OneHot, Rule
+from tabwright.models.recipe import Recipe
+from tabwright.models.rules import MEDIAN, MODE, Flag, MultiHot, Number, OneHot, Rule
 from tabwright.sources.listings import KEY, LISTING, NUMBER_COLUMNS, REVIEW_SCORES
 
 # The day that the listings describe. A host's tenure is counted up to it.

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions import sql
 from tabwright.models import selection
-from tabwright.models.classifier import Encoded
 from tabwright.models.pca import PrincipalComponents, Projection
 from tabwright.operators.columns import drop_null_rows, select_columns, stack
 from tabwright.operators.imputation import Imputer
@@ -64,7 +63,7 @@ def pca_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variance that each component of the scored features explains, to choose how many."""
     listings = load(spark, data_dir, "train_listings")
-    encoded = Encoded.of(SCORED.learn(listings), listings)
+    encoded = SCORED.learn(listings).summarize(listings)
     variances = PrincipalComponents.of_correlation(encoded.summary.complete).variances
     running = variances.cumsum()
     total = running[-1]

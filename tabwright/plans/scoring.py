@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tabwright.functions import clip, predict_class, sigmoid
 from tabwright.models import stored
-from tabwright.models.classifier import Classifier, Encoded, TrainingSet
+from tabwright.models.classifier import Classifier, TrainingSet
 from tabwright.models.linear import MARGIN_LIMIT
 from tabwright.models.logistic import GradientDescent, Newton, Solution, Solver
 from tabwright.models.pca import Reduction
+from tabwright.models.recipe import Encoded, Recipe
+from tabwright.models.rules import MultiHot
 from tabwright.models.selection import best_tokens
-from tabwright.operators.recipe import Recipe
-from tabwright.operators.rules import MultiHot
 from tabwright.plans.recipes import COMPACT, ONEHOT, SCORED
 from tabwright.plans.reporting import JobResult, finish
 from tabwright.plans.training import run_fit
@@ -109,7 +109,7 @@ class ScoringJob:
                 return held, *held.fit(self.solver, self.reduction)
 
         def encode_new() -> Encoded:
-            return Encoded.of(encoder.relearn(score) if self.own_statistics else encoder, score)
+            return (encoder.relearn(score) if self.own_statistics else encoder).summarize(score)
 
         (training, classifier, solution), scoring = concurrently(spark, fit, encode_new)
         if self.own_statistics:
@@ -120,8 +120,9 @@ class ScoringJob:
 
         def write_gaps() -> None:
             if gaps_path is not None:
-                gaps = _gaps("training", training, train).union(_gaps("scoring", scoring, score))
-                write_table(gaps, gaps_path)
+                old = training.null_features(train).selectExpr("'training' AS side", "*")
+                new = scoring.null_features(score).selectExpr("'scoring' AS side", "*")
+                write_table(old.union(new), gaps_path)
 
         predictions, _ = concurrently(spark, write_predictions, write_gaps)
         report = {"training": training.report(), "scoring": scoring.report()}
@@ -220,13 +221,6 @@ def _run(spark: SparkSession, data_dir: str, job: ScoringJob) -> DataFrame:
     return job.run(spark, *inputs, f"{folder}/predictions", f"{folder}/gaps").table
 
 
-def _gaps(side: str, encoded: Encoded, listings: DataFrame) -> DataFrame:
-    """``side``, key and ``feature`` of each null. Only features known to have any are read."""
-    encoder, columns = encoded.encoder, encoded.summary.gaps
-    values = encoder.to_long(encoder.transform(listings) if columns else listings.limit(0), columns)
-    return values.where("value IS NULL").select(F.lit(side).alias("side"), KEY, "feature")
-
-
 def _stored_margins(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     terms = load(spark, data_dir, "model_terms").where(F.col("kind") == kind)
     listings = load(spark, data_dir, "score_listings")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.models import stored
-from tabwright.models.classifier import Encoded, TrainingSet
+from tabwright.models.classifier import TrainingSet
 from tabwright.models.linear import (
     INTERCEPT,
     DivergenceError,
@@ -17,10 +17,10 @@ from tabwright.models.linear import (
 from tabwright.models.logistic import GradientDescent, Newton, Solver
 from tabwright.models.matrix import summarize
 from tabwright.models.pca import Reduction
+from tabwright.models.recipe import Recipe
+from tabwright.models.rules import Number, OneHot
 from tabwright.models.tracing import trace_descent
 from tabwright.operators.columns import drop_null_rows
-from tabwright.operators.recipe import Recipe
-from tabwright.operators.rules import Number, OneHot
 from tabwright.plans.recipes import COMPACT, SCORED
 from tabwright.plans.reporting import JobResult, finish, logger
 from tabwright.runtime import scratch_folder, small_table
@@ -118,7 +118,7 @@ def logistic_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_gd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return a linear model of the compact features, after 5000 gradient steps."""
     listings = load(spark, data_dir, "train_listings")
-    encoded = Encoded.of(COMPACT.learn(listings), listings, LABEL)
+    encoded = COMPACT.learn(listings).summarize(listings, LABEL)
     model = linear_descent(encoded.summary.complete.scaled(encoded.scaler()), 0.01, 5000)
     return save_terms(spark, model, scratch_folder(spark, "model"))
 
@@ -127,7 +127,7 @@ def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return least squares on six numbers and all room types, which are collinear."""
     recipe = _SIZE_AND_ROOM_TYPE
     listings = drop_null_rows(load(spark, data_dir, "train_listings"), recipe.inputs)
-    encoded = Encoded.of(recipe.learn(listings), listings, LABEL)
+    encoded = recipe.learn(listings).summarize(listings, LABEL)
     rows = encoded.summary.complete
     model = least_squares(rows) if rows.count else LinearModel({})
     return save_terms(spark, model, scratch_folder(spark, "model"), encoded.encoder.names)

@@ -14,9 +14,9 @@ from tabwright.models import validation
 from tabwright.models.classifier import TrainingSet
 from tabwright.models.logistic import GradientDescent, Newton, Solver
 from tabwright.models.pca import Reduction
+from tabwright.models.recipe import Encoder, Recipe
 from tabwright.operators import metrics
 from tabwright.operators.outliers import OutlierReplacer
-from tabwright.operators.recipe import Encoder, Recipe
 from tabwright.operators.splits import Holdout, KFold
 from tabwright.plans.recipes import COMPACT, ONEHOT, SCORED
 from tabwright.plans.reporting import JobResult, finish

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.models.classifier import Classifier
 from tabwright.models.linear import LinearModel
 from tabwright.models.pca import PrincipalComponents
+from tabwright.models.recipe import Recipe
 from tabwright.operators.imputation import Imputer
-from tabwright.operators.recipe import Recipe
 from tabwright.sources.files import Location
 from tabwright.sources.tables import write_table
 

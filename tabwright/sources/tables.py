@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabwright.operators.columns import require_columns
-from tabwright.runtime import tune
+from tabwright.runtime import materialize, tune
 from tabwright.sources.csv import read_csv
 from tabwright.sources.files import require_replaceable
 
@@ -19,7 +19,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     """
     tune(spark)
     if path.rstrip("/").endswith((".csv", ".csv.gz")):
-        return read_csv(spark, path, schema)
+        # Jobs scan a table several times, each for a few columns, so parse the text just once.
+        return materialize(read_csv(spark, path, schema).hint("rebalance"), "parsed-csv")
     found = spark.read.parquet(path)
     if schema is None or schema == found.schema:
         return found

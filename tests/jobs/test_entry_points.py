@@ -10,9 +10,9 @@ from tabwright import catalog, cli
 from tabwright.models import tracing
 from tabwright.models.logistic import GradientDescent, Newton
 from tabwright.models.pca import Reduction
+from tabwright.models.recipe import Recipe
+from tabwright.models.rules import MEDIAN, Number
 from tabwright.operators.columns import MissingColumnError
-from tabwright.operators.recipe import Recipe
-from tabwright.operators.rules import MEDIAN, Number
 from tabwright.plans import comparison, evaluation, training, validation
 from tabwright.plans.recipes import SCORED
 from tabwright.plans.scoring import ScoringJob

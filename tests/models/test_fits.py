@@ -13,12 +13,12 @@ from tabwright.models.linear import (
 from tabwright.models.logistic import ConvergenceError, GradientDescent, Newton
 from tabwright.models.matrix import summarize
 from tabwright.models.pca import PrincipalComponents
+from tabwright.models.recipe import Recipe
+from tabwright.models.rules import Number
 from tabwright.models.selection import best_tokens, f_scores, select_k_best, token_f_scores
 from tabwright.models.stored import loss_gradient, model_margins, read_models
 from tabwright.operators.columns import MissingColumnError
 from tabwright.operators.imputation import Imputer
-from tabwright.operators.recipe import Recipe
-from tabwright.operators.rules import Number
 from tabwright.operators.scaling import Scaler
 from tabwright.sources.saved import load_components, save_components
 from tests.support.compare import assert_same_rows

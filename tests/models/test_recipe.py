@@ -6,9 +6,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression
 
 from tabwright.ml import RecipeEstimator
+from tabwright.models.recipe import Preparation, Recipe
+from tabwright.models.rules import MEDIAN, MODE, Flag, MultiHot, Number, OneHot
 from tabwright.operators.columns import MissingColumnError
-from tabwright.operators.recipe import Preparation, Recipe
-from tabwright.operators.rules import MEDIAN, MODE, Flag, MultiHot, Number, OneHot
 from tests.support.compare import assert_same_rows, plan_of
 
 SCHEMA = "id int, size double, open string, kind string, tags string"

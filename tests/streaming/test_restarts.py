@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabwright.models.linear import LinearModel
+from tabwright.models.recipe import Recipe
+from tabwright.models.rules import Number
 from tabwright.operators.keyed import newest_rows
-from tabwright.operators.recipe import Recipe
-from tabwright.operators.rules import Number
 from tabwright.plans.training import BASELINE_COLUMNS, run_fit
 from tabwright.sources.listings import LISTING, READING_ORDER, load
 from tabwright.sources.saved import load_classifier
