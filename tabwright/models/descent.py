@@ -10,9 +10,9 @@ the steps trace a smooth path, so they can be solved together, by Newton's metho
 3. A step is settled once a replay no longer moves it. Consecutive passes measure at different
    steps, so their agreement checks the interpolation as well.
 
-Every measurement is over all rows. A thousand or three thousand steps usually settle in six to nine
-passes. If the rate is so large that the path zigzags, shorter and shorter stretches are tried, and
-each pass still settles at least one step, so the result is right either way.
+Every measurement is over all rows. A thousand or three thousand steps usually settle in seven to
+ten passes. If the rate is so large that the path zigzags, shorter and shorter stretches are tried,
+and each pass still settles at least one step, so the result is right either way.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ _PASSES_PER_STRETCH = 16
 # How many steps are measured, and how many neighbours each interpolating polynomial goes through.
 # Rough measurements suffice for as long as a replay moves the weights by more than _ROUGH_ABOVE.
 _ROUGH_GRADIENTS, _ROUGH_HESSIANS = (12, 6), (4, 2)
-_FINE_GRADIENTS, _FINE_HESSIANS = (48, 12), (8, 4)
+_FINE_GRADIENTS, _FINE_HESSIANS = (64, 12), (8, 4)
 _ROUGH_ABOVE = 0.03
 
 # The curvature only speeds up settling, so it is kept once the weights move less than this.

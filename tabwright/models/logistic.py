@@ -36,7 +36,7 @@ class GradientDescent:
 
     rate: float = 0.1
     steps: int = 1000
-    tolerance: float = 1e-8
+    tolerance: float = 1e-10
 
     def __post_init__(self) -> None:
         if self.rate <= 0 or self.steps < 0:
@@ -124,7 +124,7 @@ class _NewtonSearch:
     """One model's way to the minimum: the best weights so far, and the step being tried."""
 
     # Convergence is quadratic, so taking a step this small leaves an error of about its square.
-    _FINAL_STEP = 1e-6
+    _FINAL_STEP = 1e-7
 
     def __init__(self, solver: Newton, view: View) -> None:
         self.view, self.gap = view, solver.gap

@@ -24,7 +24,7 @@ from tabwright.models import kernels
 from tabwright.models.kernels import Probe, View
 from tabwright.models.summary import Summary
 from tabwright.operators.columns import require_columns
-from tabwright.runtime import cached, small_table, tasks_for
+from tabwright.runtime import cached, materialize, small_table, tasks_for
 
 # With this the workers need NumPy and Arrow, but no installation of the package.
 cloudpickle.register_pickle_by_value(kernels)
@@ -107,8 +107,9 @@ class FeatureMatrix:
             sizes = blocks.groupBy(F.spark_partition_id()).sum("rows").toArrow()[1].to_numpy()
             tasks = tasks_for(df.sparkSession, int(sizes.sum()))
             if sizes.max(initial=0) > 3 * sizes.sum() / tasks + _TOLERATED_EXCESS_ROWS:
-                blocks = stack.enter_context(cached(packed.repartition(tasks)))
-                blocks.count()
+                # Rebuilt blocks might be cut differently, so write them before dealing them out.
+                dealt = materialize(packed, "blocks").repartition(tasks)
+                blocks = stack.enter_context(cached(dealt))
                 packed.unpersist()
             key_type = rows.schema["key"].dataType.simpleString()
             yield cls(blocks.select("block").coalesce(tasks), columns, key_type, tasks)

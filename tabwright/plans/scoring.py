@@ -172,10 +172,13 @@ def pca_select_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def amenity_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact recipe plus the 50 most telling amenities, under an L2 penalty."""
     train, score = load(spark, data_dir, "train_listings"), load(spark, data_dir, "score_listings")
-    telling = best_tokens(train, "amenities", LABEL, k=50)
+    compact, telling = concurrently(
+        spark, lambda: COMPACT.learn(train), lambda: best_tokens(train, "amenities", LABEL, k=50)
+    )
     amenities = MultiHot("amenities", "amenity", tokens=telling, scaled=False)
-    recipe = replace(COMPACT, rules=[*COMPACT.rules, amenities])
-    classifier = Classifier.fit(train, recipe, LABEL, Newton())
+    extended = replace(compact, recipe=replace(COMPACT, rules=[*COMPACT.rules, amenities]))
+    with TrainingSet.encode(train, extended, LABEL) as training:
+        classifier, _ = training.fit(Newton())
     return write_csv(classifier.predict_proba(score, LABEL), scratch_folder(spark, "predictions"))
 
 

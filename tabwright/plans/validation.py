@@ -159,6 +159,7 @@ def outlier_replacement_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         return "replaced", replaced, *scores
 
     with cached(plain.transform(listings, keep=[LABEL])) as filled:
+        filled.count()
         rows = concurrently(
             spark, lambda: ("plain", 0, *try_out(filled, plain)), lambda: with_replacement(filled)
         )

@@ -9,7 +9,7 @@ from tests.support.compare import assert_same_rows, rows_of
 
 def assert_predicts(found, probabilities):
     assert found.dtypes == [("id", "bigint"), ("expensive", "double")]
-    assert_same_rows(found, rows_of(probabilities.reset_index()), 1e-8)
+    assert_same_rows(found, rows_of(probabilities.reset_index()), 1e-10)
 
 
 def by_training_statistics(recipe, rows, train):

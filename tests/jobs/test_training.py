@@ -11,7 +11,7 @@ BASELINE = ["host_listings_count", "host_total_listings_count", "beds", "review_
 
 def test_logistic_descent(spark, data_dir, train):
     expected = plain.descend(plain.prepared("scored", train), train.expensive)
-    assert_same_rows(training.logistic_gd_fit(spark, data_dir), expected.terms(), 1e-8)
+    assert_same_rows(training.logistic_gd_fit(spark, data_dir), expected.terms(), 1e-10)
 
 
 def test_penalised_optimum(spark, data_dir, train):
@@ -40,7 +40,7 @@ def test_loss_curve(spark, data_dir, train):
             loss = -np.log(truth[truth > 0]).sum() / len(y)
             expected.append((step, loss, np.linalg.norm(gradient)))
         theta -= 0.1 * gradient
-    assert_same_rows(training.logistic_loss_curve(spark, data_dir), expected, 1e-8)
+    assert_same_rows(training.logistic_loss_curve(spark, data_dir), expected, 1e-10)
 
 
 def test_linear_descent(spark, data_dir, train):

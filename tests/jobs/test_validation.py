@@ -61,7 +61,7 @@ def test_recipe_comparison(spark, data_dir, train):
         p = plain.descend(fit, labels).probabilities(test)
         measures = plain.roc_area(p, labels), plain.log_loss(p, labels)
         expected.append((recipe, fit.shape[1], len(fit), len(test), *measures))
-    assert_same_rows(validation.compare_recipes(spark, data_dir), expected, 1e-8)
+    assert_same_rows(validation.compare_recipes(spark, data_dir), expected, 1e-10)
 
 
 def test_outlier_replacement_effect(spark, data_dir, train):

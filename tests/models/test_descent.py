@@ -29,7 +29,7 @@ class Problem:
         p = sigmoid(hessians_at @ self.x.T)[..., None, :]
         return self.gradient(gradients_at), (self.x.T * p * (1 - p)) @ self.x / len(self.y)
 
-    def quickly(self, rate, steps, tolerance=1e-8):
+    def quickly(self, rate, steps, tolerance=1e-10):
         stretches = descent_path(self.measure, np.zeros((1, 9)), rate, steps, tolerance)
         return [weights[0] for stretch in stretches for weights in stretch]
 
@@ -45,7 +45,7 @@ class Problem:
 def test_every_step_matches_after_a_few_passes(kind, steps):
     problem = Problem(kind)
     found, expected = problem.quickly(0.1, steps), problem.literally(0.1, steps)
-    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-8)
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-10)
     assert problem.passes <= 12
 
 
@@ -53,7 +53,7 @@ def test_every_step_matches_after_a_few_passes(kind, steps):
 def test_any_number_of_steps(steps):
     problem = Problem("plain")
     found, expected = problem.quickly(0.1, steps), problem.literally(0.1, steps)
-    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-8)
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-10)
 
 
 @pytest.mark.parametrize("rate", [2.0, 4.0, 30.0])
@@ -61,7 +61,7 @@ def test_a_zigzag_path_still_obeys_the_update_rule(rate):
     problem = Problem("plain")
     path = np.array([np.zeros(9), *problem.quickly(rate, 300)])
     stepped = path[:-1] - rate * problem.gradient(path[:-1])
-    np.testing.assert_allclose(path[1:], stepped, rtol=0, atol=1e-7)
+    np.testing.assert_allclose(path[1:], stepped, rtol=0, atol=1e-9)
     assert problem.passes <= 300
 
 
