@@ -1,6 +1,6 @@
 """The dense arithmetic that tasks run on their own batches of rows.
 
-A batch holds the feature columns, then a label, a part (a fold, or a side of a split) and a key.
+A batch holds the features, then a label, a part (a fold, or a side of a split) and a key.
 This module is sent to the workers by value, so it may import nothing else from the package, and
 what it sends back is made of plain tuples and arrays.
 """
@@ -91,10 +91,19 @@ class Probe(NamedTuple):
     losses_at: np.ndarray
 
 
+def as_columns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each feature a column. They come as one array, which Spark sends about twice as fast."""
+    for batch in filter(len, batches):
+        flat = batch["features"].flatten().to_numpy(zero_copy_only=False)
+        features = flat.reshape(batch.num_rows, -1).T.copy()
+        columns = {f"x{index}": values for index, values in enumerate(features)}
+        yield pa.record_batch(columns | {name: batch[name] for name in ("label", "part", "key")})
+
+
 def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Store batches as compressed blocks, which later passes read without touching single rows."""
     options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    for batch in batches:
+    for batch in as_columns(batches):
         for start in range(0, batch.num_rows, _BLOCK_ROWS):
             piece, sink = batch.slice(start, _BLOCK_ROWS), pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, piece.schema, options=options) as writer:

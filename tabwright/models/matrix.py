@@ -51,7 +51,7 @@ def summarize_views(
     """A summary of the rows whose ``part`` each view does not hold out, all from one scan."""
     rows = _arrange(df, columns, label, part)
     describe = partial(kernels.describe, views=views)
-    found = _reduce(rows, len(columns), iter, describe, kernels.merge_descriptions)
+    found = _reduce(rows, len(columns), kernels.as_columns, describe, kernels.merge_descriptions)
     return [Summary.of_description(columns, description) for description in found]
 
 
@@ -155,7 +155,7 @@ def _arrange(
         raise ValueError("there are no feature columns")
     require_columns(df, [*columns, *filter(None, [label, part, key])])
     return df.selectExpr(
-        *[f"double({sql.name(column)}) AS x{index}" for index, column in enumerate(columns)],
+        f"array({', '.join(f'double({sql.name(column)})' for column in columns)}) AS features",
         f"double({sql.name(label) if label else 0}) AS label",
         f"int({sql.name(part) if part else 0}) AS part",
         f"{sql.name(key) if key else 0} AS key",

@@ -25,10 +25,9 @@ from tabwright.runtime import tasks_for
 _DIGITS_PER_SCAN = 3
 _SORTABLE_ROWS = 100_000
 
-# For folds, rows are counted in this many equal ranges of digests. Neighbouring ranges are then
-# joined into a few slices for each task.
-_RANGES = 2**16
+# Each task deals several slices of the order, since it holds one slice at a time.
 _SLICES_PER_TASK = 8
+_MAX_SLICES = 2**17
 
 
 @dataclass(frozen=True)
@@ -98,10 +97,9 @@ class KFold:
         if folds < 2:
             raise ValueError("there must be at least two folds")
         require_columns(df, [key])
-        ranges = _count_by(df, _slice(_digest(key, seed), _RANGES), _RANGES)
-        tasks = min(_RANGES, max(2, tasks_for(df.sparkSession, int(ranges.sum()))))
-        slices = min(_RANGES, 2 ** math.ceil(math.log2(_SLICES_PER_TASK * tasks)))
-        sizes = ranges.reshape(slices, -1).sum(axis=1)
+        tasks = min(_MAX_SLICES, max(2, tasks_for(df.sparkSession, df.count())))
+        slices = tasks * min(_SLICES_PER_TASK, _MAX_SLICES // tasks)
+        sizes = _count_by(df, _slice(_digest(key, seed), slices), slices)
         return cls(key, seed, folds, ((sizes.cumsum() - sizes) % folds).tolist(), tasks)
 
     def assign(self, df: DataFrame, name: str = "fold") -> DataFrame:

@@ -83,7 +83,7 @@ def require_apart(
 def require_replaceable(spark: SparkSession, output: str) -> None:
     """Stop unless the path is free, an empty folder, or what a Spark job wrote or began to."""
     folder = Location(spark, output)
-    if not folder.exists() or folder.find("{_SUCCESS,_temporary}"):
+    if not folder.exists() or folder.find("{_SUCCESS,_temporary,__magic*}"):
         return
     only_parts = all(name.lstrip(".").startswith("part-") for name in folder.find("*"))
     if folder.is_file() or not only_parts:
