@@ -27,6 +27,7 @@ from tabwright.plans import (
     validation,
 )
 from tabwright.plans.reporting import JobResult, logger
+from tabwright.runtime import session_builder
 from tabwright.sources.listings import MODEL_TERM, SCORING_CSV, TRAINING_CSV
 from tabwright.sources.raw_csv import load_csv
 from tabwright.sources.saved import load_recipe
@@ -79,8 +80,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logger.setLevel(logging.INFO)
-    settings = {"spark.ui.enabled": "false"} | dict(each.split("=", 1) for each in args.conf)
-    builder = SparkSession.builder.appName(f"tabwright {args.command}").config(map=settings)
+    settings = dict(each.split("=", 1) for each in args.conf)
+    builder = session_builder().appName(f"tabwright {args.command}").config(map=settings)
     result = args.action(builder.getOrCreate(), args)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -93,7 +93,7 @@ class _MeanDerivatives:
 class Newton:
     """Minimises the summed log loss plus ``penalty`` times half the squared weights.
 
-    The intercept is not penalised. Each pass gives one Newton step, and about seven reach the
+    The intercept is not penalised. Each pass gives one Newton step, and seven to ten reach the
     minimum to many digits. A positive ``gap`` stops sooner, once the objective is estimated to be
     within that fraction of it.
     """

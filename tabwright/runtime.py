@@ -19,6 +19,16 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A job is a few dozen short Spark queries with wide plans. These settings cut the bookkeeping that
+# Spark does for each.
+_NEW_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "50",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _LARGEST_COMPILED_METHOD = 8000
 
@@ -27,11 +37,16 @@ _MIN_TASK_ROWS = 4_000
 _FULL_TASK_ROWS = 1_000_000
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder for a session that starts jobs quickly. Any other session works too."""
+    return SparkSession.builder.config(map=_NEW_SESSION_SETTINGS)
+
+
 def tune(spark: SparkSession) -> None:
     """Suit a session to wide tables, unless its owner has chosen otherwise. Results are unaffected.
 
     Spark fuses a projection over dozens of columns into one method that is too long for the JVM to
-    compile, and that then runs three to twenty times slower than separate small ones. This
+    compile, and that then runs several times slower than separate small ones. This
     package's readers call this; call it yourself if you bring your own DataFrames.
     """
     if spark.conf.get(_METHOD_SIZE_SETTING, None) is None:

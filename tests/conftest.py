@@ -2,24 +2,14 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from tabwright.runtime import small_table
+from tabwright.runtime import session_builder, small_table
 from tests.support import made_up
 
 pytest.register_assert_rewrite("tests.support.compare")
 
 MADE_UP = "made-up"
 
-# The tests run thousands of tiny Spark jobs, so their time goes into planning and bookkeeping.
-QUICK_PLANNING = {
-    "spark.driver.memory": "3g",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.ui.retainedExecutions": "20",
-}
-
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -38,11 +28,11 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.showConsoleProgress", "false")
-        .config(map=QUICK_PLANNING)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
