@@ -95,7 +95,7 @@ License, or (at your option) any later version.
 # A notice is one of each of these, followed by a licence's name.
 _SUBJECTS = ["", "This work is", "This software is", "This project is", "This file is", "Text is"]
 _VERBS = ["licensed under", "released under", "distributed under", "available under"]
-_ARTICLES = ["", "the", "a", "the terms of the"]
+_ARTICLES = ["", "the", "the terms of the"]
 
 _GNU_LICENSES = {
     "GPL": ("General Public License", ["2.0", "3.0"]),
@@ -153,5 +153,5 @@ def _names() -> Iterator[tuple[str, str, list[str]]]:
             yield f"{short}-{version}-only", COPYLEFT, [*names, f"GNU {title}, version {brief}"]
     for code, (title, category) in _CREATIVE_COMMONS.items():
         for version, scope in [("3.0", "Unported"), ("4.0", "International")]:
-            names = [f"CC {code} {version}", f"Creative Commons {title} {version} {scope} License"]
-            yield f"CC-{code}-{version}", category, names
+            name = f"Creative Commons {title} {version} {scope} License"
+            yield f"CC-{code}-{version}", category, [f"CC {code} {version}", name, f"a {name}"]
