@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tabwright.llm.known_licenses import catalogue
 from tabwright.llm.support.frames import id_and_text, staged
 
-# Spellings that mean the same in a licence, without their spaces, and the form that stands for both.
+# Spellings that mean the same in a licence, and the form that stands for both.
 EQUIVALENT_SPELLINGS = {
+    "&": "and",
     "acknowledgement": "acknowledgment",
     "analogue": "analog",
     "analyse": "analyze",
@@ -25,7 +26,6 @@ EQUIVALENT_SPELLINGS = {
     "cancelled": "canceled",
     "catalogue": "catalog",
     "centre": "center",
-    "copyrightowner": "copyrightholder",
     "favour": "favor",
     "fulfill": "fulfil",
     "https": "http",
@@ -128,14 +128,14 @@ def scan_licenses(
 
 
 def _canonical_lines(text: Column) -> Column:
-    """Only the letters, digits and line breaks that matter, in lower case."""
+    """Only the letters, digits and line breaks that matter, in lower case and standard spelling."""
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _LINE_OPENING, "")
-    return F.regexp_replace(F.replace(plain, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]+", "")
+    for spelling, standard in EQUIVALENT_SPELLINGS.items():
+        plain = F.replace(plain, F.lit(spelling), F.lit(standard))
+    return F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", "")
 
 
 def _digest(lines: Column) -> Column:
-    """Spellings are settled after the lines are joined, so that wrapping cannot hide one."""
+    """The one equivalent of two words is settled last, since a line break may stand between them."""
     joined = F.replace(lines, F.lit("\n"), F.lit(""))
-    for spelling, standard in EQUIVALENT_SPELLINGS.items():
-        joined = F.replace(joined, F.lit(spelling), F.lit(standard))
-    return F.sha2(joined, 256)
+    return F.sha2(F.replace(joined, F.lit("copyrightowner"), F.lit("copyrightholder")), 256)
