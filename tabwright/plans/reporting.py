@@ -8,13 +8,10 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tabwright.sources.files import Location
+from tabwright.sources.files import REPORT_FILE, Location
 
 logger = logging.getLogger("tabwright")
 
-# Spark's readers pass over names that begin with an underscore, so this can lie among data files.
-REPORT_FILE = "_report.json"
-
 
 class JobResult(NamedTuple):
     """A job's table, and its report as plain JSON values."""

@@ -6,17 +6,20 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabwright.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # A job is a few dozen short Spark queries with wide plans. These settings cut the bookkeeping that
@@ -59,17 +62,28 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(1, min(cores, rows // _MIN_TASK_ROWS), rows // _FULL_TASK_ROWS)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return a new path that every executor can reach, under ``spark.checkpoint.dir``.
+def partition_lot(lots: int = 256) -> Column:
+    """A key to merge large partial results by, first per lot of partitions and then over the lots."""
+    return F.spark_partition_id() % lots
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder for scratch space that every executor can reach: ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting unset; it then gets a temporary folder.
+    Only a local session may leave that setting unset; it then gets a temporary folder. Work that
+    needs scratch space only for some inputs calls this first, so that it fails early or not at all.
     """
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = _local_scratch_root()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    if root:
+        return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return _local_scratch_root()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Return a new path under :func:`shared_root`."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 @functools.cache
@@ -84,6 +98,21 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(
+    df: DataFrame, purpose: str, options: Mapping[str, Any] | None = None
+) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy is removed again at the end of the ``with`` block."""
+    path = scratch_folder(df.sparkSession, purpose)
+    folder = Location(df.sparkSession, path)
+    folder.make_folder()
+    try:
+        df.write.options(**options or {}).parquet(f"{path}/table")
+        yield df.sparkSession.read.schema(df.schema).parquet(f"{path}/table")
+    finally:
+        folder.remove_if_made_here()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached inside a ``with`` block. Lost partitions are rebuilt from lineage."""

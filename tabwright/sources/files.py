@@ -7,13 +7,20 @@ import uuid
 from collections.abc import Iterable
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# What jobs leave among a table's files. Spark's readers pass over names that begin like these.
+REPORT_FILE = "_report.json"
+PREPARATION_FILE = "_preparation.json"
+_DRAFT_PREFIX = ".draft-"
+
 
 class Location:
     """A path on the local disk, HDFS or an object store, reached through Hadoop's file API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -36,24 +43,40 @@ class Location:
         return sorted("/".join(each.getPath().toString().split("/")[-depth:]) for each in found)
 
     def read_json(self) -> Any:
-        stream = self._files.open(self._path)
+        stream = self._documents().open(self._path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
     def write_json(self, document: Any) -> None:
-        """Write a document. A new one appears whole or not at all."""
-        target = self._path
-        if not self.exists():
-            target = self._new_path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(target, True)
+        """Write a document as a draft and then rename it, so that none is ever seen cut off."""
+        draft = self._new_path(self._path.getParent(), f"{_DRAFT_PREFIX}{uuid.uuid4().hex}")
+        stream = self._documents().create(draft, False)
         try:
             stream.write(json.dumps(document, indent=2).encode())
         finally:
             stream.close()
-        if target is not self._path and not self._files.rename(target, self._path):
-            raise OSError(f"could not write {self.uri}")
+        try:
+            renamed = self._documents().rename(draft, self._path)
+        except Py4JJavaError:
+            renamed = False
+        if not renamed:
+            self._rename_over(draft)
+
+    def _documents(self) -> Any:
+        """The file system, but without local checksum files, which a rename cannot move in step."""
+        return self._files.getRawFileSystem() if self.uri.startswith("file:") else self._files
+
+    def _rename_over(self, draft: Any) -> None:
+        """Replace the document on a store such as HDFS, whose plain rename refuses to."""
+        jvm = self._spark._jvm
+        rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(draft, self._path, options)
 
     def make_folder(self) -> None:
         """Make the folder, unless it is there already."""
@@ -85,6 +108,6 @@ def require_replaceable(spark: SparkSession, output: str) -> None:
     folder = Location(spark, output)
     if not folder.exists() or folder.find("{_SUCCESS,_temporary,__magic*}"):
         return
-    only_parts = all(name.lstrip(".").startswith("part-") for name in folder.find("*"))
-    if folder.is_file() or not only_parts:
+    own = ("part-", ".part-", _DRAFT_PREFIX, REPORT_FILE, PREPARATION_FILE)
+    if folder.is_file() or not all(name.startswith(own) for name in folder.find("*")):
         raise FileExistsError(f"{output} is not the output of an earlier run, so it is left alone")

@@ -53,6 +53,8 @@ def made_up_dir(tmp_path_factory):
 def data_dir(request):
     if request.param == MADE_UP:
         return request.getfixturevalue("made_up_dir")
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"TEST_DATA_DIR does not name the folder that holds {request.param}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 

@@ -49,3 +49,19 @@ def test_an_absent_parquet_column_is_an_error(spark, tmp_path):
     write_table(spark.range(3), f"{tmp_path}/ids")
     with pytest.raises(MissingColumnError, match="no column size"):
         read_table(spark, f"{tmp_path}/ids", StructType.fromDDL("id bigint, size double"))
+
+
+def test_a_stop_while_rewriting_a_document_leaves_the_old_one(spark, tmp_path):
+    location = Location(spark, f"{tmp_path}/model.json")
+    location.write_json({"version": 1})
+    with pytest.raises(TypeError):
+        location.write_json({"version": object()})
+    assert location.read_json() == {"version": 1}
+
+
+def test_a_document_is_replaced_where_a_plain_rename_would_refuse(spark, tmp_path):
+    (tmp_path / "model.json").write_text("1")
+    (tmp_path / "draft").write_text("2")
+    location = Location(spark, f"{tmp_path}/model.json")
+    location._rename_over(Location(spark, f"{tmp_path}/draft")._path)
+    assert location.read_json() == 2
