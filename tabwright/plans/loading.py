@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tabwright.operators.columns import select_columns
 from tabwright.operators.keyed import upsert
 from tabwright.runtime import scratch_folder
 from tabwright.sources import raw_csv
-from tabwright.sources.csv import write_csv
+from tabwright.sources.csv import read_csv, write_csv
 from tabwright.sources.files import require_apart
 from tabwright.sources.listings import (
+    EXPORT_EXTRAS,
     KEY,
+    LABELLED_LISTING,
     LISTING,
     READING,
     READING_ORDER,
@@ -33,15 +35,30 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each archived training line that cannot be loaded, with the reason."""
-    lines = load(spark, data_dir, "train_csv_lines")
-    checked = TRAINING_CSV.check(lines, is_header=F.col("line_no") == 1)
+    checked = TRAINING_CSV.check(_archived_lines(spark, data_dir), skip_sound=True)
     return write_table(TRAINING_CSV.rejected(checked), scratch_folder(spark, "quarantine"))
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column going by all archived lines, and what keeps it from being numeric."""
-    records = load(spark, data_dir, "train_csv_lines").where("line_no > 1")
-    return TRAINING_CSV.infer_types(records)
+    return TRAINING_CSV.infer_types(_archived_lines(spark, data_dir))
+
+
+def csv_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the exporters' files and read them with no schema, typed by what they hold.
+
+    The files disagree on the order of their columns, so those that are known are put in the usual one.
+    """
+    table = read_csv(spark, _restore_exports(spark, data_dir))
+    usual = [name for name in [*LABELLED_LISTING.names, *EXPORT_EXTRAS] if name in table.columns]
+    return select_columns(table, list(dict.fromkeys([*usual, *table.columns])))
+
+
+def csv_load_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the exporters' files and load their listing columns, quarantining what does not fit."""
+    folder = scratch_folder(spark, "export-load")
+    outputs = f"{folder}/listings", f"{folder}/quarantine"
+    return raw_csv.load_exports(spark, _restore_exports(spark, data_dir), TRAINING_CSV, *outputs)
 
 
 def run_export(
@@ -71,3 +88,17 @@ def merge_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the unlabelled listings up to date from the feed, ahead of a scoring run."""
     inputs = table_path(data_dir, "score_listings"), table_path(data_dir, "listing_feed")
     return run_merge(spark, *inputs, scratch_folder(spark, "merged"))
+
+
+def _archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines after each training file's header, ready to be checked as if read from the files."""
+    lines = load(spark, data_dir, "train_csv_lines")
+    others = TRAINING_CSV.other_layouts(lines.where("line_no = 1").select("file_name", "line_text"))
+    laid_out = raw_csv.with_layouts(lines.where("line_no > 1"), others)
+    return laid_out.selectExpr("line_id", "* EXCEPT (line_id)")
+
+
+def _restore_exports(spark: SparkSession, data_dir: str) -> str:
+    folder = scratch_folder(spark, "exports")
+    raw_csv.restore_files(load(spark, data_dir, "train_export_lines"), folder, multi_line=True)
+    return folder

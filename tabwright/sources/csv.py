@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from tabwright import settings
 from tabwright.functions import sql
 from tabwright.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN
 from tabwright.operators.columns import (
+    MissingColumnError,
     columns_of_type,
     known_values,
-    require_columns,
     with_expressions,
 )
-from tabwright.runtime import small_table, tune
+from tabwright.runtime import materialize, small_table
+from tabwright.sources.csv_records import LENIENT_FIELD, WellFormedFiles, has_fields, split_fields
 from tabwright.sources.files import require_replaceable
 
 # The fields that mean "missing": the empty one, and the tokens that pandas takes for it.
@@ -46,8 +48,8 @@ MISSING_TOKENS = (
 )
 
 # Spark's defaults would treat a backslash as an escape, swallow NUL characters and trim on writing.
-QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_READING = {**QUOTING, "header": True, "enforceSchema": False, "mode": "FAILFAST"}
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_READING = {**_QUOTING, "header": True, "enforceSchema": False, "mode": "FAILFAST"}
 _WRITING = {
     "escape": '"',
     "header": True,
@@ -55,34 +57,51 @@ _WRITING = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Files with line breaks inside fields cannot be split between tasks, so none may grow too long.
+# Most readers cannot split a file with line breaks inside fields, so none may grow too long.
 _ROWS_PER_FILE = 250_000
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool | None = None
 ) -> DataFrame:
-    """Read the declared columns by name, or all of them with types inferred from every record.
+    """Read the declared columns, or those of all headers with types inferred from every record.
 
-    Missing tokens become null. An absent column, a file whose header differs from the others, or a
-    field that does not fit its type is an error. Pass ``multi_line=False`` if no field holds a
-    line break, so that large files can be split.
+    ``path`` is a file or a folder, and even a single file is read by many tasks. Each file's own
+    header says which field is which. Missing tokens become null, and so does an undeclared column in
+    a file that lacks it. An absent declared column, a malformed record or a field that does not fit
+    its declared type is an error. ``multi_line`` overrides ``settings.CSV_MULTI_LINE``.
+
+    Jobs scan a table several times, each for a few columns, so the result is kept as Parquet in
+    scratch space.
     """
-    tune(spark)
-    text = spark.read.options(**_READING, multiLine=multi_line).csv(path)
-    names = text.columns if schema is None else schema.names
-    require_columns(text, names, path)
-    records = text.selectExpr(
-        *[f"{without_missing(sql.name(name))} AS {sql.name(name)}" for name in names]
-    )
-    if schema is None:
-        fields = text.selectExpr(f"array({', '.join(map(sql.name, names))}) AS fields")
-        inferred = infer_types(fields, names).orderBy("position").collect()
-        schema = StructType(
-            [StructField(row.column_name, DataType.fromDDL(row.inferred_type)) for row in inferred]
-        )
-    typed = {each.name: _strict_cast(each) for each in schema if each.dataType != StringType()}
-    return with_expressions(records, typed)
+    multi_line = settings.CSV_MULTI_LINE.of(spark) if multi_line is None else multi_line
+    with WellFormedFiles.open(spark, path, multi_line) as files:
+        names = files.column_names() if schema is None else schema.names
+        if schema is not None and (lacking := files.first_lacking(names)):
+            raise MissingColumnError(f"{lacking.file_path} has no column {lacking.absent}")
+        if not names:
+            raise MissingColumnError(f"{path} has no header")
+        records = _named_fields(files.laid_out(names))
+        if schema is None:
+            inferred = dict(infer_types(records, names)["column_name", "inferred_type"].collect())
+            fields = [StructField(name, DataType.fromDDL(inferred[name])) for name in names]
+            schema = StructType(fields)
+        texts = [
+            f"{without_missing(f'fields[{slot}]')} AS {sql.name(name)}"
+            for slot, name in enumerate(names)
+        ]
+        typed = {each.name: _strict_cast(each) for each in schema if each.dataType != StringType()}
+        return materialize(with_expressions(records.selectExpr(*texts), typed), "parsed-csv")
+
+
+def _named_fields(records: DataFrame) -> DataFrame:
+    """One array ``fields`` per record, in the order of the names that it was laid out for."""
+    complaint = "concat(file_path, ' has a malformed record: ', left(line_text, 200))"
+    picked = "transform(slots, slot -> get(split, slot))"
+    fields = f"if({has_fields('split', 'n_fields')}, {picked}, raise_error({complaint}))"
+    # Spark does not copy a generator's expression into each of its uses, as it may a column's.
+    split = f"explode(array({split_fields('line_text', LENIENT_FIELD)})) AS split"
+    return records.selectExpr("*", split).selectExpr(f"explode(array({fields})) AS fields")
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:

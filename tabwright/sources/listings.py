@@ -97,6 +97,9 @@ NUMBER_COLUMNS = [field.name for field in LISTING if field.dataType == _NUMBER]
 TEXT_COLUMNS = [field.name for field in LISTING if field.dataType == _TEXT]
 REVIEW_SCORES = [column for column in NUMBER_COLUMNS if column.startswith("review_scores_")]
 
+# Columns that some exporters add to their files.
+EXPORT_EXTRAS = ["description", "postcode", "floor", "district_group"]
+
 TRAINING_CSV = RecordFormat(LABELLED_LISTING, KEY, LABEL)
 SCORING_CSV = RecordFormat(LISTING, KEY)
 
@@ -108,6 +111,7 @@ TABLES = {
     "model_terms": MODEL_TERM,
     "train_csv_lines": CSV_LINE,
     "score_csv_lines": CSV_LINE,
+    "train_export_lines": CSV_LINE,
 }
 
 

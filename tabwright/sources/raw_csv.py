@@ -1,8 +1,8 @@
-"""Raw CSV files with one record per line, in which any line may be broken.
+"""Loading CSV files in which any record may be unfit, with a quarantine for those that are.
 
 Spark's CSV reader lets an unclosed quote pass, trims numbers and cannot say what is wrong with a
-line. So the files are read as text, which also keeps them splittable, and each line is given a
-verdict by SQL expressions. No line is shuffled.
+record. So the files are read as text, which also keeps them splittable, and each record is split and
+given a verdict by SQL expressions. Each file's own header says which field is which.
 """
 
 from __future__ import annotations
@@ -11,31 +11,35 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructField, StructType
 
 from tabwright.functions import sql
-from tabwright.operators.columns import with_expressions
-from tabwright.runtime import cached, concurrently, tune
+from tabwright.runtime import concurrently, materialize, tune
 from tabwright.sources.csv import (
     MISSING_TOKENS,
-    QUOTING,
     infer_types,
     is_decimal,
     is_integer,
     without_missing,
 )
+from tabwright.sources.csv_records import (
+    LAYOUT_COLUMNS,
+    STRICT_FIELD,
+    WellFormedFiles,
+    attach_layouts,
+    file_name,
+    has_fields,
+    layouts,
+    read_lines,
+    split_fields,
+)
 from tabwright.sources.files import require_apart
 from tabwright.sources.tables import write_table
 
 ACCEPTED, HEADER, EMPTY = "accepted", "header", "empty"
 
-# A doubled quote reads as two quoted runs in a row. These patterns never backtrack, so the length
-# of a line does not matter.
-_ANY_FIELD = r'(?:"[^"]*+")++|[^,"]*+'
-
 # Numbers that are too short to overflow their type.
 _SHORT_NUMBERS = {
     "int": r"-?[0-9]{1,9}+",
@@ -43,9 +47,6 @@ _SHORT_NUMBERS = {
     "double": r"-?[0-9]{1,300}+(?:\.[0-9]++)?+",
 }
 
-# What read_lines adds only so that each file's first line can be found.
-_PLACE_COLUMNS = ("file_path", "line_order")
-
 
 class HeaderError(ValueError):
     """A file does not begin with the declared header."""
@@ -59,70 +60,88 @@ class RecordFormat:
     key: str | None = None
     label: str | None = None
 
-    def check(self, lines: DataFrame, is_header: Column | None = None) -> DataFrame:
+    def other_layouts(self, headers: DataFrame) -> DataFrame | None:
+        """The layouts of the files whose header is not just the declared one, if there are any.
+
+        ``headers`` has each file's first ``line_text``, and a column that names the file.
+        """
+        names = self.schema.names
+        as_declared = f"n_fields = {len(names)} AND slots = {sql.array(range(len(names)))}"
+        others = layouts(headers, names).where(f"NOT ({as_declared})")
+        return None if others.isEmpty() else materialize(others, "csv-layouts")
+
+    def check(self, lines: DataFrame, skip_sound: bool = False) -> DataFrame:
         """Give each ``line_text`` a ``verdict``, ready for :meth:`accepted` and :meth:`rejected`.
 
-        A line is ``accepted``, a ``header`` or ``empty``, or else is rejected for its ``shape`` or
-        for the first ``column_name`` that holds a bad ``id``, ``label`` or ``number``. Headers are
-        known by their text unless ``is_header`` says which lines they are.
+        A line is ``accepted``, ``empty`` or, wherever it stands, a ``header``. Or else it is
+        rejected: for a ``wrong_header`` that lacks the columns in ``column_name``, for its
+        ``shape``, or for the first ``column_name`` that holds a bad ``id``, ``label`` or ``number``.
+        A carriage return at its end is ignored. Lines without a layout have the declared one.
+        ``skip_sound`` leaves out, unsplit, nearly all the lines that would be accepted.
         """
         names, columns = self.schema.names, sql.array(self.schema.names)
         reasons = [{self.key: "id", self.label: "label"}.get(name, "number") for name in names]
         first_misfit = f"int(array_position({self._fitting_fields()}, false)) - 1"
         fault = f"if(is_sound OR record IS NULL, -1, {first_misfit})"
-        verdict = (
-            F.when(self._spells_header() if is_header is None else is_header, HEADER)
-            .when(F.expr("line_text = ''"), EMPTY)
-            .when(F.expr("record IS NULL"), "shape")
-            .otherwise(F.expr(f"coalesce(get({sql.array(reasons)}, fault), '{ACCEPTED}')"))
-        )
+        verdict = rf"""CASE
+            WHEN absent IS NOT NULL THEN 'wrong_header'
+            WHEN line_text IN ('', '\r') THEN '{EMPTY}'
+            WHEN record IS NULL THEN 'shape'
+            WHEN record = {columns} THEN '{HEADER}'
+            ELSE coalesce(get({sql.array(reasons)}, fault), '{ACCEPTED}') END"""
+        column_name = f"coalesce(absent, get({columns}, fault))"
         return (
-            self._split(lines)
+            self._split(lines, skip_sound)
             .withColumn("fault", F.expr(fault))
-            .withColumns({"verdict": verdict, "column_name": F.expr(f"get({columns}, fault)")})
-            .drop("fault", "is_sound")
+            .withColumns({"verdict": F.expr(verdict), "column_name": F.expr(column_name)})
+            .drop("fault", "is_sound", *LAYOUT_COLUMNS)
         )
 
     def accepted(self, checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns and the typed record of each accepted line."""
         typed = [
-            f"{_typed(f'record.f{slot}', column.dataType)} AS {sql.name(column.name)}"
+            f"{_typed(f'record[{slot}]', column.dataType)} AS {sql.name(column.name)}"
             for slot, column in enumerate(self.schema)
         ]
         return checked.where(f"verdict = '{ACCEPTED}'").selectExpr(*keep, *typed)
 
     @staticmethod
-    def rejected(checked: DataFrame) -> DataFrame:
+    def rejected(checked: DataFrame, skipped: Sequence[str] = (HEADER, EMPTY)) -> DataFrame:
         """Each rejected line with where it came from, its ``reason`` and ``column_name``."""
-        working = {"record", "verdict", "column_name", "line_text", *_PLACE_COLUMNS}
+        working = {"record", "verdict", "column_name", "line_text", "file_path", "split_start"}
         origin = [column for column in checked.columns if column not in working]
-        return checked.where(~F.col("verdict").isin(ACCEPTED, HEADER, EMPTY)).selectExpr(
+        return checked.where(~F.col("verdict").isin(ACCEPTED, *skipped)).selectExpr(
             *origin, "verdict AS reason", "column_name", "line_text"
         )
 
     def infer_types(self, lines: DataFrame) -> DataFrame:
         """:func:`~tabwright.sources.csv.infer_types` over the lines that have the right shape."""
         records = self._split(lines).where("record IS NOT NULL")
-        return infer_types(records.selectExpr(f"{self._fields()} AS fields"), self.schema.names)
+        return infer_types(records.selectExpr("record AS fields"), self.schema.names)
 
-    def _split(self, lines: DataFrame) -> DataFrame:
-        """Add ``record``, which holds the fields as text, or is null if the shape is wrong.
+    def _split(self, lines: DataFrame, skip_sound: bool = False) -> DataFrame:
+        """Add ``record``, which holds the declared fields as text, or is null for a wrong shape.
 
         Also adds ``is_sound``. One pattern shows that of nearly all lines, and only the others need
         to be examined field by field.
         """
+        if "slots" not in lines.columns:
+            lines = lines.selectExpr(
+                "*", "NULL::INT AS n_fields", "NULL::ARRAY<INT> AS slots", "NULL::STRING AS absent"
+            )
         sound = _line_of([self._plainly_fitting(field) for field in self.schema])
-        well_formed = _line_of([_ANY_FIELD] * len(self.schema))
-        as_text = sql.literal(", ".join(f"f{slot} STRING" for slot in range(len(self.schema))))
-        options = ", ".join(sql.literal(each) for pair in QUOTING.items() for each in pair)
-        parsed = f"from_csv(line_text, {as_text}, map({options}))"
+        lines = lines.selectExpr("*", f"slots IS NULL AND {sound} AS is_sound")
+        width = len(self.schema)
+        by_name = "transform(slots, slot -> get(fields, slot))"
+        has_shape = has_fields("fields", f"coalesce(n_fields, {width})")
+        record = f"if({has_shape}, coalesce({by_name}, slice(fields, 1, {width})), NULL)"
         # Spark copies a plain column's expression into every filter that uses it, and would so
         # parse each line many times. It does not look inside a generator.
-        record = f"explode(array(if(is_sound OR {well_formed}, {parsed}, NULL))) AS record"
-        return lines.selectExpr("*", f"{sound} AS is_sound").selectExpr("*", record)
-
-    def _fields(self) -> str:
-        return f"array({', '.join(f'record.f{slot}' for slot in range(len(self.schema)))})"
+        return (
+            (lines.where("NOT is_sound") if skip_sound else lines)
+            .selectExpr("*", f"explode(array({split_fields('line_text', STRICT_FIELD)})) AS fields")
+            .selectExpr("* EXCEPT (fields)", f"explode(array({record})) AS record")
+        )
 
     def _plainly_fitting(self, column: StructField) -> str:
         """A pattern for fields that fit the column beyond doubt."""
@@ -132,20 +151,16 @@ class RecordFormat:
         if column.name == self.key:
             return _SHORT_NUMBERS.get(type_name, "(?!)")
         if type_name == "string":
-            return _ANY_FIELD
+            return STRICT_FIELD
         return "|".join([_SHORT_NUMBERS.get(type_name, ""), *map(re.escape, MISSING_TOKENS)])
 
-    def _spells_header(self) -> Column:
-        names = ",".join(f'"?{re.escape(name)}"?' for name in self.schema.names)
-        return F.col("line_text").rlike(rf"\A{names}\z")
-
     def _fitting_fields(self) -> str:
         """SQL for an array that says of each field whether it fits its column."""
         tests = [self._test(field) for field in self.schema]
         distinct = list(dict.fromkeys(tests))
         branches = " ".join(f"WHEN {kind} THEN {test}" for kind, test in enumerate(distinct))
         kinds = sql.array(map(distinct.index, tests))
-        fields = f"transform({self._fields()}, field -> {without_missing('field')})"
+        fields = f"transform(record, field -> {without_missing('field')})"
         return f"transform({fields}, (field, slot) -> CASE {kinds}[slot] {branches} END)"
 
     def _test(self, column: StructField) -> str:
@@ -163,81 +178,75 @@ class RecordFormat:
         return f"field IS NULL OR {fits}"
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line below ``path``, as a table or a stream."""
-    restored_name = "substring_index(substring_index(file_path, '/file_name=', -1), '/', 1)"
-    name = f"if(contains(file_path, '/file_name='), {_percent_decoded(restored_name)}, file_path)"
-    # Only a line feed ends a line, so a carriage return inside a field does not split its record.
-    lines = reader.options(recursiveFileLookup=True, lineSep="\n").text(path)
-    return lines.selectExpr(
-        f"{_percent_decoded('_metadata.file_path')} AS file_path",
-        "_metadata.file_block_start AS line_order",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-    ).selectExpr(f"substring_index({name}, '/', -1) AS file_name", "*")
-
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The ``file_path`` and first ``line_text`` of each file in a batch of ``read_lines``."""
+    numbered = lines.where("split_start = 0").withColumn("place", F.monotonically_increasing_id())
+    return numbered.groupBy("file_path").agg(F.min_by("line_text", "place").alias("line_text"))
 
-def check_files(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
-    """Check a batch of :func:`read_lines`, noting the order of the lines within their files."""
-    in_order = F.struct("line_order", F.monotonically_increasing_id())
-    return record_format.check(lines.withColumn("line_order", in_order))
 
+def with_layouts(lines: DataFrame, others: DataFrame | None) -> DataFrame:
+    """Prepare lines for a check, given :meth:`RecordFormat.other_layouts`. Adds ``file_name``."""
+    if "file_name" not in lines.columns:
+        lines = lines.selectExpr(f"{file_name()} AS file_name", "*")
+    return lines if others is None else attach_layouts(lines, others, others.count())
 
-def files_without_header(checked: DataFrame) -> DataFrame:
-    """The ``file_path`` of each file of :func:`check_files` whose first line is not the header."""
-    opens_with_header = F.min_by(F.col("verdict") == HEADER, "line_order").alias("has_header")
-    files = checked.groupBy("file_path").agg(opens_with_header)
-    return files.where("NOT has_header").select("file_path")
 
+def load_csv(
+    spark: SparkSession,
+    source: str,
+    record_format: RecordFormat,
+    table_path: str,
+    quarantine_path: str,
+) -> DataFrame:
+    """Load raw files, one record per line, into a typed table and a quarantine; return the table.
 
-def reject_files_without_header(checked: DataFrame) -> DataFrame:
-    """Change the verdict to ``wrong_header`` for all lines of :func:`files_without_header`."""
-    wrong = files_without_header(checked)
-    if wrong.isEmpty():
-        return checked
-    marked = checked.join(wrong.withColumn("overruled", F.lit("wrong_header")), "file_path", "left")
-    revised = {
-        "verdict": "coalesce(overruled, verdict)",
-        "column_name": "if(overruled IS NULL, column_name, NULL)",
-    }
-    return with_expressions(marked, revised).drop("overruled")
+    Both replace what an earlier run wrote, so a rerun adds no rows twice. A first line that does not
+    name every declared column stops the load before anything is written.
+    """
+    require_apart(spark, [source], [table_path, quarantine_path])
+    tune(spark)
+    lines = read_lines(spark.read, source)
+    others = record_format.other_layouts(first_lines(lines))
+    if others and (wrong := others.where("absent IS NOT NULL").orderBy("file_path").first()):
+        raise HeaderError(f"the first line of {wrong.file_path} does not name {wrong.absent}")
+    return _write(with_layouts(lines, others), record_format, table_path, quarantine_path)
 
 
-def load_csv(
+def load_exports(
     spark: SparkSession,
     source: str,
     record_format: RecordFormat,
     table_path: str,
     quarantine_path: str,
 ) -> DataFrame:
-    """Load raw files into a typed table and a quarantine of rejected lines; return the table.
+    """Like :func:`load_csv`, for files whose quoting is sound, so that records may span lines.
 
-    Both replace what an earlier run wrote, so a rerun adds no rows twice. A wrong header stops the
-    load before anything is written.
+    The table also has each record's ``file_name``. A file that lacks a declared column goes to the
+    quarantine record by record, and the other files are still loaded.
     """
     require_apart(spark, [source], [table_path, quarantine_path])
-    tune(spark)
-    with cached(check_files(read_lines(spark.read, source), record_format)) as checked:
-        if wrong := files_without_header(checked).orderBy("file_path").take(5):
-            examples = ", ".join(row.file_path for row in wrong)
-            raise HeaderError(f"the first line is not the declared header in {examples}")
-        table, _ = concurrently(
-            spark,
-            lambda: write_table(record_format.accepted(checked), table_path),
-            lambda: write_table(record_format.rejected(checked), quarantine_path),
-        )
-    return table
+    with WellFormedFiles.open(spark, source, multi_line=True) as files:
+        records = with_layouts(files.records, record_format.other_layouts(files.headers))
+        return _write(records, record_format, table_path, quarantine_path, ["file_name"], skipped=[])
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = 250_000) -> None:
+def restore_files(
+    lines: DataFrame, folder: str, lines_per_piece: int = 250_000, multi_line: bool = False
+) -> None:
     """Lay an archive of ``file_name``, ``line_no`` and ``line_text`` out in a new folder.
 
-    Each file gets a subfolder of its name, which :func:`read_lines` reports. A long file is cut
-    into pieces that each repeat its header, so that no task has to write all of it.
+    Each file gets a subfolder of its name, which the loaders report. A long file is cut into pieces
+    that each repeat its header, so that no task has to write all of it. With ``multi_line``, no cut
+    falls inside a quoted field.
     """
     lines = lines.select("file_name", "line_no", "line_text")
     placed = lines.selectExpr("*", f"greatest(line_no - 2, 0) DIV {lines_per_piece} AS piece")
-    later = placed.where(f"line_no > {lines_per_piece + 1}").select("file_name", "piece").distinct()
-    repeated_headers = lines.where("line_no = 1").join(later, "file_name")
+    if multi_line:
+        placed = _keep_records_whole(placed)
+    later = placed.where(f"line_no > {lines_per_piece + 1} AND piece > 0")
+    repeated_headers = lines.where("line_no = 1").join(
+        later.select("file_name", "piece").distinct(), "file_name"
+    )
     (
         placed.unionByName(repeated_headers)
         .repartition("file_name", "piece")
@@ -248,10 +257,49 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = 250_000)
     )
 
 
+def _keep_records_whole(placed: DataFrame) -> DataFrame:
+    """Move the lines that end a record begun in an earlier piece into that piece."""
+    in_file = Window.partitionBy("file_name").orderBy("piece")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    is_odd = """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1"""
+    open_pieces = (
+        placed.selectExpr("file_name", "piece", f"if({is_odd}, line_no, NULL) AS odd_line")
+        .groupBy("file_name", "piece")
+        .agg(F.count("odd_line").alias("odd_lines"), F.min("odd_line").alias("closed_at"))
+        .select(
+            *["file_name", "piece", "closed_at"],
+            (F.sum("odd_lines").over(earlier) % 2 == 1).alias("is_open"),
+            F.expr("max(if(odd_lines > 0, piece, NULL))").over(earlier).alias("begun_in"),
+        )
+        .where("is_open")
+    )
+    joined = placed.join(materialize(open_pieces, "csv-pieces"), ["file_name", "piece"], "left")
+    piece = "if(is_open AND line_no <= coalesce(closed_at, line_no), begun_in, piece) AS piece"
+    return joined.selectExpr("file_name", "line_no", "line_text", piece)
+
+
+def _write(
+    lines: DataFrame,
+    record_format: RecordFormat,
+    table_path: str,
+    quarantine_path: str,
+    keep: Sequence[str] = (),
+    skipped: Sequence[str] = (HEADER, EMPTY),
+) -> DataFrame:
+    """Each output reads the text itself. That for the quarantine splits only the doubtful lines."""
+    accepted = record_format.accepted(record_format.check(lines), keep)
+    rejected = record_format.rejected(record_format.check(lines, skip_sound=True), skipped)
+    return concurrently(
+        lines.sparkSession,
+        lambda: write_table(accepted, table_path),
+        lambda: write_table(rejected, quarantine_path),
+    )[0]
+
+
 def _line_of(field_patterns: Sequence[str]) -> str:
     """SQL for whether ``line_text`` consists of exactly such fields."""
     *leading, last = field_patterns
-    pattern = r"\A" + "".join(f"(?>(?:{field}),)" for field in leading) + rf"(?:{last})\z"
+    pattern = r"\A" + "".join(f"(?>(?:{field}),)" for field in leading) + rf"(?:{last})\r?\z"
     return f"line_text RLIKE {sql.literal(pattern)}"
 
 
@@ -261,7 +309,3 @@ def _typed(field: str, data_type: DataType) -> str:
     if type_name == "double":
         return f"nanvl(try_cast({field} AS DOUBLE), NULL)"
     return f"try_cast({without_missing(field)} AS {type_name})"
-
-
-def _percent_decoded(text: str) -> str:
-    return f"url_decode(replace({text}, '+', '%2B'))"

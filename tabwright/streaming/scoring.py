@@ -10,6 +10,7 @@ from tabwright.models.stored import read_model
 from tabwright.plans.training import run_fit
 from tabwright.runtime import cached, concurrently, scratch_folder, small_table
 from tabwright.sources import raw_csv
+from tabwright.sources.csv_records import read_lines
 from tabwright.sources.files import require_apart
 from tabwright.sources.listings import (
     KEY,
@@ -30,16 +31,16 @@ def start_csv_scoring(
 ) -> StreamingQuery:
     """Score the raw CSV files that arrive in ``source``, appending to ``predictions``.
 
-    Bad lines are appended to ``quarantine``. So is every line of a file with the wrong header,
-    whose columns cannot be trusted, and the stream carries on.
+    Columns are matched by name. Bad lines are appended to ``quarantine``. So is every line of a file
+    whose header lacks a listing column, and the stream carries on.
     """
     require_apart(spark, [source], [folder])
     predictions = BatchFolders(spark, f"{folder}/predictions")
     quarantine = BatchFolders(spark, f"{folder}/quarantine")
 
     def score(lines: DataFrame, number: int) -> None:
-        with cached(raw_csv.check_files(lines, SCORING_CSV)) as checked:
-            judged = raw_csv.reject_files_without_header(checked)
+        others = SCORING_CSV.other_layouts(raw_csv.first_lines(lines))
+        with cached(SCORING_CSV.check(raw_csv.with_layouts(lines, others))) as judged:
             listings = SCORING_CSV.accepted(judged, keep=["file_name"])
             scored = model.predict(listings, LABEL).select("file_name", KEY, LABEL)
             concurrently(
@@ -48,7 +49,7 @@ def start_csv_scoring(
                 lambda: quarantine.write(SCORING_CSV.rejected(judged), number),
             )
 
-    return schedule.start(raw_csv.read_lines(schedule.reader(spark), source), folder, score)
+    return schedule.start(read_lines(schedule.reader(spark), source), folder, score)
 
 
 def read_csv_predictions(spark: SparkSession, folder: str) -> DataFrame:

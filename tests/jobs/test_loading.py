@@ -1,9 +1,19 @@
+import random
+
 import pyarrow.parquet as pq
 
 from tabwright.plans import loading
-from tests.support import plain
+from tabwright.sources import raw_csv
+from tabwright.sources.listings import CSV_LINE, LABELLED_LISTING, TRAINING_CSV
+from tests.support import made_up, plain
 from tests.support.compare import assert_same_rows, rows_of
 
+CONVERTERS = {"string": str, "double": float, "bigint": int, "int": int}
+
+
+def typed(record, dtypes):
+    return [record.get(name) and CONVERTERS[kind](record[name]) for name, kind in dtypes]
+
 
 def test_accepted_records(spark, data_dir):
     accepted, _ = plain.load_lines(plain.table(data_dir, "train_csv_lines"))
@@ -35,3 +45,47 @@ def test_export_loses_nothing(spark, data_dir):
         [None if str(value) in plain.MISSING else value for value in row.values()] for row in source
     ]
     assert_same_rows(loading.csv_sink(spark, data_dir), expected, tolerance=0)
+
+
+def test_exports_with_inferred_types(spark, data_dir):
+    records = [each for _, each in plain.exported_records(plain.table(data_dir, "train_export_lines"))]
+    found = loading.csv_read_inferred(spark, data_dir)
+    assert set(found.columns) == set().union(*records)
+    for name, kind in found.dtypes:
+        fields = [record.get(name) for record in records]
+        is_text = any(field and not plain.is_decimal(field) for field in fields)
+        is_whole = all(field and plain.is_integer(field) for field in fields)
+        assert kind == ("string" if is_text else "bigint" if is_whole else "double")
+    assert_same_rows(found, [typed(record, found.dtypes) for record in records], tolerance=0)
+
+
+def test_exports_loaded_by_name(spark, data_dir):
+    found = loading.csv_load_by_name(spark, data_dir)
+    assert found.columns == ["file_name", *LABELLED_LISTING.names]
+    expected = [
+        (file_name, *typed(record, found.dtypes[1:]))
+        for file_name, record in plain.exported_records(plain.table(data_dir, "train_export_lines"))
+        if all(name in record and plain.fits(name, record[name]) for name in LABELLED_LISTING.names)
+    ]
+    assert_same_rows(found, expected, tolerance=0)
+
+
+def test_loading_and_listing_rejects_agree_on_every_line(spark, tmp_path):
+    names, rng = LABELLED_LISTING.names, random.Random(0)
+    listings = [made_up.listing(rng, key) | {"license": "a\uffffb"} for key in range(4)]
+    listings[3]["expensive"] = 7
+    rows = []
+    for file_name, header in {"usual.csv": names, "reversed.csv": names[::-1]}.items():
+        records = [made_up.csv_line(map(listing.get, header)) for listing in listings]
+        texts = [",".join(header), *records[:2], ",".join(header), "", *records[2:]]
+        rows += [(file_name, number, f"{text}\r") for number, text in enumerate(texts, start=1)]
+    archive = [dict(zip(CSV_LINE.names, (at, *row), strict=True)) for at, row in enumerate(rows)]
+    made_up.write_rows(archive, CSV_LINE, tmp_path / "train_csv_lines.parquet")
+
+    raw_csv.restore_files(spark.read.parquet(f"{tmp_path}/*.parquet"), f"{tmp_path}/files")
+    outputs = f"{tmp_path}/table", f"{tmp_path}/quarantine"
+    loaded = raw_csv.load_csv(spark, f"{tmp_path}/files", TRAINING_CSV, *outputs)
+    assert_same_rows(loaded["id", "license"], [(key, "a\uffffb") for key in range(3)] * 2)
+    listed = loading.csv_rejects(spark, str(tmp_path))
+    assert_same_rows(listed["line_no", "reason"], [(7, "label")] * 2)
+    assert_same_rows(spark.read.parquet(outputs[1]), listed.drop("line_id", "line_no").collect())

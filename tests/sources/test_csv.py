@@ -1,3 +1,4 @@
+import csv
 import math
 import random
 import struct
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from tabwright import settings
 from tabwright.operators.columns import MissingColumnError
 from tabwright.sources.csv import MISSING_TOKENS, read_csv, write_csv
 from tabwright.sources.tables import read_table
@@ -72,3 +74,25 @@ def test_what_does_not_fit_the_declaration_is_an_error(spark, small_file, settin
         read_csv(spark, small_file, StructType.fromDDL("colour string"))
     with pytest.raises(PySparkException, match="note is declared double"):
         read_csv(spark, small_file, StructType.fromDDL("note double")).collect()
+
+
+def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, setting):
+    # The garbled text is made up for the test. Some fields are longer than a task's share.
+    rng, characters = random.Random(1), 'a,"\n\n\r\uffffé😀'
+    notes = ["".join(rng.choices(characters, k=rng.choice([1, 9, 60]))) for _ in range(400)]
+    rows = list(enumerate([*notes[:200], "no quote\n" * 700, '""\n' * 900, *notes[200:]]))
+    with open(tmp_path / "big.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *rows])
+    setting("spark.sql.files.maxPartitionBytes", 1500)
+    found = read_table(spark, f"{tmp_path}/big.csv")
+    assert_same_rows(found, rows)
+    assert len(found.inputFiles()) > 8
+
+
+def test_a_stray_quote_is_an_error_unless_no_field_spans_lines(spark, tmp_path, setting):
+    (tmp_path / "sizes.csv").write_text('id,note\n1,12" screen\n2,plain\n3,14" screen\n')
+    with pytest.raises(PySparkException, match="sizes.csv has a malformed record"):
+        read_table(spark, f"{tmp_path}/sizes.csv")
+    setting(settings.CSV_MULTI_LINE.name, False)
+    found = read_table(spark, f"{tmp_path}/sizes.csv")
+    assert_same_rows(found, [(1, '12" screen'), (2, "plain"), (3, '14" screen')])

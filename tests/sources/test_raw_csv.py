@@ -1,10 +1,16 @@
 """The broken lines here are made up for the tests."""
 
+import csv
+import io
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from tabwright.sources import raw_csv
-from tabwright.sources.raw_csv import HeaderError, RecordFormat, load_csv
+from tabwright.sources.csv_records import file_name, read_lines
+from tabwright.sources.raw_csv import HeaderError, RecordFormat, load_csv, load_exports
 from tests.support.compare import assert_same_rows, plan_of
 
 HEADER = "id,size,note,y"
@@ -49,13 +55,43 @@ def test_good_lines_are_typed_and_bad_ones_explained(load):
     assert_same_rows(quarantine, [("a b+c.csv", *why, line) for line, why in bad.items()])
 
 
-@pytest.mark.parametrize("lines", [["id,note,size,y", "1,a,2,1"], ["1,2,a,1", HEADER]])
+@pytest.mark.parametrize("lines", [["id,note,y", "1,a,1"], ["1,2,a,1", HEADER]])
 def test_a_wrong_header_stops_the_load_before_any_output(load, tmp_path, lines):
     with pytest.raises(HeaderError, match="wrong.csv"):
         load({"right.csv": [HEADER], "wrong.csv": lines})
     assert not (tmp_path / "table").exists()
 
 
+def test_each_file_is_read_by_its_own_header(load):
+    mixed = ["y,extra,note,size,id", "1,x,b,2,2", "y,extra,note,size,id", "1,b,2,3", "1,x,b,two,4"]
+    loaded, quarantine = load({"usual.csv": [HEADER, "1,1,a,0"], "mixed.csv": mixed})
+    assert_same_rows(loaded, [(1, 1.0, "a", 0), (2, 2.0, "b", 1)])
+    assert_same_rows(quarantine["reason", "column_name"], [("shape", None), ("number", "size")])
+
+
+FIELDS = st.text(st.characters(codec="utf-8", exclude_characters="\n")) | st.text('",\r\0\uffff😀end')
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.lists(FIELDS, min_size=3, max_size=3), min_size=20, max_size=40))
+def test_any_unicode_fields_are_split_as_python_does(table, records):
+    text = io.StringIO()
+    csv.writer(text).writerows(records)
+    lines = table(enumerate(text.getvalue().split("\n")[:-1]), "place int, line_text string")
+    checked = RecordFormat(StructType.fromDDL("one string, two string, six string")).check(lines)
+    assert [row.record for row in checked.coalesce(1).orderBy("place").collect()] == records
+
+
+def test_exports_lose_only_the_file_that_lacks_a_column(spark, record_format, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(f'{HEADER}\n1,2,"x\n{HEADER}\n",1\n{HEADER}\n')
+    (tmp_path / "in" / "b.csv").write_text('note,id\n"x\ny",2\n\n')
+    loaded = load_exports(spark, f"{tmp_path}/in", record_format, f"{tmp_path}/t", f"{tmp_path}/q")
+    assert_same_rows(loaded, [("a.csv", 1, 2.0, f"x\n{HEADER}\n", 1)])
+    rejected = [("a.csv", "header", "id", HEADER), ("b.csv", "wrong_header", "size, y", '"x\ny",2')]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/q"), rejected)
+
+
 def test_a_file_that_is_split_between_tasks(load, setting):
     setting("spark.sql.files.maxPartitionBytes", 1000)
     loaded, quarantine = load({"long.csv": [HEADER, *[f"{key},1,a,0" for key in range(500)]]})
@@ -66,7 +102,7 @@ def test_a_file_that_is_split_between_tasks(load, setting):
 def test_each_line_is_split_once_and_never_shuffled(spark, record_format):
     lines = spark.range(9).selectExpr("string(id) AS line_text")
     plan = plan_of(record_format.accepted(record_format.check(lines)))
-    assert plan.count("from_csv") == 1
+    assert plan.count("regexp_extract_all") == 1
     assert "Exchange" not in plan
 
 
@@ -77,5 +113,17 @@ def test_a_long_file_is_restored_in_pieces_with_headers(spark, table, tmp_path):
     raw_csv.restore_files(archive, f"{tmp_path}/files", lines_per_piece=3)
     pieces = [path.read_text().splitlines() for path in sorted(tmp_path.rglob("part-*"))]
     assert pieces == [[HEADER, *texts[start : start + 3]] for start in (1, 4, 7)]
-    names = raw_csv.read_lines(spark.read, f"{tmp_path}/files").select("file_name").distinct()
+    names = read_lines(spark.read, f"{tmp_path}/files").selectExpr(file_name()).distinct()
     assert_same_rows(names, [("b:c.csv",)])
+
+
+def test_restored_pieces_never_cut_a_record(table, tmp_path):
+    records = [[str(key), "line\n" * (key % 9)] for key in range(30)]
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows([["id", "note"], *records])
+    rows = [("a.csv", *line) for line in enumerate(text.getvalue().splitlines(), start=1)]
+    archive = table(rows, "file_name string, line_no int, line_text string", 3)
+    raw_csv.restore_files(archive, f"{tmp_path}/files", lines_per_piece=3, multi_line=True)
+    pieces = [list(csv.reader(path.read_text().splitlines(True))) for path in tmp_path.rglob("part-*")]
+    assert len(pieces) > 10 and all(piece[0] == ["id", "note"] for piece in pieces)
+    assert sorted(record for piece in pieces for record in piece[1:]) == sorted(records)

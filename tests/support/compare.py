@@ -38,6 +38,20 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df):
+    """How many rows each shuffle wrote, for a table that has just been collected."""
+    pending = [df._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        pending += map(node.children().apply, range(node.children().size()))
+
+
 _DUCKDB_TYPES = {
     "array<double>": "DOUBLE[]",
     "array<int>": "INTEGER[]",

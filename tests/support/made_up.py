@@ -114,6 +114,8 @@ def write_tables(folder, seed=7):
         rng.shuffle(rows)
         write_rows(rows, TABLES[name], folder / f"{name}.parquet")
     pq.write_table(pa.Table.from_pylist(_orders(rng)), folder / "orders.parquet")
+    name = "train_export_lines"
+    write_rows(_export_lines(rng, ids), TABLES[name], folder / f"{name}.parquet")
 
 
 def _moment(rng):
@@ -197,6 +199,34 @@ def _lines(rng, ids, names):
     return [row | {"line_id": line_id} for line_id, row in enumerate(rows)]
 
 
+def _export_lines(rng, ids):
+    names = LABELLED_LISTING.names
+    notes = ["plain", "two\r\nlines", '\n\n"quoted"\n#', f"a\n{','.join(names)}\nb", "a\uffffb\u2028"]
+    odd = [{}] * 12 + [{"expensive": 2}, {"minimum_nights": "two"}, {"id": 10**17 + 1}, {"beds": "NA"}]
+    files = {
+        "usual.csv": (names, "\n", csv.QUOTE_MINIMAL, 30),
+        "sorted.csv": (sorted([*names, "description", "postcode"]), "\r\n", csv.QUOTE_MINIMAL, 30),
+        "all quoted.csv": (["floor", *names[::-1], "district_group"], "\r\n", csv.QUOTE_ALL, 30),
+        "no beds.csv": ([name for name in names if name != "beds"], "\n", csv.QUOTE_MINIMAL, 3),
+        "only a header.csv": (names, "\n", csv.QUOTE_MINIMAL, 0),
+    }
+    rows = []
+    for file_name, (header, ending, quoting, count) in files.items():
+        text = io.StringIO()
+        text.write("\ufeff" * (ending == "\r\n"))
+        writer = csv.writer(text, lineterminator=ending, quoting=quoting)
+        writer.writerow(header)
+        for _ in range(count):
+            extras = {"description": rng.choice(notes), "postcode": rng.choice(["0123", "1A"])}
+            row = listing(rng, next(ids)) | extras | {"floor": 2} | rng.choice(odd)
+            writer.writerow(map(row.get, header))
+            text.write(ending * (rng.random() < 0.2))
+        for number, line in enumerate(text.getvalue().split("\n")[:-1], start=1):
+            rows.append({"file_name": file_name, "line_no": number, "line_text": line})
+    rng.shuffle(rows)
+    return [row | {"line_id": line_id} for line_id, row in enumerate(rows)]
+
+
 def _orders(rng):
     return [
         {

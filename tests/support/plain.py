@@ -7,6 +7,7 @@ import ast
 import csv
 import datetime
 import hashlib
+import io
 import json
 import math
 import re
@@ -275,7 +276,7 @@ def load_lines(lines):
             rejected.append((*place, "shape", None, line.line_text))
             continue
         record = dict(zip(names, fields, strict=True))
-        if bad := [name for name in names if not _fits(name, record[name])]:
+        if bad := [name for name in names if not fits(name, record[name])]:
             reason = {"id": "id", "expensive": "label"}.get(bad[0], "number")
             rejected.append((*place, reason, bad[0], line.line_text))
         else:
@@ -284,7 +285,15 @@ def load_lines(lines):
     return pd.DataFrame(accepted, dtype=object), rejected
 
 
-def _fits(name, text):
+def exported_records(lines):
+    """Each archived file's name with one of its records by column, ``None`` for a missing field."""
+    for file_name, own in lines.sort_values("line_no").groupby("file_name"):
+        text = "".join(f"{line}\n" for line in own.line_text).removeprefix("\ufeff")
+        for record in csv.DictReader(io.StringIO(text, newline="")):
+            yield file_name, {name: None if each in MISSING else each for name, each in record.items()}
+
+
+def fits(name, text):
     if name == "expensive":
         return text in ("0", "1")
     if text is None:
