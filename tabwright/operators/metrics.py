@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions import safe_log, sql
 from tabwright.operators.columns import drop_null_rows
-from tabwright.operators.ranking import SLICE, slice_by_range
+from tabwright.operators.sorted_scans import merge_tallies
+from tabwright.runtime import partition_lot
 
 ACCURACY = "try_divide(tp + tn, tp + fp + fn + tn)"
 _TIED_WINS = "0.5D * positives * negatives"
@@ -148,16 +150,17 @@ def roc_auc(
     """
     tallies = _count_classes(_pairs(df, label, score, by), [*by, "p"])
     above = f"p > {sql.literal(threshold)}"
-    ranges = _aggregate(
-        _with_wins(slice_by_range(tallies, [*by, "p"]), [*by, SLICE]),
-        [*by, SLICE],
-        p="min(p)",
-        positives="sum(positives)",
-        negatives="sum(negatives)",
-        wins_within=f"sum(wins + {_TIED_WINS})",
-        tp=f"sum(if({above}, positives, 0))",
-        tn=f"sum(if({above}, 0, negatives))",
+    in_order = (
+        tallies.repartitionByRange(*by, "p")
+        .sortWithinPartitions(*by, "p")
+        .selectExpr(
+            "*",
+            f"double({_TIED_WINS}) AS wins_within",
+            f"if({above}, positives, 0) AS tp",
+            f"if({above}, 0, negatives) AS tn",
+        )
     )
+    ranges = in_order.mapInArrow(partial(merge_tallies, by=by), in_order.schema)
     return _aggregate(
         _with_wins(ranges, by),
         by,
@@ -171,33 +174,33 @@ def roc_auc(
 def approx_roc_auc(
     df: DataFrame, label: str, score: str, by: Sequence[str] = (), max_error: float = 0.004
 ) -> DataFrame:
-    """The exact class sizes and ``approx_auc``, within ``max_error``, from one aggregate.
+    """The exact class sizes and ``approx_auc``, within ``max_error``, without ordering the rows.
 
-    Each class is stood in for by evenly spaced quantiles of its scores. That moves its distribution
-    by at most half their spacing plus the sketch's rank error, whatever the scores look like.
+    The input partitions are dealt into lots, so that no task merges the sketches of them all. Each
+    class of each lot is stood in for by evenly spaced quantiles of its scores, weighted by its size.
+    That moves a class's distribution by at most half their spacing plus the sketch's rank error,
+    whatever the scores look like.
     """
     points = math.ceil(1.5 / max_error)
     ranks = sql.array((index + 0.5) / points for index in range(points))
     sketches = _aggregate(
-        _pairs(df, label, score, by),
-        [*by, "y"],
+        _pairs(df, label, score, by).withColumn("_lot", partition_lot()),
+        [*by, "y", "_lot"],
         size="count(*)",
         quantiles=f"percentile_approx(p, {ranks}, {math.ceil(20 / max_error)})",
     )
     tallies = _aggregate(
         sketches.selectExpr(*by, "y", "size", "explode(quantiles) AS p"),
         [*by, "p"],
-        positives="count_if(y = 1)",
-        negatives="count_if(y = 0)",
-        n_positive="max(if(y = 1, size, 0))",
-        n_negative="max(if(y = 0, size, 0))",
+        positives="sum(if(y = 1, size, 0))",
+        negatives="sum(if(y = 0, size, 0))",
     )
     return _aggregate(
         _with_wins(tallies, by),
         by,
-        n_positive="coalesce(max(n_positive), 0)",
-        n_negative="coalesce(max(n_negative), 0)",
-        approx_auc=f"try_divide(sum(wins + {_TIED_WINS}), sum(positives) * sum(negatives))",
+        n_positive=f"coalesce(sum(positives) DIV {points}, 0)",
+        n_negative=f"coalesce(sum(negatives) DIV {points}, 0)",
+        approx_auc=f"try_divide(sum(wins + {_TIED_WINS}), double(sum(positives)) * sum(negatives))",
     )
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tabwright.functions import sql
@@ -13,7 +14,7 @@ from tabwright.functions.text import BLANK_PATTERN
 from tabwright.operators.columns import aggregate_columns, columns_of_type, known_values
 from tabwright.operators.medians import exact_medians
 from tabwright.operators.moments import collect_moments
-from tabwright.runtime import concurrently, small_table
+from tabwright.runtime import concurrently, partition_lot, small_table
 
 # HyperLogLog sketches of 2**15 registers have a standard error of about 0.6%.
 _SKETCH_BITS = 15
@@ -52,14 +53,29 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
         f"nvl2({value}, xxhash64({value}), NULL) AS hash{slot}"
         for slot, value in enumerate(known_values(df, df.columns).values())
     ]
-    estimates = [
+    sketches = [
         f"""struct({sql.literal(column)} AS column_name, count(hash{slot}) AS n_values,
-                   hll_sketch_estimate(hll_sketch_agg(hash{slot}, {_SKETCH_BITS}))
-                   AS approx_distinct)"""
+                   hll_sketch_agg(hash{slot}, {_SKETCH_BITS}) AS sketch)"""
         for slot, column in enumerate(df.columns)
     ]
-    totals = df.selectExpr(*hashes).selectExpr(f"array({', '.join(estimates)}) AS estimates")
-    return totals.selectExpr("inline(estimates)")
+    by_lot = (
+        df.selectExpr(*hashes)
+        .withColumn("lot", partition_lot())
+        .groupBy("lot")
+        .agg(F.expr(f"array({', '.join(sketches)}) AS sketches"))
+        .selectExpr("inline(sketches)")
+    )
+    # These keep every column in the result even if the table is empty.
+    blanks = [(column, 0, None) for column in df.columns]
+    schema = "column_name string, n_values bigint, sketch binary"
+    return (
+        by_lot.union(small_table(df.sparkSession, blanks, schema))
+        .groupBy("column_name")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_distinct"),
+        )
+    )
 
 
 def column_drift(train: DataFrame, score: DataFrame, columns: Sequence[str]) -> DataFrame:

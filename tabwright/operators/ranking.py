@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.functions import sql
+from tabwright.operators.sorted_scans import first_distinct_rows
 from tabwright.runtime import materialize
 
 SLICE = "_slice"
@@ -36,6 +39,18 @@ def top_k(
     return first.withColumnRenamed(_RANK, position) if position else first.drop(_RANK)
 
 
+def top_k_distinct(
+    df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`top_k` where copies of a row count once, for a table without nested columns.
+
+    At most ``k`` rows per group leave each task, however many copies the best ones have.
+    """
+    in_order = df.sortWithinPartitions(*by, *order, *map(sql.name, df.columns))
+    best = in_order.mapInArrow(partial(first_distinct_rows, k=k, by=by), df.schema)
+    return top_k(best.distinct(), k, order, by)
+
+
 def head_rows(df: DataFrame, key: str, n: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """The ``n`` rows of each group with the lowest keys: a preview that never changes."""
     return top_k(df, n, [key], by)

@@ -24,14 +24,15 @@ PREDICTION = "prediction"
 
 def top_k_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred listings that each run rates highest."""
-    scored = _once_each(drop_null_rows(load(spark, data_dir, "run_predictions"), [LABEL]))
-    top = ranking.top_k(scored, 100, [F.desc(PREDICTION), KEY], by=[RUN])
+    scored = _predictions(drop_null_rows(load(spark, data_dir, "run_predictions"), [LABEL]))
+    top = ranking.top_k_distinct(scored, 100, [F.desc(PREDICTION), KEY], by=[RUN])
     return top.select(RUN, "position", KEY, F.col(PREDICTION).alias(LABEL))
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's predictions for its five lowest ids."""
-    first = ranking.head_rows(_once_each(load(spark, data_dir, "run_predictions")), KEY, by=[RUN])
+    delivered = _predictions(load(spark, data_dir, "run_predictions"))
+    first = ranking.top_k_distinct(delivered, 5, [KEY], by=[RUN])
     return first.select(RUN, "position", KEY, F.col(PREDICTION).alias(LABEL))
 
 
@@ -113,13 +114,23 @@ def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.score_summary(by_fold, "auc", [RUN])
 
 
-def _once_each(delivered: DataFrame, identity: tuple[str, ...] = (RUN, KEY)) -> DataFrame:
-    """One ``prediction`` per run and listing, with null for NaN."""
-    return delivered.groupBy(*identity).agg(F.expr(f"max({sql.number(LABEL)}) AS {PREDICTION}"))
+def _predictions(delivered: DataFrame) -> DataFrame:
+    """Each row's run, listing and ``prediction``, with null for NaN."""
+    return delivered.selectExpr(RUN, KEY, f"{sql.number(LABEL)} AS {PREDICTION}")
+
+
+def _once_each(delivered: DataFrame) -> DataFrame:
+    """One ``prediction`` per run and listing.
+
+    The rows are grouped by listing alone, so that a join with the labels needs no second shuffle.
+    """
+    by_run = F.collect_set(F.struct(RUN, PREDICTION)).alias("by_run")
+    return _predictions(delivered).groupBy(KEY).agg(by_run).select(KEY, F.inline("by_run"))
 
 
 def _of_run(delivered: DataFrame, run: str) -> DataFrame:
-    return _once_each(delivered.where(F.col(RUN) == run), identity=(KEY,))
+    rows = _predictions(delivered.where(F.col(RUN) == run))
+    return rows.groupBy(KEY).agg(F.max(PREDICTION).alias(PREDICTION))
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:

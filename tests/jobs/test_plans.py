@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tabwright import catalog
-from tests.support.compare import plan_of
+from tabwright.sources.listings import RUN_PREDICTION
+from tests.support import made_up
+from tests.support.compare import plan_of, shuffled_rows
 
 
 @pytest.fixture
@@ -50,3 +52,20 @@ def test_filters_reach_the_scan(plan, job, pushed):
 @pytest.mark.parametrize(("job", "lists"), [("parse_list", 2), ("amenity_f_scores", 1)])
 def test_each_list_is_parsed_once(plan, job, lists):
     assert plan(job).count("from_json") == lists
+
+
+def test_the_roc_area_needs_five_shuffles(plan):
+    assert plan("roc_auc").count("Exchange") <= 5
+
+
+@pytest.mark.parametrize(("job", "k"), [("head_rows", 5), ("top_k_predictions", 100)])
+def test_only_the_best_rows_of_each_task_are_shuffled(spark, tmp_path, setting, job, k):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 700)
+    (tmp_path / "run_predictions.parquet").mkdir()
+    for part in range(3):
+        keys = [0] * 1000 + list(range(part, 6000, 3))
+        rows = [{"id": key, "expensive": -key, "run_name": run} for key in keys for run in "ab"]
+        made_up.write_rows(rows, RUN_PREDICTION, tmp_path / f"run_predictions.parquet/{part}")
+    best = catalog.jobs()[job](spark, str(tmp_path))
+    assert sorted(best.collect()) == [(run, key + 1, key, -key) for run in "ab" for key in range(k)]
+    assert max(shuffled_rows(best)) <= k * 2 * 3
