@@ -21,6 +21,7 @@ from tabwright.sources.listings import (
     read_listings,
     table_path,
 )
+from tabwright.streaming.lookups import partitioned_by, while_cached
 from tabwright.streaming.schedule import CATCH_UP, Schedule
 from tabwright.streaming.sinks import DailyTotals
 
@@ -85,9 +86,12 @@ def start_run_metrics(
     folder: str,
     schedule: Schedule = CATCH_UP,
 ) -> StreamingQuery:
-    """Keep each run's daily confusion counts, accuracy and mean squared error."""
+    """Keep each run's daily confusion counts, accuracy and mean squared error.
+
+    The labels are read and shuffled once, when the stream starts. A batch shuffles only itself.
+    """
     require_apart(spark, [predictions_path, train_path], [folder])
-    labels = read_listings(spark, train_path, [KEY, LABEL])
+    labels = partitioned_by(read_listings(spark, train_path, [KEY, LABEL]), KEY)
     by = ["run_name", "scored_day"]
 
     def tally(predictions: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def start_run_metrics(
         tally=tally,
         derive=derive,
     )
-    return schedule.start(predictions, folder, daily.add)
+    return while_cached(labels, lambda: schedule.start(predictions, folder, daily.add))
 
 
 def read_run_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ write or does nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tabwright.runtime import cached
 from tabwright.sources.files import Location
 
 _MARKER = "_complete.json"
+_POINTER = "_current.json"
 
 
 class BatchFolders:
@@ -51,14 +53,37 @@ class BatchFolders:
             raise FileNotFoundError(f"no batch has reached {self._folder} yet")
         return self._spark.read.parquet(*map(self._path, numbers))
 
+    def current(self) -> list[int]:
+        """The published version and before it the one that it replaced, as far as there are any.
+
+        They are read from one small file, so the cost does not grow with the table's history.
+        """
+        pointer = Location(self._spark, f"{self._folder}/{_POINTER}")
+        return pointer.read_json() if pointer.exists() else self.numbers()[-2:]
+
     def read_latest(self) -> DataFrame:
-        """The last complete batch, for a table that every batch writes anew."""
-        return self.read(self.numbers()[-1:])
+        """The published version, for a table that every batch writes anew."""
+        return self.read(self.current()[-1:])
 
     def publish(self, rows: DataFrame, number: int) -> None:
         """Write a new version of the whole table, keeping the one before for current readers."""
         self.write(rows, number)
-        self.discard_before(self.numbers()[-2:][0])
+        self.point_at(number)
+
+    def point_at(self, number: int) -> None:
+        """Make a complete batch the published version. Doing so again changes nothing."""
+        live = sorted({*self.current(), number})[-2:]
+        Location(self._spark, f"{self._folder}/{_POINTER}").write_json(live)
+        self.discard_before(live[0])
+
+    def superseded(self, before: int | None = None) -> list[str]:
+        """The folders of the batches below ``before``, by default of versions no longer current.
+
+        A run removes only what it wrote itself. This names what earlier runs left, for whatever
+        expires old data.
+        """
+        before = min(self.current(), default=0) if before is None else before
+        return [self._path(number) for number in self.numbers() if number < before]
 
     def discard_before(self, number: int) -> None:
         """Remove superseded batches, but only those whose folders this very object made."""
@@ -97,8 +122,8 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        compacted = max(self._snapshots.numbers(), default=-1)
-        changes = [number for number in self._changes.numbers() if number > compacted]
+        compacted = max(self._snapshots.current(), default=-1)
+        changes = list(takewhile(self._changes.has, count(compacted + 1)))
         if not changes:
             return self._snapshots.read_latest()
         rows = self._changes.read(changes)
@@ -108,6 +133,11 @@ class UpsertTable:
             return rows
         return newest_rows(rows, self._key, self._version)
 
+    def superseded(self) -> list[str]:
+        """The folders of the snapshots and changes that no reader needs any more."""
+        *older, _ = self._snapshots.current() or [None]
+        return self._snapshots.superseded() + self._changes.superseded(max(older, default=-1) + 1)
+
 
 class DailyTotals:
     """Sums per day over events that may come repeatedly and arbitrarily late.
@@ -144,11 +174,12 @@ class DailyTotals:
     def add(self, events: DataFrame, number: int) -> None:
         """Count the events of a batch that no earlier batch had, and publish the new totals."""
         if self._table.has(number):
+            self._table.point_at(number)
             return
         with cached(self._unseen(events, number)) as unseen:
             self._record(unseen, number)
             totals = self._tally(unseen)
-            if earlier := self._table.numbers()[-1:]:
+            if earlier := self._table.current()[-1:]:
                 sums = [F.sum(name).alias(name) for name in totals.columns if name not in self._by]
                 before = self._table.read(earlier).select(*totals.columns)
                 totals = totals.unionByName(before).groupBy(*self._by).agg(*sums)

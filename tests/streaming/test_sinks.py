@@ -1,7 +1,11 @@
+import time
+
 import pytest
 
+from tabwright.streaming.lookups import partitioned_by, while_cached
+from tabwright.streaming.schedule import CATCH_UP
 from tabwright.streaming.sinks import BatchFolders, UpsertTable
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, shuffled_rows
 
 
 def test_an_unfinished_batch_is_invisible_and_redone(spark, tmp_path):
@@ -21,6 +25,32 @@ def test_only_versions_of_the_same_run_are_discarded(spark, tmp_path):
         later_run.publish(spark.range(number), number)
     assert later_run.numbers() == [0, 2, 3]
     assert later_run.read_latest().count() == 3
+    assert later_run.superseded() == [f"{tmp_path}/batch=0"]
+
+
+def test_finding_the_current_version_lists_no_history(spark, tmp_path, monkeypatch):
+    BatchFolders(spark, str(tmp_path)).publish(spark.range(1), 0)
+    monkeypatch.delattr(BatchFolders, "numbers")
+    BatchFolders(spark, str(tmp_path)).publish(spark.range(2), 1)
+    assert BatchFolders(spark, str(tmp_path)).read_latest().count() == 2
+
+
+def test_a_batch_shuffles_only_itself_to_meet_a_lookup_table(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.range(7).write.parquet(f"{tmp_path}/in")
+    lookup, shuffled = partitioned_by(spark.range(5000), "id"), []
+
+    def join(batch, _):
+        joined = batch.join(lookup, "id")
+        shuffled.append((len(joined.collect()), *shuffled_rows(joined)))
+
+    stream = CATCH_UP.reader(spark).schema("id long").parquet(f"{tmp_path}/in")
+    while_cached(lookup, lambda: CATCH_UP.start(stream, f"{tmp_path}/out", join)).awaitTermination()
+    assert shuffled == [(7, 7)]
+    deadline = time.monotonic() + 30
+    while lookup.is_cached and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not lookup.is_cached
 
 
 def test_an_older_row_never_replaces_a_newer_one_across_snapshots(spark, table, tmp_path):
@@ -31,3 +61,11 @@ def test_an_older_row_never_replaces_a_newer_one_across_snapshots(spark, table,
         upserts.upsert(table(rows, "id int, version int"), number)
         newest |= {key: version for key, version in rows if version > newest.get(key, 0)}
         assert_same_rows(upserts.read(), newest.items())
+
+
+def test_what_earlier_runs_of_an_upsert_left_is_named(spark, table, tmp_path):
+    for number in range(3):
+        upserts = UpsertTable(spark, str(tmp_path), "id", ["version"], compact_every=1)
+        upserts.upsert(table([(1, number)], "id int, version int"), number)
+    left = ["snapshots/batch=0", "changes/batch=0", "changes/batch=1"]
+    assert upserts.superseded() == [f"{tmp_path}/{name}" for name in left]
