@@ -22,14 +22,16 @@ from tabwright.plans import (
     loading,
     preparation,
     recipes,
+    saved_models,
     scoring,
     training,
     validation,
 )
 from tabwright.plans.reporting import JobResult, logger
 from tabwright.runtime import session_builder
+from tabwright.sources.csv import read_csv
 from tabwright.sources.listings import MODEL_TERM, SCORING_CSV, TRAINING_CSV
-from tabwright.sources.raw_csv import load_csv
+from tabwright.sources.raw_csv import load_csv, load_exports
 from tabwright.sources.saved import load_recipe
 from tabwright.sources.tables import read_table
 from tabwright.streaming.monitoring import start_feature_drift, start_run_metrics
@@ -58,6 +60,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--single-file": {"action": "store_true", "help": "write one CSV file, through one task"},
     "--carry": {"nargs": "*", "default": [], "help": "columns to copy unchanged, such as a label"},
     "--unlabelled": {"action": "store_true", "help": "the files have no label column"},
+    "--multi-line": {"action": "store_true", "help": "quoting is sound and records may span lines"},
+    "--threshold": {"type": float, "default": 0.5, "help": "class 1 lies strictly above this"},
     "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "default": Schedule.files_per_batch},
     "--save": {"help": "also write the result to this new Parquet folder"},
@@ -153,6 +157,45 @@ def _apply(spark: SparkSession, args: Namespace) -> DataFrame:
     return scoring.run_saved_model(spark, args.model, args.score, args.output, args.single_file)
 
 
+@_command("classify model score --threshold --save")
+def _classify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Label listings as expensive or not, by a saved preparation and model."""
+    return saved_models.run_classification(spark, args.model, args.score, args.threshold)
+
+
+@_command(f"fit-linear train model {_RECIPE} --rate --steps", recipe="compact", rate=0.01, steps=5000)
+def _fit_linear(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit linear models by descent and by least squares, and save them with their preparation."""
+    settings = _recipe(spark, args), args.rate, args.steps
+    return saved_models.run_linear_fit(spark, args.train, args.model, *settings)
+
+
+@_command("apply-linear model score --save")
+def _apply_linear(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Predict for listings by saved linear models."""
+    return saved_models.run_linear_prediction(spark, args.model, args.score)
+
+
+@_command(f"fit-components train model {_RECIPE} --components", recipe="onehot", components=42)
+def _fit_components(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit principal components, and save them with their preparation."""
+    settings = _recipe(spark, args), args.components
+    return saved_models.run_component_fit(spark, args.train, args.model, *settings)
+
+
+@_command("project model score --save")
+def _project(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Reduce listings to saved principal components."""
+    return saved_models.run_projection(spark, args.model, args.score)
+
+
+@_command(f"ablate train {_RECIPE} --rate --steps --save", recipe="scored")
+def _ablate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Measure what a model loses without each of its features."""
+    solver = GradientDescent(args.rate, args.steps)
+    return validation.run_ablation(spark, args.train, _recipe(spark, args), solver)
+
+
 @_command(f"prepare input output {_RECIPE} --carry", recipe="scored")
 def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the standardised features that a recipe makes of any table."""
@@ -194,11 +237,18 @@ def _loss_curve(spark: SparkSession, args: Namespace) -> DataFrame:
     return training.run_loss_curve(spark, args.train, args.progress, _recipe(spark, args), solver)
 
 
-@_command("load-csv source table quarantine --unlabelled")
+@_command("read-csv source --save")
+def _read_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read any well-formed CSV file or folder, with types inferred from every record."""
+    return read_csv(spark, args.source)
+
+
+@_command("load-csv source table quarantine --unlabelled --multi-line")
 def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load raw listing CSV files into a typed table, setting bad lines aside."""
     record_format = SCORING_CSV if args.unlabelled else TRAINING_CSV
-    return load_csv(spark, args.source, record_format, args.table, args.quarantine)
+    load = load_exports if args.multi_line else load_csv
+    return load(spark, args.source, record_format, args.table, args.quarantine)
 
 
 @_command("export input output --single-file")

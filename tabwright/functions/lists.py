@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TokenMatch = Literal["element", "substring"]
+SEARCHES: dict[TokenMatch, str] = {"element": "array_contains", "substring": "contains"}
 
 
 def parse_list(text: Column) -> Column:
@@ -27,15 +28,17 @@ def list_length(text: Column) -> Column:
     return F.coalesce(F.json_array_length(text), F.lit(0))
 
 
+def searchable(text: Column, match: TokenMatch) -> Column:
+    """What the function ``SEARCHES[match]`` looks for a token in."""
+    if match not in SEARCHES:
+        raise ValueError(f"match must be 'element' or 'substring', not {match!r}")
+    return parse_list(text) if match == "element" else text
+
+
 def has_token(text: Column, token: Column | str, match: TokenMatch = "element") -> Column:
     """1 if the list holds the token, else 0.
 
     With ``match="substring"`` the raw text is searched, so ``email`` matches ``['work_email']``.
     """
-    if match == "element":
-        found = F.array_contains(parse_list(text), token)
-    elif match == "substring":
-        found = text.contains(token)
-    else:
-        raise ValueError(f"match must be 'element' or 'substring', not {match!r}")
-    return F.when(found, 1).otherwise(0)
+    within = searchable(text, match)
+    return F.when(F.call_function(SEARCHES[match], within, F.lit(token)), 1).otherwise(0)

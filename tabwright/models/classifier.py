@@ -9,8 +9,9 @@ from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabwright.functions import sql
+from tabwright.functions import predict_class
 from tabwright.models.kernels import View
 from tabwright.models.linear import LinearModel, NoTrainingRowsError
 from tabwright.models.logistic import Newton, Solution, Solver
@@ -20,7 +21,7 @@ from tabwright.models.recipe import Encoded, Encoder, Preparation, Recipe
 from tabwright.operators.columns import require_columns
 from tabwright.operators.scaling import Scaler
 from tabwright.operators.splits import Holdout, KFold
-from tabwright.runtime import concurrently
+from tabwright.runtime import concurrently, shared_root
 
 PART = "_part"
 
@@ -71,8 +72,12 @@ class Classifier:
         self, df: DataFrame, name: str = "probability", keep: Sequence[str] = ()
     ) -> DataFrame:
         """The key, the ``keep`` columns and the probability of class 1; null if a feature is."""
-        scored = self.model.predict(self.preparation.transform(df, keep), name)
-        return scored.select(*map(sql.name, [self.preparation.encoder.recipe.key, *keep, name]))
+        return self.preparation.predict(df, {name: self.model}, keep)
+
+    def predict(self, df: DataFrame, threshold: float = 0.5, keep: Sequence[str] = ()) -> DataFrame:
+        """:meth:`predict_proba`, and ``predicted``: 1 strictly above the threshold, else 0 or null."""
+        scored = self.predict_proba(df, keep=keep)
+        return scored.withColumn("predicted", predict_class(F.col("probability"), threshold))
 
     def adapted_to(self, table: Encoded) -> Classifier:
         """The same weights, on features filled and scaled by another table's own statistics."""
@@ -119,6 +124,7 @@ class TrainingSet(Encoded):
     ) -> Iterator[TrainingSet]:
         """Learn the recipe from ``df`` and hold its rows, divided by ``split(df, key)``."""
         require_columns(df, [*recipe.inputs, label])
+        shared_root(df.sparkSession)
         encoder, parts = concurrently(
             df.sparkSession, lambda: recipe.learn(df), lambda: split and split(df, recipe.key)
         )
@@ -130,7 +136,7 @@ class TrainingSet(Encoded):
         cls, df: DataFrame, encoder: Encoder, label: str, parts: Holdout | KFold | None = None
     ) -> AbstractContextManager[TrainingSet]:
         """Hold the rows of ``df`` as an encoder that is already known sees them."""
-        return cls.hold(encoder.transform(df, keep=[label]), encoder, label, parts)
+        return cls.hold(encoder.compact(df, keep=[label]), encoder, label, parts)
 
     @classmethod
     @contextmanager

@@ -275,6 +275,12 @@ def add_sums(a: tuple, b: tuple) -> tuple:
     return tuple(x + y for x, y in zip(a, b, strict=True))
 
 
+def count_apart(block: Block, first: View, second: View) -> list[tuple]:
+    """How many inputs of the first view's training rows are not close to the second view's."""
+    (one, _, parts), other = first.inputs(block), second.inputs(block).values
+    return [(int((~np.isclose(one, other))[:, parts != first.held_out].sum()),)]
+
+
 def held_out_margins(
     batches: Iterable[pa.RecordBatch], models: Sequence[tuple[View, np.ndarray]]
 ) -> Iterator[pa.RecordBatch]:

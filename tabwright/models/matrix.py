@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.models import kernels
+from tabwright.models.compact import feature_array
 from tabwright.models.kernels import Probe, View
 from tabwright.models.summary import Summary
 from tabwright.operators.columns import require_columns
-from tabwright.runtime import cached, materialize, small_table, tasks_for
+from tabwright.runtime import cached, shared_root, small_table, tasks_for, temporary_table
 
 # With this the workers need NumPy and Arrow, but no installation of the package.
 cloudpickle.register_pickle_by_value(kernels)
@@ -100,6 +101,7 @@ class FeatureMatrix:
         key: str | None = None,
     ) -> Iterator[FeatureMatrix]:
         """Hold the matrix for a ``with`` block. ``part`` says which views hold a row out."""
+        shared_root(df.sparkSession)
         rows = _arrange(df, columns, label, part, key)
         with ExitStack() as stack:
             packed = rows.mapInArrow(kernels.pack, kernels.BLOCK_SCHEMA)
@@ -108,7 +110,7 @@ class FeatureMatrix:
             tasks = tasks_for(df.sparkSession, int(sizes.sum()))
             if sizes.max(initial=0) > 3 * sizes.sum() / tasks + _TOLERATED_EXCESS_ROWS:
                 # Rebuilt blocks might be cut differently, so write them before dealing them out.
-                dealt = materialize(packed, "blocks").repartition(tasks)
+                dealt = stack.enter_context(temporary_table(packed, "blocks")).repartition(tasks)
                 blocks = stack.enter_context(cached(dealt))
                 packed.unpersist()
             key_type = rows.schema["key"].dataType.simpleString()
@@ -129,11 +131,16 @@ class FeatureMatrix:
         sums = self._reduce(partial(kernels.log_loss_sums, probes=probes), kernels.add_sums)
         return [LossSums(*each) for each in sums]
 
+    def inputs_close(self, first: View, second: View) -> bool:
+        """Whether two views give all of the first one's training rows nearly the same inputs."""
+        compare = partial(kernels.count_apart, first=first, second=second)
+        return self._reduce(compare, kernels.add_sums) == [(0,)]
+
     def held_out_margins(self, views: Sequence[View], weights: Sequence[np.ndarray]) -> DataFrame:
         """``key``, ``label`` and ``margin`` of the rows that each view, by ``model``, holds out.
 
-        The margin is null for a row with a missing feature. Use the result while the matrix is
-        held, or it will be built anew.
+        The margin is null for a row with a missing feature. The result can be used only while the
+        matrix is held.
         """
         score = partial(kernels.held_out_margins, models=list(zip(views, weights, strict=True)))
         schema = f"model int, key {self.key_type}, label double, margin double"
@@ -153,9 +160,9 @@ def _arrange(
     """Lay the columns out as the kernels expect them."""
     if not columns:
         raise ValueError("there are no feature columns")
-    require_columns(df, [*columns, *filter(None, [label, part, key])])
+    require_columns(df, filter(None, [label, part, key]))
     return df.selectExpr(
-        f"array({', '.join(f'double({sql.name(column)})' for column in columns)}) AS features",
+        f"{feature_array(df, columns)} AS features",
         f"double({sql.name(label) if label else 0}) AS label",
         f"int({sql.name(part) if part else 0}) AS part",
         f"{sql.name(key) if key else 0} AS key",

@@ -7,7 +7,9 @@ from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.models.kernels import View
@@ -41,6 +43,25 @@ class Projection:
         centers, factors = self.scaler.vectors()
         return rows._replace(center=centers, basis=factors[:, None] * self.loadings)
 
+    def scores(self, inputs: Column) -> Column:
+        """All outputs as an array, from an array of the unscaled inputs; all null if an input is.
+
+        This is a matrix product per batch, so prefer it to :meth:`transform` for many outputs.
+        """
+        _, _, _, centers, basis = self.view(View())
+        if None in self.scaler.spreads.values():
+            centers = centers * np.nan
+
+        @F.arrow_udf("array<double>")
+        def project(rows: pa.Array) -> pa.Array:
+            values = rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(centers))
+            # Unlike BLAS, einsum sums every row in the same order wherever it stands in its batch.
+            outputs = np.einsum("ri,io->ro", values - centers, basis).ravel()
+            offsets = np.arange(len(rows) + 1) * basis.shape[1]
+            return pa.ListArray.from_arrays(offsets, pa.array(outputs, from_pandas=True))
+
+        return project(inputs)
+
     def transform(self, df: DataFrame, prefix: str = "pc") -> DataFrame:
         """Add the outputs as ``<prefix>1``, ``<prefix>2`` and so on; null if an input is."""
         require_columns(df, self.scaler.columns)

@@ -16,8 +16,11 @@ from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabwright.functions import sql
+from tabwright.models.compact import scaled_sum, select_compact
+from tabwright.models.linear import LinearModel, probability
 from tabwright.models.matrix import summarize
 from tabwright.models.pca import Projection, Reduction
 from tabwright.models.rules import (
@@ -257,13 +260,21 @@ class Encoder:
         )
         return self.outliers.transform(filled) if self.outliers else filled
 
+    def compact(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`transform`, in the form of :mod:`tabwright.models.compact`."""
+        if self.outliers:
+            # Replacement treats each indicator by itself, so that no one level is left to name.
+            return self.transform(df, keep)
+        require_columns(df, keep)
+        return select_compact(self.recipe.parse(df), self.features, [self.recipe.key, *keep])
+
     def relearn(self, df: DataFrame) -> Encoder:
         """The same features, filled by the statistics of ``df``."""
         return self.recipe.relearn(df, self.learned)
 
     def summarize(self, df: DataFrame, label: str | None = None) -> Encoded:
         """Encode the raw table ``df`` and summarise its features, in one scan."""
-        features = self.transform(df, keep=[label] if label else [])
+        features = self.compact(df, keep=[label] if label else [])
         return Encoded(self, summarize(features, self.columns, label))
 
     def to_long(self, features: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -322,6 +333,20 @@ class Preparation:
         """The key, the standardised features and the ``keep`` columns."""
         return self.scaler.transform(self.encoder.transform(df, keep))
 
+    def predict(
+        self, df: DataFrame, models: Mapping[str, LinearModel], keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The key, the ``keep`` columns and each named model's prediction from the features."""
+        features = self.encoder.compact(df, keep)
+        margins = [
+            f"{scaled_sum(features, self.scaler, model.weights, model.intercept or 0.0)} "
+            f"AS {sql.name(name)}"
+            for name, model in models.items()
+        ]
+        predicted = features.selectExpr(*map(sql.name, [self.encoder.recipe.key, *keep]), *margins)
+        logistic = [name for name, model in models.items() if model.kind == "logistic"]
+        return predicted.withColumns({name: probability(F.col(sql.name(name))) for name in logistic})
+
     def to_dict(self) -> dict[str, Any]:
         """The recipe and all that it learned, as plain JSON values."""
         encoder = self.encoder

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright import functions
 from tabwright.functions import sql
-from tabwright.functions.lists import TokenMatch
+from tabwright.functions.lists import SEARCHES, TokenMatch, searchable
 
 MEDIAN = "median"
 MODE = "mode"
@@ -50,13 +50,18 @@ class Learned:
 
 @dataclass(frozen=True)
 class Feature:
-    """One numeric feature: the SQL ``value`` where the SQL ``known`` holds, else ``fill``."""
+    """One numeric feature: the SQL ``value`` where the SQL ``known`` holds, else ``fill``.
+
+    A one-hot indicator also names the SQL ``category`` that it compares with its ``level``.
+    """
 
     name: str
     value: str
     known: str | None = None
     fill: float | None = None
     scaled: bool = True
+    category: str | None = None
+    level: str | None = None
 
     @property
     def expression(self) -> str:
@@ -147,10 +152,13 @@ class Flag:
 
 @dataclass(frozen=True)
 class OneHot:
-    """An indicator ``<column>_<level>`` for every level. Null and unseen values set none."""
+    """An indicator ``<column>_<level>`` for every level. Null and unseen values set none.
+
+    ``max_levels`` overrides ``settings.MAX_LEVELS`` for this column.
+    """
 
     column: str
-    max_levels: int = 1000
+    max_levels: int | None = None
 
     @property
     def name(self) -> str:
@@ -162,7 +170,12 @@ class OneHot:
     def features(self, learned: Learned) -> list[Feature]:
         text = f"string({sql.name(self.column)})"
         return [
-            Feature(self.name + level, f"if({text} = {sql.literal(level)}, 1D, 0D)")
+            Feature(
+                self.name + level,
+                f"if({text} = {sql.literal(level)}, 1D, 0D)",
+                category=text,
+                level=level,
+            )
             for level in learned.vocabulary[self.name]
         ]
 
@@ -183,7 +196,7 @@ class MultiHot:
     scaled: bool = True
 
     def __post_init__(self) -> None:
-        if self.match not in ("element", "substring"):
+        if self.match not in SEARCHES:
             raise ValueError(f"match must be 'element' or 'substring', not {self.match!r}")
 
     @property
@@ -191,15 +204,10 @@ class MultiHot:
         return f"{self.prefix}_"
 
     def parsed(self) -> dict[str, Column]:
-        if self.match == "substring":
-            return {}
-        return {parsed_column(self): functions.parse_list(F.col(sql.name(self.column)))}
+        return {parsed_column(self): searchable(F.col(sql.name(self.column)), self.match)}
 
     def features(self, learned: Learned) -> list[Feature]:
-        if self.match == "substring":
-            search, within = "contains", sql.name(self.column)
-        else:
-            search, within = "array_contains", sql.name(parsed_column(self))
+        search, within = SEARCHES[self.match], sql.name(parsed_column(self))
         return [
             Feature(
                 self.name + token,

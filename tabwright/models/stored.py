@@ -13,16 +13,22 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright import settings
 from tabwright.functions import sigmoid, sql
 from tabwright.models.linear import INTERCEPT, LinearModel
 from tabwright.operators.columns import require_columns
 
 
-def read_models(terms: DataFrame, max_terms: int = 100_000) -> dict[str, LinearModel]:
-    """The models in a table of terms, by name. More than ``max_terms`` terms is an error."""
+def read_models(terms: DataFrame, max_terms: int | None = None) -> dict[str, LinearModel]:
+    """The models in a table of terms, by name.
+
+    More than ``max_terms`` terms, by default ``settings.MAX_TERMS``, is an error.
+    """
+    limit_name = "max_terms" if max_terms else settings.MAX_TERMS.name
+    max_terms = max_terms or settings.MAX_TERMS.of(terms.sparkSession)
     rows = terms.orderBy("model_name", "term").limit(max_terms + 1).collect()
     if len(rows) > max_terms:
-        raise ValueError(f"the models have more than {max_terms} terms; apply them in groups")
+        raise ValueError(f"the models have more than {max_terms} terms; raise {limit_name}")
     grouped = defaultdict(dict)
     for row in rows:
         grouped[row.model_name][row.term] = row

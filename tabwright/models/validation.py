@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.models.classifier import PART, TrainingSet, require_trainable
+from tabwright.models.compact import select_compact
 from tabwright.models.kernels import GAP, View
 from tabwright.models.linear import probability
 from tabwright.models.logistic import Solver
 from tabwright.models.matrix import FeatureMatrix
 from tabwright.models.pca import Reduction
 from tabwright.models.recipe import Encoded, Encoder, Recipe
+from tabwright.models.rules import Feature
 from tabwright.operators import metrics
 from tabwright.operators.columns import require_columns
 from tabwright.operators.splits import KFold
-from tabwright.runtime import concurrently, materialize, small_table
+from tabwright.runtime import concurrently, materialize, shared_root, small_table, temporary_table
 
 # The rows outside the test side of a hold-out split.
 WITHOUT_TEST_ROWS = View(held_out=1)
@@ -64,6 +66,26 @@ def holdout_scores(training: TrainingSet, solver: Solver) -> HoldoutScores:
     return HoldoutScores(fitted, loss.n_rows, ranking[0].auc if ranking else None, loss.log_loss)
 
 
+def ablation_scores(training: TrainingSet, solver: Solver) -> DataFrame:
+    """The hold-out ``auc`` and ``log_loss`` with each feature ``left_out`` in turn, and ``none``.
+
+    Every model sees the same rows, those with no null in any feature.
+    """
+    require_trainable(training, solver)
+    whole = training.projection().view(WITHOUT_TEST_ROWS)
+    names = list(training.encoder.names.values())
+    views = [whole._replace(basis=np.delete(whole.basis, at, axis=1)) for at in range(len(names))]
+    scored = held_out_probabilities(training.matrix, [*views, whole], solver)
+    areas, losses = concurrently(
+        scored.sparkSession,
+        metrics.roc_auc(scored, "label", "probability", ["model"])["model", "auc"].collect,
+        metrics.log_loss(scored, "label", "probability", ["model"])["model", "log_loss"].collect,
+    )
+    areas, losses = dict(areas), dict(losses)
+    rows = [(name, areas.get(at), losses.get(at)) for at, name in enumerate([*names, "none"])]
+    return small_table(scored.sparkSession, rows, "left_out string, auc double, log_loss double")
+
+
 def cross_validate(
     df: DataFrame,
     recipe: Recipe,
@@ -114,6 +136,7 @@ def out_of_fold_probabilities(
     is null for a row that is left with a null feature.
     """
     require_columns(df, [*recipe.inputs, label])
+    shared_root(df.sparkSession)
     with _prepare_per_fold(df, recipe, label, folds, seed) as (matrix, rows, tables):
         for table in tables:
             require_trainable(table, solver)
@@ -135,27 +158,25 @@ def _prepare_per_fold(
 ) -> Iterator[tuple[FeatureMatrix, list[View], list[Encoded]]]:
     """Hold one matrix of all folds' features, with open gaps, and give each fold its view of it."""
     parsed, plain_recipe = recipe.parse_numbers(df, keep=[label])
-    folded = materialize(KFold.exact(df, recipe.key, folds, seed).assign(parsed, PART), "folds")
-    encoders = plain_recipe.learn_outside_folds(folded, PART, folds)
-
-    shared = list(dict.fromkeys(value for each in encoders for value in _with_open_gaps(each)))
-    columns = [f"_feature{index}" for index in range(len(shared))]
-    features = plain_recipe.parse(folded).selectExpr(
-        *map(sql.name, [recipe.key, label, PART]),
-        *[f"{value} AS {column}" for value, column in zip(shared, columns, strict=True)],
-    )
-    views = [
-        View(
-            held_out=fold,
-            columns=np.array([shared.index(value) for value in _with_open_gaps(encoder)]),
-            fills=np.array([feature.fill for feature in encoder.features.values()], dtype=float),
-        )
-        for fold, encoder in enumerate(encoders)
-    ]
-    with FeatureMatrix.cache(features, columns, label, PART, recipe.key) as matrix:
-        summaries = matrix.summarize(views, [encoder.columns for encoder in encoders])
-        yield matrix, views, list(map(Encoded, encoders, summaries))
+    assigned = KFold.exact(df, recipe.key, folds, seed).assign(parsed, PART)
+    with temporary_table(assigned, "folds") as folded:
+        encoders = plain_recipe.learn_outside_folds(folded, PART, folds)
+        shared = dict.fromkeys(each for encoder in encoders for each in _with_open_gaps(encoder))
+        places = {feature: place for place, feature in enumerate(shared)}
+        named = {f"_feature{place}": feature for feature, place in places.items()}
+        features = select_compact(plain_recipe.parse(folded), named, [recipe.key, label, PART])
+        views = [
+            View(
+                held_out=fold,
+                columns=np.array([places[feature] for feature in _with_open_gaps(encoder)]),
+                fills=np.array([each.fill for each in encoder.features.values()], dtype=float),
+            )
+            for fold, encoder in enumerate(encoders)
+        ]
+        with FeatureMatrix.cache(features, list(named), label, PART, recipe.key) as matrix:
+            summaries = matrix.summarize(views, [encoder.columns for encoder in encoders])
+            yield matrix, views, list(map(Encoded, encoders, summaries))
 
 
-def _with_open_gaps(encoder: Encoder) -> list[str]:
-    return [replace(feature, fill=GAP).expression for feature in encoder.features.values()]
+def _with_open_gaps(encoder: Encoder) -> list[Feature]:
+    return [replace(feature, fill=GAP) for feature in encoder.features.values()]

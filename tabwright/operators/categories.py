@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright import settings
 from tabwright.functions import parse_list, sql
 from tabwright.operators.columns import (
     aggregate_columns,
@@ -65,14 +66,19 @@ def distinct_values(df: DataFrame, columns: Sequence[str], key: str) -> DataFram
     return number_rows(levels, order=["first_id"], by=["column_name"])
 
 
-def collect_levels(df: DataFrame, column: str, max_levels: int) -> list[str]:
-    """A column's distinct values as text, in code point order. Too many of them is an error."""
+def collect_levels(df: DataFrame, column: str, max_levels: int | None = None) -> list[str]:
+    """A column's distinct values as text, in code point order.
+
+    More than ``max_levels``, by default ``settings.MAX_LEVELS``, is an error.
+    """
     require_columns(df, [column])
+    limit_name = "max_levels" if max_levels else settings.MAX_LEVELS.name
+    max_levels = max_levels or settings.MAX_LEVELS.of(df.sparkSession)
     levels = df.selectExpr(f"string({sql.name(column)}) AS level").dropna().distinct()
     found = [row.level for row in levels.orderBy("level").limit(max_levels + 1).collect()]
     if len(found) > max_levels:
         raise TooManyLevelsError(
-            f"{column} has more than {max_levels} levels; raise max_levels to encode them all"
+            f"{column} has more than {max_levels} levels; raise {limit_name} to encode them all"
         )
     return found
 

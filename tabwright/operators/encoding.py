@@ -41,8 +41,8 @@ class OneHotEncoder:
     levels: Sequence[str]
 
     @classmethod
-    def fit(cls, df: DataFrame, column: str, max_levels: int = 100_000) -> OneHotEncoder:
-        """Learn the levels, in code point order. ``max_levels`` bounds what is broadcast."""
+    def fit(cls, df: DataFrame, column: str, max_levels: int | None = None) -> OneHotEncoder:
+        """Learn the levels, in code point order. Their limit bounds what is broadcast."""
         return cls(column, collect_levels(df, column, max_levels))
 
     @property

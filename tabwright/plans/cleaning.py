@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tabwright.functions import parse_list, sql
+from tabwright.functions import has_token, sql
 from tabwright.operators import columns, encoding
 from tabwright.operators.categories import collect_first_tokens
 from tabwright.operators.imputation import Imputer
@@ -92,15 +92,15 @@ def multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     rule = VERIFICATIONS
     train = load(spark, data_dir, "train_listings")
     tokens = collect_first_tokens(train, rule.column, KEY, rule.first)
+    text, token = F.col(rule.column), F.col("token")
     return (
         _new_listings(spark, data_dir, [rule.column])
-        .withColumn("elements", parse_list(F.col(rule.column)))
-        .selectExpr("*", f"explode(CAST({sql.array(tokens)} AS ARRAY<STRING>)) AS token")
-        .selectExpr(
+        .withColumn("token", F.explode(F.lit(tokens).cast("array<string>")))
+        .select(
             KEY,
-            f"concat({sql.literal(rule.name)}, token) AS feature",
-            "if(array_contains(elements, token), 1, 0) AS as_element",
-            f"if(contains({rule.column}, token), 1, 0) AS as_substring",
+            F.concat(F.lit(rule.name), token).alias("feature"),
+            has_token(text, token, "element").alias("as_element"),
+            has_token(text, token, "substring").alias("as_substring"),
         )
     )
 

@@ -20,12 +20,11 @@ from tabwright.models.summary import Comoments
 from tabwright.models.validation import WITHOUT_TEST_ROWS
 from tabwright.operators import metrics
 from tabwright.operators.columns import drop_null_rows
-from tabwright.operators.keyed import is_close
 from tabwright.operators.ranking import head_rows
 from tabwright.operators.splits import Holdout
 from tabwright.plans.recipes import COMPACT, ONEHOT, SCORED
 from tabwright.plans.reporting import JobResult, finish
-from tabwright.runtime import concurrently, scratch_folder, small_table
+from tabwright.runtime import cached, concurrently, scratch_folder, small_table
 from tabwright.sources.listings import KEY, LABEL, read_listings, table_path
 
 _LINEAR_FITS = {"linear_gd": partial(linear_descent, rate=0.01, steps=3000), "ols": least_squares}
@@ -46,18 +45,19 @@ def run_model_comparison(
         (summary,) = training.matrix.summarize([WITHOUT_TEST_ROWS])
         require_trainable(Encoded(training.encoder, summary), _LOGISTIC_SOLVERS["logistic_l2"])
         fitted_on = summary.complete
-        margins = _test_margins(training, fitted_on)
-        linear = margins.where(F.col("model").isin(*_LINEAR_FITS))
-        logistic = margins.where(F.col("model").isin(*_LOGISTIC_SOLVERS)).withColumn(
-            "probability", probability(F.col("margin"))
-        )
-        errors, classes, preview, close = concurrently(
-            spark,
-            metrics.mean_squared_error(linear, "label", "margin", ["model"]).collect,
-            metrics.classification_report(logistic, "label", "probability", ["model"]).collect,
-            head_rows(logistic, "key", by=["model"]).collect,
-            lambda: _agree(_project_both_ways(listings, training, training.parts, fitted_on)),
-        )
+        views = [each.view(WITHOUT_TEST_ROWS) for each in _both_components(training, fitted_on)]
+        with cached(_test_margins(training, fitted_on)) as margins:
+            linear = margins.where(F.col("model").isin(*_LINEAR_FITS))
+            logistic = margins.where(F.col("model").isin(*_LOGISTIC_SOLVERS)).withColumn(
+                "probability", probability(F.col("margin"))
+            )
+            errors, classes, preview, close = concurrently(
+                spark,
+                metrics.mean_squared_error(linear, "label", "margin", ["model"]).collect,
+                metrics.classification_report(logistic, "label", "probability", ["model"]).collect,
+                head_rows(logistic, "key", by=["model"]).collect,
+                partial(training.matrix.inputs_close, *views),
+            )
 
     mse = {row.model: row.mse for row in errors}
     rows = [(model, "mse", mse.get(model)) for model in _LINEAR_FITS]
@@ -131,18 +131,20 @@ def _headline_metrics(by_class: dict[str, dict[str, float]]) -> dict[str, float]
     }
 
 
+def _both_components(encoded: Encoded, fitted_on: Comoments) -> list[PrincipalComponents]:
+    """The first two components by correlation, and by covariance of the prepared features."""
+    names = list(encoded.encoder.names.values())
+    return [
+        PrincipalComponents.of_correlation(fitted_on, 2, tie_order=names),
+        PrincipalComponents.of_covariance(fitted_on, 2, encoded.scaler(), names),
+    ]
+
+
 def _project_both_ways(
     listings: DataFrame, encoded: Encoded, holdout: Holdout, fitted_on: Comoments
 ) -> DataFrame:
-    names = list(encoded.encoder.names.values())
-    by_correlation = PrincipalComponents.of_correlation(fitted_on, 2, tie_order=names)
-    by_covariance = PrincipalComponents.of_covariance(fitted_on, 2, encoded.scaler(), names)
+    by_correlation, by_covariance = _both_components(encoded, fitted_on)
     features = encoded.encoder.transform(listings.where(~holdout.is_test()))
     complete = drop_null_rows(features, list(encoded.summary.gaps))
     projected = by_covariance.transform(by_correlation.transform(complete, "corr_pc"), "cov_pc")
     return projected.select(KEY, "corr_pc1", "corr_pc2", "cov_pc1", "cov_pc2")
-
-
-def _agree(projected: DataFrame) -> bool:
-    first, second = (is_close(F.col(f"corr_pc{n}"), F.col(f"cov_pc{n}")) for n in (1, 2))
-    return projected.where(~(first & second)).isEmpty()

@@ -14,13 +14,10 @@ from tabwright.operators.columns import aggregate_columns
 from tabwright.operators.outliers import sigma_outliers
 from tabwright.plans.recipes import AS_OF, COMPACT, ONEHOT, SCORED, VERIFICATIONS
 from tabwright.runtime import concurrently, scratch_folder, small_table
-from tabwright.sources.files import Location, require_apart
+from tabwright.sources.files import PREPARATION_FILE, Location, require_apart
 from tabwright.sources.listings import KEY, LABEL, load, read_listings, table_path
 from tabwright.sources.tables import read_table, write_table
 
-# Lies among a feature table's files. It has the fitted recipe and each column's exact feature name.
-PREPARATION_FILE = "_preparation.json"
-
 ORDERS_RECIPE = Recipe(
     key="o_orderkey",
     rules=[
@@ -35,7 +32,10 @@ ORDERS_RECIPE = Recipe(
 def write_features(
     df: DataFrame, recipe: Recipe, output_path: str, keep: Sequence[str] = ()
 ) -> tuple[DataFrame, Preparation]:
-    """Fit a recipe to any table and write its key, features and unscaled ``keep`` columns."""
+    """Fit a recipe to any table and write its key, features and unscaled ``keep`` columns.
+
+    The fitted recipe and each column's exact feature name go beside them, in ``PREPARATION_FILE``.
+    """
     preparation = recipe.fit(df)
     features = write_table(preparation.transform(df, keep), output_path)
     Location(df.sparkSession, f"{output_path}/{PREPARATION_FILE}").write_json(preparation.to_dict())
@@ -94,11 +94,12 @@ def feature_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     def inspect(table: str) -> tuple[dict[str, int], dict[str, int]]:
         listings = read_listings(spark, table_path(data_dir, table), ONEHOT.inputs)
         encoder = ONEHOT.learn(listings)
-        is_null = {name: f"{sql.name(column)} IS NULL" for column, name in encoder.names.items()}
-        nulls = aggregate_columns(encoder.transform(listings), is_null, n_null="count_if(value)")
+        features, names = encoder.compact(listings).drop(KEY), encoder.names
+        is_null = {names[column]: f"{sql.name(column)} IS NULL" for column in features.columns}
+        nulls = aggregate_columns(features, is_null, n_null="count_if(value)")
         tokens = encoder.learned.vocabulary[VERIFICATIONS.name]
         places = {VERIFICATIONS.name + token: place for place, token in enumerate(tokens)}
-        return dict(nulls.collect()), places
+        return dict.fromkeys(names.values(), 0) | dict(nulls.collect()), places
 
     (train, train_places), (score, score_places) = concurrently(
         spark, partial(inspect, "train_listings"), partial(inspect, "score_listings")

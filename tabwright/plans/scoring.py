@@ -19,7 +19,7 @@ from tabwright.models.selection import best_tokens
 from tabwright.plans.recipes import COMPACT, ONEHOT, SCORED
 from tabwright.plans.reporting import JobResult, finish
 from tabwright.plans.training import run_fit
-from tabwright.runtime import concurrently, scratch_folder
+from tabwright.runtime import concurrently, scratch_folder, shared_root
 from tabwright.sources.csv import write_csv
 from tabwright.sources.files import require_apart, require_replaceable
 from tabwright.sources.listings import (
@@ -101,6 +101,7 @@ class ScoringJob:
         receives a table that names them.
         """
         spark = train.sparkSession
+        shared_root(spark)
         require_replaceable(spark, output_path)
         encoder = self.recipe.learn(train)
 

@@ -137,6 +137,23 @@ def compare_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_ablation(
+    spark: SparkSession,
+    train_path: str,
+    recipe: Recipe = SCORED,
+    solver: Solver = GradientDescent(),
+) -> DataFrame:
+    """Refit the model without each feature in turn, and measure each fit on a hold-out split."""
+    listings = read_listings(spark, train_path, [*recipe.inputs, LABEL])
+    with TrainingSet.prepare(listings, recipe, LABEL, Holdout.exact) as training:
+        return validation.ablation_scores(training, solver)
+
+
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the model loses without each scored feature, to see which a smaller recipe can drop."""
+    return run_ablation(spark, table_path(data_dir, "train_listings"))
+
+
 def outlier_replacement_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The penalised model on a hold-out split, with and without outliers replaced by medians."""
     listings = load(spark, data_dir, "train_listings")

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.models.classifier import Classifier
+from tabwright.models.fitted import Reducer, Regressor
 from tabwright.models.linear import LinearModel
 from tabwright.models.pca import PrincipalComponents
 from tabwright.models.recipe import Recipe
@@ -34,6 +35,26 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     return Classifier.from_dict(Location(spark, f"{folder}/classifier.json").read_json())
 
 
+def save_regressor(spark: SparkSession, regressor: Regressor, folder: str) -> None:
+    """Save statistics, feature list and every model's weights."""
+    Location(spark, f"{folder}/regressor.json").write_json(regressor.to_dict())
+
+
+def load_regressor(spark: SparkSession, folder: str) -> Regressor:
+    """The inverse of :func:`save_regressor`."""
+    return Regressor.from_dict(Location(spark, f"{folder}/regressor.json").read_json())
+
+
+def save_reducer(spark: SparkSession, reducer: Reducer, folder: str) -> None:
+    """Save statistics, feature list, eigenvalues and components."""
+    Location(spark, f"{folder}/reducer.json").write_json(reducer.to_dict())
+
+
+def load_reducer(spark: SparkSession, folder: str) -> Reducer:
+    """The inverse of :func:`save_reducer`."""
+    return Reducer.from_dict(Location(spark, f"{folder}/reducer.json").read_json())
+
+
 def save_components(
     spark: SparkSession, imputer: Imputer, components: PrincipalComponents, folder: str
 ) -> None:

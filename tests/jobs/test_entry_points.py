@@ -13,8 +13,8 @@ from tabwright.models.pca import Reduction
 from tabwright.models.recipe import Recipe
 from tabwright.models.rules import MEDIAN, Number
 from tabwright.operators.columns import MissingColumnError
-from tabwright.plans import comparison, evaluation, training, validation
-from tabwright.plans.recipes import SCORED
+from tabwright.plans import comparison, evaluation, preparation, training, validation
+from tabwright.plans.recipes import COMPACT, ONEHOT, SCORED
 from tabwright.plans.scoring import ScoringJob
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
@@ -92,6 +92,22 @@ def test_scoring_stops_before_it_can_do_harm(spark, made_up_dir, train_path, tmp
         ScoringJob().run(spark, train_path, train_path, made_up_dir)
 
 
+def test_reruns_replace_their_output_without_a_success_marker(spark, train_path, tmp_path, setting):
+    setting("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    job = ScoringJob(SMALL, GradientDescent(steps=1))
+    for _ in range(2):
+        scored = job.run(spark, train_path, train_path, f"{tmp_path}/scores").table
+        features = preparation.run_preparation(spark, train_path, f"{tmp_path}/features", SMALL)
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert scored.count() == features.count() == spark.read.parquet(train_path).count()
+
+
+@pytest.mark.parametrize("recipe", [COMPACT, ONEHOT])
+def test_the_model_comparison_compiles(spark, train_path, setting, recipe):
+    setting("spark.sql.codegen.fallback", False)
+    assert comparison.run_model_comparison(spark, train_path, recipe=recipe).table.count() == 17
+
+
 def test_a_stopped_descent_resumes(spark, train_path, tmp_path, monkeypatch):
     def run(folder, solver=GradientDescent(rate=0.01)):
         return training.run_loss_curve(spark, train_path, f"{tmp_path}/{folder}", SMALL, solver)

@@ -109,3 +109,12 @@ def test_model_comparison(spark, data_dir, train, job, recipe):
     both = [x @ plain.eigen(x, 2)[1] for x in (plain.standardised(fit, ddof=1), fit - fit.mean())]
     expected.append(("pca", "close", float(np.allclose(*both))))
     assert_same_rows(job(spark, data_dir), expected)
+
+
+def test_feature_ablation(spark, data_dir, train):
+    labels, expected = train.expensive, []
+    fit, test = sides(plain.prepared("scored", train))
+    for left_out in [*fit.columns, "none"]:
+        p = plain.descend(fit.drop(columns=left_out, errors="ignore"), labels).probabilities(test)
+        expected.append((left_out, plain.roc_area(p, labels), plain.log_loss(p, labels)))
+    assert_same_rows(validation.feature_ablation(spark, data_dir), expected)

@@ -1,8 +1,12 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tabwright.runtime import concurrently, scratch_folder, tune
+from tabwright.models.classifier import Classifier
+from tabwright.models.logistic import Newton
+from tabwright.plans.recipes import COMPACT
+from tabwright.runtime import concurrently, scratch_folder, temporary_table, tune
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
@@ -18,6 +22,21 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
 
+def test_a_fit_asks_for_the_shared_folder_before_it_reads_a_row():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    unreadable = SimpleNamespace(columns=[*COMPACT.inputs, "y"], sparkSession=session)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Classifier.fit(unreadable, COMPACT, "y", Newton())
+
+
+def test_a_temporary_table_leaves_nothing_behind(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with temporary_table(spark.range(3), "fleeting") as copy:
+        assert copy.count() == 3 and list(shared.glob("fleeting*"))
+    assert not list(shared.glob("fleeting*"))
+
+
 def test_tuning_respects_the_owners_choice(spark, setting):
     setting("spark.sql.codegen.hugeMethodLimit", 20_000)
     tune(spark)
