@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.support.frames import column, map_texts, staged
 from tabwright.llm.support.texts import byte_table, slice_bounds, to_bytes
+from tabwright.runtime import small_table
 
 UNDETERMINED = "und"
 
@@ -48,14 +49,16 @@ def fit_language_classifier(
     examples_per_language: int = 4_000,
     landmarks: int = 256,
     ridge: float = 0.01,
+    max_languages: int = 500,
 ) -> LanguageClassifier:
     """Learn from at most ``examples_per_language`` distinct texts of each language, chosen by hash.
 
     The ``landmarks`` are shared equally among the languages, which get at least two each. Rows
     without a language or without a letter are skipped. If none is left, no language is learned.
+    More than ``max_languages`` is an error, since the model is sent to every task.
     """
-    examples = _examples(docs, text_col, language_col, examples_per_language)
-    languages = sorted(name for (name,) in examples.select("language").distinct().collect())
+    limits = examples_per_language, max_languages
+    languages, examples = _examples(docs, text_col, language_col, *limits)
     if not languages:
         return LanguageClassifier([], np.zeros((1 << _HASH_BITS, 0), np.float32))
 
@@ -66,7 +69,8 @@ def fit_language_classifier(
 
     sums = partial(_normal_equations, bits=bits, languages=languages)
     cells = examples.mapInArrow(sums, "cell long, value double").groupBy("cell").sum("value")
-    gram, targets = np.hsplit(cells.toArrow().sort_by("cell")[1].to_numpy().reshape(size, -1), [size])
+    totals = cells.toArrow().sort_by("cell")[1].to_numpy()
+    gram, targets = np.hsplit(totals.reshape(size, -1), [size])
 
     # In the whitened Nyström features this is an ordinary, well-conditioned ridge regression.
     values, vectors = np.linalg.eigh((basis.matrix @ basis.matrix.T).astype(float))
@@ -101,20 +105,27 @@ def _with_letters(text: Column) -> Column:
     return F.when(text.rlike(r"\p{L}"), text)
 
 
-def _examples(docs: DataFrame, text_col: str, language_col: str, limit: int) -> DataFrame:
-    """``(language, text, rank)`` for each language's distinct texts with the lowest hashes."""
+def _examples(
+    docs: DataFrame, text_col: str, language_col: str, limit: int, max_languages: int
+) -> tuple[list[str], DataFrame]:
+    """The languages, and ``(language, text, rank)`` for their texts with the lowest hashes."""
     rows = docs.select(
         column(language_col).cast("string").alias("language"),
         _with_letters(column(text_col)).alias("text"),
-        F.xxhash64(column(text_col)).alias("lot"),
+        (F.xxhash64(column(text_col)) / 2.0**64 + 0.5).alias("lot"),
     ).dropna()
-    # Only hashes are ranked, and each task keeps its own lowest before they meet.
+    sizes = rows.groupBy("language").agg(F.approx_count_distinct("lot", 0.02))
+    sizes = sorted(sizes.limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
+        raise ValueError(f"there are more than {max_languages} languages; raise max_languages")
+
+    # A threshold on the hash draws a few more than are wanted, so that only those need ranking.
+    sized = F.broadcast(small_table(docs.sparkSession, sizes, "language string, size long"))
+    drawn = rows.join(sized, "language").where(F.col("lot") * F.col("size") <= 1.1 * limit + 20)
     rank = F.row_number().over(Window.partitionBy("language").orderBy("lot"))
-    lots = rows.select("language", "lot").distinct().withColumn("rank", rank)
-    highest = lots.where(F.col("rank") <= limit).groupBy("language").agg(F.max("lot").alias("last"))
-    drawn = rows.join(F.broadcast(highest), "language").where("lot <= last")
     distinct = drawn.groupBy("language", "lot").agg(F.min("text").alias("text"))
-    return staged(distinct.withColumn("rank", rank).repartition("lot"), "examples")
+    chosen = distinct.withColumn("rank", rank).where(F.col("rank") <= limit)
+    return [language for language, _ in sizes], staged(chosen.repartition("lot"), "examples")
 
 
 def _presence_blocks(texts: pa.Array) -> Iterator[np.ndarray]:

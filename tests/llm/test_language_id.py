@@ -2,7 +2,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabwright.llm.language_id import _presence, fit_language_classifier, identify_languages
+from tabwright.llm.language_id import (
+    _examples,
+    _presence,
+    fit_language_classifier,
+    identify_languages,
+)
 from tests.llm import prose
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -65,3 +70,13 @@ def test_with_all_texts_as_landmarks_it_is_exact_kernel_ridge(docs):
     exact = asked @ known.T @ np.linalg.solve(known @ known.T + 0.1 * np.eye(25), targets)
     found = identify_languages(docs(new, SCHEMA), fitted).orderBy("doc_id").collect()
     assert [row.score for row in found] == pytest.approx(exact.max(axis=1).clip(0, 1), abs=1e-4)
+
+
+def test_the_sample_is_bounded_per_language_however_many_copies_there_are(docs):
+    rows = docs([*map(example, range(500)), *[(0, "same text", "dd")] * 500], SCHEMA)
+    languages, examples = _examples(rows, "text", "lang", limit=30, max_languages=4)
+    assert languages == ["aa", "bb", "cc", "dd"]
+    sizes = dict(examples.groupBy("language").count().collect())
+    assert sizes == {"aa": 30, "bb": 30, "cc": 30, "dd": 1}
+    with pytest.raises(ValueError, match="raise max_languages"):
+        fit_language_classifier(rows, max_languages=3)
