@@ -16,7 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabwright.llm.support.arrays import scramble
 from tabwright.llm.support.frames import (
     id_and_text,
     once_each,
@@ -43,13 +42,14 @@ from tabwright.sources.files import Location
 KEY_BITS = 63
 # What an entry weighs besides its text, so that a bucket of tiny texts fills up too.
 _ENTRY_BYTES = 256
+_WAITING_BYTES = 1 << 20
 _TO_SPACES = byte_table(b"\t\n\v\f\r", lower=False)
 
 _BUCKET_FILE = pa.schema(
     {"key": pa.int64(), "text": pa.large_binary(), "keep_id": pa.int64(), "size": pa.int64()}
 )
-# The rows of one slice of input that have the same text share a ticket. Only the first of them
-# carries the text to its owner.
+# Rows that one task finds to have the same text share a ticket. Only the first of them carries the
+# text to its owner.
 _OFFER = pa.schema(
     {
         "owner": pa.int32(),
@@ -157,7 +157,7 @@ class HashIndex:
             return owner.settle(key[0].as_py(), batches)
 
         # The fixed order makes a rerun task hand out the same tickets.
-        offers = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
+        offers = texts.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text").mapInArrow(
             partial(_offer, owners=directory.owners(), key_bits=self.key_bits),
             from_arrow_schema(_OFFER),
         )
@@ -231,27 +231,47 @@ def _null_last(doc_id: int | None) -> float:
     return float("inf") if doc_id is None else doc_id
 
 
+@dataclass
+class _Ticket:
+    number: int
+    first_id: int | None
+    size: int = 1
+
+
 def _offer(
     batches: Iterable[pa.RecordBatch], owners: np.ndarray, key_bits: int
 ) -> Iterator[pa.RecordBatch]:
+    """Turn rows, which come by rising id, into offers to the owners of their texts' keys."""
     depth = len(owners).bit_length() - 1
-    tickets = count(TaskContext.get().partitionId() << 32)
+    numbers = count(TaskContext.get().partitionId() << 32)
+    tickets: dict[bytes, _Ticket] = {}
+
+    def hand_in(text: bytes) -> tuple:
+        ticket = tickets.pop(text)
+        leading = int.from_bytes(hashlib.sha256(text).digest()[:8]) >> (64 - key_bits)
+        key = leading << (KEY_BITS - key_bits)
+        owner = owners[key >> (KEY_BITS - depth)]
+        return owner, ticket.number, ticket.first_id, key, text, ticket.size
+
+    def as_batches(rows: list[tuple]) -> list[pa.RecordBatch]:
+        return [pa.record_batch(list(zip(*rows, strict=True)), schema=_OFFER)] if rows else []
+
     for batch in slices(batches):
-        ids_of = defaultdict(list)
-        texts = batch["text"].cast(pa.large_binary()).to_pylist()
+        rows, texts = [], map(_normalise, batch["text"].cast(pa.large_binary()).to_pylist())
         for doc_id, text in zip(batch["doc_id"].to_pylist(), texts, strict=True):
-            ids_of[_normalise(text)].append(doc_id)
-        rows = []
-        for (text, ids), ticket in zip(ids_of.items(), tickets, strict=False):
-            first, *copies = sorted(ids, key=_null_last)
-            leading = int.from_bytes(hashlib.sha256(text).digest()[:8]) >> (64 - key_bits)
-            key = leading << (KEY_BITS - key_bits)
-            rows.append((owners[key >> (KEY_BITS - depth)], ticket, first, key, text, len(ids)))
-            if copies:
-                # Any task can pass these on, so a huge group of copies is spread over all of them.
-                anyone = owners[scramble(np.array([ticket]))[0] % len(owners)]
-                rows += [(anyone, ticket, copy, None, None, None) for copy in copies]
-        yield pa.record_batch(list(zip(*rows, strict=True)), schema=_OFFER)
+            if ticket := tickets.get(text):
+                ticket.size += 1
+                # Any task can pass a copy on, so a huge group is spread over all of them.
+                anyone = owners[hash((ticket.number, ticket.size)) % len(owners)]
+                rows.append((anyone, ticket.number, doc_id, None, None, None))
+            else:
+                tickets[text] = _Ticket(next(numbers), doc_id)
+        # The most copied texts wait for the end of the task, so that it offers each only once.
+        by_copies = sorted(tickets, key=lambda text: -tickets[text].size)
+        weights = accumulate(len(text) + _ENTRY_BYTES for text in by_copies)
+        waiting = sum(weight <= _WAITING_BYTES for weight in weights)
+        yield from as_batches(rows + [hand_in(text) for text in by_copies[waiting:]])
+    yield from as_batches([hand_in(text) for text in list(tickets)])
 
 
 @dataclass

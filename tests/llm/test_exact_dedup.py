@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from tabwright.llm import exact_dedup
 from tabwright.llm.exact_dedup import HashIndex, drop_exact_duplicates, exact_duplicates
 from tests.llm import prose
 
@@ -58,3 +59,10 @@ def test_a_reopened_index_grows_by_doubling_and_remembers(spark, docs, tmp_path)
 
     reopened().insert(docs([(5000, "text 7")]))
     assert len({b.file for b in reopened().directory.slots} - {b.file for b in grown.slots}) == 1
+
+
+def test_groups_are_whole_across_many_small_batches(docs, setting, monkeypatch):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(exact_dedup, "_WAITING_BYTES", 600)
+    rows = [(n, f"text {n % 40 if n % 3 else 0}") for n in range(400)]
+    assert Counter(map(tuple, exact_duplicates(docs(rows)).collect())) == Counter(verdicts(rows))
