@@ -1,23 +1,22 @@
-"""One web page as a tree of block elements with a digest each, and the choice of its main text."""
+"""One web page as its text blocks, and a tree of the block elements that hold them."""
 
 from __future__ import annotations
 
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 import xxhash
 
 # HTML elements by what they mean for a page's text.
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _CONTAINERS = set(
     """address article blockquote caption center dd details div dl dt fieldset figcaption figure
     hgroup li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-_BLOCKS = _HEADINGS | _FURNITURE | _CONTAINERS
+_BLOCKS = HEADINGS | FURNITURE | _CONTAINERS
 _NOT_PROSE = {"audio", "button", "canvas", "label", "object", "select", "svg", "video"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
@@ -32,10 +31,11 @@ _ENDED_BY = {
 # Words in a class, id or role that mark what surrounds an article.
 _FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog disqus footer masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies share
-    sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead
+    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
+    share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_SITE_HEADERS = ({"header"}, {"site", "header"}, {"main", "header"}, {"global", "header"})
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -51,37 +51,49 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*"
 
 @dataclass(eq=False)
 class Element:
-    """A block element, which holds the page's text blocks from ``start`` up to ``end``."""
+    """A block element, which holds the page's text blocks from ``start`` up to ``end``.
+
+    ``digest`` is a hash of its parent's tag and of all the tags and text in its subtree.
+    ``holds_content`` says whether it is or contains a headline or the main part of the page.
+    """
 
     tag: str
     parent: Element | None
     start: int
     end: int = 0
+    attributes: dict[str, str] = field(default_factory=dict)
     is_furniture: bool = False
-    is_plain: bool = True
     in_article: bool = False
     holds_content: bool = False
     digest: int = 0
     parts: list[str] = field(default_factory=list)
 
 
+@dataclass
+class Block:
+    """Text between two block boundaries, the tag that it stands in, and if it is mostly links."""
+
+    text: str
+    tag: str
+    is_links: bool
+
+
 class Outline:
-    """The text ``blocks`` of a page in order, and the ``elements`` that hold any, children first.
+    """The ``blocks`` of a page in order, and the ``elements`` that hold any, children first.
 
     Broken markup is read leniently, in time proportional to its length and without recursion.
     """
 
     def __init__(self, markup: str | None) -> None:
-        self.blocks: list[str] = []
+        self.blocks: list[Block] = []
         self.elements: list[Element] = []
-        self._link_blocks: set[int] = set()
         self._current = Element("", None, 0)
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
         self._muted_by, self._muted_depth = "", 0
 
-        parts = _MARKUP.split((markup or "").removeprefix("\ufeff"))
+        parts = _MARKUP.split((markup or "").removeprefix("\N{BYTE ORDER MARK}"))
         self._text(parts[0])
         for slash, tag, attributes, text in zip(*(parts[k::5] for k in (2, 3, 4, 5)), strict=True):
             if slash:
@@ -94,103 +106,18 @@ class Outline:
         while self._current.parent:
             self._close()
 
-    def subtree_digests(self) -> list[int]:
-        """The distinct digests of the elements that are not already known to be furniture."""
-        live = self._sizes(self._furniture())
-        return sorted({e.digest for e in self.elements if live[e.end] > live[e.start]})
-
-    def main_text(self, template: Mapping[int, bool]) -> str:
-        """The article's blocks, given the digests of the site's recurring subtrees.
-
-        ``template`` says for each whether it is on nearly every page. If it is not, a plain
-        paragraph inside the article stays, since articles may quote the same sentence.
-        """
-        recurring = [element for element in self.elements if element.digest in template]
-        removed = self._furniture() + [each for each in recurring if template[each.digest]]
-        holders = self._article_holders(self._sizes(removed))
-        inside = self._covered(holders)
-        for each in recurring:
-            is_quoted = each.is_plain and each.tag != "div" and inside[each.start]
-            if not is_quoted and not each.holds_content:
-                removed.append(each)
-        gone = self._covered(removed)
-        keep_links = any(holder.tag == "article" for holder in holders)
-        return "\n\n".join(
-            block
-            for at, block in enumerate(self.blocks)
-            if (inside[at] or not holders)
-            and not gone[at]
-            and (keep_links or at not in self._link_blocks)
-        )
-
-    def _furniture(self) -> list[Element]:
-        """The elements that say they are no content, but for wrappers around the whole article."""
-        sizes = self._sizes([])
-        return [
-            each
-            for each in self.elements
-            if each.is_furniture
-            and not (
-                each.holds_content
-                and each.tag in ("div", "form", "section")
-                and 2 * (sizes[each.end] - sizes[each.start]) > sizes[-1]
-            )
-        ]
-
-    def _article_holders(self, live: list[int]) -> list[Element]:
-        """The sizeable articles, or else the smallest element with the headline and much text."""
-
-        def size(element: Element) -> int:
-            return live[element.end] - live[element.start]
-
-        def with_text(tag: str) -> list[Element]:
-            return [each for each in self.elements if each.tag == tag and size(each)]
-
-        if articles := with_text("article"):
-            largest = max(map(size, articles))
-            return [each for each in articles if each.holds_content or 3 * size(each) >= largest]
-        if mains := with_text("main"):
-            return mains
-        for headline in with_text("h1")[:1]:
-            holder, rest = headline.parent, live[-1] - size(headline)
-            while holder.parent and 2 * (size(holder) - size(headline)) < rest:
-                holder = holder.parent
-            return [holder] if holder.parent else []
-        return []
-
-    def _covered(self, elements: Iterable[Element]) -> list[bool]:
-        covered, reach = [False] * len(self.blocks), 0
-        for start, end in sorted((element.start, element.end) for element in elements):
-            start, reach = max(start, reach), max(end, reach)
-            covered[start:reach] = [True] * (reach - start)
-        return covered
-
-    def _sizes(self, removed: Iterable[Element]) -> list[int]:
-        """The running total of the characters in blocks that are not removed."""
-        sizes = [0]
-        for block, is_gone in zip(self.blocks, self._covered(removed), strict=True):
-            sizes.append(sizes[-1] + (0 if is_gone else len(block)))
-        return sizes
-
     def _text(self, text: str) -> None:
         if not self._muted_depth:
             self._pieces.append(_decode_references(text) if "&" in text else text)
             if self._in_link:
-                self._link_chars += len(text.strip())
+                self._link_chars += len(self._pieces[-1].strip())
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
                 self._close()
-            parent = self._current
-            self._current = element = Element(tag, parent, len(self.blocks))
-            self._open[tag] += 1
-            element.in_article = parent.in_article or tag in ("article", "main")
-            element.holds_content = tag in ("h1", "main")
-            element.is_plain = not attributes
-            is_headline = tag == "header" and parent.in_article
-            element.is_furniture = (tag in _FURNITURE and not is_headline) or _marked(attributes)
+            self._enter(tag, _read_attributes(attributes))
         elif tag == "br":
             self._text(" ")
         elif tag == "hr":
@@ -199,7 +126,7 @@ class Outline:
             return
         elif self._muted_depth:
             self._muted_depth += tag == self._muted_by
-        elif tag in _NOT_PROSE or _marked(attributes):
+        elif tag in _NOT_PROSE or _is_marked(_read_attributes(attributes), in_article=True):
             self._muted_by, self._muted_depth = tag, int(attributes != "/")
         elif tag == "a":
             self._in_link = True
@@ -217,14 +144,30 @@ class Outline:
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                if self._link_chars > 0.8 * len(text) and self._current.tag not in _HEADINGS:
-                    self._link_blocks.add(len(self.blocks))
-                self.blocks.append(text)
+                tag = self._current.tag
+                is_links = self._link_chars > 0.6 * len(text) and tag != "h1"
+                self.blocks.append(Block(text, tag, is_links))
                 self._current.parts.append(text)
             self._pieces.clear()
         # An inline element that is never closed must not swallow the rest of the page.
         self._link_chars = self._muted_depth = 0
 
+    def _enter(self, tag: str, attributes: dict[str, str]) -> None:
+        parent = self._current
+        is_furniture = tag in FURNITURE and not (tag == "header" and parent.in_article)
+        # A heading's id is usually made from its own words.
+        is_marked = tag not in HEADINGS and _is_marked(attributes, parent.in_article)
+        self._open[tag] += 1
+        self._current = Element(
+            tag,
+            parent,
+            start=len(self.blocks),
+            attributes=attributes,
+            is_furniture=is_furniture or is_marked,
+            in_article=parent.in_article or tag in ("article", "main"),
+            holds_content=tag in ("h1", "main"),
+        )
+
     def _close(self) -> Element:
         element, parent = self._current, self._current.parent
         self._current, self._in_link = parent, False
@@ -241,18 +184,21 @@ class Outline:
 
 def _decode_references(text: str) -> str:
     # Python refuses to read a number of thousands of digits, which is no character anyway.
-    return html.unescape(re.sub(r"&#\d{20,};?", "\ufffd", text))
+    return html.unescape(re.sub(r"&#\d{20,};?", "\N{REPLACEMENT CHARACTER}", text))
+
+
+def _read_attributes(text: str) -> dict[str, str]:
+    return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(text)}
 
 
-def _marked(attributes: str) -> bool:
+def _is_marked(attributes: dict[str, str], in_article: bool) -> bool:
     """Whether an element's attributes hide it or name it as furniture."""
-    if not attributes:
-        return False
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values)
+    for name, value in attributes.items():
         if name in ("class", "id", "role"):
-            words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE_CLASS.sub("", value))
-            if not _FURNITURE_WORDS.isdisjoint(map(str.lower, words)):
+            # Digits may end a word, but letters among digits are a generated name's.
+            found = re.findall(r"[A-Z]?[a-z\d]+|[A-Z]+", _DESCRIPTIVE_CLASS.sub("", value))
+            words = {re.sub(r"\d\Z", "", word).lower() for word in found}
+            if words & _FURNITURE_WORDS or (words in _SITE_HEADERS and not in_article):
                 return True
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             return True

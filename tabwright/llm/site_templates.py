@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.llm.main_text import main_text, subtree_digests
 from tabwright.llm.page_outline import Outline
 from tabwright.llm.support.frames import column, salted_join, staged
 
@@ -107,8 +108,8 @@ def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contents, digests = [], []
         for markup in batch["html"]:
             outline = Outline(markup.as_py())
-            contents.append(xxhash.xxh3_64_intdigest(outline.main_text({}).encode()) >> 1)
-            digests.append(outline.subtree_digests())
+            contents.append(xxhash.xxh3_64_intdigest(main_text(outline, {}).encode()) >> 1)
+            digests.append(subtree_digests(outline))
         yield pa.record_batch(
             {
                 "host": batch["host"],
@@ -123,5 +124,5 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for markup, entries in zip(batch["html"], batch["template"], strict=True):
             template = {entry["digest"]: entry["nearly_all"] for entry in entries.as_py() or []}
-            texts.append(Outline(markup.as_py()).main_text(template))
+            texts.append(main_text(Outline(markup.as_py()), template))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

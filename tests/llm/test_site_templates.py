@@ -5,11 +5,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabwright.llm import site_templates
+from tabwright.llm.main_text import main_text, subtree_digests
 from tabwright.llm.page_outline import Outline
 from tabwright.llm.site_templates import extract_main_text, learn_templates
 from tests.llm import prose
 
 SCHEMA = "page_id long, url string, html string"
+PIECES = '<p> </p> <div </div> <li> <h1> <a> <!-- > " = &#0; &#xD800; x <svg> <article>'.split()
 
 
 @pytest.mark.parametrize(
@@ -24,20 +26,24 @@ SCHEMA = "page_id long, url string, html string"
         ("<form><div class='sidebar-layout'><h1>t</h1><p>body text</p></div></form>", ["t", "body text"]),
         ("<div><a href=/>home</a></div><div><h1>t</h1><p>body text</div><div>rest", ["t", "body text"]),
         ("<main><p>x</p><p hidden>y</p><section class=comments><article>a long remark", ["x"]),
+        ("<article class=comments-open><h1>t</h1><h2 id=related-work>r</h2>x", ["t", "r", "x"]),
+        ("<div id=header>site</div><div class=c3ad91>x</div><div class=ad2>buy</div>", ["x"]),
+        ("<article>x<div><h3>2 Comments</h3><p>a remark</div></article>", ["x"]),
+        ("<div><h1>t</h1>x</div><div>" + "<div><p>name<p>a long remark</div>" * 2, ["t", "x"]),
         ("<nav>only a menu</nav>", []),
         ("no markup at all", ["no markup at all"]),
         pytest.param("<div>" * 20_000 + "deep", ["deep"], id="deeply nested"),
     ],
 )
 def test_single_pages(markup, blocks):
-    assert Outline(markup).main_text({}) == "\n\n".join(blocks)
+    assert main_text(Outline(markup), {}) == "\n\n".join(blocks)
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div </div> <li> <h1> <a> <!-- > \" = &#0; &#xD800; x <svg>".split())))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_broken_markup_never_fails(pieces):
     outline = Outline("".join(pieces))
-    outline.main_text(dict.fromkeys(outline.subtree_digests()[::2], False)).encode()
+    main_text(outline, dict.fromkeys(subtree_digests(outline)[::2], False)).encode()
 
 
 def opaque_page(n, site):
