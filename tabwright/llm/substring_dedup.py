@@ -22,6 +22,9 @@ from tabwright.llm.support.arrays import runs, scramble
 from tabwright.llm.support.frames import id_and_text, staged
 from tabwright.llm.support.texts import slices, to_bytes
 
+# About 20 words. Stock phrases stay below this, and passages of 50 words nearly always reach it.
+MIN_SPAN_BYTES = 128
+
 # A 16-bit gear hash has forgotten a byte after 16 more.
 _WINDOW = 16
 _GEAR = (scramble(np.arange(256)) >> 48).astype(np.uint16)
@@ -79,7 +82,7 @@ def repeated_spans(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    min_span_bytes: int = 96,
+    min_span_bytes: int = MIN_SPAN_BYTES,
     chunker: Chunker = Chunker(),
 ) -> DataFrame:
     """Return ``(doc_id, shared_spans, removed_spans)`` for documents that have a repeated chunk.
@@ -115,7 +118,7 @@ def remove_repeated_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    min_span_bytes: int = 96,
+    min_span_bytes: int = MIN_SPAN_BYTES,
     chunker: Chunker = Chunker(),
 ) -> DataFrame:
     """Keep the first occurrence of each repeated passage and cut the others out.

@@ -60,7 +60,7 @@ def test_licence_lines_are_found(spark, corpus_dir, documents):
 def test_later_copies_lose_their_text(spark, corpus_dir, documents):
     found, seen = prose.by_id(jobs.substring_dedup(spark, corpus_dir)), set()
     for doc_id, row in sorted(documents.items()):
-        assert found[doc_id].text == "" or row.text not in seen or len(row.text) < 96
+        assert found[doc_id].text == "" or row.text not in seen or len(row.text) < 128
         seen.add(row.text)
 
 

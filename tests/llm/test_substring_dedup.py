@@ -38,7 +38,7 @@ def test_it_matches_a_plain_scan_with_a_set_of_chunks(docs):
     for text in texts:
         marked = [(chunk in seen, seen.add(chunk), chunk) for chunk in chunks(text)]
         pieces = [(old, b"".join(m[2] for m in run)) for old, run in groupby(marked, lambda m: m[0])]
-        expected.append(b"".join(p for old, p in pieces if not old or len(p) < 96).decode())
+        expected.append(b"".join(p for old, p in pieces if not old or len(p) < 128).decode())
 
     found = prose.by_id(remove_repeated_passages(docs(enumerate(texts))))
     assert [found[n].text for n in range(len(texts))] == expected
