@@ -64,7 +64,7 @@ class Boosting:
         return forest
 
     def _edges(self, values: np.ndarray) -> np.ndarray:
-        """The upper edges of a feature's bins, which lie between its values. The last is infinite."""
+        """The upper edges of a feature's bins, between its values. The last is infinite."""
         distinct = np.unique(values)
         edges = (distinct[1:] + distinct[:-1]) / 2
         if len(edges) >= self.bins:

@@ -1,10 +1,10 @@
 """Exact deduplication through an extendible-hash index that lives in shared files.
 
-A text's key is the start of its SHA-256 digest. The directory maps the first ``depth`` bits of a key
-to a bucket, which is one Parquet file of texts. Each bucket's range of keys has one owner task. It
-chains the texts that share a key, tells them apart by their bytes and splits a bucket that has grown
-too large; the directory doubles when a split needs one more bit than it has. Buckets that a batch
-does not touch are neither read nor written, so later batches can be added to the same index.
+A text's key is the start of its SHA-256 digest. The directory maps the first ``depth`` bits of a
+key to a bucket, which is one Parquet file of texts. Each bucket's range of keys has one owner task.
+It chains the texts that share a key, tells them apart by their bytes and splits a bucket that has
+grown too large; the directory doubles when a split needs one more bit than it has. Buckets that a
+batch does not touch are neither read nor written, so later batches can be added to the same index.
 """
 
 from __future__ import annotations

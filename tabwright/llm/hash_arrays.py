@@ -1,9 +1,9 @@
 """Read-only tables from 64-bit hashes to a few integers, as sorted arrays in mapped files.
 
-A table is split into shards, each one file. Within a shard, the keys are sorted and cut into buckets
-of about 16 by their leading bits, so only 32 further bits of each need to be stored. An absent key is
-taken for a present one about once in 200 million lookups. Rows of values repeat a lot, so each key
-holds only the number of its row in the shard's list of distinct rows.
+A table is split into shards, each one file. Within a shard, the keys are sorted and cut into
+buckets of about 16 by their leading bits, so only 32 further bits of each need to be stored. An
+absent key is taken for a present one about once in 200 million lookups. Rows of values repeat a
+lot, so each key holds only the number of its row in the shard's list of distinct rows.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from tabwright.llm.support.shared_files import memory_map, write_new
 
 
 def _split(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's bucket and its stored bits. They are hashed anew, as a shard's keys start alike."""
+    """Each key's bucket and stored bits. They are hashed anew, as a shard's keys start alike."""
     leading = scramble(keys) >> (32 - bits)
     return (leading >> 32).astype(np.int64), leading.astype(np.uint32)
 
 
 def write_shard(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
-    """Store distinct keys, where ``values[:, i]`` belongs to ``keys[i]``. Returns the file's name."""
+    """Store distinct keys, each with a column of ``values``, and return the file's name."""
     order = np.argsort(scramble(keys))
     bits = (len(keys) // 16).bit_length()
     buckets, stored = _split(keys[order], bits)
@@ -72,7 +72,7 @@ class _Shard:
 
 
 class HashArrays:
-    """A table whose key ``k`` is in ``files[shard_of(k, len(files))]``. Files are mapped on demand."""
+    """A table whose key ``k`` is in ``files[shard_of(k, len(files))]``, mapped on demand."""
 
     def __init__(self, folder: str, files: Sequence[str | None], width: int) -> None:
         self.folder, self.files, self.width = folder, files, width

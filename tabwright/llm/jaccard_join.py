@@ -1,12 +1,13 @@
 """Grouping near copies by an exact Jaccard self-join on word shingles.
 
-This is a grouped prefix join (Bouros, Ge and Mamoulis, 2012). Documents with the same size and prefix
-collapse into one group. Groups whose prefixes share a token are paired and filtered by length and
-position. Only then are their members expanded and verified against their whole shingle sets.
-
-A family of n near copies has n² links, of which n settle its component. So each group is first tried
-against one hub per token. After that, only documents in different components are paired, and that
-goes on until no candidate is left. The components are those of the full join.
+This is a grouped prefix join (Bouros, Ge and Mamoulis, 2012). Documents with the same size and
+prefix collapse into one group. Groups whose prefixes share a token are paired and filtered by
+length and position. Only then are their members expanded and verified against their whole shingle
+sets.
+
+A family of n near copies has n² links, of which n settle its component. So each group is first
+tried against one hub per token. After that, only documents in different components are paired, and
+that goes on until no candidate is left. The components are those of the full join.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ class JaccardJoin:
 
     The other settings only divide the work. A task counts the shingles of ``shard_bytes`` of text
     at a time. A token's documents are paired in tiles of about ``tile_rows`` a side. A tile first
-    offers each document's ``partners`` likeliest candidates, and eight times as many in each further
-    pass for as long as any were held back.
+    offers each document's ``partners`` likeliest candidates, and eight times as many in each
+    further pass for as long as any were held back.
     """
 
     width: int = 5
@@ -172,7 +173,9 @@ class JaccardJoin:
             .join(sets, "doc_id")
             .join(sets.toDF("other_id", "other_shingles"), "other_id")
         )
-        return both.mapInArrow(partial(_verify, threshold=self._ratio), "doc_id long, other_id long")
+        return both.mapInArrow(
+            partial(_verify, threshold=self._ratio), "doc_id long, other_id long"
+        )
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -273,7 +276,9 @@ class _Tiles:
 
     def __init__(self, batch: pa.RecordBatch, threshold: Fraction) -> None:
         self.threshold = threshold
-        self.rows = {name: batch[name].to_numpy() for name in batch.column_names if name != "bitmap"}
+        self.rows = {
+            name: batch[name].to_numpy() for name in batch.column_names if name != "bitmap"
+        }
         bitmaps = np.frombuffer(b"".join(batch["bitmap"].to_pylist()), np.uint64)
         self.bitmaps = bitmaps.reshape(-1, BITMAP_WORDS)
         self.firsts, self.counts = runs(
@@ -304,7 +309,7 @@ class _Tiles:
             i, j = i + self.firsts[a[pair]], j + self.firsts[b[pair]]
             is_open = (i < j) & (component[i] != component[j])
             i, j = i[is_open], j[is_open]
-            flipped = np.bitwise_count(self.bitmaps[i] ^ self.bitmaps[j]).sum(axis=1, dtype=np.int64)
+            flipped = np.bitwise_count(self.bitmaps[i] ^ self.bitmaps[j]).sum(axis=1, dtype=int)
             differing, sizes = flipped + n_unique[i] + n_unique[j], size[i] + size[j]
             passed = _reaches((sizes - differing) // 2, sizes, self.threshold)
             yield np.stack([i, differing, j])[:, passed]

@@ -1,7 +1,7 @@
 """Each corpus operator with its usual settings, applied to the tables of a data folder.
 
-The folder holds Parquet tables named ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+The folder holds Parquet tables named ``documents`` (doc_id, text, lang, source), ``labels``
+(doc_id, toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 """
 
 from __future__ import annotations

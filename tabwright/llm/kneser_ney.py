@@ -1,10 +1,10 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998).
 
-Spark counts the words and then the n-grams, from the longest down, with one shuffle per length. Each
-n-gram goes to the shard of its own hash after being summed within its task, so a very common word or
-context overloads no task. Nothing is pruned. The counts are stored as sorted hash arrays, which the
-scoring tasks map into memory; scoring needs no shuffle. The model takes about as much room as its
-training text, and every scoring machine reads all of it.
+Spark counts the words and then the n-grams, from the longest down, with one shuffle per length.
+Each n-gram goes to the shard of its own hash after being summed within its task, so a very common
+word or context overloads no task. Nothing is pruned. The counts are stored as sorted hash arrays,
+which the scoring tasks map into memory; scoring needs no shuffle. The model takes about as much
+room as its training text, and every scoring machine reads all of it.
 """
 
 from __future__ import annotations
@@ -49,10 +49,11 @@ _SCORED_BYTES = 4 << 20
 class KneserNey:
     """Where a model's tables are, and its few global numbers.
 
-    ``files[0]`` are the shards of the vocabulary, which maps a word to its count and id. ``files[n]``
-    are those of the n-grams. The longest n-grams have their count. The others have the number of
-    distinct words before them and then, as a context, the total count of what follows and how many
-    followers have a count of one, two and more. ``root`` holds these four for the empty context.
+    ``files[0]`` are the shards of the vocabulary, which maps a word to its count and id.
+    ``files[n]`` are those of the n-grams. The longest n-grams have their count. The others have the
+    number of distinct words before them and then, as a context, the total count of what follows and
+    how many followers have a count of one, two and more. ``root`` holds these four for the empty
+    context.
     """
 
     folder: str
@@ -225,7 +226,7 @@ class _StoreShards:
         return steps.groupBy("shard").applyInArrow(run, _STEP_SCHEMA)
 
     def _run(self, rows: pa.Table) -> pa.Table:
-        """Return earlier steps' reports, this step's own, and blocks for the next shorter n-grams."""
+        """Return earlier steps' reports, this one's, and blocks for the next shorter n-grams."""
         output = [rows.filter(rows["report"].is_valid())]
         if len(blocks := rows["block"].drop_null()):
             shard, records = rows["shard"][0].as_py(), gather(blocks)

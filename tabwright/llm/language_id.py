@@ -2,8 +2,8 @@
 
 The blended-spectrum presence kernel counts the byte n-grams, of lengths one to four, that two texts
 both hold, scaled so that a text has similarity 1 with itself (Popescu and Ionescu, 2013). A Nyström
-approximation expresses every text by its similarity to a few landmark texts. One ridge regression per
-language, against all the rest, is then solved from normal equations that Spark adds up.
+approximation expresses every text by its similarity to a few landmark texts. One ridge regression
+per language, against all the rest, is then solved from normal equations that Spark adds up.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ _LETTERS = byte_table([*range(32), *(string.digits + string.punctuation).encode(
 class LanguageClassifier(NamedTuple):
     """``weights`` has one row per hashed n-gram and one column per language.
 
-    A prediction is ``presence @ landmarks.T @ coefficients``. The last two are multiplied in advance.
+    A prediction is ``presence @ landmarks.T @ coefficients``. The last two are multiplied in
+    advance.
     """
 
     languages: list[str]
@@ -89,8 +90,9 @@ def identify_languages(
     """Return ``(doc_id, language, score)`` for every row, from its whole text alone.
 
     ``score`` is the winning language's regression output, which aims at 1, cut to lie from 0 to 1.
-    A tie goes to the language that sorts first. A text that is null or has no letter is ``und`` with
-    score 0, as is every text if no language was learned. Ids, null or repeated, are only passed on.
+    A tie goes to the language that sorts first. A text that is null or has no letter is ``und``
+    with score 0, as is every text if no language was learned. Ids, null or repeated, are only
+    passed on.
     """
     text = _with_letters(column(text_col))
     found = map_texts(partial(_predict, model=model), "language string, score double", text)

@@ -1,8 +1,9 @@
 """Recognising licences by the digest of their canonical text, in Spark SQL expressions alone.
 
-The canonical form follows the SPDX matching guidelines. Case, white space, punctuation, comment marks,
-list numbers, copyright lines and regional spellings make no difference; every other letter and digit
-does. Known and scanned texts pass through the same expressions and are hash-joined on their SHA-256.
+The canonical form follows the SPDX matching guidelines. Case, white space, punctuation, comment
+marks, list numbers, copyright lines and regional spellings make no difference; every other letter
+and digit does. Known and scanned texts pass through the same expressions and are hash-joined on
+their SHA-256.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ _MAX_BROADCAST_DIGESTS = 200_000
 
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue as ``(license, category, text)``. Union it with your own to extend it."""
+    """The built-in catalogue as ``(license, category, text)``, to which you can add your own."""
     entries = F.from_json(F.lit(json.dumps(list(catalogue()))), "array<array<string>>")
     rows = spark.range(1, numPartitions=1).select(F.explode(entries).alias("entry"))
     return rows.selectExpr("entry[0] AS license", "entry[1] AS category", "entry[2] AS text")
@@ -136,6 +137,6 @@ def _canonical_lines(text: Column) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    """The one equivalent of two words is settled last, since a line break may stand between them."""
+    """The one equivalent of two words comes last, since a line break may stand between them."""
     joined = F.replace(lines, F.lit("\n"), F.lit(""))
     return F.sha2(F.replace(joined, F.lit("copyrightowner"), F.lit("copyrightholder")), 256)

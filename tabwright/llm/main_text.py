@@ -84,8 +84,8 @@ def _headline_holder(
 ) -> list[Element]:
     """The smallest element with the headline and half of the page's prose, if there is one.
 
-    What looks like a box beside the article is no prose: links, a section under a recurring heading,
-    and a run of like items with bylines.
+    What looks like a box beside the article is no prose: links, a section under a recurring
+    heading, and a run of like items with bylines.
     """
     titled = {each.start for each in recurring if each.tag in HEADINGS}
     boxes = [each for each in page.elements if each.start in titled] + _bylined_items(page)

@@ -1,12 +1,13 @@
 """Interleaving sources in target proportions, by Pfair scheduling (Baruah and others, 1996).
 
 Each source's documents are shuffled and cut into blocks. Block j of a source with weight w may not
-run before slot ``floor(j / w)`` and must run before slot ``ceil((j + 1) / w)``. Each slot goes to the
-released block with the earliest deadline. After any number t of slots, every source has then had
-``w * t`` blocks to within less than one.
+run before slot ``floor(j / w)`` and must run before slot ``ceil((j + 1) / w)``. Each slot goes to
+the released block with the earliest deadline. After any number t of slots, every source has then
+had ``w * t`` blocks to within less than one.
 
-Weights are whole shares of a period, so the schedule repeats. One period is worked out by a SQL fold,
-and each block finds its slot from that by arithmetic. Everything runs as Spark SQL expressions.
+Weights are whole shares of a period, so the schedule repeats. One period is worked out by a SQL
+fold, and each block finds its slot from that by arithmetic. Everything runs as Spark SQL
+expressions.
 """
 
 from __future__ import annotations
@@ -65,8 +66,8 @@ def mix_sources(
     - ``block``, ``release``, ``deadline``, ``slot``: the row's block within its source, the slots
       ``[release, deadline)`` in which that may run, and the one in which it does.
     - ``position``: a unique number to order the rows by.
-    - ``in_mix``: whether the slot comes before any source runs out. The weights hold for these rows.
-      The others continue the schedule with the slots of exhausted sources left empty.
+    - ``in_mix``: whether the slot comes before any source runs out. The weights hold for these
+      rows. The others continue the schedule with the slots of exhausted sources left empty.
 
     A row whose source has no positive weight is not ``in_mix``, and has null in the other columns.
     Equal deadlines go to the source whose name sorts first. Repeated rows and null ids get a place
@@ -135,7 +136,7 @@ def _deadline(block: Column, share: Column, period: int) -> Column:
 
 
 def _one_period(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """``(offset, lane, turn)``: which of a lane's blocks in the period runs in each of its slots."""
+    """``(offset, lane, turn)``: which block of which lane runs in each slot of the period."""
     period = sum(shares)
 
     def state(given: Column, order: Column) -> Column:
@@ -166,7 +167,8 @@ def _one_period(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
 def _ranked(rows: DataFrame) -> DataFrame:
     """Add each row's ``rank`` in its lane by lot, without a task that sees a whole lane.
 
-    Lots are cut into ranges. A row's rank is its rank in its range, plus the rows of earlier ranges.
+    Lots are cut into ranges. A row's rank is its rank in its range, plus the rows of earlier
+    ranges.
     """
     bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
     rows = rows.withColumn("range", F.shiftright("lot", 64 - bits))

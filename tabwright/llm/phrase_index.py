@@ -1,8 +1,9 @@
 """A positional inverted index of a corpus, with exact phrase and proximity search.
 
-The index is split by document into segments of bounded size, each a row of a Parquet table. A segment
-holds its own dictionary and, for each term, the sorted positions at which it stands. So building and
-searching need no shuffle, and the postings of the commonest word are spread as evenly as any others.
+The index is split by document into segments of bounded size, each a row of a Parquet table. A
+segment holds its own dictionary and, for each term, the sorted positions at which it stands. So
+building and searching need no shuffle, and the postings of the commonest word are spread as evenly
+as any others.
 """
 
 from __future__ import annotations
@@ -91,7 +92,8 @@ class PhraseIndex:
         words stand in order, with at most ``slop`` other words between them in all. Matches of one
         query that overlap are merged.
 
-        The queries go to the tasks in blocks of about ``block_bytes``, one pass over the index each.
+        The queries go to the tasks in blocks of about ``block_bytes``, one pass over the index
+        each.
         """
         if slop < 0 or (window is not None and window < 1):
             raise ValueError("slop must not be negative and window must be positive")

@@ -4,8 +4,8 @@ Shingles are ordered by the number of documents that hold them, counted over the
 shingle that only one document holds comes first and can match nothing, so it is only counted. Most
 documents have a prefix made of such shingles alone, and take no further part in a join.
 
-Shingles travel as tokens: a shard number and 32 more bits of their hash. Two shingles with one token
-merely look commoner than they are, which can add candidates but never lose one.
+Shingles travel as tokens: a shard number and 32 more bits of their hash. Two shingles with one
+token merely look commoner than they are, which can add candidates but never lose one.
 """
 
 from __future__ import annotations
@@ -113,7 +113,9 @@ def _count(blocks: pa.Table, shards: int) -> pa.RecordBatch:
 def _cut_prefixes(blocks: pa.Table, threshold: Fraction) -> pa.Table:
     records = gather(blocks["block"])
     _, which, n_shared = np.unique(records[0], return_inverse=True, return_counts=True)
-    ids, sizes, counts, tokens = records[:, n_shared[which] >= _least_overlap(records[1], threshold)]
+    ids, sizes, counts, tokens = records[
+        :, n_shared[which] >= _least_overlap(records[1], threshold)
+    ]
     order = np.lexsort((tokens, counts, ids))
     ids, sizes, tokens = ids[order], sizes[order], tokens[order]
 

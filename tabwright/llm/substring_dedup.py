@@ -53,7 +53,9 @@ class Chunker:
 
     def __post_init__(self) -> None:
         if not _WINDOW <= self.min_bytes <= self.max_bytes - 4 or not 1 <= self.cut_bits <= 12:
-            raise ValueError(f"need {_WINDOW} <= min_bytes <= max_bytes - 4 and 1 <= cut_bits <= 12")
+            raise ValueError(
+                f"need {_WINDOW} <= min_bytes <= max_bytes - 4 and 1 <= cut_bits <= 12"
+            )
 
     def cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
         """The offsets of the chunks of texts that lie end to end."""

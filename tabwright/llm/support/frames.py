@@ -39,7 +39,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def shards_for(spark: SparkSession, text_bytes: int, shard_bytes: int) -> int:
-    """Enough shards that none stands for more than ``shard_bytes`` of text, or leaves cores idle."""
+    """Enough shards that none stands for over ``shard_bytes`` of text and no core is idle."""
     busy = min(spark.sparkContext.defaultParallelism, text_bytes // _SMALLEST_SHARD_BYTES)
     return max(1, busy, math.ceil(text_bytes / shard_bytes))
 
@@ -97,7 +97,10 @@ def once_each(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def map_texts(
-    compute: Callable[[pa.Array], pa.Array], returns: str, text: Column, max_bytes: int = SLICE_BYTES
+    compute: Callable[[pa.Array], pa.Array],
+    returns: str,
+    text: Column,
+    max_bytes: int = SLICE_BYTES,
 ) -> Column:
     """Apply a function of many texts to a column, a bounded amount of text at a time."""
 

@@ -1,9 +1,9 @@
 """Scoring toxicity by gradient-boosted trees over dense features, with isotonic calibration.
 
-Besides a short built-in list, the lexicons are learned: they are the words and stems that stand mostly
-in toxic examples. The trees must see how such a lexicon does on texts that it was not learned from.
-So the examples are cut into folds, and each fold gets its features from the other folds' lexicon.
-The calibration is likewise fitted to margins from trees that did not see the fold.
+Besides a short built-in list, the lexicons are learned: they are the words and stems that stand
+mostly in toxic examples. The trees must see how such a lexicon does on texts that it was not
+learned from. So the examples are cut into folds, and each fold gets its features from the other
+folds' lexicon. The calibration is likewise fitted to margins from trees that did not see the fold.
 """
 
 from __future__ import annotations
@@ -61,10 +61,13 @@ def fit_toxicity(
     """Learn from the documents that have a label, or from ``max_examples`` of them chosen by hash.
 
     Only the examples' features, and at most 50,000 terms, reach the Spark driver. Copies and most
-    near copies of an example count once. Null ids and labels are skipped, and an id with both labels
-    is toxic. With examples of one class, every text gets that class; with none, every score is 0.
+    near copies of an example count once. Null ids and labels are skipped, and an id with both
+    labels is toxic. With examples of one class, every text gets that class; with none, every score
+    is 0.
     """
-    examples = _examples(id_and_text(docs, id_col, text_col), labels, id_col, label_col, max_examples)
+    examples = _examples(
+        id_and_text(docs, id_col, text_col), labels, id_col, label_col, max_examples
+    )
     *fold_terms, all_terms = _learn_terms(examples)
     featurize = partial(_fold_features, featurizers=list(map(Featurizer, fold_terms)))
     table = examples.mapInArrow(featurize, "family long, fold int, toxic int, x array<double>")
@@ -196,6 +199,8 @@ def _fold_features(
     for batch in slices(batches):
         for fold, featurize in enumerate(featurizers):
             if len(part := batch.filter(batch["fold"].to_numpy() == fold)):
-                x = pa.FixedSizeListArray.from_arrays(featurize(part["text"]).ravel(), len(FEATURES))
+                x = pa.FixedSizeListArray.from_arrays(
+                    featurize(part["text"]).ravel(), len(FEATURES)
+                )
                 labelled = part.select(["family", "fold", "toxic"])
                 yield labelled.append_column("x", x.cast(pa.list_(pa.float64())))

@@ -134,7 +134,9 @@ class Featurizer:
         np.maximum.at(proximity, rows[insults], 1 / (1 + distances))
         sizes = pc.utf8_length(tokens).to_numpy()
         letters = places(sizes == 1)
-        third_in_a_row = (letters[2:] - letters[:-2] == 2) & (rows[letters[2:]] == rows[letters[:-2]])
+        third_in_a_row = (letters[2:] - letters[:-2] == 2) & (
+            rows[letters[2:]] == rows[letters[:-2]]
+        )
         marked = {
             "second_person": pronouns,
             "aimed_insult": insults[distances <= _NEARBY_WORDS],

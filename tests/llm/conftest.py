@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own working columns and results.
-CLASHING = """block bucket component count digest end group host key lane lot owner position rank row
-    salt score shard size slot start token x _""".split()
+CLASHING = """block bucket component count digest end group host key lane lot owner position rank
+    row salt score shard size slot start token x _""".split()
 
 
 @pytest.fixture(scope="session")

@@ -22,7 +22,9 @@ def verdicts(rows):
 
 def test_odd_rows(docs):
     long = prose.text(0, 50_000)
-    rows = [(1, "a b"), (2, "a \t\r\n b"), (3, " a b"), (4, "A b"), (5, "a\xa0b"), (7, None), (6, "")]
+    rows = [
+        (1, "a b"), (2, "a \t\r\n b"), (3, " a b"), (4, "A b"), (5, "a\xa0b"), (7, None), (6, "")
+    ]
     rows += [(8, "twice"), (8, "twice"), (None, "twice"), (None, "alone"), (-9, long), (9, long)]
     rows += [(10, long + "!")]
     assert Counter(map(tuple, exact_duplicates(docs(rows)).collect())) == Counter(verdicts(rows))
@@ -30,7 +32,9 @@ def test_odd_rows(docs):
 
     kept = drop_exact_duplicates(docs(rows))
     assert kept.columns == docs([]).columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, 4, 5, 6, 8, None, None, -9, 10])
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(
+        [1, 3, 4, 5, 6, 8, None, None, -9, 10]
+    )
 
 
 @pytest.mark.parametrize("key_bits", [2, 63])

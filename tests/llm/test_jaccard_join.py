@@ -11,7 +11,9 @@ from tests.llm import prose
 
 def brute_force(texts, width, threshold):
     split = [text.encode().lower().split() for text in texts]
-    sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width, 0) + bool(w))} for w in split]
+    sets = [
+        {tuple(w[i : i + width]) for i in range(max(len(w) - width, 0) + bool(w))} for w in split
+    ]
     labels = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         overlap = len(sets[a] & sets[b])
@@ -74,7 +76,9 @@ def test_a_large_family_is_verified_in_linear_work(docs, monkeypatch):
 def test_odd_rows_and_a_tie_with_the_threshold(docs):
     long = prose.words(1, 40_000)
     rows = [(1, None), (2, None), (3, " \n"), (4, ""), (5, "Two words"), (6, "two\tWORDS ")]
-    rows += [(7, "a b c d e f"), (8, "a b c d e f g"), (9, "Élan"), (10, "élan"), (None, "two words")]
+    rows += [
+        (7, "a b c d e f"), (8, "a b c d e f g"), (9, "Élan"), (10, "élan"), (None, "two words")
+    ]
     rows += [(-11, " ".join(long)), (12, " ".join(prose.edited(long, 0, 50)))]
     rows += [(8, "a b c d e f g"), (13, "all by itself twice"), (13, "all by itself twice")]
     join = JaccardJoin(3, 0.8)
@@ -85,5 +89,7 @@ def test_odd_rows_and_a_tie_with_the_threshold(docs):
 
     kept = join.drop_near_duplicates(docs(rows))
     assert kept.columns == docs([]).columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter({n for n, _ in rows} - {*linked})
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(
+        {n for n, _ in rows} - {*linked}
+    )
     assert join.components(docs([])).collect() == []

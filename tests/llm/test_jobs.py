@@ -48,7 +48,9 @@ def test_language_model_counts_all_training_tokens(spark, corpus_dir, documents)
     tokens = {n: len(row.text.encode().split()) + 1 for n, row in documents.items()}
     assert {row.doc_id: row.n_tokens for row in found} == tokens
     assert {row.train_tokens for row in found} == {sum(r.n_tokens for r in found if not r.held_out)}
-    assert all(r.n_known == r.n_tokens and r.base_score < r.score < 0 for r in found if not r.held_out)
+    assert all(
+        r.n_known == r.n_tokens and r.base_score < r.score < 0 for r in found if not r.held_out
+    )
 
 
 def test_licence_lines_are_found(spark, corpus_dir, documents):

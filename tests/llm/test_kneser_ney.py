@@ -29,7 +29,9 @@ class Textbook:
             t = Counter(level.values())
             self.discounts[n] = [0, 0.5, 1, 1.5]
             if all(t[k] for k in (1, 2, 3, 4)):
-                found = [k - (k + 1) * t[1] / (t[1] + 2 * t[2]) * t[k + 1] / t[k] for k in (1, 2, 3)]
+                found = [
+                    k - (k + 1) * t[1] / (t[1] + 2 * t[2]) * t[k + 1] / t[k] for k in (1, 2, 3)
+                ]
                 if min(found) > 0:
                     self.discounts[n] = [0, *found]
 

@@ -19,7 +19,11 @@ def test_reformatted_licences_match_and_changed_ones_do_not(docs):
         (f"© Nobody Ltd. All rights reserved.\n{bsd}", "BSD-3-Clause", "text"),
         (BSD_2_CLAUSE.replace(" and ", " & ").replace('"', "”"), "BSD-2-Clause", "text"),
         (textwrap.indent(APACHE_HEADER.replace("http:", "https:"), "# "), "Apache-2.0", "text"),
-        ("Intro.\n\nThis work is licenced\nunder CC BY-SA 4.0\n\nEnd.", "CC-BY-SA-4.0", "paragraph"),
+        (
+            "Intro.\n\nThis work is licenced\nunder CC BY-SA 4.0\n\nEnd.",
+            "CC-BY-SA-4.0",
+            "paragraph",
+        ),
         (prose.text(0, 40_000) + "\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "line"),
         ("code\n// Copyright 2020 Nobody. Released under the MIT License.", "MIT", "line"),
         (MIT.replace("without restriction", "with restriction"), None, None),

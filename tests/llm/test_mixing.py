@@ -14,12 +14,16 @@ def earliest_deadline_first(weights, slots):
     given = Counter()
     for now in range(slots):
         released = [name for name, w in weights.items() if math.floor(given[name] / w) <= now]
-        winner = min(released, key=lambda name: (math.ceil((given[name] + 1) / weights[name]), name))
+        winner = min(
+            released, key=lambda name: (math.ceil((given[name] + 1) / weights[name]), name)
+        )
         given[winner] += 1
         yield winner
 
 
-@pytest.mark.parametrize("percents", [(50, 30, 20), (60, 5, 5, 5, 5, 5, 5, 5, 5), (97, 2, 1), (100,)])
+@pytest.mark.parametrize(
+    "percents", [(50, 30, 20), (60, 5, 5, 5, 5, 5, 5, 5, 5), (97, 2, 1), (100,)]
+)
 def test_every_prefix_is_within_one_block_of_the_targets(docs, percents):
     weights = {f"s{n}": Fraction(percent, 100) for n, percent in enumerate(percents)}
     sources = [name for name, w in weights.items() for _ in range(int(w * 8000) + 2 * len(name))]
@@ -55,7 +59,9 @@ def test_odd_rows(docs):
     weights = {"a": 1, None: 1, "unwanted": 0, "absent": 5}
     placed = mix_sources(docs(rows, SCHEMA), weights, block_size=1)
     assert len(placed.columns) == len(set(placed.columns)) and placed.first()["rank"] == "rank"
-    found = [(r.source == "a", r.weight, r.slot, r.in_mix) for r in placed.orderBy("slot").collect()]
+    found = [
+        (r.source == "a", r.weight, r.slot, r.in_mix) for r in placed.orderBy("slot").collect()
+    ]
     assert found == [(False, None, None, False), *((n % 2 == 0, 0.5, n, True) for n in range(5))]
     assert not any(row.in_mix for row in mix_sources(docs(rows, SCHEMA), {}).collect())
     assert mix_sources(docs([], SCHEMA), weights).collect() == []

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -38,7 +40,7 @@ def test_each_stage_removes_just_its_own_cases(spark, docs, folder):
         current = spark.read.parquet(f"{folder}/stage-{number}")
         for row in PLANTED[name]:
             expected.remove(row[0])
-        assert sorted((row.doc_id for row in current.collect()), key=str) == sorted(expected, key=str)
+        assert Counter(row.doc_id for row in current.collect()) == Counter(expected)
         assert current.columns == columns or name == "source_mixing"
 
 

@@ -17,14 +17,29 @@ PIECES = '<p> </p> <div </div> <li> <h1> <a> <!-- > " = &#0; &#xD800; x <svg> <a
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
-        ("<p>a &amp;\n b&#233;<b>c</b>d<br>e<p> <p>f &lt;p&gt; 1 < 2", ["a & bécd e", "f <p> 1 < 2"]),
+        (
+            "<p>a &amp;\n b&#233;<b>c</b>d<br>e<p> <p>f &lt;p&gt; 1 < 2",
+            ["a & bécd e", "f <p> 1 < 2"],
+        ),
         ('<title>t</title><script>a="</p>"</script><!-- <p>c --><p title="a>b">x', ["x"]),
         ("<header>h</header><nav>n</nav><p>x</p><form>f</form><aside>a</aside><footer>f", ["x"]),
-        ('<p>x <span class="ad">buy</span> y<button>b</button></p><div id="userComments">c', ["x y"]),
-        ("<div>out</div><article><header><h1>t</h1></header>x<footer>f</footer></article>", ["t", "x"]),
+        (
+            '<p>x <span class="ad">buy</span> y<button>b</button></p><div id="userComments">c',
+            ["x y"],
+        ),
+        (
+            "<div>out</div><article><header><h1>t</h1></header>x<footer>f</footer></article>",
+            ["t", "x"],
+        ),
         ("<article><ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e</table>", list("abcde")),
-        ("<form><div class='sidebar-layout'><h1>t</h1><p>body text</p></div></form>", ["t", "body text"]),
-        ("<div><a href=/>home</a></div><div><h1>t</h1><p>body text</div><div>rest", ["t", "body text"]),
+        (
+            "<form><div class='sidebar-layout'><h1>t</h1><p>body text</p></div></form>",
+            ["t", "body text"],
+        ),
+        (
+            "<div><a href=/>home</a></div><div><h1>t</h1><p>body text</div><div>rest",
+            ["t", "body text"],
+        ),
         ("<main><p>x</p><p hidden>y</p><section class=comments><article>a long remark", ["x"]),
         ("<article class=comments-open><h1>t</h1><h2 id=related-work>r</h2>x", ["t", "r", "x"]),
         ("<div id=header>site</div><div class=c3ad91>x</div><div class=ad2>buy</div>", ["x"]),
@@ -81,5 +96,7 @@ def test_odd_rows_and_a_host_of_copies(docs):
     rows = [*copies, (5, url, None), (6, None, f"<p>{long}"), (None, "no url", "")]
     found = extract_main_text(docs(rows, SCHEMA)).collect()
     texts = ["Same story"] * 5 + ["", long, ""]
-    assert Counter(map(tuple, found)) == Counter((*r[:2], t) for r, t in zip(rows, texts, strict=True))
+    assert Counter(map(tuple, found)) == Counter(
+        (*r[:2], t) for r, t in zip(rows, texts, strict=True)
+    )
     assert extract_main_text(docs([], SCHEMA)).collect() == []

@@ -32,19 +32,25 @@ def test_chunks_are_bounded_whole_characters_and_resist_insertions():
 
 def test_it_matches_a_plain_scan_with_a_set_of_chunks(docs):
     passages = [prose.text(1000 + n, 70) for n in range(3)]
-    texts = [f"{prose.text(n, 5 + n)} {passages[n % 3]}\n{prose.text(-n - 500, 30)}" for n in range(40)]
+    texts = [
+        f"{prose.text(n, 5 + n)} {passages[n % 3]}\n{prose.text(-n - 500, 30)}" for n in range(40)
+    ]
     texts += [prose.text(77, 200), f"{prose.text(78, 90)} and again {prose.text(78, 90)}"]
     seen, expected = set(), []
     for text in texts:
         marked = [(chunk in seen, seen.add(chunk), chunk) for chunk in chunks(text)]
-        pieces = [(old, b"".join(m[2] for m in run)) for old, run in groupby(marked, lambda m: m[0])]
+        pieces = [
+            (old, b"".join(m[2] for m in run)) for old, run in groupby(marked, lambda m: m[0])
+        ]
         expected.append(b"".join(p for old, p in pieces if not old or len(p) < 128).decode())
 
     found = prose.by_id(remove_repeated_passages(docs(enumerate(texts))))
     assert [found[n].text for n in range(len(texts))] == expected
     assert [n for n in sorted(found) if not found[n].removed_bytes] == [0, 1, 2, 40]
     assert [n for n in found if not found[n].shared_bytes] == [40]
-    assert all(len(texts[n].encode()) - r.removed_bytes == len(r.text.encode()) for n, r in found.items())
+    assert all(
+        len(texts[n].encode()) - r.removed_bytes == len(r.text.encode()) for n, r in found.items()
+    )
 
 
 def test_odd_rows(docs):

@@ -17,7 +17,8 @@ def example(n):
     """Made up for the test: one text in four insults, in English or by an invented stem."""
     chance, words = random.Random(n), prose.words(n, 20 + n % 80)
     for _ in range(2 * (n % 4 == 0)):
-        insult = chance.choice(["idiot", "moron"]) if n % 8 else "grolx" + prose.text(chance.random(), 1)
+        invented = "grolx" + prose.text(chance.random(), 1)
+        insult = chance.choice(["idiot", "moron"]) if n % 8 else invented
         words.insert(chance.randrange(len(words)), insult)
     return n, " ".join(words)
 
