@@ -1,8 +1,8 @@
 """From raw documents to a clean, mixed training corpus. This is part of ``tabwright.llm``.
 
-Each stage takes the documents that the one before it kept, and a data folder that holds ``labels`` and
-``benchmark``. It passes on every column that it is given, whatever its name. A null text counts as an
-empty one, texts of any length are read whole, and no rows in give no rows out.
+Each stage takes the documents that the one before it kept, and a data folder that holds ``labels``
+and ``benchmark``. It passes on every column that it is given, whatever its name. A null text counts
+as an empty one, texts of any length are read whole, and no rows in give no rows out.
 """
 
 from __future__ import annotations
