@@ -163,7 +163,9 @@ def _classify(spark: SparkSession, args: Namespace) -> DataFrame:
     return saved_models.run_classification(spark, args.model, args.score, args.threshold)
 
 
-@_command(f"fit-linear train model {_RECIPE} --rate --steps", recipe="compact", rate=0.01, steps=5000)
+@_command(
+    f"fit-linear train model {_RECIPE} --rate --steps", recipe="compact", rate=0.01, steps=5000
+)
 def _fit_linear(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit linear models by descent and by least squares, and save them with their preparation."""
     settings = _recipe(spark, args), args.rate, args.steps

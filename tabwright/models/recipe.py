@@ -345,7 +345,9 @@ class Preparation:
         ]
         predicted = features.selectExpr(*map(sql.name, [self.encoder.recipe.key, *keep]), *margins)
         logistic = [name for name, model in models.items() if model.kind == "logistic"]
-        return predicted.withColumns({name: probability(F.col(sql.name(name))) for name in logistic})
+        return predicted.withColumns(
+            {name: probability(F.col(sql.name(name))) for name in logistic}
+        )
 
     def to_dict(self) -> dict[str, Any]:
         """The recipe and all that it learned, as plain JSON values."""

@@ -177,9 +177,9 @@ def approx_roc_auc(
     """The exact class sizes and ``approx_auc``, within ``max_error``, without ordering the rows.
 
     The input partitions are dealt into lots, so that no task merges the sketches of them all. Each
-    class of each lot is stood in for by evenly spaced quantiles of its scores, weighted by its size.
-    That moves a class's distribution by at most half their spacing plus the sketch's rank error,
-    whatever the scores look like.
+    class of each lot is stood in for by evenly spaced quantiles of its scores, weighted by its
+    size. That moves a class's distribution by at most half their spacing plus the sketch's rank
+    error, whatever the scores look like.
     """
     points = math.ceil(1.5 / max_error)
     ranks = sql.array((index + 0.5) / points for index in range(points))

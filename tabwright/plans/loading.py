@@ -47,7 +47,8 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the exporters' files and read them with no schema, typed by what they hold.
 
-    The files disagree on the order of their columns, so those that are known are put in the usual one.
+    The files disagree on the order of their columns, so those that are known are put in the usual
+    one.
     """
     table = read_csv(spark, _restore_exports(spark, data_dir))
     usual = [name for name in [*LABELLED_LISTING.names, *EXPORT_EXTRAS] if name in table.columns]
@@ -55,7 +56,7 @@ def csv_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_load_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the exporters' files and load their listing columns, quarantining what does not fit."""
+    """Restore the exporters' files and load their listing columns, quarantining unfit records."""
     folder = scratch_folder(spark, "export-load")
     outputs = f"{folder}/listings", f"{folder}/quarantine"
     return raw_csv.load_exports(spark, _restore_exports(spark, data_dir), TRAINING_CSV, *outputs)
@@ -91,7 +92,7 @@ def merge_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines after each training file's header, ready to be checked as if read from the files."""
+    """The lines after each training file's header, to be checked as if read from the files."""
     lines = load(spark, data_dir, "train_csv_lines")
     others = TRAINING_CSV.other_layouts(lines.where("line_no = 1").select("file_name", "line_text"))
     laid_out = raw_csv.with_layouts(lines.where("line_no > 1"), others)

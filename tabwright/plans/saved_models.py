@@ -105,7 +105,7 @@ def run_projection(spark: SparkSession, model_folder: str, score_path: str) -> D
 
 
 def saved_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save 42 components of the one-hot features, then reduce new listings from the copy."""
+    """Fit and save 42 components of the one-hot features, then reduce new listings by the copy."""
     folder = scratch_folder(spark, "components")
     run_component_fit(spark, table_path(data_dir, "train_listings"), folder)
     return run_projection(spark, folder, table_path(data_dir, "score_listings"))

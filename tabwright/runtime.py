@@ -63,7 +63,7 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
 
 
 def partition_lot(lots: int = 256) -> Column:
-    """A key to merge large partial results by, first per lot of partitions and then over the lots."""
+    """A key to merge large partial results by, first per lot of partitions and then overall."""
     return F.spark_partition_id() % lots
 
 

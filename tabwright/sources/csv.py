@@ -67,9 +67,9 @@ def read_csv(
     """Read the declared columns, or those of all headers with types inferred from every record.
 
     ``path`` is a file or a folder, and even a single file is read by many tasks. Each file's own
-    header says which field is which. Missing tokens become null, and so does an undeclared column in
-    a file that lacks it. An absent declared column, a malformed record or a field that does not fit
-    its declared type is an error. ``multi_line`` overrides ``settings.CSV_MULTI_LINE``.
+    header says which field is which. Missing tokens become null, and so does an undeclared column
+    in a file that lacks it. An absent declared column, a malformed record or a field that does not
+    fit its declared type is an error. ``multi_line`` overrides ``settings.CSV_MULTI_LINE``.
 
     Jobs scan a table several times, each for a few columns, so the result is kept as Parquet in
     scratch space.

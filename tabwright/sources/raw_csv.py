@@ -1,8 +1,8 @@
 """Loading CSV files in which any record may be unfit, with a quarantine for those that are.
 
 Spark's CSV reader lets an unclosed quote pass, trims numbers and cannot say what is wrong with a
-record. So the files are read as text, which also keeps them splittable, and each record is split and
-given a verdict by SQL expressions. Each file's own header says which field is which.
+record. So the files are read as text, which also keeps them splittable, and each record is split
+and given a verdict by SQL expressions. Each file's own header says which field is which.
 """
 
 from __future__ import annotations
@@ -75,9 +75,10 @@ class RecordFormat:
 
         A line is ``accepted``, ``empty`` or, wherever it stands, a ``header``. Or else it is
         rejected: for a ``wrong_header`` that lacks the columns in ``column_name``, for its
-        ``shape``, or for the first ``column_name`` that holds a bad ``id``, ``label`` or ``number``.
-        A carriage return at its end is ignored. Lines without a layout have the declared one.
-        ``skip_sound`` leaves out, unsplit, nearly all the lines that would be accepted.
+        ``shape``, or for the first ``column_name`` that holds a bad ``id``, ``label`` or
+        ``number``. A carriage return at its end is ignored. Lines without a layout have the
+        declared one. ``skip_sound`` leaves out, unsplit, nearly all the lines that would be
+        accepted.
         """
         names, columns = self.schema.names, sql.array(self.schema.names)
         reasons = [{self.key: "id", self.label: "label"}.get(name, "number") for name in names]
@@ -200,8 +201,8 @@ def load_csv(
 ) -> DataFrame:
     """Load raw files, one record per line, into a typed table and a quarantine; return the table.
 
-    Both replace what an earlier run wrote, so a rerun adds no rows twice. A first line that does not
-    name every declared column stops the load before anything is written.
+    Both replace what an earlier run wrote, so a rerun adds no rows twice. A first line that does
+    not name every declared column stops the load before anything is written.
     """
     require_apart(spark, [source], [table_path, quarantine_path])
     tune(spark)
@@ -227,7 +228,9 @@ def load_exports(
     require_apart(spark, [source], [table_path, quarantine_path])
     with WellFormedFiles.open(spark, source, multi_line=True) as files:
         records = with_layouts(files.records, record_format.other_layouts(files.headers))
-        return _write(records, record_format, table_path, quarantine_path, ["file_name"], skipped=[])
+        return _write(
+            records, record_format, table_path, quarantine_path, ["file_name"], skipped=[]
+        )
 
 
 def restore_files(

@@ -31,8 +31,8 @@ def start_csv_scoring(
 ) -> StreamingQuery:
     """Score the raw CSV files that arrive in ``source``, appending to ``predictions``.
 
-    Columns are matched by name. Bad lines are appended to ``quarantine``. So is every line of a file
-    whose header lacks a listing column, and the stream carries on.
+    Columns are matched by name. Bad lines are appended to ``quarantine``. So is every line of a
+    file whose header lacks a listing column, and the stream carries on.
     """
     require_apart(spark, [source], [folder])
     predictions = BatchFolders(spark, f"{folder}/predictions")

@@ -54,7 +54,9 @@ def test_loss_gradient(spark, folder):
 
 
 def test_mean_squared_error(spark, folder):
-    found = evaluation.mean_squared_error(spark, folder)["run_name", "mse", "n_unknown", "n_missing"]
+    found = evaluation.mean_squared_error(spark, folder)[
+        "run_name", "mse", "n_unknown", "n_missing"
+    ]
     assert_same_rows(found, [("run_a", (0.25 + 0.0625) / 2, 1, 0), ("run_b", None, 0, 1)])
 
 
@@ -93,7 +95,9 @@ def test_drift(spark, folder):
 
 def test_constant_fills(spark, tmp_path):
     rows = ["id beds license", (1, math.nan, None), (2, 4, " ")]
-    found = cleaning.impute_constant(spark, write(tmp_path, train_listings=rows, score_listings=rows))
+    found = cleaning.impute_constant(
+        spark, write(tmp_path, train_listings=rows, score_listings=rows)
+    )
     assert_same_rows(found["id", "beds", "license"], [(1, 0.0, "No License"), (2, 4.0, " ")])
 
 

@@ -48,7 +48,9 @@ def test_export_loses_nothing(spark, data_dir):
 
 
 def test_exports_with_inferred_types(spark, data_dir):
-    records = [each for _, each in plain.exported_records(plain.table(data_dir, "train_export_lines"))]
+    records = [
+        each for _, each in plain.exported_records(plain.table(data_dir, "train_export_lines"))
+    ]
     found = loading.csv_read_inferred(spark, data_dir)
     assert set(found.columns) == set().union(*records)
     for name, kind in found.dtypes:

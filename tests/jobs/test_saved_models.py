@@ -56,7 +56,9 @@ def test_fitting_and_applying_are_separate_commands(spark, made_up_dir, tmp_path
     (tmp_path / "recipe.json").write_text(
         '{"key": "id", "rules": [{"rule": "number", "column": "beds"}]}'
     )
-    cli.main([fit, f"{made_up_dir}/train_listings.parquet", model, f"--recipe={tmp_path}/recipe.json"])
+    cli.main(
+        [fit, f"{made_up_dir}/train_listings.parquet", model, f"--recipe={tmp_path}/recipe.json"]
+    )
     cli.main([apply, model, new, f"--save={tmp_path}/out"])
     first = spark.read.parquet(f"{tmp_path}/out")
     assert first.count() == 120

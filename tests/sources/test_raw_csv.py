@@ -69,7 +69,8 @@ def test_each_file_is_read_by_its_own_header(load):
     assert_same_rows(quarantine["reason", "column_name"], [("shape", None), ("number", "size")])
 
 
-FIELDS = st.text(st.characters(codec="utf-8", exclude_characters="\n")) | st.text('",\r\0\uffff😀end')
+ANY_TEXT = st.text(st.characters(codec="utf-8", exclude_characters="\n"))
+FIELDS = ANY_TEXT | st.text('",\r\0\uffff😀end')
 
 
 @settings(max_examples=8, deadline=None)
@@ -124,6 +125,8 @@ def test_restored_pieces_never_cut_a_record(table, tmp_path):
     rows = [("a.csv", *line) for line in enumerate(text.getvalue().splitlines(), start=1)]
     archive = table(rows, "file_name string, line_no int, line_text string", 3)
     raw_csv.restore_files(archive, f"{tmp_path}/files", lines_per_piece=3, multi_line=True)
-    pieces = [list(csv.reader(path.read_text().splitlines(True))) for path in tmp_path.rglob("part-*")]
+    pieces = [
+        list(csv.reader(path.read_text().splitlines(True))) for path in tmp_path.rglob("part-*")
+    ]
     assert len(pieces) > 10 and all(piece[0] == ["id", "note"] for piece in pieces)
     assert sorted(record for piece in pieces for record in piece[1:]) == sorted(records)

@@ -201,8 +201,12 @@ def _lines(rng, ids, names):
 
 def _export_lines(rng, ids):
     names = LABELLED_LISTING.names
-    notes = ["plain", "two\r\nlines", '\n\n"quoted"\n#', f"a\n{','.join(names)}\nb", "a\uffffb\u2028"]
-    odd = [{}] * 12 + [{"expensive": 2}, {"minimum_nights": "two"}, {"id": 10**17 + 1}, {"beds": "NA"}]
+    notes = [
+        "plain", "two\r\nlines", '\n\n"quoted"\n#', f"a\n{','.join(names)}\nb", "a\uffffb\u2028"
+    ]
+    odd = [{}] * 12 + [
+        {"expensive": 2}, {"minimum_nights": "two"}, {"id": 10**17 + 1}, {"beds": "NA"}
+    ]
     files = {
         "usual.csv": (names, "\n", csv.QUOTE_MINIMAL, 30),
         "sorted.csv": (sorted([*names, "description", "postcode"]), "\r\n", csv.QUOTE_MINIMAL, 30),

@@ -290,7 +290,9 @@ def exported_records(lines):
     for file_name, own in lines.sort_values("line_no").groupby("file_name"):
         text = "".join(f"{line}\n" for line in own.line_text).removeprefix("\ufeff")
         for record in csv.DictReader(io.StringIO(text, newline="")):
-            yield file_name, {name: None if each in MISSING else each for name, each in record.items()}
+            yield file_name, {
+                name: None if each in MISSING else each for name, each in record.items()
+            }
 
 
 def fits(name, text):
