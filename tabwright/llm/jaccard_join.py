@@ -69,32 +69,37 @@ class JaccardJoin:
         to the threshold links. Repeats of a row get the same result, and no rows give none.
         """
         profiles = self._profiles(id_and_text(docs, id_col, text_col))
-        # Documents with the very same shingles are one set from here on, named by its smallest id.
-        sets = (
-            profiles.where("digest IS NOT NULL")
-            .groupBy("digest", "size", "n_unique", "prefix", "bitmap")
-            .agg(F.min("doc_id").alias("doc_id"))
-            .withColumn("group", F.md5(F.to_json(F.struct("size", "n_unique", "prefix"))))
-        )
-        sets = staged(sets, "sets")
+        sets = staged(_distinct_sets(profiles), "sets")
         postings = staged(_postings(sets), "postings")
 
-        stars = connected_components(self._verified(self._hub_pairs(sets, postings), profiles))
+        def linked(pairs: DataFrame) -> DataFrame:
+            return self._verified(pairs, profiles).drop("similarity")
+
+        stars = connected_components(linked(self._hub_pairs(sets, postings)))
         partners, held_back = self.partners, True
         while held_back:
             pairs = staged(self._open_pairs(_labelled(sets, stars), postings, partners), "pairs")
             found, held_back = pairs.agg(F.count("*"), F.bool_or("held_back")).first()
             if found:
-                stars = connected_components(stars.union(self._verified(pairs, profiles)))
+                stars = connected_components(stars.union(linked(pairs)))
             partners *= 8
+        return _label_rows(profiles, _labelled(sets, stars))
 
-        labels = _labelled(sets, stars).groupBy("digest").agg(F.min("component").alias("component"))
-        rows = profiles.select("doc_id", "size", "digest")
-        return salted_join(rows, labels, "digest", spread_by="doc_id", how="left").select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("component", "doc_id").alias("component_id"),
-        )
+    def links(
+        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    ) -> tuple[DataFrame, DataFrame]:
+        """Return the whole join: ``(doc_id, other_id, similarity)`` and ``(doc_id, class_id)``.
+
+        Documents with the very same shingles are one class, named by its smallest id. The first
+        table has each link between two classes once, larger id first, and the second each row's
+        class. Odd rows are as in ``components``, which is the one to use for deduplication: this
+        result is by nature quadratic in the number of different near copies of a text.
+        """
+        profiles = self._profiles(id_and_text(docs, id_col, text_col))
+        sets = staged(_distinct_sets(profiles), "sets").withColumn("component", F.col("doc_id"))
+        pairs = self._open_pairs(sets, staged(_postings(sets), "postings"), partners=None)
+        classes = _label_rows(profiles, sets).selectExpr("doc_id", "component_id AS class_id")
+        return self._verified(pairs, profiles).distinct(), classes
 
     def drop_near_duplicates(
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
@@ -127,7 +132,9 @@ class JaccardJoin:
         pairs = salted_join(sets.select("group", "doc_id"), group_pairs, "group", "doc_id")
         return staged(pairs.where("doc_id != other_id").drop("group"), "pairs")
 
-    def _open_pairs(self, members: DataFrame, postings: DataFrame, partners: int) -> DataFrame:
+    def _open_pairs(
+        self, members: DataFrame, postings: DataFrame, partners: int | None
+    ) -> DataFrame:
         """Candidates from different components: ``(doc_id, other_id, held_back)``.
 
         A token's documents are dealt into blocks: first those outside its largest component, then
@@ -165,7 +172,7 @@ class JaccardJoin:
         return pairs.groupBy("doc_id", "other_id").agg(F.bool_or("held_back").alias("held_back"))
 
     def _verified(self, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-        """The pairs ``(doc_id, other_id)`` whose whole sets reach the threshold."""
+        """The pairs ``(doc_id, other_id)`` whose whole sets reach the threshold, and how far."""
         sets = profiles.where("digest IS NOT NULL").select("doc_id", "shingles")
         # Both sides of each join are plain shuffles, so Spark splits the partition of a busy hub.
         both = (
@@ -173,9 +180,29 @@ class JaccardJoin:
             .join(sets, "doc_id")
             .join(sets.toDF("other_id", "other_shingles"), "other_id")
         )
-        return both.mapInArrow(
-            partial(_verify, threshold=self._ratio), "doc_id long, other_id long"
-        )
+        verify = partial(_verify, threshold=self._ratio)
+        return both.mapInArrow(verify, "doc_id long, other_id long, similarity double")
+
+
+def _distinct_sets(profiles: DataFrame) -> DataFrame:
+    """One row per set of shingles that may have a partner, with its smallest id and its group."""
+    return (
+        profiles.where("digest IS NOT NULL")
+        .groupBy("digest", "size", "n_unique", "prefix", "bitmap")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .withColumn("group", F.md5(F.to_json(F.struct("size", "n_unique", "prefix"))))
+    )
+
+
+def _label_rows(profiles: DataFrame, sets: DataFrame) -> DataFrame:
+    """Give every row the ``component`` of its set, or else its own id."""
+    labels = sets.groupBy("digest").agg(F.min("component").alias("component"))
+    rows = profiles.select("doc_id", "size", "digest")
+    return salted_join(rows, labels, "digest", spread_by="doc_id", how="left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("component", "doc_id").alias("component_id"),
+    )
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -228,12 +255,14 @@ def _profile(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Recor
 
 def _verify(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        linked = []
+        linked, similarities = [], []
         for cells in zip(batch["shingles"], batch["other_shingles"], strict=True):
             one, other = (np.frombuffer(cell.as_py(), np.uint64) for cell in cells)
             overlap = int(np.count_nonzero(find_sorted(one, other) >= 0))
             linked.append(_reaches(overlap, len(one) + len(other), threshold))
-        yield batch.select(["doc_id", "other_id"]).filter(pa.array(linked, pa.bool_()))
+            similarities.append(overlap / (len(one) + len(other) - overlap))
+        pairs = batch.select(["doc_id", "other_id"])
+        yield pairs.append_column("similarity", pa.array(similarities)).filter(pa.array(linked))
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,26 +278,29 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pair_up(
-    batches: Iterable[pa.RecordBatch], threshold: Fraction, partners: int
+    batches: Iterable[pa.RecordBatch], threshold: Fraction, partners: int | None
 ) -> Iterator[pa.RecordBatch]:
     for batch in _whole_tiles(batches):
-        tiles = _Tiles(batch, threshold)
-        best, held_back = np.zeros((3, 0), np.int64), False
-        for groups in tiles.group_pairs():
-            for found in tiles.member_pairs(*groups):
-                if found.size:
-                    merged = np.hstack([best, found])
-                    merged = merged[:, np.lexsort(merged[::-1])]
-                    best = merged[:, count_up(runs(merged[0])[1])[1] < partners]
-                    held_back |= best.size < merged.size
-        ids = batch["doc_id"].to_numpy()[best[[0, 2]]]
-        yield pa.record_batch(
-            {
-                "doc_id": ids.max(axis=0),
-                "other_id": ids.min(axis=0),
-                "held_back": np.full(best.shape[1], held_back),
-            }
-        )
+        tiles, held_back = _Tiles(batch, threshold), False
+        found = (pairs for groups in tiles.group_pairs() for pairs in tiles.member_pairs(*groups))
+        if partners is not None:
+            likeliest, held_back = _likeliest(found, partners)
+            found = [likeliest]
+        for pairs in found:
+            other_id, doc_id = np.sort(batch["doc_id"].to_numpy()[pairs[[0, 2]]], axis=0)
+            flags = np.full(len(doc_id), held_back)
+            yield pa.record_batch({"doc_id": doc_id, "other_id": other_id, "held_back": flags})
+
+
+def _likeliest(found: Iterable[np.ndarray], partners: int) -> tuple[np.ndarray, bool]:
+    """Each row's pairs with the fewest differing shingles, and whether there were any others."""
+    best, held_back = np.zeros((3, 0), np.int64), False
+    for pairs in filter(np.size, found):
+        merged = np.hstack([best, pairs])
+        merged = merged[:, np.lexsort(merged[::-1])]
+        best = merged[:, count_up(runs(merged[0])[1])[1] < partners]
+        held_back |= best.size < merged.size
+    return best, held_back
 
 
 class _Tiles:

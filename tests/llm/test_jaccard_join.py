@@ -9,17 +9,23 @@ from tabwright.llm.jaccard_join import JaccardJoin
 from tests.llm import prose
 
 
+def shingles(text, width):
+    words = text.encode().lower().split()
+    return {tuple(words[i : i + width]) for i in range(max(len(words) - width, 0) + bool(words))}
+
+
+def all_links(sets, threshold):
+    for a, b in combinations(range(len(sets)), 2):
+        similarity = Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]) or 1)
+        if similarity >= Fraction(str(threshold)):
+            yield b, a, float(similarity)
+
+
 def brute_force(texts, width, threshold):
-    split = [text.encode().lower().split() for text in texts]
-    sets = [
-        {tuple(w[i : i + width]) for i in range(max(len(w) - width, 0) + bool(w))} for w in split
-    ]
-    labels = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        overlap = len(sets[a] & sets[b])
-        if overlap and Fraction(overlap, len(sets[a] | sets[b])) >= Fraction(str(threshold)):
-            low, high = sorted((labels[a], labels[b]))
-            labels = [low if label == high else label for label in labels]
+    sets, labels = [shingles(text, width) for text in texts], list(range(len(texts)))
+    for a, b, _ in all_links(sets, threshold):
+        low, high = sorted((labels[a], labels[b]))
+        labels = [low if label == high else label for label in labels]
     return [(n, len(sets[n]), labels[n]) for n in range(len(texts))]
 
 
@@ -51,6 +57,16 @@ def test_components_are_those_of_all_pairs(docs, join):
     assert found == brute_force(texts, join.width, join.threshold)
 
 
+def test_the_whole_join_has_every_link_between_classes(docs):
+    texts = families(1)
+    sets = [shingles(text, 3) for text in texts]
+    firsts = [sets.index(each) if each else n for n, each in enumerate(sets)]
+    links, classes = JaccardJoin(3, 0.75, tile_rows=8).links(docs(enumerate(texts)))
+    assert sorted(classes.collect()) == list(enumerate(firsts))
+    expected = [link for link in all_links(sets, 0.75) if {*link[:2]} <= {*firsts}]
+    assert sorted(links.collect()) == sorted(expected) and len(expected) > 500
+
+
 def test_no_link_depends_on_the_hubs(docs, table, monkeypatch):
     no_pairs = table([], "doc_id long, other_id long")
     monkeypatch.setattr(JaccardJoin, "_hub_pairs", lambda *_: no_pairs)
