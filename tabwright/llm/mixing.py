@@ -79,12 +79,10 @@ def mix_sources(
     names = sorted(name for name in weights if name is not None)
     source = column(source_col).cast("string")
     found_at = F.nullif(F.array_position(F.lit(names).cast("array<string>"), source), F.lit(0))
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.coalesce(found_at - 1, F.lit(len(names))).cast("int").alias("lane"),
-        F.xxhash64(F.lit(seed), column(id_col)).alias("lot"),
-        column(id_col).alias("id"),
-    )
+    own_lane = F.coalesce(found_at - 1, F.lit(len(names))).cast("int")
+    carried = {f"carried_{place}": name for place, name in enumerate(docs.columns)}
+    rows = docs.select("*", own_lane, F.xxhash64(F.lit(seed), column(id_col)), column(id_col))
+    rows = rows.toDF(*carried, "lane", "lot", "id")
     sizes = dict(rows.groupBy("lane").count().collect())
     sizes = [sizes.get(lane, 0) for lane in range(len(names) + 1)]
     shares = _shares([weights.get(name, 0) for name in [*names, None]], sizes)
@@ -113,7 +111,7 @@ def mix_sources(
         "position": slot * block_size + F.col("rank") % block_size,
         "in_mix": F.coalesce(slot < horizon, F.lit(False)),
     }
-    own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    own = [F.col(held).alias(name) for held, name in carried.items() if name.lower() not in added]
     return placed.select(*own, *(value.alias(name) for name, value in added.items()))
 
 
