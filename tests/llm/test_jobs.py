@@ -5,6 +5,7 @@ import zlib
 import pytest
 
 from tabwright.llm import jobs, jobs_sql
+from tabwright.llm.__main__ import main
 from tests.llm import prose
 from tests.support.compare import assert_matches_sql
 
@@ -70,3 +71,9 @@ def test_mixing_places_every_document_once(spark, corpus_dir, documents):
     found = jobs.source_mixing(spark, corpus_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(documents)
     assert len({row.position for row in found}) == len(found)
+
+
+def test_a_job_runs_from_the_command_line(spark, docs, tmp_path):
+    docs([(1, "same"), (2, "same")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["exact_dedup", str(tmp_path), f"{tmp_path}/out"])
+    assert dict(spark.read.parquet(f"{tmp_path}/out")["doc_id", "kept"].collect()) == {1: 1, 2: 0}
