@@ -75,7 +75,7 @@ class Classifier:
         return self.preparation.predict(df, {name: self.model}, keep)
 
     def predict(self, df: DataFrame, threshold: float = 0.5, keep: Sequence[str] = ()) -> DataFrame:
-        """:meth:`predict_proba`, and ``predicted``: whether that is strictly above the threshold."""
+        """:meth:`predict_proba`, and ``predicted``: 1 if that is strictly above the threshold."""
         scored = self.predict_proba(df, keep=keep)
         return scored.withColumn("predicted", predict_class(F.col("probability"), threshold))
 
