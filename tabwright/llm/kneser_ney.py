@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.hash_arrays import HashArrays, write_shard
 from tabwright.llm.support.arrays import extend_hash, offsets_of, runs
-from tabwright.llm.support.blocks import BLOCK_SCHEMA, deal, gather, shard_of
+from tabwright.llm.support.blocks import BLOCK_SCHEMA, Router, gather, shard_of
 from tabwright.llm.support.frames import (
     column,
     id_and_text,
@@ -188,7 +188,7 @@ def _sum_by_ngram(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _deal_ngrams(ids: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
-    return deal(shard_of(_ngram_hashes(ids), shards), [*ids, *values])
+    return Router(shards).deal(shard_of(_ngram_hashes(ids), shards), [*ids, *values])
 
 
 def _word_blocks(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -196,7 +196,7 @@ def _word_blocks(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.
         words = split_words(batch["text"])
         hashes, counts = _token_hashes(words), np.append(np.bincount(words.codes), len(batch))
         order = np.argsort(hashes)
-        yield deal(shard_of(hashes[order], shards), [hashes[order], counts[order]])
+        yield Router(shards).deal(shard_of(hashes[order], shards), [hashes[order], counts[order]])
 
 
 def _ngram_blocks(
@@ -223,7 +223,7 @@ class _StoreShards:
         def run(rows: pa.Table) -> pa.Table:
             return self._run(rows)
 
-        return steps.groupBy("shard").applyInArrow(run, _STEP_SCHEMA)
+        return Router(self.shards).deliver(steps).applyInArrow(run, _STEP_SCHEMA)
 
     def _run(self, rows: pa.Table) -> pa.Table:
         """Return earlier steps' reports, this one's, and blocks for the next shorter n-grams."""

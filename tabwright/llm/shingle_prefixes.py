@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.support.arrays import count_up, find_sorted, offsets_of, runs, scramble
-from tabwright.llm.support.blocks import BLOCK_SCHEMA, deal, gather, shard_of
+from tabwright.llm.support.blocks import BLOCK_SCHEMA, Router, gather, shard_of
 from tabwright.llm.support.frames import shards_for, total_bytes
 from tabwright.llm.support.texts import shingle_sets, slices
 
@@ -44,21 +44,19 @@ def shingle_prefixes(
     """
     text_bytes = total_bytes(texts)
     shards = shards_for(texts.sparkSession, text_bytes, shard_bytes)
+    router = Router(shards)
     hot = _hot_shingles(texts, width, text_bytes // _BYTES_PER_WORD // shards // 8)
 
     def count(blocks: pa.Table) -> pa.Table:
-        return pa.table(_count(blocks, shards))
+        return pa.table(_count(blocks, router))
 
     def cut(blocks: pa.Table) -> pa.Table:
         return _cut_prefixes(blocks, threshold)
 
-    return (
-        texts.mapInArrow(partial(_tokens, width=width, shards=shards, hot=hot), BLOCK_SCHEMA)
-        .groupBy("shard")
-        .applyInArrow(count, BLOCK_SCHEMA)
-        .groupBy("shard")
-        .applyInArrow(cut, "doc_id long, n_unique long, prefix array<long>, bitmap binary")
-    )
+    tokens = texts.mapInArrow(partial(_tokens, width=width, router=router, hot=hot), BLOCK_SCHEMA)
+    shared = router.deliver(tokens).applyInArrow(count, BLOCK_SCHEMA)
+    schema = "doc_id long, n_unique long, prefix array<long>, bitmap binary"
+    return router.deliver(shared).applyInArrow(cut, schema)
 
 
 def _hot_shingles(texts: DataFrame, width: int, hot_from: int) -> np.ndarray:
@@ -87,7 +85,7 @@ def _hot_shingles(texts: DataFrame, width: int, hot_from: int) -> np.ndarray:
 
 
 def _tokens(
-    batches: Iterable[pa.RecordBatch], width: int, shards: int, hot: np.ndarray
+    batches: Iterable[pa.RecordBatch], width: int, router: Router, hot: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Send each shingle to the shard that counts it. Hot ones are salted by document."""
     for batch in slices(batches):
@@ -95,19 +93,19 @@ def _tokens(
         sizes = np.diff(offsets)
         ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
         is_hot = find_sorted(hot, hashes) >= 0
-        shard = shard_of(hashes, shards)
-        shard[is_hot] = shard_of(scramble(ids[is_hot]), shards)
-        yield deal(shard, [ids, np.repeat(sizes, sizes), hashes.astype(np.uint32), is_hot])
+        shard = shard_of(hashes, router.shards)
+        shard[is_hot] = shard_of(scramble(ids[is_hot]), router.shards)
+        yield router.deal(shard, [ids, np.repeat(sizes, sizes), hashes.astype(np.uint32), is_hot])
 
 
-def _count(blocks: pa.Table, shards: int) -> pa.RecordBatch:
+def _count(blocks: pa.Table, router: Router) -> pa.RecordBatch:
     """Count one shard's tokens, and send those that are not unique back to their documents."""
     ids, sizes, keys, is_hot = gather(blocks["block"])
-    tokens = np.where(is_hot, shards, blocks["shard"][0].as_py()) << 32 | keys
+    tokens = np.where(is_hot, router.shards, blocks["shard"][0].as_py()) << 32 | keys
     _, which, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     counts = np.where(is_hot, _HOT_COUNT, counts[which])
     ids, sizes, counts, tokens = (each[counts > 1] for each in (ids, sizes, counts, tokens))
-    return deal(shard_of(scramble(ids), shards), [ids, sizes, counts, tokens])
+    return router.deal(shard_of(scramble(ids), router.shards), [ids, sizes, counts, tokens])
 
 
 def _cut_prefixes(blocks: pa.Table, threshold: Fraction) -> pa.Table:

@@ -6,11 +6,15 @@ the cells, and the task that gets a shard unpacks them again.
 
 from __future__ import annotations
 
+import math
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from tabwright.llm.support.arrays import runs
 
@@ -52,7 +56,72 @@ def unpack(block: bytes) -> np.ndarray:
     return columns
 
 
-def deal(shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+@dataclass(frozen=True)
+class Router:
+    """Brings records to their ``shards`` in blocks that stay large however many shards there are.
+
+    No task deals to more than ``fan_out`` places. Beyond that, records first go to a range of
+    shards, whose tasks pool them, ``relay_bytes`` at a time, and deal them on to narrower ranges.
+    """
+
+    shards: int
+    fan_out: int = 2048
+    relay_bytes: int = 4 << 20
+
+    @property
+    def spans(self) -> list[int]:
+        """How many shards one block stands for on each hop. On the last it is one."""
+        hops = 1
+        while self.fan_out**hops < self.shards:
+            hops += 1
+        width = math.ceil(self.shards ** (1 / hops))
+        return [width**power for power in reversed(range(hops))]
+
+    def deal(self, shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """Pack records, each bound for its shard, into rows of ``BLOCK_SCHEMA``."""
+        return _deal_to_ranges(shards, columns, self.spans[0])
+
+    def deliver(self, rows: DataFrame) -> GroupedData:
+        """Group dealt rows by ``shard``. Rows without a block are passed along as they are."""
+        spans = self.spans
+        for span, narrower in zip(spans, spans[1:], strict=False):
+            rows = self._relay(rows, span, narrower)
+        return rows.groupBy("shard")
+
+    def _relay(self, rows: DataFrame, span: int, narrower: int) -> DataFrame:
+        def relay(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            def deal_on() -> list[pa.RecordBatch]:
+                *columns, within = gather(pool)
+                dealt = _deal_to_ranges(key[0].as_py() * span + within, columns, narrower)
+                tables = [schema.empty_table(), pa.table(dealt)]
+                return pa.concat_tables(tables, promote_options="default").to_batches()
+
+            pool, pooled = [], 0
+            for batch in batches:
+                others = batch.drop_columns(["lot"]).filter(batch["block"].is_null())
+                schema = others.schema
+                yield others
+                for block in batch["block"].drop_null():
+                    pool.append(block)
+                    pooled += block.as_buffer().size
+                    if pooled >= self.relay_bytes:
+                        yield from deal_on()
+                        pool, pooled = [], 0
+            if pool:
+                yield from deal_on()
+
+        # A range holds as much as its shards together, so as many tasks share it.
+        lots = rows.withColumn("lot", F.spark_partition_id() % span)
+        return lots.groupBy("shard", "lot").applyInArrow(relay, rows.schema)
+
+
+def _deal_to_ranges(shards: np.ndarray, columns: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
+    return _deal(shards, columns) if span == 1 else _deal(shards // span, [*columns, shards % span])
+
+
+def _deal(shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     """One row of ``BLOCK_SCHEMA`` per shard named, holding its records in their given order."""
     order = by_shard(shards)
     starts, lengths = runs(shards[order])

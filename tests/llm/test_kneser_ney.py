@@ -1,16 +1,19 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
 
+from tabwright.llm import kneser_ney
 from tabwright.llm.kneser_ney import (
     _sum_by_ngram,
     load_language_model,
     score_texts,
     train_language_model,
 )
+from tabwright.llm.support.blocks import Router
 from tests.llm import prose
 
 
@@ -58,7 +61,8 @@ def chain(seed, length):
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_scores_match_the_textbook_model(docs, order):
+def test_scores_match_the_textbook_model(docs, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "Router", partial(Router, fan_out=3 if order == 2 else 99))
     training = [chain(n, n % 70) for n in range(120)] + [None, "", chain(5, 5), chain(5, 5)]
     scored = [*training[:9], None, "", "never seen w7", *(chain(-n - 900, 40) for n in range(9))]
     model = train_language_model(docs(enumerate(training)), order=order, shard_bytes=4_000)

@@ -10,7 +10,7 @@ from pyarrow import fs
 
 from tabwright.llm.hash_arrays import HashArrays, write_shard
 from tabwright.llm.support import shared_files
-from tabwright.llm.support.blocks import pack, shard_of, unpack
+from tabwright.llm.support.blocks import BLOCK_SCHEMA, Router, gather, pack, shard_of, unpack
 from tabwright.llm.support.components import connected_components
 from tabwright.llm.support.frames import salted_join
 from tabwright.llm.support.texts import ALPHANUMERIC, shingle_sets, slice_bounds, split_words
@@ -41,7 +41,9 @@ def test_shingle_hashes_overlap_as_the_shingles_do(texts, width):
     hashes, offsets = shingle_sets(pa.array(texts, pa.string()), width)
     found = [set(hashes[a:b]) for a, b in zip(offsets, offsets[1:], strict=False)]
     split = [lowered(text).encode().split() for text in texts]
-    plain = [{tuple(w[i : i + width]) for i in range(max(len(w) - width, 0) + bool(w))} for w in split]
+    plain = [
+        {tuple(w[i : i + width]) for i in range(max(len(w) - width, 0) + bool(w))} for w in split
+    ]
     assert np.diff(offsets).tolist() == list(map(len, plain))
     assert [len(a & b) for a in found for b in found] == [len(a & b) for a in plain for b in plain]
 
@@ -106,3 +108,25 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(table, setting):
     placed = joined.selectExpr("id", "value", "spark_partition_id() AS task").toPandas()
     assert placed.sort_values("id").value.fillna(0).tolist() == [1] * 800 + [2, 0, 0]
     assert placed.task.value_counts().max() < 500
+
+
+@pytest.mark.parametrize(("fan_out", "hops"), [(64, 1), (8, 2), (4, 3)])
+def test_records_reach_their_shards_over_any_number_of_hops(spark, table, fan_out, hops):
+    router = Router(50, fan_out, relay_bytes=200)
+
+    def deal(batches):
+        for batch in batches:
+            values = batch["id"].to_numpy()
+            yield router.deal(values % 50, [values, -values])
+
+    def receive(rows: pa.Table) -> pa.Table:
+        values, negated = gather(rows["block"].drop_null())
+        notes = [rows["note"].drop_null().to_pylist()] * len(values)
+        shards = [rows["shard"][0].as_py()] * len(values)
+        return pa.table([shards, values, negated, list(map(len, notes))], list("abcd"))
+
+    blocks = spark.range(1000, numPartitions=3).mapInArrow(deal, BLOCK_SCHEMA)
+    rows = blocks.unionByName(table([(7, "aside")], "shard int, note string"), True)
+    found = router.deliver(rows).applyInArrow(receive, "a long, b long, c long, d long").collect()
+    assert len(router.spans) == hops and len(router.deal(np.arange(50), [np.arange(50)])) <= fan_out
+    assert sorted(found) == sorted((n % 50, n, -n, n % 50 == 7) for n in range(1000))
