@@ -12,9 +12,9 @@ from tabwright.operators.imputation import Imputer
 from tabwright.operators.moments import collect_moments
 from tabwright.operators.scaling import Scaler
 from tabwright.plans.recipes import SCORED
-from tabwright.runtime import concurrently, scratch_folder, small_table
+from tabwright.runtime import scratch_folder, small_table
 from tabwright.sources.listings import KEY, LABEL, NUMBER_COLUMNS, REVIEW_SCORES, load
-from tabwright.sources.saved import save_components
+from tabwright.sources.saved import load_components, save_components
 
 
 def pca_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +22,7 @@ def pca_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The components are saved together with their medians, means and deviations.
     """
-    imputer, filled = _median_filled(spark, data_dir)
-    components = PrincipalComponents.fit(filled, NUMBER_COLUMNS, k=2)
-    save_components(spark, imputer, components, scratch_folder(spark, "components"))
+    _, components = _saved_components(spark, data_dir)
     rows = [
         (index + 1, column, loading, eigenvalue)
         for index, eigenvalue in enumerate(components.eigenvalues)
@@ -39,14 +37,10 @@ def pca_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``pc1`` and ``pc2`` use the training means and deviations, the ``refit_`` pair their own.
     """
-    imputer, train = _median_filled(spark, data_dir)
+    imputer, components = _saved_components(spark, data_dir)
     new = select_columns(load(spark, data_dir, "score_listings"), [KEY, *NUMBER_COLUMNS])
     score = imputer.transform(new)
-    components, own_moments = concurrently(
-        spark,
-        lambda: PrincipalComponents.fit(train, NUMBER_COLUMNS, k=2),
-        lambda: collect_moments(score, NUMBER_COLUMNS),
-    )
+    own_moments = collect_moments(score, NUMBER_COLUMNS)
     refitted = Projection(Scaler.standard(own_moments, ddof=1), components.loadings)
     projected = refitted.transform(components.transform(score), prefix="refit_pc")
     return projected.select(KEY, "pc1", "pc2", "refit_pc1", "refit_pc2")
@@ -96,6 +90,14 @@ def amenity_f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.toDF("amenity", "n_listings", "n_expensive", "f_score")
 
 
+def _saved_components(spark: SparkSession, data_dir: str) -> tuple[Imputer, PrincipalComponents]:
+    """Fit two components and save them with their fills, then load the saved copy."""
+    imputer, filled = _median_filled(spark, data_dir)
+    folder = scratch_folder(spark, "components")
+    save_components(spark, imputer, PrincipalComponents.fit(filled, NUMBER_COLUMNS, k=2), folder)
+    return load_components(spark, folder)
+
+
 def _median_filled(spark: SparkSession, data_dir: str) -> tuple[Imputer, DataFrame]:
     listings = load(spark, data_dir, "train_listings")
     imputer = Imputer.by_median(listings, NUMBER_COLUMNS, fallback=0.0)

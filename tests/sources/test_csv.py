@@ -24,7 +24,7 @@ def test_the_missing_tokens_are_those_of_pandas():
 
 def test_awkward_text_and_every_digit_survive(spark, table, tmp_path):
     # The garbled text is made up for the test.
-    rng, characters = random.Random(0), "a \t\r\n\0\"',\\#é\ufeff\u2028😀"
+    rng, characters = random.Random(0), "a \t\r\n\0\"',\\#é\ufeff\uffff\u2028😀"
     doubles = struct.unpack("2000d", rng.randbytes(16000))
     rows = [
         (key, size, "".join(rng.choices(characters, k=rng.randint(1, 6))))
