@@ -22,7 +22,7 @@ class Setting(NamedTuple):
         return self.default if given is None else json.loads(given.lower())
 
 
-# These two guard the memory of the Spark driver. Going beyond one is an error, never a cut.
+# These two bound what is collected into memory. Going beyond one is an error, never a cut.
 MAX_LEVELS = Setting("spark.tabwright.maxLevels", 100_000)
 MAX_TERMS = Setting("spark.tabwright.maxTerms", 100_000)
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterable
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -66,7 +67,9 @@ class Location:
 
     def _documents(self) -> Any:
         """The file system, but without local checksum files, which a rename cannot move in step."""
-        return self._files.getRawFileSystem() if self.uri.startswith("file:") else self._files
+        gateway = self._spark.sparkContext._gateway
+        has_checksums = is_instance_of(gateway, self._files, "org.apache.hadoop.fs.LocalFileSystem")
+        return self._files.getRawFileSystem() if has_checksums else self._files
 
     def _rename_over(self, draft: Any) -> None:
         """Replace the document on a store such as HDFS, whose plain rename refuses to."""
