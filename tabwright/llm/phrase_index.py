@@ -109,7 +109,7 @@ class PhraseIndex:
 
 
 def _query_blocks(queries: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The queries in one or more blocks, of which the Spark driver holds one at a time."""
+    """The queries in one or more blocks, which are collected one at a time."""
     weight = F.octet_length("text").cast("long") + 16
     count = (queries.agg(F.sum(weight)).first()[0] or 0) // block_bytes + 1
     schema = to_arrow_schema(queries.schema)

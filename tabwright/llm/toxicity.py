@@ -60,7 +60,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that have a label, or from ``max_examples`` of them chosen by hash.
 
-    Only the examples' features, and at most 50,000 terms, reach the Spark driver. Copies and most
+    Only the examples' features, and at most 50,000 terms, are ever collected. Copies and most
     near copies of an example count once. Null ids and labels are skipped, and an id with both
     labels is toxic. With examples of one class, every text gets that class; with none, every score
     is 0.
