@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from tabwright.llm.page_outline import FURNITURE, HEADINGS, Element, Outline
 
@@ -33,7 +33,15 @@ def main_text(page: Outline, template: Mapping[int, bool]) -> str:
     """
     recurring = [each for each in page.elements if each.digest in template]
     removed = _furniture(page) + [each for each in recurring if template[each.digest]]
-    holders = _marked_holders(page, removed) or _headline_holder(page, removed, recurring)
+    titles = {each.start for each in recurring if each.tag in HEADINGS}
+    threads, live = _threads(page), _sizes(page, removed, count_links=False)
+    for first, *others in threads:
+        # Under a recurring heading and after some prose, a thread is the site's comment section.
+        if first.start - 1 in titles and live[first.start - 1]:
+            removed += [first, *others]
+    boxes = [*(each for each in page.elements if each.start in titles), *chain(*threads)]
+    ignored = removed + [each for each in boxes if not each.holds_content]
+    holders = _marked_holders(page, removed) or _likeliest_holder(page, ignored)
     inside = _covered(page, holders)
     for each in recurring:
         is_quoted = not each.attributes and each.tag != "div" and inside[each.start]
@@ -79,41 +87,38 @@ def _marked_holders(page: Outline, removed: list[Element]) -> list[Element]:
     return [each for each in page.elements if each.tag == "main" and sizes[each]]
 
 
-def _headline_holder(
-    page: Outline, removed: list[Element], recurring: list[Element]
-) -> list[Element]:
+def _likeliest_holder(page: Outline, ignored: list[Element]) -> list[Element]:
     """The smallest element with the headline and half of the page's prose, if there is one.
 
-    What looks like a box beside the article is no prose: links, a section under a recurring
-    heading, and a run of like items with bylines.
+    Without a headline, the search starts from the element with the most text in paragraphs, and
+    asks for nine tenths. Links and the ``ignored`` elements are no prose.
     """
-    titled = {each.start for each in recurring if each.tag in HEADINGS}
-    boxes = [each for each in page.elements if each.start in titled] + _bylined_items(page)
-    ignored = removed + [each for each in boxes if not each.holds_content]
     live = _sizes(page, ignored, count_links=False)
 
     def size(element: Element) -> int:
         return live[element.end] - live[element.start]
 
-    for headline in (each for each in page.elements if each.tag == "h1" and size(each)):
-        holder, prose = headline.parent, max(1, live[-1] - size(headline))
-        while holder.parent and 2 * (size(holder) - size(headline)) < prose:
-            holder = holder.parent
-        return [holder] if holder.parent else []
-    return []
-
-
-def _bylined_items(page: Outline) -> list[Element]:
-    """Siblings of one class that each open with a short line that is no heading."""
-    kinds = {
-        each: (each.parent, each.tag, each.attributes.get("class"))
-        for each in page.elements
-        if each.end - each.start > 1
-        and page.blocks[each.start].tag not in HEADINGS
-        and len(page.blocks[each.start].text) <= _LONGEST_BYLINE
-    }
-    counts = Counter(kinds.values())
-    return [each for each, kind in kinds.items() if counts[kind] > 1]
+    in_paragraphs = Counter()
+    for each in page.elements:
+        in_paragraphs[each.parent] += size(each) * (each.tag == "p")
+    if headline := next((each for each in page.elements if each.tag == "h1" and size(each)), None):
+        holder, enough = headline.parent, (live[-1] + size(headline) + 1) / 2
+    else:
+        holder, enough = max(in_paragraphs, key=in_paragraphs.get, default=None), 0.9 * live[-1] + 1
+    while holder and holder.parent and size(holder) < enough:
+        holder = holder.parent
+    return [holder] if holder and holder.parent else []
+
+
+def _threads(page: Outline) -> list[list[Element]]:
+    """The runs of siblings of one class that each open with a short line that is no heading."""
+    alike = defaultdict(list)
+    for each in page.elements:
+        first = page.blocks[each.start]
+        has_byline = first.tag not in HEADINGS and len(first.text) <= _LONGEST_BYLINE
+        if has_byline and each.end - each.start > 1 and each.tag != "tr" and not each.holds_content:
+            alike[each.parent, each.tag, each.attributes.get("class")].append(each)
+    return [items for items in alike.values() if len(items) > 1]
 
 
 def _covered(page: Outline, elements: Iterable[Element]) -> list[bool]:

@@ -45,6 +45,7 @@ PIECES = '<p> </p> <div </div> <li> <h1> <a> <!-- > " = &#0; &#xD800; x <svg> <a
         ("<div id=header>site</div><div class=c3ad91>x</div><div class=ad2>buy</div>", ["x"]),
         ("<article>x<div><h3>2 Comments</h3><p>a remark</div></article>", ["x"]),
         ("<div><h1>t</h1>x</div><div>" + "<div><p>name<p>a long remark</div>" * 2, ["t", "x"]),
+        ("<div>ad</div><div>" + "<p>a long paragraph" * 3 + "</div>", ["a long paragraph"] * 3),
         ("<nav>only a menu</nav>", []),
         ("no markup at all", ["no markup at all"]),
         pytest.param("<div>" * 20_000 + "deep", ["deep"], id="deeply nested"),
@@ -65,10 +66,12 @@ def opaque_page(n, site):
     """A page whose markup says nothing about what is template, and its article's blocks."""
     blocks = [f"Title {n}", prose.text(n, 60), *["An often quoted line."] * (n % 3 > 0)]
     body = "".join(f"<p>{block}</p>" for block in blocks[1:])
+    remarks = "".join(f'<div class="r"><p>Reader {n}{k}<p>{prose.text(-n, 90)}</div>' for k in "ab")
     offer = f'<div class="q">{site} has an offer</div>' * (n % 4 > 0)
     markup = (
         f"<div><h1>{site} daily</h1></div><div><h1>{blocks[0]}</h1>{offer}{body}"
-        f"<p>Thanks for reading {site}.</p></div><div><p>{prose.text(site, 200)}</p></div>"
+        f"<p>Thanks for reading {site}.</p><h3>Your say</h3>{remarks}</div>"
+        f"<div><p>{prose.text(site, 200)}</p></div>"
     )
     return markup, "\n\n".join(blocks)
 
