@@ -35,10 +35,12 @@ from tabwright.llm.toxicity_features import (
 )
 
 _FOLDS = 5
-# How many clean and how many toxic examples of each fold hold a term.
+# How many clean and how many toxic examples of each fold hold a term. An example counts once for
+# each different word with a stem, up to a limit, so that a few examples can reveal a whole family.
+_MAX_FORMS = 5
 _TALLIES = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
-# A term needs this log likelihood ratio against chance, and this share of toxic examples.
-_MIN_EVIDENCE = 8.0
+# A term needs this log likelihood ratio against chance, and this share of its tally to be toxic.
+_WORD_EVIDENCE, _STEM_EVIDENCE = 8.0, 16.0
 _MILD_SHARE, _STRONG_SHARE = 0.4, 0.8
 _MAX_TERMS = 50_000
 
@@ -164,8 +166,9 @@ def _select_terms(
 ) -> list[Term]:
     share = (toxic + chance) / (toxic + clean + 1)
     evidence = toxic * np.log(share / chance) + clean * np.log((1 - share) / (1 - chance))
+    needed = [_STEM_EVIDENCE if length else _WORD_EVIDENCE for length, _ in names]
     terms = []
-    for at in np.flatnonzero((evidence >= _MIN_EVIDENCE) & (share >= max(_MILD_SHARE, chance))):
+    for at in np.flatnonzero((evidence >= needed) & (share >= max(_MILD_SHARE, chance))):
         length, text = names[at]
         strong, mild = (STRONG_STEM, MILD_STEM) if length else (STRONG_WORD, MILD_WORD)
         terms.append(Term(length, text, strong if share[at] >= _STRONG_SHARE else mild))
@@ -174,23 +177,27 @@ def _select_terms(
 
 def _tally_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words = split_tokens(batch["text"])
+        tokens = split_tokens(batch["text"])
+        plain = undisguised(tokens.vocabulary)[0].dictionary_encode()
+        words, rows, _ = _count_pairs(plain.indices.to_numpy()[tokens.codes], tokens.rows())
         tally_of = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
-        tokens, rows = _distinct_pairs(words.codes, words.rows(), len(batch))
-        for length, terms in terms_of(undisguised(words.vocabulary)[0]):
+        for length, terms in terms_of(plain.dictionary):
             encoded = terms.dictionary_encode(null_encoding="encode")
             size = len(encoded.dictionary)
-            codes, holders = _distinct_pairs(encoded.indices.to_numpy()[tokens], rows, len(batch))
-            counts = np.bincount(tally_of[holders] * size + codes, minlength=len(_TALLIES) * size)
+            codes, holders, forms = _count_pairs(encoded.indices.to_numpy()[words], rows)
+            cells = tally_of[holders] * size + codes
+            counts = np.bincount(cells, forms.clip(max=_MAX_FORMS), len(_TALLIES) * size)
             columns = {"length": np.full(size, length, np.int32)}
             columns["term"] = encoded.dictionary.cast(pa.string())
-            columns |= zip(_TALLIES, counts.reshape(len(_TALLIES), size), strict=True)
+            columns |= zip(_TALLIES, counts.astype(int).reshape(len(_TALLIES), size), strict=True)
             yield pa.record_batch(columns).drop_null()
 
 
-def _distinct_pairs(codes: np.ndarray, rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, ...]:
-    pairs = np.sort(codes.astype(np.int64) * n_rows + rows)
-    return np.divmod(pairs[runs(pairs)[0]], n_rows)
+def _count_pairs(codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of code and row, and how often each occurs."""
+    pairs = np.sort(codes.astype(np.int64) << 32 | rows)
+    firsts, counts = runs(pairs)
+    return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, counts
 
 
 def _fold_features(
