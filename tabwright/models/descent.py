@@ -105,11 +105,15 @@ def _replay(
     blends: np.ndarray,
 ) -> np.ndarray:
     """Descend by each step's slope at its anchor, corrected by its blend of the Hessians."""
-    shape, hessians = hessians.shape[1:], hessians.reshape(len(hessians), -1)
+    # With many features, reading the Hessians is all the work. So a step reads only the few that it
+    # blends, in the single precision that they were measured in.
+    hessians, used = hessians.astype(np.float32), blends != 0
+    firsts, lasts = used.argmax(axis=1), used.shape[1] - used[:, ::-1].argmax(axis=1)
     path = np.repeat(start[None], len(slopes) + 1, axis=0)
     with np.errstate(over="ignore", invalid="ignore"):
-        for step, blend in enumerate(blends):
-            correction = np.matvec((blend @ hessians).reshape(shape), path[step] - anchors[step])
+        for step, near in enumerate(map(slice, firsts, lasts)):
+            bends = np.matvec(hessians[near], (path[step] - anchors[step]).astype(np.float32))
+            correction = (blends[step, near] @ bends.reshape(len(bends), -1)).reshape(start.shape)
             path[step + 1] = path[step] - rate * (slopes[step] + correction)
 
     # Far from a poor guess the replay can run away. Keep it to where the descent could get.
