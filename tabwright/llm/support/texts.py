@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,10 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tabwright.llm.support.arrays import count_up, extend_hash, offsets_of
+from tabwright.llm.support.arrays import count_up, extend_hash, offsets_of, scramble
 
 # A task works on this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 8 << 20
+# The arrays made from this much text stay in the processor's cache.
+_CACHED_BYTES = 1 << 18
+_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
 def byte_table(separators: Iterable[int] = b"", lower: bool = True) -> bytes:
@@ -26,7 +30,7 @@ def byte_table(separators: Iterable[int] = b"", lower: bool = True) -> bytes:
 
 
 # Words end at ASCII white space only, or at every ASCII character that is no letter or digit.
-BETWEEN_SPACES = byte_table()
+BETWEEN_SPACES = byte_table(string.whitespace.encode())
 ALPHANUMERIC = byte_table([*range(32), *string.punctuation.encode(), 127])
 
 
@@ -95,27 +99,50 @@ def split_words(texts: pa.Array, table: bytes = BETWEEN_SPACES) -> Words:
     return Words(encoded.indices.to_numpy(), bounds - blanks_before, encoded.dictionary)
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word between ASCII white space, and where each text's words start.
+
+    A to Z count as lower case. This builds no vocabulary, so it is several times faster than
+    ``split_words``: a word is read eight bytes at a time, and most words need just one read.
+    """
+    data, offsets = to_bytes(texts)
+    spaced = data.translate(BETWEEN_SPACES) + b" " * 8
+    in_word = np.frombuffer(spaced, np.uint8, len(data) + 1) != ord(" ")
+    continues = in_word & np.roll(in_word, 1)
+    continues[offsets] = False
+    starts = np.flatnonzero(in_word ^ continues)
+    sizes = np.flatnonzero(in_word[:-1] ^ continues[1:]) + 1 - starts
+
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", spaced, strides=1)
+    hashes = extend_hash(
+        sizes.view(np.uint64), eight_bytes[starts] & _MASKS.take(sizes, mode="clip")
+    )
+    long = np.flatnonzero(sizes > 8)
+    word, step = count_up((sizes[long] - 1) // 8)
+    skipped = 8 * step + 8
+    rest = eight_bytes[starts[long][word] + skipped]
+    rest &= _MASKS.take(sizes[long][word] - skipped, mode="clip")
+    tails = np.add.reduceat(extend_hash(scramble(skipped), rest), np.flatnonzero(step == 0))
+    hashes[long] = extend_hash(hashes[long], tails)
+    return hashes, np.searchsorted(starts, offsets)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct runs of ``width`` words as sorted 64-bit hashes, and their offsets.
 
     A text of fewer words has one shingle, made of them all, and a text without words has none.
     """
-    words = split_words(texts)
-    lengths = words.lengths
-    # Zeros after each text complete the shingle of a short one.
-    padded = np.zeros(len(words.codes) + width * (len(lengths) + 1), np.uint64)
-    places = np.arange(len(words.codes)) + width * words.rows()
-    padded[places] = words.vocabulary_hashes()[words.codes]
-    hashes = padded
-    for step in range(1, width):
-        hashes = extend_hash(hashes[:-1], padded[step:])
-
-    counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
-    rows, steps = count_up(counts)
-    hashes = hashes[words.offsets[rows] + width * rows + steps]
-    offsets = offsets_of(counts)
-    for start, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-        hashes[start:stop].sort()
-    is_new = steps == 0
-    is_new[1:] |= hashes[1:] != hashes[:-1]
-    return hashes[is_new], offsets_of(is_new)[offsets]
+    sets = [np.zeros(0, np.uint64)]
+    for part in slice_bounds(texts, _CACHED_BYTES):
+        words, offsets = word_hashes(texts[part])
+        # The run of n words that starts at each word, for every n up to the width.
+        by_length = [words]
+        for step in range(1, width):
+            by_length.append(extend_hash(by_length[-1][:-1], words[step:]))
+        for start, stop in pairwise(offsets.tolist()):
+            length = max(1, min(width, stop - start))
+            sets.append(np.sort(by_length[length - 1][start : stop - length + 1]))
+    hashes, offsets = np.concatenate(sets), np.cumsum(list(map(len, sets)))
+    is_repeat = np.append(hashes == np.roll(hashes, 1), False)
+    is_repeat[offsets] = False
+    return hashes[~is_repeat[:-1]], offsets - np.searchsorted(np.flatnonzero(is_repeat), offsets)

@@ -13,7 +13,13 @@ from tabwright.llm.support import shared_files
 from tabwright.llm.support.blocks import BLOCK_SCHEMA, Router, gather, pack, shard_of, unpack
 from tabwright.llm.support.components import connected_components
 from tabwright.llm.support.frames import salted_join
-from tabwright.llm.support.texts import ALPHANUMERIC, shingle_sets, slice_bounds, split_words
+from tabwright.llm.support.texts import (
+    ALPHANUMERIC,
+    shingle_sets,
+    slice_bounds,
+    split_words,
+    word_hashes,
+)
 
 TEXTS = st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x1c\xa0\0.,9字") | st.text(), max_size=6)
 
@@ -48,6 +54,15 @@ def test_shingle_hashes_overlap_as_the_shingles_do(texts, width):
     assert [len(a & b) for a in found for b in found] == [len(a & b) for a in plain for b in plain]
 
 
+def test_every_byte_of_a_long_word_changes_its_hash():
+    words = ["a" * size for size in range(1, 41)] + [
+        "a" * at + "b" + "a" * (39 - at) for at in range(40)
+    ]
+    hashes, offsets = word_hashes(pa.array([" ".join(words), "\n".join(words).upper()]))
+    assert offsets.tolist() == [0, 80, 160]
+    assert len(set(hashes)) == 80 and np.array_equal(hashes[:80], hashes[80:])
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1)] * 2, st.integers(0, 3))))
 def test_blocks_unpack_to_what_was_packed(records):
