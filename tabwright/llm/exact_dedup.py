@@ -36,7 +36,7 @@ from tabwright.llm.support.frames import (
     without_ids,
 )
 from tabwright.llm.support.shared_files import read, write_new
-from tabwright.llm.support.texts import byte_table, slices
+from tabwright.llm.support.texts import byte_table, release_memory, slices
 from tabwright.sources.files import Location
 
 KEY_BITS = 63
@@ -122,7 +122,7 @@ class HashIndex:
 
     ``bucket_bytes`` bounds the text in a bucket, and so the memory of a task. ``key_bits`` is fixed
     when the index is made; fewer bits give longer chains and the same results. Only the directory
-    passes through the Spark driver, with one entry per bucket. There may be one writer at a time.
+    is ever collected, with one entry per bucket. There may be one writer at a time.
     """
 
     def __init__(
@@ -154,7 +154,8 @@ class HashIndex:
         def settle(
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
-            return owner.settle(key[0].as_py(), batches)
+            yield from owner.settle(key[0].as_py(), batches)
+            release_memory()
 
         # The fixed order makes a rerun task hand out the same tickets.
         offers = texts.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text").mapInArrow(

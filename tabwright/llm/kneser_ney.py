@@ -23,6 +23,7 @@ from tabwright.llm.hash_arrays import HashArrays, write_shard
 from tabwright.llm.support.arrays import extend_hash, offsets_of, runs
 from tabwright.llm.support.blocks import BLOCK_SCHEMA, Router, gather, shard_of
 from tabwright.llm.support.frames import (
+    bound_batches,
     column,
     id_and_text,
     map_texts,
@@ -84,6 +85,7 @@ def train_language_model(
     if order < 1:
         raise ValueError("order must be at least 1")
     spark = docs.sparkSession
+    bound_batches(spark)
     texts = docs.select(column(text_col).cast("string").alias("text"))
     folder = shared_folder(spark, folder, "language-model")
     shards = shards_for(spark, total_bytes(texts), shard_bytes)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.llm.support.texts import SLICE_BYTES, slice_bounds
+from tabwright.llm.support.texts import SLICE_BYTES, release_memory, slice_bounds
 from tabwright.runtime import materialize, scratch_folder
 from tabwright.sources.files import Location
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALLEST_SHARD_BYTES = 1 << 20
 
 
@@ -23,8 +24,18 @@ def column(name: str) -> Column:
     return F.col(sql.name(name))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send tasks about one slice of text at a time, unless the session's owner chose otherwise.
+
+    A batch is held several times over outside the heap, and Spark's own limit is eight times this.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 31 // 32)
+
+
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash with a working name."""
+    bound_batches(docs.sparkSession)
     return docs.select(
         column(id_col).cast("long").alias("doc_id"), column(text_col).cast("string").alias("text")
     )
@@ -105,9 +116,13 @@ def map_texts(
     """Apply a function of many texts to a column, a bounded amount of text at a time."""
 
     @F.arrow_udf(returns)
-    def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slice_bounds(texts, max_bytes)])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
+        for texts in batches:
+            yield pa.concat_arrays([compute(texts[at]) for at in slice_bounds(texts, max_bytes)])
+        release_memory()
 
+    bound_batches(SparkSession.active())
     return in_slices(text.cast("string"))
 
 

@@ -45,11 +45,19 @@ def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slic
         start = stop
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. A worker outlives its tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches that have a ``text`` column down to the size that a task works on."""
+    release_memory()
     for batch in batches:
         for bounds in slice_bounds(batch["text"]):
             yield batch[bounds]
+    release_memory()
 
 
 def to_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
