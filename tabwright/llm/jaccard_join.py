@@ -153,8 +153,10 @@ class JaccardJoin:
         open_postings = salted_join(postings, lists, "token", spread_by="group")
         entries = salted_join(members, open_postings, "group", spread_by="doc_id")
 
-        inner = F.ceil(F.col("largest.n") / self.tile_rows)
-        outer = F.ceil((F.col("listed") - F.col("largest.n")) / self.tile_rows)
+        # Every inside block gets a copy of the outsiders, so with few of them it can be small.
+        outsiders = F.col("listed") - F.col("largest.n")
+        inner = F.ceil(F.col("largest.n") / F.least(4 * outsiders, F.lit(self.tile_rows)))
+        outer = F.ceil(outsiders / self.tile_rows)
         is_inside, lot = F.col("component") == F.col("largest.component"), F.xxhash64("doc_id")
         block = F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
         met = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
