@@ -32,7 +32,7 @@ from tabwright.llm.support.frames import (
     staged,
     total_bytes,
 )
-from tabwright.llm.support.texts import Words, slices, split_words
+from tabwright.llm.support.texts import Words, slices, split_hashed_words
 from tabwright.sources.files import Location
 
 # The end of a text is counted as a word with this hash. The start is only ever context.
@@ -156,7 +156,7 @@ def _discounts(*n: int) -> list[float]:
 
 
 def _token_hashes(words: Words) -> np.ndarray:
-    return np.append(words.vocabulary_hashes(), np.uint64(_END_HASH))
+    return np.append(words.vocabulary.to_numpy(), np.uint64(_END_HASH))
 
 
 def _stream(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,7 +195,7 @@ def _deal_ngrams(ids: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordB
 
 def _word_blocks(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words = split_words(batch["text"])
+        words = split_hashed_words(batch["text"])
         hashes, counts = _token_hashes(words), np.append(np.bincount(words.codes), len(batch))
         order = np.argsort(hashes)
         yield Router(shards).deal(shard_of(hashes[order], shards), [hashes[order], counts[order]])
@@ -205,7 +205,7 @@ def _ngram_blocks(
     batches: Iterable[pa.RecordBatch], vocabulary: HashArrays, order: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words = split_words(batch["text"])
+        words = split_hashed_words(batch["text"])
         codes, places = _stream(words, order)
         stream = np.append(vocabulary.look_up(_token_hashes(words))[:, 1], _START_ID)[codes]
         ids = np.stack([stream[places - back] for back in reversed(range(order))])
@@ -269,7 +269,7 @@ class _Scorer:
         self.vocabulary, *self.tables = map(partial(HashArrays, model.folder), model.files, widths)
 
     def score(self, texts: pa.Array) -> pa.StructArray:
-        model, words = self.model, split_words(texts)
+        model, words = self.model, split_hashed_words(texts)
         codes, places = _stream(words, model.order)
         counts, ids = self.vocabulary.look_up(_token_hashes(words)).T
         probability = self._probabilities(np.append(ids, _START_ID), codes, places)

@@ -10,16 +10,20 @@ import math
 import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tabwright.llm.support.arrays import runs
+from tabwright.llm.support.arrays import offsets_of, runs
 
 BLOCK_SCHEMA = "shard int, block binary"
 
+# A block starts with its numbers of records and of columns.
+_HEADER = "<IB"
+
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress integer columns of one length. It works best if the first is sorted.
@@ -29,7 +33,7 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     """
     codec = pa.Codec("zstd", 1)
     first, *rest = (column.astype("<u8") for column in columns)
-    parts = [struct.pack("<IB", len(first), len(columns))]
+    parts = [struct.pack(_HEADER, len(first), len(columns))]
     for column in (np.diff(first, prepend=np.uint64(0)), *rest):
         width = (int(column.max(initial=0)).bit_length() + 7) // 8
         parts.append(bytes([width]))
@@ -42,9 +46,9 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
 def unpack(block: bytes) -> np.ndarray:
     """The columns given to ``pack``, as the rows of a matrix of signed 64-bit integers."""
     codec = pa.Codec("zstd")
-    length, count = struct.unpack_from("<IB", block)
+    length, count = struct.unpack_from(_HEADER, block)
     columns = np.zeros((count, length), "<i8")
-    at = 5
+    at = struct.calcsize(_HEADER)
     for column in columns:
         width, at = block[at], at + 1
         for plane in range(width):
@@ -134,9 +138,14 @@ def _deal(shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"shard": numbers, "block": pa.array(blocks, pa.binary())})
 
 
-def gather(blocks: pa.ChunkedArray) -> np.ndarray:
+def gather(blocks: Sequence[pa.BinaryScalar]) -> np.ndarray:
     """The records of a shard's blocks, one column per row of the matrix."""
-    return np.concatenate([unpack(block.as_py()) for block in blocks], axis=1)
+    headers = [struct.unpack_from(_HEADER, block.as_buffer()) for block in blocks]
+    lengths, widths = np.array(headers).T
+    records = np.empty((widths[0], lengths.sum()), np.int64)
+    for block, (start, stop) in zip(blocks, pairwise(offsets_of(lengths)), strict=True):
+        records[:, start:stop] = unpack(block.as_py())
+    return records
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:

@@ -8,9 +8,9 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from tabwright.llm.support.arrays import count_up, extend_hash, offsets_of, scramble
 
@@ -91,10 +91,6 @@ class Words(NamedTuple):
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        entries = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
-
 
 def split_words(texts: pa.Array, table: bytes = BETWEEN_SPACES) -> Words:
     """Translate the texts' bytes by ``table`` and split them at ASCII white space."""
@@ -135,6 +131,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, offsets)
 
 
+def split_hashed_words(texts: pa.Array) -> Words:
+    """``split_words`` with the ``word_hashes`` in place of the words, which takes less memory."""
+    parts = [word_hashes(texts[part]) for part in slice_bounds(texts, _CACHED_BYTES)]
+    codes, vocabulary = pd.factorize(np.concatenate([hashes for hashes, _ in parts]))
+    lengths = np.concatenate([np.diff(offsets) for _, offsets in parts])
+    return Words(codes, offsets_of(lengths), pa.array(vocabulary))
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct runs of ``width`` words as sorted 64-bit hashes, and their offsets.
 
