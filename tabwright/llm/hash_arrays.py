@@ -72,16 +72,19 @@ class _Shard:
 
 
 class HashArrays:
-    """A table whose key ``k`` is in ``files[shard_of(k, len(files))]``, mapped on demand."""
+    """A table of one file per shard, or None for an empty shard, mapped on demand."""
 
     def __init__(self, folder: str, files: Sequence[str | None], width: int) -> None:
         self.folder, self.files, self.width = folder, files, width
         self._mapped: dict[int, _Shard] = {}
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """One row of ``width`` values per key, all zero for an absent key."""
+    def look_up(self, keys: np.ndarray, shards: np.ndarray | None = None) -> np.ndarray:
+        """One row of ``width`` values per key, all zero for an absent key.
+
+        Each key is sought in the shard given for it, or else in the one that ``shard_of`` chooses.
+        """
         values = np.zeros((len(keys), self.width), np.int64)
-        shards = shard_of(keys, len(self.files))
+        shards = shard_of(keys, len(self.files)) if shards is None else shards
         order = by_shard(shards)
         for start, length in zip(*runs(shards[order]), strict=True):
             asked = order[start : start + length]

@@ -1,10 +1,11 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998).
 
 Spark counts the words and then the n-grams, from the longest down, with one shuffle per length.
-Each n-gram goes to the shard of its own hash after being summed within its task, so a very common
-word or context overloads no task. Nothing is pruned. The counts are stored as sorted hash arrays,
-which the scoring tasks map into memory; scoring needs no shuffle. The model takes about as much
-room as its training text, and every scoring machine reads all of it.
+N-grams are summed within each task first. The longest then go where ``_Placement`` says, and the
+others to the shard of their own hash, so a very common word or context overloads no task. Nothing
+is pruned. The counts are stored as sorted hash arrays, which the scoring tasks map into memory;
+scoring needs no shuffle. The model takes about as much room as its training text, and every scoring
+machine reads all of it.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ _STEP_SCHEMA = f"{BLOCK_SCHEMA}, report string"
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _UNIGRAM_SMOOTHING = 0.1
 _SCORED_BYTES = 4 << 20
+_PORTIONS_PER_SHARD = 16
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class KneserNey:
     ``files[n]`` are those of the n-grams. The longest n-grams have their count. The others have the
     number of distinct words before them and then, as a context, the total count of what follows and
     how many followers have a count of one, two and more. ``root`` holds these four for the empty
-    context.
+    context. ``portion`` is that of the ``_Placement`` of the longest n-grams.
     """
 
     folder: str
@@ -63,6 +65,7 @@ class KneserNey:
     root: list[int]
     n_tokens: int
     n_words: int
+    portion: int
 
     @property
     def order(self) -> int:
@@ -96,14 +99,17 @@ def train_language_model(
     def store(blocks: DataFrame, lengths: Iterable[int]) -> None:
         steps = blocks.withColumn("report", F.lit(None).cast("string"))
         for length in lengths:
-            steps = _StoreShards(folder, shards, length).apply(steps)
+            steps = _StoreShards(folder, shards, length, order).apply(steps)
         for (report,) in staged(steps.select("report"), "model-shards").collect():
             length, shard, file, tally = json.loads(report)
             files[length][shard] = file
             tallies[length] += tally
 
     store(texts.mapInArrow(partial(_word_blocks, shards=shards), BLOCK_SCHEMA), [0])
-    ngrams = partial(_ngram_blocks, vocabulary=HashArrays(folder, files[0], 2), order=order)
+    n_tokens = int(tallies[0, 0])
+    placement = _Placement(shards, portion=max(1, n_tokens // (_PORTIONS_PER_SHARD * shards)))
+    vocabulary = HashArrays(folder, files[0], 2)
+    ngrams = partial(_ngram_blocks, vocabulary=vocabulary, order=order, placement=placement)
     store(texts.mapInArrow(ngrams, BLOCK_SCHEMA), range(order, 0, -1))
 
     model = KneserNey(
@@ -111,8 +117,9 @@ def train_language_model(
         files,
         discounts=[_discounts(*tally[1:5].tolist()) for tally in tallies[1:]],
         root=[*tallies[1, :3].tolist(), int(tallies[1, 3:].sum())],
-        n_tokens=int(tallies[0, 0]),
+        n_tokens=n_tokens,
         n_words=int(tallies[0, 1:].sum()),
+        portion=placement.portion,
     )
     Location(spark, f"{folder}/{_MANIFEST}").write_json(asdict(model))
     return model
@@ -201,16 +208,45 @@ def _word_blocks(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.
         yield Router(shards).deal(shard_of(hashes[order], shards), [hashes[order], counts[order]])
 
 
+@dataclass(frozen=True)
+class _Placement:
+    """Shards the longest n-grams by their pivot: the last word but one, or else the only one.
+
+    The pivot is in both an n-gram's suffix and its context. So a shard can sum these up before it
+    passes them on, however many shards there are. A word that occurs over ``portion`` times is
+    spread over one shard per portion, by the hash of the whole n-gram.
+    """
+
+    shards: int
+    portion: int
+
+    def spreads(self, counts: np.ndarray) -> np.ndarray:
+        """How many shards each code of a stream needs. The start is as common as the end."""
+        return (-(-np.append(counts, counts[-1]) // self.portion)).clip(1, self.shards)
+
+    def shard(self, hashes: np.ndarray, pivots: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+        return (pivots + shard_of(hashes, spreads)) % self.shards
+
+
 def _ngram_blocks(
-    batches: Iterable[pa.RecordBatch], vocabulary: HashArrays, order: int
+    batches: Iterable[pa.RecordBatch], vocabulary: HashArrays, order: int, placement: _Placement
 ) -> Iterator[pa.RecordBatch]:
+    """Count the longest n-grams. They travel with their last two words first, which packs best."""
     for batch in slices(batches):
         words = split_hashed_words(batch["text"])
         codes, places = _stream(words, order)
-        stream = np.append(vocabulary.look_up(_token_hashes(words))[:, 1], _START_ID)[codes]
-        ids = np.stack([stream[places - back] for back in reversed(range(order))])
+        word_counts, word_ids = vocabulary.look_up(_token_hashes(words)).T
+        word_ids = np.append(word_ids, _START_ID)
+        stream = word_ids[codes]
+        ids = np.stack([stream[places - back] for back in np.roll(np.arange(order)[::-1], 2)])
         ids, counts = _sum_by_ngram(ids, np.ones((1, len(places)), np.int64))
-        yield _deal_ngrams(ids, counts, len(vocabulary.files))
+
+        firsts, lengths = runs(ids[0])
+        by_id = np.argsort(word_ids)
+        pivot_codes = by_id[np.searchsorted(word_ids[by_id], ids[0, firsts])]
+        spreads = np.repeat(placement.spreads(word_counts)[pivot_codes], lengths)
+        shards = placement.shard(_ngram_hashes(np.roll(ids, -2, axis=0)), ids[0], spreads)
+        yield Router(placement.shards).deal(shards, [*ids, *counts])
 
 
 @dataclass(frozen=True)
@@ -220,6 +256,7 @@ class _StoreShards:
     folder: str
     shards: int
     length: int
+    order: int
 
     def apply(self, steps: DataFrame) -> DataFrame:
         def run(rows: pa.Table) -> pa.Table:
@@ -234,6 +271,8 @@ class _StoreShards:
             shard, records = rows["shard"][0].as_py(), gather(blocks)
             ids, values = _sum_by_ngram(*np.split(records, [max(1, self.length)]))
             del records
+            if self.length == self.order:
+                ids = np.roll(ids, -2, axis=0)
             if self.length:
                 file = write_shard(self.folder, _ngram_hashes(ids), values)
             else:
@@ -265,6 +304,7 @@ class _StoreShards:
 class _Scorer:
     def __init__(self, model: KneserNey) -> None:
         self.model = model
+        self.placement = _Placement(len(model.files[0]), model.portion)
         widths = [2, *[5] * (model.order - 1), 1]
         self.vocabulary, *self.tables = map(partial(HashArrays, model.folder), model.files, widths)
 
@@ -272,7 +312,8 @@ class _Scorer:
         model, words = self.model, split_hashed_words(texts)
         codes, places = _stream(words, model.order)
         counts, ids = self.vocabulary.look_up(_token_hashes(words)).T
-        probability = self._probabilities(np.append(ids, _START_ID), codes, places)
+        spreads = self.placement.spreads(counts)
+        probability = self._probabilities(np.append(ids, _START_ID), spreads, codes, places)
         counts = counts[codes[places]]
         smoothed_total = model.n_tokens + _UNIGRAM_SMOOTHING * (model.n_words + 1)
         per_token = {
@@ -285,17 +326,30 @@ class _Scorer:
         sums = [pa.array(np.add.reduceat(values, firsts)) for values in per_token.values()]
         return pa.StructArray.from_arrays(sums, list(per_token))
 
-    def _probabilities(self, ids: np.ndarray, codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def _rows(
+        self, ids: np.ndarray, spreads: np.ndarray, codes: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """For each length in turn, the stored values of the n-gram that ends at each code."""
+        hashes, pivots = _ngram_hashes(ids[None]), slice(None)
+        for length, table in enumerate(self.tables, 1):
+            if length > 1:
+                hashes, pivots = extend_hash(np.roll(hashes, 1), ids[codes]), np.roll(codes, 1)
+            shards = None
+            if length == self.model.order:
+                shards = self.placement.shard(hashes, ids[pivots], spreads[pivots])
+            rows = table.look_up(hashes, shards)
+            if length == 1:
+                # Single words were looked up once each, and not once per occurrence.
+                rows, hashes = rows.take(codes, axis=0), hashes[codes]
+            yield rows
+
+    def _probabilities(
+        self, ids: np.ndarray, spreads: np.ndarray, codes: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
         """Start from the uniform distribution and blend in one longer context after another."""
         probability = np.full(len(places), 1 / (self.model.n_words + 1))
-        context, hashes = np.array([self.model.root]), _ngram_hashes(ids[None])
-        for table, discounts in zip(self.tables, self.model.discounts, strict=True):
-            if table is self.tables[0]:
-                # Single words are looked up once each, and not once per occurrence.
-                rows, hashes = table.look_up(hashes).take(codes, axis=0), hashes[codes]
-            else:
-                hashes = extend_hash(np.roll(hashes, 1), ids[codes])
-                rows = table.look_up(hashes)
+        context, found = np.array([self.model.root]), self._rows(ids, spreads, codes)
+        for rows, discounts in zip(found, self.model.discounts, strict=True):
             count, total = rows[places, 0], context[:, 0]
             kept = count - np.array([0, *discounts])[count.clip(max=3)]
             set_aside = sum(context[:, k + 1] * discounts[k] for k in range(3))

@@ -148,7 +148,7 @@ def gather(blocks: Sequence[pa.BinaryScalar]) -> np.ndarray:
     return records
 
 
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+def shard_of(hashes: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
     """Choose shards by the high half of each hash, which leaves the low half evenly spread."""
     return (((hashes >> 32) * np.uint64(shards)) >> 32).astype(np.int64)
 

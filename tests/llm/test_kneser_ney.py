@@ -93,6 +93,13 @@ def test_a_reloaded_model_beats_unigrams_on_a_long_new_text(spark, docs, tmp_pat
     assert first.log10_probability > 0.6 * first.unigram_log10_probability
 
 
+def test_a_word_pair_in_most_ngrams_overloads_no_shard(docs, tmp_path):
+    rows = [(n, " ".join(f"of the w{n}x{k}" for k in range(100))) for n in range(100)]
+    model = train_language_model(docs(rows), folder=str(tmp_path), shard_bytes=10_000)
+    sizes = [(tmp_path / name).stat().st_size for name in model.files[3]]
+    assert len(sizes) > 10 and max(sizes) < 1.25 * min(sizes)
+
+
 def test_empty_tables(docs):
     model = train_language_model(docs([]))
     assert score_texts(docs([(1, "any words")]), model).first() == (1, 3, 0, 0, 0, 1)
