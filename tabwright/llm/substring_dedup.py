@@ -1,15 +1,15 @@
 """Removing passages that repeat, by content-defined chunking.
 
-A gear hash rolls over each text and cuts it wherever the last few bytes hash to a rare value. Cuts
-depend on nearby content alone, so a passage falls into the same chunks wherever it stands, and an
-insertion disturbs only the chunks around it. Chunks are then matched by 128-bit digest.
+A gear hash rolls over each text and cuts it where the last few bytes hash lower than those around
+them. Cuts depend on nearby content alone, so a passage falls into the same chunks wherever it
+stands, and an insertion disturbs only the chunks around it. Chunks are matched by 128-bit digest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +28,8 @@ MIN_SPAN_BYTES = 128
 # A 16-bit gear hash has forgotten a byte after 16 more.
 _WINDOW = 16
 _GEAR = (scramble(np.arange(256)) >> 48).astype(np.uint16)
+# The hashes below this, one in 32, mark the characters at which a text without spaces is cut.
+_RARE_HASH = 1 << 11
 _SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -41,7 +43,11 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Chunker:
-    """Cuts after one in ``2 ** cut_bits`` words, into chunks of ``min_bytes`` to ``max_bytes``.
+    """Cuts texts at the ends of words, into chunks of ``min_bytes`` to ``max_bytes``.
+
+    Of every ``window_words`` words in a row, that with the lowest hash qualifies (winnowing, by
+    Schleimer and others, 2003). Unlike a threshold on the hash, this leaves no long stretch uncut,
+    so only a few words at each end of a passage can share a chunk with other text.
 
     Where no word qualifies, as in scripts without spaces, the hash picks a character in its place,
     and failing that the chunk ends at its largest size. No character is ever cut in two.
@@ -49,21 +55,19 @@ class Chunker:
 
     min_bytes: int = _WINDOW
     max_bytes: int = 128
-    cut_bits: int = 2
+    window_words: int = 10
 
     def __post_init__(self) -> None:
-        if not _WINDOW <= self.min_bytes <= self.max_bytes - 4 or not 1 <= self.cut_bits <= 12:
-            raise ValueError(
-                f"need {_WINDOW} <= min_bytes <= max_bytes - 4 and 1 <= cut_bits <= 12"
-            )
+        if not _WINDOW <= self.min_bytes <= self.max_bytes - 4 or self.window_words < 1:
+            raise ValueError(f"need {_WINDOW} <= min_bytes <= max_bytes - 4 and window_words >= 1")
 
     def cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
         """The offsets of the chunks of texts that lie end to end."""
         values = np.frombuffer(data, np.uint8)
         hashes = gear_hashes(values)
         ends_character = np.append((values[1:] & 0xC0) != 0x80, True)
-        at_word = ((values <= 32) & (hashes >> (16 - self.cut_bits) == 0)).tobytes()
-        at_character = (ends_character & (hashes >> (13 - self.cut_bits) == 0)).tobytes()
+        at_word = self._winnow(values <= 32, hashes, offsets).tobytes()
+        at_character = (ends_character & (hashes < _RARE_HASH)).tobytes()
         anywhere = ends_character.tobytes()
 
         cuts = [0]
@@ -79,6 +83,21 @@ class Chunker:
                 cuts.append(start)
         return np.array(cuts)
 
+    def _winnow(self, is_space: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Mark the space of the lowest hash, or the first such, in each window within a text."""
+        spaces = np.flatnonzero(is_space)
+        text_starts = np.repeat(offsets[:-1], np.diff(np.searchsorted(spaces, offsets)))
+        # A text's first hashes still depend on the text before it.
+        is_settled = spaces - text_starts >= _WINDOW - 1
+        spaces, text_starts = spaces[is_settled], text_starts[is_settled]
+        bids = hashes[spaces].astype(np.int64) << 32 | spaces
+        windows = max(0, len(spaces) - self.window_words + 1)
+        lowest = reduce(np.minimum, (bids[k : k + windows] for k in range(self.window_words)))
+        in_one_text = text_starts[:windows] == text_starts[self.window_words - 1 :]
+        marked = np.zeros(len(hashes), bool)
+        marked[lowest[in_one_text] & 0xFFFFFFFF] = True
+        return marked
+
 
 def repeated_spans(
     docs: DataFrame,

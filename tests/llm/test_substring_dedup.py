@@ -2,6 +2,8 @@ from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tabwright.llm.substring_dedup import _GEAR, Chunker, gear_hashes, remove_repeated_passages
 from tests.llm import prose
@@ -30,6 +32,25 @@ def test_chunks_are_bounded_whole_characters_and_resist_insertions():
         assert sum((Counter(before) - Counter(after)).values()) <= 4
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("ab é\n") | st.builds(prose.text, st.integers(), st.integers(0, 60))))
+def test_chunks_do_not_depend_on_the_neighbouring_texts(texts):
+    texts = [*texts, "the last text"]
+    data, offsets = "".join(texts).encode(), np.cumsum([0, *(len(t.encode()) for t in texts)])
+    together = [data[a:b] for a, b in pairwise(Chunker().cuts(data, offsets))]
+    assert together == [chunk for text in texts for chunk in chunks(text)]
+
+
+def test_passages_of_just_over_fifty_words_are_found_and_short_phrases_stay(docs):
+    rows = [
+        (2 * n + copy, f"{prose.text(f'{n}<{copy}', 40)} {shared} {prose.text(f'{n}>{copy}', 40)}")
+        for n, shared in enumerate(prose.text(n, 51 if n < 500 else 12) for n in range(1000))
+        for copy in (0, 1)
+    ]
+    cut = remove_repeated_passages(docs(rows)).where("removed_bytes > 0")
+    assert sorted(prose.by_id(cut)) == list(range(1, 1000, 2))
+
+
 def test_it_matches_a_plain_scan_with_a_set_of_chunks(docs):
     passages = [prose.text(1000 + n, 70) for n in range(3)]
     texts = [
