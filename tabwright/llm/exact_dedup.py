@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabwright.llm.support.frames import (
+    group_shards,
     id_and_text,
     once_each,
     shards_for,
@@ -162,9 +163,8 @@ class HashIndex:
             partial(_offer, owners=directory.owners(), key_bits=self.key_bits),
             from_arrow_schema(_OFFER),
         )
-        answers = staged(
-            offers.groupBy("owner").applyInArrow(settle, from_arrow_schema(_ANSWER)), "verdicts"
-        )
+        by_owner = group_shards(offers, len(owner.buckets), "owner")
+        answers = staged(by_owner.applyInArrow(settle, from_arrow_schema(_ANSWER)), "verdicts")
         for (written,) in answers.select("bucket").dropna().collect():
             directory.put(Bucket(*json.loads(written)))
         self._commit(directory)

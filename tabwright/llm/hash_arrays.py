@@ -16,6 +16,9 @@ from tabwright.llm.support.arrays import extend_hash, runs, scramble
 from tabwright.llm.support.blocks import by_shard, shard_of
 from tabwright.llm.support.shared_files import memory_map, write_new
 
+# Linux allows a process about 65,000 mappings. A table's further shards are mapped for one lookup.
+_KEPT_MAPPINGS = 4096
+
 
 def _split(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Each key's bucket and stored bits. They are hashed anew, as a shard's keys start alike."""
@@ -90,8 +93,12 @@ class HashArrays:
             asked = order[start : start + length]
             number = shards[asked[0]]
             if self.files[number]:
-                if number not in self._mapped:
-                    self._mapped[number] = _Shard(self.folder, self.files[number])
-                present, rows = self._mapped[number].find(keys[asked])
+                present, rows = self._shard(number).find(keys[asked])
                 values[asked[present]] = rows
         return values
+
+    def _shard(self, number: int) -> _Shard:
+        shard = self._mapped.get(number) or _Shard(self.folder, self.files[number])
+        if len(self._mapped) < _KEPT_MAPPINGS:
+            self._mapped[number] = shard
+        return shard

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabwright.llm.support.arrays import offsets_of, runs
+from tabwright.llm.support.frames import group_shards
 
 BLOCK_SCHEMA = "shard int, block binary"
 
@@ -90,7 +91,7 @@ class Router:
         spans = self.spans
         for span, narrower in zip(spans, spans[1:], strict=False):
             rows = self._relay(rows, span, narrower)
-        return rows.groupBy("shard")
+        return group_shards(rows, self.shards, "shard")
 
     def _relay(self, rows: DataFrame, span: int, narrower: int) -> DataFrame:
         def relay(
@@ -118,7 +119,7 @@ class Router:
 
         # A range holds as much as its shards together, so as many tasks share it.
         lots = rows.withColumn("lot", F.spark_partition_id() % span)
-        return lots.groupBy("shard", "lot").applyInArrow(relay, rows.schema)
+        return group_shards(lots, self.shards, "shard", "lot").applyInArrow(relay, rows.schema)
 
 
 def _deal_to_ranges(shards: np.ndarray, columns: Sequence[np.ndarray], span: int) -> pa.RecordBatch:

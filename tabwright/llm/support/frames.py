@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
@@ -17,6 +17,7 @@ from tabwright.sources.files import Location
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALLEST_SHARD_BYTES = 1 << 20
+_SHARDS_PER_TASK = 4
 
 
 def column(name: str) -> Column:
@@ -55,6 +56,16 @@ def shards_for(spark: SparkSession, text_bytes: int, shard_bytes: int) -> int:
     return max(1, busy, math.ceil(text_bytes / shard_bytes))
 
 
+def group_shards(rows: DataFrame, shards: int, *keys: str) -> GroupedData:
+    """Group by keys that name that many shards, in tasks that do not grow with the input.
+
+    The session's own number of partitions holds for as long as it leaves a task only a few shards.
+    """
+    if (tasks := shards // _SHARDS_PER_TASK) > shuffle_partitions(rows.sparkSession):
+        rows = rows.repartition(tasks, *keys)
+    return rows.groupBy(*keys)
+
+
 def shared_folder(spark: SparkSession, folder: str | None, purpose: str) -> str:
     """Make the given folder, or a new one in shared scratch space, and return its full URI."""
     location = Location(spark, folder or scratch_folder(spark, purpose))

@@ -8,11 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
 
+from tabwright.llm import hash_arrays
 from tabwright.llm.hash_arrays import HashArrays, write_shard
 from tabwright.llm.support import shared_files
 from tabwright.llm.support.blocks import BLOCK_SCHEMA, Router, gather, pack, shard_of, unpack
 from tabwright.llm.support.components import connected_components
-from tabwright.llm.support.frames import salted_join
+from tabwright.llm.support.frames import group_shards, salted_join
 from tabwright.llm.support.texts import (
     ALPHANUMERIC,
     shingle_sets,
@@ -20,6 +21,7 @@ from tabwright.llm.support.texts import (
     split_words,
     word_hashes,
 )
+from tests.support.compare import plan_of
 
 TEXTS = st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x1c\xa0\0.,9字") | st.text(), max_size=6)
 
@@ -75,7 +77,9 @@ def test_slices_are_bounded_but_hold_a_long_text_whole():
     assert [(part.start, part.stop) for part in slice_bounds(texts, 8)] == [(0, 3), (3, 4), (4, 5)]
 
 
-def test_hash_arrays_find_every_key_and_no_other(tmp_path):
+@pytest.mark.parametrize("kept_mappings", [1, 3])
+def test_hash_arrays_find_every_key_and_no_other(tmp_path, monkeypatch, kept_mappings):
+    monkeypatch.setattr(hash_arrays, "_KEPT_MAPPINGS", kept_mappings)
     chance, folder = np.random.default_rng(0), f"file:{tmp_path}"
     keys, absent = chance.integers(0, 2**64, (2, 50_000), np.uint64)
     values = chance.integers(1, 40, (2, len(keys))) * np.array([[1], [10**12]])
@@ -84,6 +88,7 @@ def test_hash_arrays_find_every_key_and_no_other(tmp_path):
     arrays = HashArrays(folder, files, 2)
     assert np.array_equal(arrays.look_up(keys), values.T)
     assert not arrays.look_up(absent).any()
+    assert len(arrays._mapped) == kept_mappings
 
 
 def test_a_remote_file_is_fetched_once_before_it_is_mapped(tmp_path, monkeypatch):
@@ -125,6 +130,16 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(table, setting):
     assert placed.task.value_counts().max() < 500
 
 
+@pytest.mark.parametrize(("shards", "tasks"), [(20, 8), (80, 20)])
+def test_many_shards_get_more_tasks_from_a_single_shuffle(spark, setting, shards, tasks):
+    setting("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(3 * shards).selectExpr(f"id % {shards} AS shard")
+    firsts = group_shards(rows, shards, "shard").applyInArrow(lambda group: group[:1], rows.schema)
+    assert firsts.rdd.getNumPartitions() == tasks
+    assert plan_of(firsts).count("hashpartitioning") == 1
+    assert sorted(row.shard for row in firsts.collect()) == list(range(shards))
+
+
 @pytest.mark.parametrize(("fan_out", "hops"), [(64, 1), (8, 2), (4, 3)])
 def test_records_reach_their_shards_over_any_number_of_hops(spark, table, fan_out, hops):
     router = Router(50, fan_out, relay_bytes=200)
