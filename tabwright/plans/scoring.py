@@ -13,13 +13,13 @@ from tabwright.models.classifier import Classifier, TrainingSet
 from tabwright.models.linear import MARGIN_LIMIT
 from tabwright.models.logistic import GradientDescent, Newton, Solution, Solver
 from tabwright.models.pca import Reduction
-from tabwright.models.recipe import Encoded, Recipe
+from tabwright.models.recipe import Encoded, Preparation, Recipe
 from tabwright.models.rules import MultiHot
 from tabwright.models.selection import best_tokens
 from tabwright.plans.recipes import COMPACT, ONEHOT, SCORED
 from tabwright.plans.reporting import JobResult, finish
 from tabwright.plans.training import run_fit
-from tabwright.runtime import concurrently, scratch_folder, shared_root
+from tabwright.runtime import cached, concurrently, scratch_folder, shared_root
 from tabwright.sources.csv import write_csv
 from tabwright.sources.files import require_apart, require_replaceable
 from tabwright.sources.listings import (
@@ -98,11 +98,13 @@ class ScoringJob:
 
         A listing that is left with a null feature is not trained on and gets no probability. The
         report counts those by feature, next to each prepared table's shape, and ``gaps_path``
-        receives a table that names them.
+        receives a table that names them. The numbers in the text of ``score`` are parsed once, and
+        cached for all the passes over it.
         """
         spark = train.sparkSession
         shared_root(spark)
         require_replaceable(spark, output_path)
+        parsed, after_parsing = self.recipe.parse_numbers(score)
         encoder = self.recipe.learn(train)
 
         def fit() -> tuple[Encoded, Classifier, Solution]:
@@ -110,22 +112,26 @@ class ScoringJob:
                 return held, *held.fit(self.solver, self.reduction)
 
         def encode_new() -> Encoded:
-            return (encoder.relearn(score) if self.own_statistics else encoder).summarize(score)
-
-        (training, classifier, solution), scoring = concurrently(spark, fit, encode_new)
-        if self.own_statistics:
-            classifier = classifier.adapted_to(scoring)
+            filler = replace(encoder, recipe=after_parsing)
+            return (filler.relearn(parsed) if self.own_statistics else filler).summarize(parsed)
 
         def write_predictions() -> DataFrame:
-            return write_csv(classifier.predict_proba(score, LABEL), output_path, self.single_file)
+            if self.own_statistics:
+                adapted = classifier.adapted_to(scoring)
+            else:
+                as_trained = Preparation(scoring.encoder, classifier.preparation.scaler)
+                adapted = replace(classifier, preparation=as_trained)
+            return write_csv(adapted.predict_proba(parsed, LABEL), output_path, self.single_file)
 
         def write_gaps() -> None:
             if gaps_path is not None:
                 old = training.null_features(train).selectExpr("'training' AS side", "*")
-                new = scoring.null_features(score).selectExpr("'scoring' AS side", "*")
+                new = scoring.null_features(parsed).selectExpr("'scoring' AS side", "*")
                 write_table(old.union(new), gaps_path)
 
-        predictions, _ = concurrently(spark, write_predictions, write_gaps)
+        with cached(parsed):
+            (training, classifier, solution), scoring = concurrently(spark, fit, encode_new)
+            predictions, _ = concurrently(spark, write_predictions, write_gaps)
         report = {"training": training.report(), "scoring": scoring.report()}
         return finish("scoring", predictions, report | {"passes": solution.passes}, output_path)
 

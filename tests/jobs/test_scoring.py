@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from tabwright.plans import scoring
+from tabwright.sources.listings import load
 from tabwright.streaming.scoring import stream_csv_scoring, stream_latest_predictions
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
@@ -24,6 +25,17 @@ def test_train_and_score(spark, data_dir, train, score, recipe):
     assert_predicts(job(spark, data_dir), model.probabilities(new))
 
 
+def test_scoring_by_training_statistics_leaves_nothing_cached(
+    spark, data_dir, train, score, tmp_path
+):
+    old, new = (load(spark, data_dir, name) for name in ("train_listings", "score_listings"))
+    job = scoring.ScoringJob(own_statistics=False)
+    found = job.run_on(old, new, str(tmp_path / "predictions")).table
+    model = plain.descend(plain.prepared("scored", train), train.expensive)
+    assert_predicts(found, model.probabilities(by_training_statistics("scored", score, train)))
+    assert not job.recipe.parse_numbers(new)[0].storageLevel.useMemory
+
+
 @pytest.mark.parametrize(
     ("job", "keep"), [(scoring.pca_train_and_score, 42), (scoring.pca_select_train_and_score, 20)]
 )
