@@ -5,23 +5,24 @@ run before slot ``floor(j / w)`` and must run before slot ``ceil((j + 1) / w)``.
 the released block with the earliest deadline. After any number t of slots, every source has then
 had ``w * t`` blocks to within less than one.
 
-Weights are whole shares of a period, so the schedule repeats. One period is worked out by a SQL
-fold, and each block finds its slot from that by arithmetic. Everything runs as Spark SQL
-expressions.
+Sizes, weights and the schedule are tables, so there may be any number of sources. Everything runs
+as Spark SQL expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.support.frames import column, shuffle_partitions
+from tabwright.llm.support.frames import column, shuffle_partitions, staged
+from tabwright.llm.support.scheduling import earliest_deadline_first, ranked
+from tabwright.runtime import small_table
 
-# Weights are rounded to this many parts, which is exact for whole percentages, thirds and eighths.
-# It also bounds the number of weights, and so the size of the schedule that is broadcast.
-RESOLUTION = 3600
+BLOCK_SIZE = 4
+_WHOLE = "decimal(38, 0)"
 
 
 def temperature_weights(
@@ -29,84 +30,72 @@ def temperature_weights(
     source_col: str = "source",
     exponent: float = 0.5,
     max_boost: float = 1.5,
-    min_share: float = 0.002,
-) -> dict[str | None, float]:
-    """Weights that flatten the sources' shares of the rows by raising them to ``exponent``.
+) -> DataFrame:
+    """``(source, weight)``: each source's share of the rows, flattened by ``exponent``.
 
     No source gets over ``max_boost`` times its own share, or a small one would end the mix early.
-    Sources below ``min_share``, and rows without one, are pooled under None; so at most
-    ``1 / min_share`` names are collected. A pool too small for one part of the period gets none.
+    Rows without a source form one of their own.
     """
     sizes = docs.groupBy(column(source_col).cast("string").alias("source")).count()
-    total = docs.count()
-    pooled = F.when(F.col("count") >= min_share * total, F.col("source"))
-    shares = {name: n / total for name, n in sizes.groupBy(pooled).sum("count").collect()}
-    flattened = sum(sorted(share**exponent for share in shares.values()))
-    return {
-        name: min(share**exponent / flattened, max_boost * share)
-        for name, share in shares.items()
-        if share * RESOLUTION >= 1
-    }
+    sizes = staged(sizes, "sources")
+    total = sizes.agg(F.sum("count")).first()[0] or 1
+    raised = (F.col("count") / total) ** exponent
+    # A sum of decimals does not depend on the order of its terms.
+    flattened = float(sizes.agg(F.sum(raised.cast("decimal(38, 24)"))).first()[0] or 1)
+    limit = max_boost * F.col("count") / total
+    return sizes.select("source", F.least(raised / flattened, limit).alias("weight"))
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: DataFrame | Mapping[str | None, float],
     id_col: str = "doc_id",
     source_col: str = "source",
-    block_size: int = 4,
+    block_size: int = BLOCK_SIZE,
     seed: int = 0,
 ) -> DataFrame:
     """Give every row its place in a mix of blocks of ``block_size`` documents.
 
-    The weight under None is shared by all sources that are not named, null included. The result has
+    ``weights`` is a table with one row ``(source, weight)`` per source, or a mapping. In a mapping,
+    the weight under None is shared by all sources that are not named, null included. The result has
     the input's columns and these, which replace any of the same name:
 
-    - ``weight``: the source's share of the slots, after rounding. Sources without rows get none.
+    - ``weight``: the source's share of the slots. Sources without rows get none.
     - ``block``, ``release``, ``deadline``, ``slot``: the row's block within its source, the slots
       ``[release, deadline)`` in which that may run, and the one in which it does.
     - ``position``: a unique number to order the rows by.
     - ``in_mix``: whether the slot comes before any source runs out. The weights hold for these
-      rows. The others continue the schedule with the slots of exhausted sources left empty.
+      rows. The others still run between release and deadline, with some slots left empty.
 
     A row whose source has no positive weight is not ``in_mix``, and has null in the other columns.
     Equal deadlines go to the source whose name sorts first. Repeated rows and null ids get a place
     each. Texts are not read. An empty table gives an empty one.
     """
-    if block_size < 1 or len(weights) > RESOLUTION or not all(w >= 0 for w in weights.values()):
-        raise ValueError(f"need block_size >= 1 and at most {RESOLUTION} weights, none negative")
-    # A lane is a source's place among the sorted names. The last lane is the pool of all others.
-    names = sorted(name for name in weights if name is not None)
+    if block_size < 1:
+        raise ValueError("need block_size >= 1")
     source = column(source_col).cast("string")
-    found_at = F.nullif(F.array_position(F.lit(names).cast("array<string>"), source), F.lit(0))
-    own_lane = F.coalesce(found_at - 1, F.lit(len(names))).cast("int")
+    if isinstance(weights, Mapping):
+        source = F.when(source.isin([name for name in weights if name is not None]), source)
+        pairs = [(name, float(weight)) for name, weight in weights.items()]
+        weights = small_table(docs.sparkSession, pairs, "source string, weight double")
     carried = {f"carried_{place}": name for place, name in enumerate(docs.columns)}
-    rows = docs.select("*", own_lane, F.xxhash64(F.lit(seed), column(id_col)), column(id_col))
+    rows = docs.select("*", _lane(source), F.xxhash64(F.lit(seed), column(id_col)), column(id_col))
     rows = rows.toDF(*carried, "lane", "lot", "id")
-    sizes = dict(rows.groupBy("lane").count().collect())
-    sizes = [sizes.get(lane, 0) for lane in range(len(names) + 1)]
-    shares = _shares([weights.get(name, 0) for name in [*names, None]], sizes)
-    period = max(1, sum(shares))
-    schedule = _one_period(docs.sparkSession, shares)
-
-    share = F.nullif(F.lit(shares)[F.col("lane")], F.lit(0))
-    block = F.col("block")
-    slot = _floor_divide(block, share) * period + F.col("offset")
 
-    def scheduled(blocks: DataFrame) -> DataFrame:
-        turns = blocks.withColumn("turn", (block % share).cast("int"))
-        return turns.join(F.broadcast(schedule), ["lane", "turn"], "left")
+    blocks = _blocks(rows.groupBy("lane").count(), weights, block_size)
+    schedule = staged(earliest_deadline_first(blocks, ["lane"]), "schedule")
+    horizon = schedule.where("is_missing").agg(F.min("slot")).first()[0] or 0
 
-    first_missing = F.lit([-(-size // block_size) for size in sizes]).cast("array<long>")
-    missing = docs.sparkSession.range(1).select(F.posexplode(first_missing).alias("lane", "block"))
-    horizon = scheduled(missing).agg(F.min(slot)).first()[0] or 0
-
-    placed = scheduled(_ranked(rows).withColumn("block", _floor_divide(F.col("rank"), block_size)))
+    bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
+    rows = ranked(rows, "lane", F.shiftright("lot", 64 - bits), ["lot", "id"])
+    rows = rows.withColumn("block", _floor_divide(F.col("rank"), block_size))
+    placed = rows.join(schedule, ["lane", "block"], "left")
+    slot = F.col("slot")
     added = {
-        "weight": share / period,
-        "block": F.when(share.isNotNull(), block),
-        "release": _release(block, share, period),
-        "deadline": _deadline(block, share, period),
+        "weight": F.col("weight"),
+        "block": F.when(slot.isNotNull(), F.col("block")),
+        "release": F.col("release"),
+        "deadline": F.col("deadline"),
         "slot": slot,
         "position": slot * block_size + F.col("rank") % block_size,
         "in_mix": F.coalesce(slot < horizon, F.lit(False)),
@@ -115,63 +104,45 @@ def mix_sources(
     return placed.select(*own, *(value.alias(name) for name, value in added.items()))
 
 
-def _shares(weights: Sequence[float], sizes: Sequence[int]) -> list[int]:
-    live = [weight if size else 0 for weight, size in zip(weights, sizes, strict=True)]
-    total = sum(live)
-    return [max(1, round(weight / total * RESOLUTION)) if weight else 0 for weight in live]
+def _lane(source: Column) -> Column:
+    """A key for a source that is never null and sorts like its name, with no name last."""
+    return F.coalesce(F.concat(F.lit("0"), source), F.lit("1")).alias("lane")
 
 
 def _floor_divide(number: Column, divisor: Column | int) -> Column:
     return F.call_function("div", number, F.lit(divisor))
 
 
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _floor_divide(block * period, share)
-
-
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _floor_divide((block + 1) * period + share - 1, share)
-
-
-def _one_period(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """``(offset, lane, turn)``: which block of which lane runs in each slot of the period."""
-    period = sum(shares)
-
-    def state(given: Column, order: Column) -> Column:
-        return F.struct(given.alias("given"), order.alias("order"))
-
-    def fill(so_far: Column, now: Column) -> Column:
-        def bid(turn: Column, lane: Column) -> Column:
-            share = F.nullif(F.lit(list(shares))[lane], F.lit(0))
-            fields = _deadline(turn, share, period), lane.alias("lane"), turn.alias("turn")
-            return F.when(_release(turn, share, period) <= now, F.struct(*fields))
-
-        def grant(winner: Column) -> Column:
-            given = F.transform(
-                so_far["given"], lambda n, lane: n + (lane == winner["lane"]).cast("int")
-            )
-            entry = F.struct(winner["lane"].alias("lane"), winner["turn"].alias("turn"))
-            return state(given, F.concat(so_far["order"], F.array(entry)))
-
-        earliest = F.array_min(F.transform(so_far["given"], bid))
-        return F.transform(F.array(earliest), grant)[0]
-
-    start = state(F.lit([0] * len(shares)), F.array().cast("array<struct<lane:int,turn:int>>"))
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(max(0, period - 1))), start, fill)["order"]
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("offset", "entry"))
-    return slots.select("offset", "entry.*")
-
-
-def _ranked(rows: DataFrame) -> DataFrame:
-    """Add each row's ``rank`` in its lane by lot, without a task that sees a whole lane.
-
-    Lots are cut into ranges. A row's rank is its rank in its range, plus the rows of earlier
-    ranges.
-    """
-    bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
-    rows = rows.withColumn("range", F.shiftright("lot", 64 - bits))
-    earlier = F.sum("count").over(Window.partitionBy("lane").orderBy("range")) - F.col("count")
-    starts = rows.groupBy("lane", "range").count().select("lane", "range", earlier.alias("start"))
-    within = F.row_number().over(Window.partitionBy("lane", "range").orderBy("lot", "id"))
-    numbered = rows.withColumn("within", within).join(starts, ["lane", "range"])
-    return numbered.withColumn("rank", F.col("start") + F.col("within") - 1)
+def _blocks(sizes: DataFrame, weights: DataFrame, block_size: int) -> DataFrame:
+    """The release and deadline of each lane's blocks, and of the first that it ``is_missing``."""
+    weight, block, share, missing = map(F.col, ["weight", "block", "share", "missing"])
+    weights = weights.select(_lane(F.col("source").cast("string")), weight.cast("double"))
+    is_invalid = F.bool_or((weight < 0) | (weight >= math.inf)) | (F.count("*") > 1)
+    if not weights.groupBy("lane").agg(is_invalid.alias("invalid")).where("invalid").isEmpty():
+        raise ValueError("need one finite weight per source, none negative")
+    sizes = sizes.withColumn("missing", _floor_divide(F.col("count") + block_size - 1, block_size))
+    lanes = staged(sizes.join(weights.where(weight > 0), "lane"), "lanes")
+    length = F.max((missing + 1) / weight) * F.sum(weight)
+    smallest, slots = lanes.agg(F.min(weight), length).first()
+    if (slots or 0) * block_size >= 2**63:
+        raise ValueError("the weights are too far apart for 64-bit positions")
+
+    # Whole shares keep the arithmetic exact. The unit follows the smallest weight, which keeps ten
+    # digits, and divides percentages, thirds and eighths.
+    parts = 3600 * 10.0 ** (6 - math.floor(math.log10(smallest or 1)))
+    lanes = lanes.withColumn("share", (weight * parts).cast(_WHOLE))
+    period = F.lit(lanes.agg(F.sum(share)).first()[0] or 1).cast(_WHOLE)
+
+    # A large lane's blocks are listed by many tasks, a run at a time.
+    run, first = 1024, F.col("first")
+    runs = lanes.withColumn("first", F.explode(F.sequence(F.lit(0), missing, F.lit(run))))
+    runs = runs.repartition(shuffle_partitions(sizes.sparkSession), "lane", "first")
+    numbers = F.explode(F.sequence(first, F.least(first + run - 1, missing)))
+    return runs.withColumn("block", numbers).select(
+        "lane",
+        "block",
+        (share.cast("double") / period.cast("double")).alias("weight"),
+        _floor_divide(block * period, share).alias("release"),
+        _floor_divide((block + 1) * period + share - 1, share).alias("deadline"),
+        (block == missing).alias("is_missing"),
+    )

@@ -1,10 +1,12 @@
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
 from tabwright.llm.mixing import mix_sources, temperature_weights
+from tabwright.llm.support import scheduling
 from tests.support.compare import plan_of
 
 SCHEMA = "doc_id long, source string"
@@ -69,9 +71,41 @@ def test_odd_rows(docs):
         mix_sources(docs(rows, SCHEMA), {"a": -1})
 
 
-def test_temperature_weights_flatten_and_pool(docs):
+def test_temperature_weights_flatten_every_source(docs):
     rows = enumerate(["big"] * 64 + ["mid"] * 32 + ["x", "y", "z", None])
-    weights = temperature_weights(docs(rows, SCHEMA), min_share=0.05)
-    total = 0.8 + 0.32**0.5 + 0.2
-    assert weights == pytest.approx({"big": 0.8 / total, "mid": 0.32**0.5 / total, None: 0.06})
-    assert temperature_weights(docs([], SCHEMA)) == {}
+    weights = dict(temperature_weights(docs(rows, SCHEMA)).collect())
+    total = 0.8 + 0.32**0.5 + 0.4
+    small = dict.fromkeys(["x", "y", "z", None], 0.015)
+    assert weights == pytest.approx({"big": 0.8 / total, "mid": 0.32**0.5 / total, **small})
+    assert temperature_weights(docs([], SCHEMA)).collect() == []
+
+
+def test_each_source_of_a_long_tail_keeps_its_own_weight(docs):
+    rows = docs(enumerate(["hot"] * 4000 + [f"s{n}" for n in range(1000)] * 8), SCHEMA)
+    placed = mix_sources(rows, temperature_weights(rows)).toPandas()
+    roots = placed.source.value_counts() ** 0.5
+    assert placed.weight.tolist() == pytest.approx((roots / roots.sum())[placed.source].tolist())
+    assert len(placed) == 12_000 and placed.position.is_unique
+    assert ((placed.release <= placed.slot) & (placed.slot < placed.deadline)).all()
+    assert placed[placed.source != "hot"].in_mix.all()
+
+    blocks = placed[placed.in_mix].drop_duplicates("slot")
+    assert sorted(blocks.slot) == list(range(len(blocks)))
+    assert (blocks.source == "hot").mean() == pytest.approx(0.022, abs=0.001)
+    for run in (0, 1):
+        assert (abs(blocks.block + run - blocks.weight * (blocks.slot + run)) < 1).all()
+
+
+def test_a_schedule_over_many_windows_matches_a_plain_loop(table, monkeypatch):
+    monkeypatch.setattr(scheduling, "_WINDOW_BITS", 5)
+    rng = random.Random(0)
+    releases = [rng.randrange(420) for _ in range(400)]
+    jobs = [(at + rng.randint(1, 150), n, at) for n, at in enumerate(releases)]
+    waiting, expected = sorted(jobs), {}
+    for now in range(820):
+        if job := next((job for job in waiting if job[2] <= now), None):
+            waiting.remove(job)
+            expected[job[1]] = now
+    rows = table(jobs, "deadline long, name long, release long")
+    found = scheduling.earliest_deadline_first(rows, ["name"])
+    assert dict(found["name", "slot"].collect()) == expected
