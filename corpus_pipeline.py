@@ -52,8 +52,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square root of their size, until the first runs out.
+    """Interleave the sources by the square root of their size, for as long as they last.
 
+    The mix ends once sources with over 1% of the weight have run out, so a rare one cannot end it.
     Adds the source's ``weight``, the block's ``slot`` and the ``position`` to read the rows by,
     in place of any columns that ``mix_sources`` names. Rows without a source form one of their own,
     and repeated rows and null ids get a place each.

@@ -30,10 +30,12 @@ def temperature_weights(
     source_col: str = "source",
     exponent: float = 0.5,
     max_boost: float = 1.5,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """``(source, weight)``: each source's share of the rows, flattened by ``exponent``.
 
     No source gets over ``max_boost`` times its own share, or a small one would end the mix early.
+    That share counts whole blocks, since even a single row needs a whole slot before the mix ends.
     Rows without a source form one of their own.
     """
     sizes = docs.groupBy(column(source_col).cast("string").alias("source")).count()
@@ -42,7 +44,7 @@ def temperature_weights(
     raised = (F.col("count") / total) ** exponent
     # A sum of decimals does not depend on the order of its terms.
     flattened = float(sizes.agg(F.sum(raised.cast("decimal(38, 24)"))).first()[0] or 1)
-    limit = max_boost * F.col("count") / total
+    limit = max_boost * block_size * _block_count(block_size) / total
     return sizes.select("source", F.least(raised / flattened, limit).alias("weight"))
 
 
@@ -53,6 +55,7 @@ def mix_sources(
     source_col: str = "source",
     block_size: int = BLOCK_SIZE,
     seed: int = 0,
+    max_exhausted: float = 0.01,
 ) -> DataFrame:
     """Give every row its place in a mix of blocks of ``block_size`` documents.
 
@@ -64,15 +67,17 @@ def mix_sources(
     - ``block``, ``release``, ``deadline``, ``slot``: the row's block within its source, the slots
       ``[release, deadline)`` in which that may run, and the one in which it does.
     - ``position``: a unique number to order the rows by.
-    - ``in_mix``: whether the slot comes before any source runs out. The weights hold for these
-      rows. The others still run between release and deadline, with some slots left empty.
+    - ``in_mix``: whether the slot comes before sources with over ``max_exhausted`` of the weight
+      have run out, so that a rare one does not end the mix for all. At 0, any source ends it.
+
+    Each source is within one block of its weight until it runs out. Then some slots stay empty.
 
     A row whose source has no positive weight is not ``in_mix``, and has null in the other columns.
     Equal deadlines go to the source whose name sorts first. Repeated rows and null ids get a place
     each. Texts are not read. An empty table gives an empty one.
     """
-    if block_size < 1:
-        raise ValueError("need block_size >= 1")
+    if block_size < 1 or not 0 <= max_exhausted <= 1:
+        raise ValueError("need block_size >= 1 and 0 <= max_exhausted <= 1")
     source = column(source_col).cast("string")
     if isinstance(weights, Mapping):
         source = F.when(source.isin([name for name in weights if name is not None]), source)
@@ -83,8 +88,8 @@ def mix_sources(
     rows = rows.toDF(*carried, "lane", "lot", "id")
 
     blocks = _blocks(rows.groupBy("lane").count(), weights, block_size)
-    schedule = staged(earliest_deadline_first(blocks, ["lane"]), "schedule")
-    horizon = schedule.where("is_missing").agg(F.min("slot")).first()[0] or 0
+    schedule = staged(earliest_deadline_first(blocks, ["is_missing", "lane"]), "schedule")
+    horizon = _horizon(schedule, max_exhausted)
 
     bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
     rows = ranked(rows, "lane", F.shiftright("lot", 64 - bits), ["lot", "id"])
@@ -113,6 +118,19 @@ def _floor_divide(number: Column, divisor: Column | int) -> Column:
     return F.call_function("div", number, F.lit(divisor))
 
 
+def _block_count(block_size: int) -> Column:
+    return _floor_divide(F.col("count") + block_size - 1, block_size)
+
+
+def _horizon(schedule: DataFrame, max_exhausted: float) -> int:
+    """The slot at which the lanes that have run out first hold over that much of the weight."""
+    whole = 2.0**60
+    ends = schedule.where("is_missing")
+    ranges, size = F.shiftright("slot", 12), F.ceil(F.col("weight") * whole)
+    ends = ranked(ends, "is_missing", ranges, ["slot"], size)
+    return ends.where(F.col("rank") <= max_exhausted * whole).agg(F.max("slot")).first()[0] or 0
+
+
 def _blocks(sizes: DataFrame, weights: DataFrame, block_size: int) -> DataFrame:
     """The release and deadline of each lane's blocks, and of the first that it ``is_missing``."""
     weight, block, share, missing = map(F.col, ["weight", "block", "share", "missing"])
@@ -120,7 +138,7 @@ def _blocks(sizes: DataFrame, weights: DataFrame, block_size: int) -> DataFrame:
     is_invalid = F.bool_or((weight < 0) | (weight >= math.inf)) | (F.count("*") > 1)
     if not weights.groupBy("lane").agg(is_invalid.alias("invalid")).where("invalid").isEmpty():
         raise ValueError("need one finite weight per source, none negative")
-    sizes = sizes.withColumn("missing", _floor_divide(F.col("count") + block_size - 1, block_size))
+    sizes = sizes.withColumn("missing", _block_count(block_size))
     lanes = staged(sizes.join(weights.where(weight > 0), "lane"), "lanes")
     length = F.max((missing + 1) / weight) * F.sum(weight)
     smallest, slots = lanes.agg(F.min(weight), length).first()

@@ -18,18 +18,22 @@ from tabwright.llm.support.frames import staged
 _WINDOW_BITS = 12
 
 
-def ranked(rows: DataFrame, key: str, ranges: Column, order: Sequence[str]) -> DataFrame:
+def ranked(
+    rows: DataFrame, key: str, ranges: Column, order: Sequence[str], size: Column | int = 1
+) -> DataFrame:
     """Add each row's ``rank`` among those of its key, without a task that sees them all.
 
     ``ranges`` must rise with the order. A row's rank is its rank in its range, plus the rows of
-    earlier ranges.
+    earlier ranges. Each row counts ``size`` times.
     """
-    rows = rows.withColumn("range", ranges)
+    rows, size = rows.withColumn("range", ranges), F.lit(size)
+    counts = rows.groupBy(key, "range").agg(F.sum(size).alias("count"))
     earlier = F.sum("count").over(Window.partitionBy(key).orderBy("range")) - F.col("count")
-    starts = rows.groupBy(key, "range").count().select(key, "range", earlier.alias("start"))
-    within = F.row_number().over(Window.partitionBy(key, "range").orderBy(*order))
+    starts = counts.select(key, "range", earlier.alias("start"))
+    so_far = Window.partitionBy(key, "range").orderBy(*order)
+    within = F.sum(size).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     numbered = rows.withColumn("within", within).join(starts, [key, "range"])
-    rank = F.col("start") + F.col("within") - 1
+    rank = F.col("start") + F.col("within") - size
     return numbered.withColumn("rank", rank).drop("range", "start", "within")
 
 

@@ -72,11 +72,13 @@ def test_odd_rows(docs):
 
 
 def test_temperature_weights_flatten_every_source(docs):
-    rows = enumerate(["big"] * 64 + ["mid"] * 32 + ["x", "y", "z", None])
+    rows = list(enumerate(["big"] * 64 + ["mid"] * 32 + ["x", "y", "z", None]))
     weights = dict(temperature_weights(docs(rows, SCHEMA)).collect())
     total = 0.8 + 0.32**0.5 + 0.4
-    small = dict.fromkeys(["x", "y", "z", None], 0.015)
+    small = dict.fromkeys(["x", "y", "z", None], 0.1 / total)
     assert weights == pytest.approx({"big": 0.8 / total, "mid": 0.32**0.5 / total, **small})
+    in_full_blocks = dict(temperature_weights(docs(rows * 4, SCHEMA)).collect())
+    assert in_full_blocks == pytest.approx(weights | dict.fromkeys(small, 0.015))
     assert temperature_weights(docs([], SCHEMA)).collect() == []
 
 

@@ -57,6 +57,20 @@ def test_mixing_trims_a_dominant_source(spark, docs, folder):
     assert sizes[None] == 100 and 215 <= sizes["big"] <= 235
 
 
+def test_rare_sources_neither_vanish_nor_end_the_mix(spark, docs, folder):
+    sources = [f"s{n}" for n in range(20)] * 1200 + ["rare"] * 5 + [None]
+    rows = [(n, None, None, source) for n, source in enumerate(sources)]
+    mixed = corpus_pipeline.mix(spark, docs(rows, SCHEMA), folder).where("weight > 0")
+    assert dict(mixed.groupBy("source").count().collect()) == Counter(sources)
+
+
+def test_the_mix_goes_on_when_a_boosted_rare_source_runs_out(spark, docs, folder):
+    sources = ["a", "b"] * 4000 + ["rare"] * 40
+    rows = [(n, None, None, source) for n, source in enumerate(sources)]
+    mixed = corpus_pipeline.mix(spark, docs(rows, SCHEMA), folder)
+    assert dict(mixed.groupBy("source").count().collect()) == Counter(sources)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_no_rows_give_no_rows(spark, docs, folder, stage):
     assert stage(spark, docs([], SCHEMA), folder).collect() == []
