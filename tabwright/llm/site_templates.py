@@ -1,6 +1,7 @@
 """Extracting the main text of web pages by removing each site's template.
 
 Every block element's subtree is hashed, and Spark counts on how many of a host's pages each occurs.
+They are also counted within each section, which may have notices or a language of its own.
 Those that recur are the site's template, and are deleted from its pages. That cannot catch what
 changes from page to page, such as adverts and comments, nor anything on a host with very few pages.
 These are removed where the markup names them, by tag, role, class or id.
@@ -29,42 +30,57 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
+def section_of(url: Column) -> Column:
+    """A URL's host and first folder, as in ``example.org/news``, or null if it lacks either."""
+    folder = F.regexp_extract(url, r"^[^/?#]*//[^/?#]*(/[^/?#]+)/", 1)
+    return F.concat(host_of(url), F.nullif(folder, F.lit("")))
+
+
 def learn_templates(
     pages: DataFrame,
     url_col: str = "url",
     html_col: str = "html",
     min_pages: int = 3,
     min_share: float = 0.5,
+    min_section_pages: int = 10,
 ) -> DataFrame:
-    """Return ``(host, template)``: the subtrees on ``min_pages`` and ``min_share`` of its pages.
+    """Return ``(scope, template)``: the subtrees on ``min_pages`` and ``min_share`` of its pages.
 
+    A scope is a host or one of its sections. A page counts towards both, and loses both templates.
+    A section's subtrees also need ``min_section_pages``, as a few articles may share a sentence.
     Pages with the same main text count once, so a much-copied article is no template. A template
     has at most ``1 / min_share`` times the subtrees of an average page, however large the host is.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
+    url = column(url_col)
+    scopes = F.array_compact(F.array(host_of(url), section_of(url)))
     outlines = (
-        pages.select(host_of(column(url_col)).alias("host"), _markup(html_col))
+        pages.where(host_of(url).isNotNull())
+        .select(scopes.alias("scopes"), _markup(html_col))
         .dropna()
-        .mapInArrow(_subtrees, "host string, content long, digests array<long>")
-        .groupBy("host", "content")
+        .mapInArrow(_subtrees, "scopes array<string>, content long, digests array<long>")
+        .withColumn("scope", F.explode("scopes"))
+        .groupBy("scope", "content")
         .agg(F.min("digests").alias("digests"))
     )
-    # Every page also counts towards a null digest, whose tally is thus the host's number of pages.
+    is_section = F.col("scope").contains("/")
+    enough = F.when(is_section, max(min_pages, min_section_pages)).otherwise(min_pages)
+    # Every page also counts towards a null digest, whose tally is thus the scope's page count.
     tallies = (
-        outlines.select("host", F.explode(F.array_append("digests", None)).alias("digest"))
-        .groupBy("host", "digest")
+        outlines.select("scope", F.explode(F.array_append("digests", None)).alias("digest"))
+        .groupBy("scope", "digest")
         .count()
-        .where(F.col("count") >= min_pages)
+        .where(F.col("count") >= enough)
     )
     tallies = staged(tallies, "subtrees")
-    totals = tallies.where("digest IS NULL").select("host", F.col("count").alias("pages"))
+    totals = tallies.where("digest IS NULL").select("scope", F.col("count").alias("pages"))
     share = F.col("count") / F.col("pages")
     entry = F.struct("digest", (share >= _NEARLY_ALL).alias("nearly_all"))
     return (
-        salted_join(tallies.dropna(), totals, "host", spread_by="digest")
+        salted_join(tallies.dropna(), totals, "scope", spread_by="digest")
         .where(share >= min_share)
-        .groupBy("host")
+        .groupBy("scope")
         .agg(F.collect_list(entry).alias("template"))
     )
 
@@ -89,13 +105,24 @@ def extract_main_text(
         column(id_col).cast("long").alias("page_id"),
         column(url_col).cast("string").alias("url"),
         host_of(column(url_col)).alias("host"),
+        section_of(column(url_col)).alias("section"),
         _markup(html_col),
     )
-    weight = F.sum(F.octet_length("host") + 32 * (F.size("template") + 2))
+    of_hosts, of_sections = (
+        templates.select(F.col("scope").alias(key), F.col("template").alias(f"{key}_template"))
+        for key in ("host", "section")
+    )
+    weight = F.sum(F.octet_length("scope") + 32 * (F.size("template") + 2))
     if (templates.agg(weight).first()[0] or 0) <= _MAX_BROADCAST_BYTES:
-        joined = rows.join(F.broadcast(templates), "host", "left")
+        joined = rows.join(F.broadcast(of_hosts), "host", "left")
+        joined = joined.join(F.broadcast(of_sections), "section", "left")
     else:
-        joined = salted_join(rows, templates, "host", spread_by="page_id", how="left")
+        # Both templates are looked up first, so that the markup is shuffled only once.
+        rows = rows.withColumn("scope", F.coalesce("section", "host"))
+        both = rows.select("scope", "host", "section").distinct()
+        both = both.join(of_hosts, "host", "left").join(of_sections, "section", "left")
+        both = both.drop("host", "section")
+        joined = salted_join(rows, both, "scope", spread_by="page_id", how="left")
     return joined.mapInArrow(_extract, "page_id long, url string, text string")
 
 
@@ -112,7 +139,7 @@ def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digests.append(subtree_digests(outline))
         yield pa.record_batch(
             {
-                "host": batch["host"],
+                "scopes": batch["scopes"],
                 "content": pa.array(contents, pa.int64()),
                 "digests": pa.array(digests, pa.list_(pa.int64())),
             }
@@ -122,7 +149,10 @@ def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for markup, entries in zip(batch["html"], batch["template"], strict=True):
-            template = {entry["digest"]: entry["nearly_all"] for entry in entries.as_py() or []}
+        columns = batch["html"], batch["host_template"], batch["section_template"]
+        for markup, of_host, of_section in zip(*columns, strict=True):
+            template = {}
+            for entry in (of_host.as_py() or []) + (of_section.as_py() or []):
+                template[entry["digest"]] = template.get(entry["digest"]) or entry["nearly_all"]
             texts.append(main_text(Outline(markup.as_py()), template))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

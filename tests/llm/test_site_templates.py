@@ -93,6 +93,21 @@ def test_each_host_loses_its_own_template(docs, monkeypatch, broadcast_bytes):
     assert extract_main_text(later, learn_templates(docs(rows, SCHEMA))).first().text == text
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_each_section_loses_its_own_notice(docs, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(site_templates, "_MAX_BROADCAST_BYTES", broadcast_bytes)
+    # The pages are made up for the test.
+    page = "<article><p>{}</p><p>A notice for {}.</p><p>Thanks for reading.</p></article>"
+    rows = [
+        (n, f"https://example.org/{section}/{n}", page.format(prose.text(n, 40), section))
+        for n, section in enumerate(["en", "de", "fr"] * 12)
+    ]
+    rows += [(n, f"https://example.org/few/{n}", page.format(n, "en")) for n in (36, 37, 38)]
+    found = prose.by_id(extract_main_text(docs(rows, SCHEMA)))
+    assert [found[n].text for n in range(36)] == [prose.text(n, 40) for n in range(36)]
+    assert all(found[n].text == f"{n}\n\nA notice for en." for n in (36, 37, 38))
+
+
 def test_odd_rows_and_a_host_of_copies(docs):
     long, url = prose.text(0, 40_000), "https://copies.example.org/"
     copies = [(n, url, f'<div class="ad">{n}</div><p>Same story</p>') for n in (1, 1, 2, 3, 4)]
