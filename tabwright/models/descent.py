@@ -34,6 +34,10 @@ _ROUGH_GRADIENTS, _ROUGH_HESSIANS = (12, 6), (4, 2)
 _FINE_GRADIENTS, _FINE_HESSIANS = (64, 12), (8, 4)
 _ROUGH_ABOVE = 0.03
 
+# A replay leaves about a hundredth of the error, so finer gradients are wasted until it is small.
+# Each of these suffices for as long as a replay moves the weights by more than its key.
+_GRADIENTS_ABOVE = {_ROUGH_ABOVE: _ROUGH_GRADIENTS, 3e-3: (24, 10), 1e-4: (32, 12), 3e-6: (48, 12)}
+
 # The curvature only speeds up settling, so it is kept once the weights move less than this.
 _CURVATURE_KEPT_BELOW = 0.003
 
@@ -72,7 +76,8 @@ def _settle(
         if attempt == 0:
             for_gradients = for_hessians = _Sampling(steps, 1, 1)
         else:
-            density = _ROUGH_GRADIENTS if rough else _FINE_GRADIENTS
+            enough = (density for above, density in _GRADIENTS_ABOVE.items() if moved > above)
+            density = next(enough, _FINE_GRADIENTS)
             for_gradients = _Sampling(steps, *density, staggered=attempt % 2 == 1)
             for_hessians = _Sampling(steps, *(_ROUGH_HESSIANS if rough else _FINE_HESSIANS))
 

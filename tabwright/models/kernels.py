@@ -26,6 +26,9 @@ PARTIAL_SCHEMA = "partial binary"
 # Small enough for a block's intermediate arrays to stay in the processor's cache.
 _BLOCK_ROWS = 2500
 
+# Probabilities at thousands of weight vectors would not stay there, so they are taken in tiles.
+_TILE_ROWS, _TILE_WEIGHTS = 500, 64
+
 
 class Block(NamedTuple):
     """A batch as arrays. ``values`` has a row per feature and a column per table row."""
@@ -41,12 +44,17 @@ class Block(NamedTuple):
         )
         return cls(np.array(features), labels, parts)
 
+    def keep(self, rows: np.ndarray) -> Block:
+        """The rows that a mask picks."""
+        return Block(_keep(self.values, rows), self.labels[rows], self.parts[rows])
+
 
 class View(NamedTuple):
     """How one model sees the rows, so that many models can share a pass.
 
     It trains on all parts but ``held_out``. It takes the features at ``columns``, puts ``fills``
-    into their gaps, and maps them to its inputs by ``(x - center) @ basis``.
+    into their gaps, and maps them to its inputs by ``(x - center) @ basis``. The input at
+    ``left_out`` counts as 0 in every row, so the model is that of the other inputs alone.
     """
 
     held_out: int = NO_PART
@@ -54,12 +62,21 @@ class View(NamedTuple):
     fills: np.ndarray | None = None
     center: np.ndarray | None = None
     basis: np.ndarray | None = None
+    left_out: int | None = None
 
     @property
     def width(self) -> int:
         """The number of weights: the intercept, then one per input."""
         return 1 + self.basis.shape[1]
 
+    def blank(self, values: np.ndarray, *axes: int) -> np.ndarray:
+        """The values with 0 for the input left out, along the axes that run over the weights."""
+        if self.left_out is not None:
+            values = values.copy()
+            for axis in axes:
+                values.swapaxes(0, axis)[1 + self.left_out] = 0
+        return values
+
     def features(self, block: Block, rows: np.ndarray | None = None) -> np.ndarray:
         """The filled features of all rows, or of those that a mask picks."""
         values = block.values if rows is None else _keep(block.values, rows)
@@ -76,7 +93,7 @@ class View(NamedTuple):
         inputs[0] = 1.0
         np.matmul(self.basis.T, values - self.center[:, None], out=inputs[1:])
         complete = np.isfinite(values.sum(axis=0) + block.labels)
-        return Block(_keep(inputs, complete), block.labels[complete], block.parts[complete])
+        return Block(self.blank(inputs, 0), block.labels, block.parts).keep(complete)
 
 
 class Probe(NamedTuple):
@@ -210,23 +227,51 @@ def _merge_moments(a: tuple, b: tuple) -> tuple:
 def log_loss_sums(block: Block, probes: Sequence[Probe]) -> list[tuple]:
     """For each probe, its row count and summed gradients, Hessians, losses and lenient losses.
 
-    Neighbouring probes whose views differ only in what they hold out, as the folds of one model
-    do, share their inputs and most of the work for their Hessians.
+    Neighbouring probes whose views differ only in the part they hold out or the input they leave
+    out, as the folds of one model do, share their inputs and most of the work for their Hessians.
     """
     sums = []
-    for _, neighbours in itertools.groupby(probes, lambda probe: list(map(id, probe.view[1:]))):
+    for _, neighbours in itertools.groupby(probes, lambda probe: _mapping(probe.view)):
         group = list(neighbours)
-        inputs, labels, parts = group[0].view.inputs(block)
-        masks = [parts != probe.view.held_out for probe in group]
-        all_hessians = _hessians(group, masks, inputs)
-        for probe, mask, hessians in zip(group, masks, all_hessians, strict=True):
-            counted = (inputs if mask.all() else inputs * mask).T
-            gradients = _probabilities(probe.gradients_at, inputs) @ counted - labels @ counted
-            losses = (each @ mask for each in _losses(probe.losses_at, inputs, labels))
-            sums.append((int(mask.sum()), gradients, hessians, *losses))
+        shared = _shared_inputs(block, [probe.view for probe in group])
+        masks = [shared.parts != probe.view.held_out for probe in group]
+        all_hessians = iter(_hessians(group, masks, shared.values))
+        for held_out, run in itertools.groupby(group, lambda probe: probe.view.held_out):
+            alike, (inputs, labels, _) = list(run), shared.keep(shared.parts != held_out)
+            for probe, gradients in zip(alike, _gradients(alike, inputs, labels), strict=True):
+                blank, hessians = probe.view.blank, next(all_hessians)
+                losses = np.sum(_losses(blank(probe.losses_at, 1), inputs, labels), axis=2)
+                sums.append((len(labels), blank(gradients, 1), blank(hessians, 1, 2), *losses))
     return sums
 
 
+def _mapping(view: View) -> list[int]:
+    return list(map(id, (view.columns, view.fills, view.center, view.basis)))
+
+
+def _shared_inputs(block: Block, views: list[View]) -> Block:
+    """All inputs of views with one mapping, for the rows that any of them trains on."""
+    trained_on = np.any([block.parts != view.held_out for view in views], axis=0)
+    return views[0]._replace(left_out=None).inputs(block.keep(trained_on))
+
+
+def _gradients(probes: list[Probe], inputs: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    counts = [len(probe.gradients_at) for probe in probes]
+    weights = np.vstack([probe.view.blank(probe.gradients_at, 1) for probe in probes])
+    sums = np.zeros(weights.shape)
+    for rows in _slices(len(labels), _TILE_ROWS):
+        tile = inputs[:, rows].copy()
+        for some in _slices(len(weights), _TILE_WEIGHTS):
+            sums[some] += _probabilities(weights[some], tile) @ tile.T
+    return np.split(sums - inputs @ labels, np.cumsum(counts)[:-1])
+
+
+def _slices(length: int, most: int) -> list[slice]:
+    """As few slices of about equal size as keep each within ``most``."""
+    count = -(-length // most)
+    return [slice(length * at // count, length * (at + 1) // count) for at in range(count)]
+
+
 def _probabilities(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     odds = -weights @ inputs
     with np.errstate(over="ignore"):
@@ -237,7 +282,7 @@ def _probabilities(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
 
 def _hessians(probes: list[Probe], masks: list[np.ndarray], inputs: np.ndarray) -> list[np.ndarray]:
     counts = [len(probe.hessians_at) for probe in probes]
-    weights = np.vstack([probe.hessians_at for probe in probes])
+    weights = np.vstack([probe.view.blank(probe.hessians_at, 1) for probe in probes])
     inputs = inputs.astype(weights.dtype, copy=False)
     probabilities = _probabilities(weights, inputs)
     curvatures = probabilities * (1 - probabilities) * np.repeat(masks, counts, axis=0)
@@ -292,7 +337,7 @@ def held_out_margins(
             centered = view.features(block, rows) - view.center[:, None]
             # A matrix product may treat rows differently by position. Adding term by term gives
             # equal rows equal scores, so that they count as ties.
-            terms = centered * (view.basis @ weights[1:])[:, None]
+            terms = centered * (view.basis @ view.blank(weights, 0)[1:])[:, None]
             margins = functools.reduce(np.add, terms) + weights[0]
             columns = {
                 "model": np.full(len(margins), index, dtype=np.int32),

@@ -36,6 +36,10 @@ _FAN_IN = 32
 # A partition holds up every pass if it has this many rows more than three times its fair share.
 _TOLERATED_EXCESS_ROWS = 30_000
 
+# Partitions are merged whole, which can double a task's rows while other cores go idle. So up to
+# this many times more tasks are kept, as long as they average this many rows.
+_SPARE_TASK_FACTOR, _SPARE_TASK_ROWS = 4, 30_000
+
 
 def summarize(df: DataFrame, columns: Sequence[str], label: str | None = None) -> Summary:
     """The moments and covariances of numeric columns and a label, from one scan."""
@@ -113,8 +117,12 @@ class FeatureMatrix:
                 dealt = stack.enter_context(temporary_table(packed, "blocks")).repartition(tasks)
                 blocks = stack.enter_context(cached(dealt))
                 packed.unpersist()
+            else:
+                spare = min(_SPARE_TASK_FACTOR * tasks, int(sizes.sum()) // _SPARE_TASK_ROWS)
+                blocks = blocks.coalesce(max(tasks, spare))
+                tasks = max(tasks, min(spare, len(sizes)))
             key_type = rows.schema["key"].dataType.simpleString()
-            yield cls(blocks.select("block").coalesce(tasks), columns, key_type, tasks)
+            yield cls(blocks.select("block"), columns, key_type, tasks)
 
     def summarize(
         self, views: Sequence[View], names: Sequence[Sequence[str]] | None = None

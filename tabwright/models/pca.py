@@ -48,7 +48,7 @@ class Projection:
 
         This is a matrix product per batch, so prefer it to :meth:`transform` for many outputs.
         """
-        _, _, _, centers, basis = self.view(View())
+        _, _, _, centers, basis, _ = self.view(View())
         if None in self.scaler.spreads.values():
             centers = centers * np.nan
 

@@ -74,7 +74,7 @@ def ablation_scores(training: TrainingSet, solver: Solver) -> DataFrame:
     require_trainable(training, solver)
     whole = training.projection().view(WITHOUT_TEST_ROWS)
     names = list(training.encoder.names.values())
-    views = [whole._replace(basis=np.delete(whole.basis, at, axis=1)) for at in range(len(names))]
+    views = [whole._replace(left_out=at) for at in range(len(names))]
     scored = held_out_probabilities(training.matrix, [*views, whole], solver)
     areas, losses = concurrently(
         scored.sparkSession,

@@ -70,3 +70,16 @@ def test_no_tolerance_means_one_pass_per_step():
     found, expected = problem.quickly(0.1, 25, tolerance=0), problem.literally(0.1, 25)
     np.testing.assert_allclose(found, expected, rtol=0, atol=1e-15)
     assert problem.passes == 25
+
+
+def test_gradients_are_measured_densely_only_once_the_path_is_close():
+    problem, counts = Problem("plain"), []
+
+    def measure(gradients_at, hessians_at):
+        counts.append((len(gradients_at), len(hessians_at)))
+        return problem.measure(gradients_at, hessians_at)
+
+    *_, last = descent_path(measure, np.zeros((1, 9)), 0.1, 1000, 1e-10)
+    np.testing.assert_allclose(last[-1, 0], problem.literally(0.1, 1000)[-1], rtol=0, atol=1e-10)
+    while_far = max(gradients for gradients, hessians in counts if hessians)
+    assert 2 * while_far < counts[-1][0]

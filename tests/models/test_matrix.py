@@ -5,6 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from tabwright import runtime
 from tabwright.models import kernels, matrix
@@ -55,6 +56,15 @@ def test_one_overfull_partition_is_dealt_out_and_merged_in_stages(spark, frame,
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_one_large_partition_too_many_does_not_double_a_task(spark):
+    partitions = spark.sparkContext.defaultParallelism + 1
+    df = spark.range(0, 40_000 * partitions, 1, partitions).selectExpr("id AS a", "id % 2 AS y")
+    with FeatureMatrix.cache(df, ["a"], "y") as held:
+        per_task = held.blocks.groupBy(F.spark_partition_id()).count().collect()
+        assert len({blocks for _, blocks in per_task}) == 1
+        assert held.summarize([View()])[0].rows == 40_000 * partitions
+
+
 def test_lost_blocks_are_rebuilt(spark, frame):
     with FeatureMatrix.cache(spark.createDataFrame(frame), ["a", "b"], "y") as held:
         for stored in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
